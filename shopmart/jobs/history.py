@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.operators.history import timeline, versions
-from shopmart.operators.joins import having_key
+from shopmart.operators.joins import distinct_keys, having_key
 from shopmart.runtime.scratch import stage_measured
 from shopmart.runtime.session import side_by_side
 from shopmart.schema.shop import (
@@ -34,22 +34,24 @@ def rebuild_from_log(
     log: Table,
     key: str,
     changes: DataFrame,
-    derive: Callable[[DataFrame], DataFrame],
+    derive: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     """Add new changes to `log`, rebuild the rows of `table` for their keys, and return them.
 
-    `derive` gets every logged change of the touched keys and gives all rows for those keys. So the
-    table depends neither on the order in which changes arrive nor on repeats.
+    `derive` gets the touched keys and all their logged changes, and gives all rows for those keys.
+    So the table depends neither on the order in which changes arrive nor on repeats.
     """
     new, measured = stage_measured(unseen(txn, changes.select(*log.columns), "change_id", log))
-
-    def rebuild(logged: DataFrame) -> None:
-        touched = new.select(key)
-        txn.merge(table, touched, derive(having_key(logged, touched).unionByName(new)))
-
     if measured["count"]:
-        logged = txn.read(log)
-        side_by_side(txn.spark, [lambda: rebuild(logged), lambda: txn.append(log, new)])
+        touched = distinct_keys(new.select(key))
+        known = having_key(txn.read(log), touched).unionByName(new)
+        side_by_side(
+            txn.spark,
+            [
+                lambda: txn.merge(table, touched, derive(touched, known)),
+                lambda: txn.append(log, new),
+            ],
+        )
     return new
 
 
@@ -93,8 +95,8 @@ class History:
         """Work changes into the stored versions, in any order, and return those that were new."""
         first_versions = txn.read(self.table).where(F.col("valid_from").isNull())
 
-        def derive(known: DataFrame) -> DataFrame:
-            starts = having_key(first_versions, known.select(self.key))
+        def derive(touched: DataFrame, known: DataFrame) -> DataFrame:
+            starts = having_key(first_versions, touched)
             return versions(timeline(starts, known, self.key, self.tracked), self.key)
 
         return rebuild_from_log(txn, self.table, self.log, self.key, changes, derive)

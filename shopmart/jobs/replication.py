@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.times import instant
 from shopmart.operators.changes import is_delete, net_changes
-from shopmart.operators.joins import join_summary
-from shopmart.runtime.scratch import KeyedBatch
+from shopmart.operators.joins import having_key
+from shopmart.runtime.scratch import stage_measured
 from shopmart.runtime.session import side_by_side
 from shopmart.schema.shop import LINE_CHANGES, LINES
 from shopmart.schema.table import Field, Table
@@ -38,35 +38,27 @@ def positions_of(table: Table) -> Table:
 
 def not_yet_overtaken(txn: Transaction, table: Table, changes: DataFrame) -> DataFrame:
     """The changes that are newer than all changes applied to their row so far."""
-    positions = positions_of(table)
-    if txn.is_empty(positions):
-        return changes
-    touched = KeyedBatch.of(changes.select(table.id).distinct(), table.id)
-    applied = (
-        touched.matches_in(txn.read(positions))
-        .groupBy(table.id)
-        .agg(F.max("change_id").alias("_applied"))
-    )
-    newer = F.col("_applied").isNull() | (F.col("change_id") > F.col("_applied"))
-    return join_summary(changes, applied, table.id, "left").where(newer).select(*changes.columns)
+    applied = txn.read_around(positions_of(table), changes.select(table.id)).toDF("_id", "_applied")
+    overtaken = (F.col(table.id) == F.col("_id")) & (F.col("change_id") <= F.col("_applied"))
+    return changes.join(applied, overtaken, "left_anti")
 
 
 def replicate(txn: Transaction, table: Table, changes: DataFrame) -> Replicated:
     """Merge a batch of changes into a stored table. Batches may repeat and come in any order."""
-    net = not_yet_overtaken(txn, table, net_changes(changes, table.id, table.columns))
-    fresh = KeyedBatch.of(net, table.id)
+    net = net_changes(not_yet_overtaken(txn, table, changes), table.id, table.columns)
+    fresh, measured = stage_measured(net)
     done = Replicated(
-        keys=fresh.rows.select(table.id),
-        removed=fresh.matches_in(txn.read(table)).select(*table.columns),
-        added=fresh.rows.where(~is_delete()).select(*table.columns),
-        count=fresh.count,
+        keys=fresh.select(table.id),
+        removed=having_key(txn.read(table), fresh.select(table.id)),
+        added=fresh.where(~is_delete()).select(*table.columns),
+        count=measured["count"],
     )
     if done.count:
         side_by_side(
             txn.spark,
             [
                 lambda: txn.merge(table, done.keys, done.added),
-                lambda: txn.append(positions_of(table), fresh.rows),
+                lambda: txn.append(positions_of(table), fresh),
             ],
         )
     return done

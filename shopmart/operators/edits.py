@@ -11,7 +11,7 @@ from shopmart.operators.sequences import numbered
 from shopmart.schema.table import Default, Table
 
 ACTION = "action"
-INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
+INSERTED, UPDATED, KEPT, DELETED = "inserted", "updated", "kept", "deleted"
 
 
 def with_defaults(rows: DataFrame, table: Table, now: datetime) -> DataFrame:

@@ -28,14 +28,19 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def distinct_keys(keys: DataFrame) -> DataFrame:
+    """Each key once, rebalanced for the reason given at `join_summary`."""
+    return keys.distinct().hint("rebalance")
+
+
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match `keys` on all its columns. Keys may repeat on both sides."""
-    return join_summary(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+    """The rows that match `keys` on all its columns. Pass repeating keys through `distinct_keys`."""
+    return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
 
 
 def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match no row of `keys`. Keys may repeat on both sides."""
-    return join_summary(rows, keys.distinct(), keys.columns, "left_anti").select(*rows.columns)
+    """The rows that match no row of `keys`. Pass repeating keys through `distinct_keys`."""
+    return rows.join(keys, keys.columns, "left_anti").select(*rows.columns)
 
 
 def flag_known(rows: DataFrame, parents: DataFrame, on: str, flag: str) -> DataFrame:
@@ -53,5 +58,5 @@ def outer_join(
     Childless parents are found apart, so that the children are never the optional side.
     """
     paired = children.join(parents, on, "left" if keep_orphans else "inner")
-    childless = lacking_key(parents, children.select(on))
+    childless = lacking_key(parents, children.select(on).distinct())
     return paired.unionByName(childless, allowMissingColumns=True)

@@ -1,10 +1,10 @@
 """Window functions that stay parallel when one key, or the whole table, is a single sequence.
 
-A plain window sends all rows of a key to one task. Here the rows are cut into slices of about
-equal size along (key, order), at cut points taken from a sample. Windows run within each slice. A
-key that spans a cut is then stitched together from one summary row per slice, which carries a
-running sum or a neighbouring value across. The sample only balances the work; results are exact
-wherever the cuts fall.
+A plain window sends all rows of a key to one task. Here a sample shows which keys are too large
+for that, and their rows are cut into slices of about equal size along the sort order. Windows run
+within each slice. The slices of a key are then stitched together from one summary row each, which
+carries a running sum or a neighbouring value across. The sample only balances the work; results
+are exact wherever the cuts fall.
 
 The cut points are literals in the plan, so a row's slice depends on nothing but the row, and a
 task that is run again after an executor is lost gives the same answer.
@@ -13,6 +13,7 @@ task that is run again after an executor is lost gives the same answer.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -22,7 +23,7 @@ from pyspark.sql.types import ArrayType
 
 # Slices are hashed to shuffle partitions; several per partition even out the collisions.
 SLICES_PER_PARTITION = 4
-MAX_SLICES = 2**15
+MIN_SLICES, MAX_SLICES = 2**5, 2**15
 MIN_SLICE_ROWS = 400
 SAMPLES_PER_SLICE = 20
 
@@ -96,7 +97,7 @@ class Sequences:
 
     _sliced: DataFrame
     _order: list[Column]
-    _spans_a_cut: Column
+    _is_cut: Column | None
 
     @classmethod
     def of(cls, rows: DataFrame, order: list[Column | str], key: str | None = None) -> Sequences:
@@ -110,12 +111,16 @@ class Sequences:
             _PLACE, F.struct(_KEY, *(term.alias(name) for name, term in terms.items()))
         )
         cuts = _cut_points(placed)
-        cut_keys = {cut.get(_KEY) for cut in cuts}
-        key_type = placed.schema[_KEY].dataType
-        spans_a_cut = F.col(_KEY).isNull() | F.col(_KEY).isin(
-            [F.lit(value).cast(key_type) for value in cut_keys - {None}]
+        cut_type = ArrayType(placed.schema[_PLACE].dataType)
+        place, bounds = F.col(_PLACE), F.sort_array(F.from_json(F.lit(json.dumps(cuts)), cut_type))
+        if key is None and len(terms) == 1:
+            # Numbering by one id is the common case, and plain values compare faster than structs.
+            place, bounds = place["by_0"], bounds["by_0"]
+        return cls(
+            _with_slice(placed, place, bounds, len(cuts)),
+            [F.col(_PLACE)[name] for name in terms],
+            _has_cut_key(placed, cuts) if cuts else None,
         )
-        return cls(_with_slice(placed, cuts), [F.col(_PLACE)[name] for name in terms], spans_a_cut)
 
     @property
     def rows(self) -> DataFrame:
@@ -128,26 +133,25 @@ class Sequences:
     def scan(self, **scans: Scan) -> Sequences:
         """Add one new column per scan."""
         in_slice = Window.partitionBy(_KEY, _SLICE).orderBy(*self._order)
-        local = self._sliced.withColumns(
+        rows = self._sliced.withColumns(
             {name: scan.within_slice(in_slice) for name, scan in scans.items()}
         )
-        same_slice = F.col(_KEY).eqNullSafe(F.col("_into_key")) & (
-            F.col(_SLICE) == F.col("_into_slice")
+        carried = dict.fromkeys(scans, F.lit(None))
+        if self._is_cut is not None:
+            same_key = F.col(_KEY).eqNullSafe(F.col("_into_key"))
+            same_slice = same_key & (F.col(_SLICE) == F.col("_into_slice"))
+            # A key with n cuts has n + 1 summaries, so there are fewer than 2 * MAX_SLICES in all.
+            rows = rows.join(F.broadcast(self._carried(scans)), same_slice, "left")
+            carried = {name: F.col("_carried")[name] for name in scans}
+        stitched = rows.withColumns(
+            {name: scan.combine(F.col(name), carried[name]) for name, scan in scans.items()}
         )
-        # Only the first and last key of a slice can span a cut: at most 2 * MAX_SLICES rows.
-        carried = F.broadcast(self._carried(scans))
-        stitched = local.join(carried, same_slice, "left").withColumns(
-            {
-                name: scan.combine(F.col(name), F.col("_carried")[name])
-                for name, scan in scans.items()
-            }
-        )
-        return replace(self, _sliced=stitched.drop(*carried.columns))
+        return replace(self, _sliced=stitched.drop("_into_key", "_into_slice", "_carried"))
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         """What each slice of a key takes over from that key's other slices."""
         summaries = (
-            self._sliced.where(self._spans_a_cut)
+            self._sliced.where(self._is_cut)
             .groupBy(_KEY, _SLICE)
             .agg(*(scan.slice_summary.alias(name) for name, scan in scans.items()))
         )
@@ -163,40 +167,43 @@ class Sequences:
 
 
 def _cut_points(placed: DataFrame) -> list[dict]:
-    """Fewer than MAX_SLICES places that cut the rows into about equal parts.
+    """Fewer than MAX_SLICES places that cut each key with more than a partition's share of rows.
 
     They travel as JSON, which keeps times clear of Python's local zone.
     """
     row_count = placed.count()
     partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(partitions * SLICES_PER_PARTITION, MAX_SLICES, row_count // MIN_SLICE_ROWS)
+    wanted = max(partitions * SLICES_PER_PARTITION, MIN_SLICES)
+    slices = min(wanted, MAX_SLICES, row_count // MIN_SLICE_ROWS)
     if slices < 2:
         return []
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / row_count)
-    sample = placed.select(_PLACE).sample(fraction, seed=0)
-    sampled = F.col("sampled")
-    evenly_spaced = F.transform(
-        F.sequence(F.lit(1), F.lit(slices - 1)),
-        lambda nth: F.get(sampled, (nth / slices * F.size(sampled)).cast("int")),
-    )
-    cuts = sample.agg(F.sort_array(F.collect_list(_PLACE)).alias("sampled")).select(
-        F.to_json(F.array_compact(evenly_spaced))
-    )
-    return json.loads(cuts.first()[0])
+    expected = slices * SAMPLES_PER_SLICE
+    drawn = placed.select(_PLACE).sample(min(1.0, expected / row_count), seed=0)
+    in_order = drawn.orderBy(_PLACE).limit(2 * expected).select(F.to_json(_PLACE))
+    sample = [json.loads(place) for (place,) in in_order.collect()]
+
+    step = len(sample) // slices + 1
+    too_many = max(len(sample) * SLICES_PER_PARTITION // wanted, step)
+    sampled = Counter(place.get(_KEY) for place in sample)
+    return [place for place in sample[step::step] if sampled[place.get(_KEY)] > too_many]
+
+
+def _has_cut_key(placed: DataFrame, cuts: list[dict]) -> Column:
+    key, key_type = F.col(_KEY), placed.schema[_KEY].dataType
+    values = {cut[_KEY] for cut in cuts if _KEY in cut}
+    return key.isNull() | key.isin([F.lit(value).cast(key_type) for value in values])
 
 
-def _with_slice(placed: DataFrame, cuts: list[dict]) -> DataFrame:
-    """Add the number of cut points at or before each row.
+def _with_slice(rows: DataFrame, place: Column, bounds: Column, bound_count: int) -> DataFrame:
+    """Add how many of the sorted `bounds` are at or before each row's `place`.
 
     This is a binary search with one projection per step, which Spark compiles; a lambda over the
-    array would be interpreted and several times slower.
+    array would be interpreted.
     """
-    cut_type = ArrayType(placed.schema[_PLACE].dataType)
-    cut_array = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), cut_type))
-    sliced = placed.withColumn(_SLICE, F.lit(0))
-    for bit in reversed(range(len(cuts).bit_length())):
+    sliced = rows.withColumn(_SLICE, F.lit(0))
+    for bit in reversed(range(bound_count.bit_length())):
         further = F.col(_SLICE) + 2**bit
-        passed = F.get(cut_array, further - 1) <= F.col(_PLACE)
+        passed = F.get(bounds, further - 1) <= place
         sliced = sliced.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
     return sliced
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopmart.operators.joins import lacking_key, outer_join
+from shopmart.operators.joins import having_key, lacking_key, outer_join
 from shopmart.operators.sequences import ranked
 from shopmart.plans.measures import customer_spend
 from shopmart.schema.shop import CUSTOMER_CHANGES, STAGED_CUSTOMERS
@@ -62,14 +62,14 @@ def customers_without_orders(spark: SparkSession, source: str) -> DataFrame:
     """The customers who have never placed an order, not even a cancelled one."""
     shop = open_shop(spark, source)
     names = shop.customers.select("customer_id", "first_name")
-    return lacking_key(names, shop.orders.select("customer_id"))
+    return lacking_key(names, shop.orders.select("customer_id").distinct())
 
 
 def customers_with_cancellations(spark: SparkSession, source: str) -> DataFrame:
     """The customers with at least one cancelled order, each once."""
     shop = open_shop(spark, source)
     cancelled = shop.orders.where(F.col("status") == "cancelled")
-    return shop.customers.join(cancelled.select("customer_id").distinct(), "customer_id", "left_semi")
+    return having_key(shop.customers, cancelled.select("customer_id").distinct())
 
 
 def repeat_customers(spark: SparkSession, source: str, min_orders: int = 3) -> DataFrame:

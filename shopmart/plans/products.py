@@ -35,7 +35,7 @@ def products_never_ordered(spark: SparkSession, source: str) -> DataFrame:
     """The products that are on no order line, not even a cancelled one."""
     shop = open_shop(spark, source)
     products = shop.products.select("product_id", "sku", "name")
-    return lacking_key(products, shop.lines.select("product_id"))
+    return lacking_key(products, shop.lines.select("product_id").distinct())
 
 
 def products_above_category_mean(spark: SparkSession, source: str) -> DataFrame:

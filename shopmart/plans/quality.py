@@ -34,6 +34,7 @@ from shopmart.schema.shop import (
 from shopmart.schema.table import Field, Table
 from shopmart.runtime.scratch import stage
 from shopmart.sources.shop import open_shop
+from shopmart.sources.values import literal_rows
 
 PROPOSED_KEYS = {
     "line": (LINES, ["order_item_id"]),
@@ -57,6 +58,12 @@ ASSUMED_DEPENDENCIES = (
     (LINES, "product_id", "unit_price"),
 )
 
+DEPENDENCIES = Table(
+    "dependencies",
+    (Field("determinant", "string"), Field("dependent", "string"), Field("width", "int")),
+    key_width=2,
+)
+
 # The column of `cast_strict` that holds a parsed value of each type.
 TYPED_COLUMNS = {
     "int": "int_value",
@@ -222,7 +229,7 @@ def check_dependencies(spark: SparkSession, source: str) -> DataFrame:
 def dependency_discovery(spark: SparkSession, source: str) -> DataFrame:
     """All minimal functional dependencies in flattened order lines, as a guide to normalising."""
     shop = open_shop(spark, source)
-    flattened = stage(
+    flattened = (
         shop.lines.drop("quantity")
         .join(shop.products.select("product_id", "category_id"), "product_id")
         .join(shop.orders.drop("ordered_at"), "order_id")
@@ -231,7 +238,7 @@ def dependency_discovery(spark: SparkSession, source: str) -> DataFrame:
         (",".join(sorted(determinant)), dependent, len(determinant))
         for determinant, dependent in minimal_dependencies(flattened)
     ]
-    return spark.createDataFrame(found, "determinant string, dependent string, width int")
+    return literal_rows(spark, DEPENDENCIES, found)
 
 
 def profile_columns(spark: SparkSession, source: str) -> DataFrame:

@@ -4,13 +4,10 @@ A result that several steps read is written once and read back. Unlike a cache,
 loss of executors, cuts the plan short and tells the optimizer its true size.
 """
 
-from __future__ import annotations
-
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -76,35 +73,20 @@ def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict:
     return observation.get
 
 
-def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Compute rows once; return them as read back, with their `count` and other aggregates."""
-    spark, scope = rows.sparkSession, _scope.get()
-    path = f"{scope.path}/{uuid4().hex}" if scope else scratch_path(spark, "staged")
-    measured = write_measured(rows, path, **measures)
-    return spark.read.schema(rows.schema).parquet(path), measured
+def _staging_path(spark: SparkSession) -> str:
+    scope = _scope.get()
+    return f"{scope.path}/{uuid4().hex}" if scope else scratch_path(spark, "staged")
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once and return them as read back."""
-    return stage_measured(rows)[0]
-
+    path = _staging_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-@dataclass(frozen=True)
-class KeyedBatch:
-    """Staged rows with a unique numeric key, and the range that the key covers."""
 
-    rows: DataFrame
-    key: str
-    count: int
-    lowest: int | None
-    highest: int | None
-
-    @classmethod
-    def of(cls, rows: DataFrame, key: str) -> KeyedBatch:
-        staged, measured = stage_measured(rows, lowest=F.min(key), highest=F.max(key))
-        return cls(staged, key, **measured)
-
-    def matches_in(self, stored: DataFrame) -> DataFrame:
-        """The stored rows with a key of this batch. The range lets the scan skip the others."""
-        in_range = stored.where(F.col(self.key).between(F.lit(self.lowest), F.lit(self.highest)))
-        return in_range.join(self.rows.select(self.key), self.key, "left_semi")
+def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Compute rows once; return them as read back, with their `count` and other aggregates."""
+    path = _staging_path(rows.sparkSession)
+    measured = write_measured(rows, path, **measures)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured

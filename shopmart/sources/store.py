@@ -22,12 +22,15 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.operators.joins import having_key, lacking_key
+from shopmart.operators.joins import distinct_keys, having_key, lacking_key
 from shopmart.runtime.session import side_by_side
 from shopmart.schema.table import Table, ddl
 from shopmart.runtime import filesystem
 from shopmart.runtime.scratch import scratch_path, write_measured
 
+# Up to this many files, reading or rewriting a whole table is cheaper than searching it first.
+SMALL_TABLE_FILES = 16
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -64,6 +67,19 @@ class _Tables:
         """The table's rows as they are now; none if it does not exist yet."""
         return self._scan(table, self._stored(table).paths)
 
+    def read_around(self, table: Table, keys: DataFrame) -> DataFrame:
+        """At least the rows that match `keys`, which has one numeric column and may repeat.
+
+        A batch is small beside a table that only grows. Skipping to the batch's range of keys and
+        picking them out spares the rest of the table the joins that follow.
+        """
+        rows = self.read(table)
+        if _is_small(rows):
+            return rows
+        (key,) = keys.columns
+        lowest, highest = map(F.lit, keys.agg(F.min(key), F.max(key)).first())
+        return having_key(rows.where(F.col(key).between(lowest, highest)), distinct_keys(keys))
+
     def columns_of(self, table: Table) -> list[str]:
         return list(self._stored(table).types)
 
@@ -159,35 +175,37 @@ class Transaction(_Tables):
         return self.append(table, rows)
 
     def merge(self, table: Table, keys: DataFrame, rows: DataFrame | None = None) -> None:
-        """Remove the stored rows that match `keys` on its columns, and add `rows` instead."""
+        """Remove the stored rows that match the distinct `keys`, and add `rows` instead."""
         self.create(table)
-        affected = self._take_files(table, lambda stored: having_key(stored, keys))
-        if affected is not None:
-            kept = lacking_key(affected, keys)
-            rows = kept if rows is None else kept.unionByName(rows, allowMissingColumns=True)
-        if rows is not None:
-            # Files that each hold one range of keys let the next merge leave most of them alone.
-            self.append(table, rows.repartitionByRange(*table.key).sortWithinPartitions(*table.key))
+        stored = self.read(table)
+
+        def merged(old: DataFrame) -> DataFrame:
+            kept = lacking_key(old, keys)
+            return kept if rows is None else kept.unionByName(rows, allowMissingColumns=True)
+
+        if _is_small(stored):
+            self.replace(table, merged(stored))
+            return
+        affected = self._take_files(table, lambda located: having_key(located, keys))
+        # Files that each hold one range of keys let the next merge leave most of them alone.
+        by = list(dict.fromkeys([*keys.columns, *table.key]))
+        self.append(table, merged(affected).repartitionByRange(*by).sortWithinPartitions(*by))
 
     def rewrite(self, table: Table, where: Column, edit: Callable[[DataFrame], DataFrame]) -> None:
         """Apply a row-by-row edit that leaves alone all rows for which `where` is not true."""
-        affected = self._take_files(table, lambda stored: stored.where(where))
-        if affected is not None:
-            self.append(table, edit(affected))
+        self.append(table, edit(self._take_files(table, lambda located: located.where(where))))
 
     def _keep(self, table: Table, paths: list[str]) -> None:
         self.tables[table.name] = replace(self._stored(table), paths=paths)
 
-    def _take_files(self, table: Table, find: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    def _take_files(self, table: Table, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Take the files with a found row out of the table and return all rows that they hold."""
         if self.is_empty(table):
-            return None
+            return self.read(table)
         located = self.read(table).withColumn("_file", F.col("_metadata.file_path"))
         # One row per file: no more than the listing that Spark holds in order to read the table.
         found = find(located).select("_file").distinct().collect()
         taken = {_within_table(row["_file"]) for row in found}
-        if not taken:
-            return None
         paths = set(self._stored(table).paths)
         opened = paths & {file.split("/")[0] for file in taken}
         siblings = {_within_table(file) for file in self._scan(table, sorted(opened)).inputFiles()}
@@ -195,6 +213,10 @@ class Transaction(_Tables):
         return self._scan(table, sorted(taken))
 
 
+def _is_small(stored: DataFrame) -> bool:
+    return len(stored.inputFiles()) <= SMALL_TABLE_FILES
+
+
 def _within_table(file: str) -> str:
     return "/".join(file.split("/")[-2:])
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopmart.functions.times import run_time
 from shopmart.operators.edits import (
     ACTION,
+    DELETED,
     INSERTED,
     KEPT,
     UPDATED,
@@ -21,9 +22,10 @@ from shopmart.operators.edits import (
     with_defaults,
     with_new_ids,
 )
-from shopmart.operators.joins import lacking_key, stack
+from shopmart.operators.joins import distinct_keys, having_key, lacking_key, stack
 from shopmart.schema.table import Table
-from shopmart.runtime.scratch import KeyedBatch, stage_measured
+from shopmart.runtime.scratch import stage_measured
+from shopmart.sources.store import Transaction
 
 
 class Writer(Protocol):
@@ -48,14 +50,15 @@ class Writer(Protocol):
 
 @dataclass(frozen=True)
 class Upserted:
-    """How many incoming rows were new, changed a stored row, or were already stored as they are."""
+    """What became of the incoming rows, and how many stored rows were deleted besides."""
 
     inserted: int = 0
     updated: int = 0
     kept: int = 0
+    deleted: int = 0
 
     @property
-    def total(self) -> int:
+    def incoming(self) -> int:
         return self.inserted + self.updated + self.kept
 
 
@@ -101,33 +104,31 @@ def upsert(
         overwrite = [name for name in rows.columns if name != on and name in table.columns]
 
     stored = writer.read(table) if among is None else writer.read(table).where(among)
-    tallies = {action: F.count_if(F.col(ACTION) == action) for action in (INSERTED, UPDATED, KEPT)}
-    matched, counts = stage_measured(
-        match_rows(stored, with_defaults(rows, table, now), on, overwrite, table.stamp), **tallies
+    outcome = match_rows(stored, with_defaults(rows, table, now), on, overwrite, table.stamp)
+    if remove is not None:
+        doomed = having_key(stored.select(on), remove).withColumn(ACTION, F.lit(DELETED))
+        outcome = outcome.unionByName(doomed, allowMissingColumns=True)
+    actions = (INSERTED, UPDATED, KEPT, DELETED)
+    outcome, counts = stage_measured(
+        outcome, **{action: F.count_if(F.col(ACTION) == action) for action in actions}
     )
 
-    def rows_to_be(action: str) -> DataFrame:
-        return matched.where(F.col(ACTION) == action).drop(ACTION)
+    def rows_to_be(*wanted: str) -> DataFrame:
+        return outcome.where(F.col(ACTION).isin(*wanted)).drop(ACTION)
 
-    if counts[UPDATED] or remove is not None:
-        replaced = rows_to_be(UPDATED).select(on)
-        keys = replaced if remove is None else replaced.unionByName(remove)
-        writer.merge(table, keys, rows_to_be(UPDATED))
+    if counts[UPDATED] or counts[DELETED]:
+        writer.merge(table, rows_to_be(UPDATED, DELETED).select(on), rows_to_be(UPDATED))
     if counts[INSERTED]:
-        needs_id = table.generated and table.id not in rows.columns
-        new = rows_to_be(INSERTED).drop(table.id) if needs_id else rows_to_be(INSERTED)
-        insert(writer, table, new, [on], now)
-    return Upserted(counts[INSERTED], counts[UPDATED], counts[KEPT])
+        new = rows_to_be(INSERTED)
+        insert(writer, table, new if table.id in rows.columns else new.drop(table.id), [on], now)
+    return Upserted(*(counts[action] for action in actions))
 
 
-def unseen(writer: Writer, rows: DataFrame, key: str, *ledgers: Table) -> DataFrame:
-    """Each row once, unless its `key` is already in one of the `ledgers`.
+def unseen(txn: Transaction, rows: DataFrame, key: str, *ledgers: Table) -> DataFrame:
+    """Each row once, unless its `key` is in one of the `ledgers`: a job may see input twice."""
 
-    This is what lets a job see the same input twice.
-    """
-    filled = [writer.read(table).select(key) for table in ledgers if not writer.is_empty(table)]
-    if not filled:
-        return rows.distinct()
-    # Picking out the batch's keys first spares the ledgers, which only grow, a shuffle.
-    seen = KeyedBatch.of(rows.select(key).distinct(), key).matches_in(stack(filled))
-    return lacking_key(rows, seen).distinct()
+    def seen_in(ledger: Table) -> DataFrame:
+        keys = txn.read_around(ledger, rows.select(key)).select(key)
+        return keys if key == ledger.id else distinct_keys(keys)
+
+    return lacking_key(rows, stack(map(seen_in, ledgers))).distinct()

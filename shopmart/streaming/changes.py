@@ -50,7 +50,7 @@ def follow_statuses(inbox: Inbox, shop: Shop, store: Store) -> None:
     successor into a transition or stop it being one, so a touched order is audited afresh.
     """
 
-    def transitions(changes: DataFrame) -> DataFrame:
+    def transitions(_: DataFrame, changes: DataFrame) -> DataFrame:
         return status_transitions(shop.orders, changes).select(*STATUS_AUDIT.columns)
 
     def audit(arrived: Shop, _: int) -> None:

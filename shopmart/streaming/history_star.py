@@ -17,7 +17,7 @@ from shopmart.functions.times import as_utc_instant
 from shopmart.jobs.history import CUSTOMER_HISTORY, PRODUCT_HISTORY, History
 from shopmart.jobs.replication import replicate
 from shopmart.operators.history import state_at, version_timeline
-from shopmart.operators.joins import having_key, join_summary, stack
+from shopmart.operators.joins import distinct_keys, having_key, join_summary, stack
 from shopmart.runtime.scratch import scratch_scope
 from shopmart.runtime.session import side_by_side
 from shopmart.schema.shop import CATEGORIES, FEEDS, SHOP_TABLES
@@ -88,7 +88,7 @@ def _with_versions(txn: Transaction, sales: DataFrame) -> DataFrame:
 
     def look_up(history: History) -> DataFrame:
         key, version = LINKS[history]
-        stored = having_key(_versions(txn, history), sales.select(key))
+        stored = having_key(_versions(txn, history), distinct_keys(sales.select(key)))
         in_force = version_timeline(stored, key, [version])
         asking = sales.select(LINE_ID, key, "ordered_at")
         found = state_at(asking, in_force, key, as_utc_instant("ordered_at"), LINE_ID)
@@ -146,6 +146,6 @@ def stream_history_warehouse(
 ) -> DataFrame:
     """Replay all four feeds as streams, and return each sale as it looked when it was ordered."""
     shop, store = open_shop(spark, source), Store(spark, target)
-    for inbox in replay(spark, shop, *FEEDS.values()):
+    for inbox in replay(spark, shop, *FEEDS.values(), deliveries=2):
         follow_history_star(inbox, shop, store)
     return sales_as_ordered(store)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopmart.functions.conditions import not_cancelled
 from shopmart.functions.money import line_revenue
 from shopmart.operators.changes import inserts_of
-from shopmart.operators.joins import lacking_key
+from shopmart.operators.joins import distinct_keys, lacking_key
 from shopmart.runtime.scratch import stage
 from shopmart.runtime.session import side_by_side
 from shopmart.schema.shop import LINE_CHANGES, LINES, ORDER_CHANGES, ORDERS
@@ -64,15 +64,17 @@ def match_new_sales(store: Store, arrived: Shop) -> None:
                 lambda: new_inserts(LINE_CHANGES, LINE_INSERTS),
             ],
         )
-        of_new_lines = _matches(lines, txn.read(ORDER_INSERTS).unionByName(orders))
-        of_waiting_lines = _matches(txn.read(LINE_INSERTS), orders)
-        matches = of_new_lines.unionByName(of_waiting_lines)
+        earlier_orders = txn.read_around(ORDER_INSERTS, lines.select("order_id"))
+        earlier_lines = txn.read_around(LINE_INSERTS, orders.select("order_id"))
+        of_new_lines = _matches(lines, earlier_orders.unionByName(orders))
+        matches = of_new_lines.unionByName(_matches(earlier_lines, orders))
         txn.append_all({NEW_SALES: matches, ORDER_INSERTS: orders, LINE_INSERTS: lines})
 
 
 def waiting_lines(store: Store) -> DataFrame:
     """The inserted lines whose order has not been inserted on the stream so far."""
-    return lacking_key(store.read(LINE_INSERTS), store.read(ORDER_INSERTS).select("order_id"))
+    known_orders = distinct_keys(store.read(ORDER_INSERTS).select("order_id"))
+    return lacking_key(store.read(LINE_INSERTS), known_orders)
 
 
 def follow_new_sales(inbox: Inbox, store: Store) -> None:

@@ -130,10 +130,10 @@ def load_warehouse(
     report = LoadReport(
         watermark_before=before,
         extracted_lines=batch.line_count,
-        fact_rows=stored[star.facts].total,
-        customer_rows=stored[DIM_CUSTOMER].total,
-        product_rows=stored[DIM_PRODUCT].total,
-        date_rows=stored[DIM_DATE].total,
+        fact_rows=stored[star.facts].incoming,
+        customer_rows=stored[DIM_CUSTOMER].incoming,
+        product_rows=stored[DIM_PRODUCT].incoming,
+        date_rows=stored[DIM_DATE].incoming,
         watermark_after=after,
         orphan_lines=batch.orphan_count,
     )
