@@ -41,7 +41,8 @@ def restore(backup: Store, target: Store) -> None:
         def copy(name: str) -> None:
             stored = backup.tables[name]
             table = Table(name, tuple(Field(*column).optional() for column in stored.types.items()))
-            txn.replace(table, backup.read(table))
+            txn.drop(table)
+            txn.append(table, backup.read(table))
             txn.reserve_ids(table, stored.highest_ids)
 
         side_by_side(target.spark, [partial(copy, name) for name in backup.tables])

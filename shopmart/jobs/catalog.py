@@ -61,8 +61,8 @@ def merge_price_list(
     winners = last_per_key(valid.select("request_id", "sku", *LISTED_COLUMNS), "sku", "request_id")
     with store.transaction() as txn:
         txn.create(CATALOG)
-        invalid = judged.where(F.col("reason").isNotNull())
-        newly_refused = unseen(txn, invalid, "request_id", REFUSED_PRICES)
+        unrefused = unseen(txn, requests, "request_id", REFUSED_PRICES)
+        newly_refused = judge_price_list(unrefused, categories).where(F.col("reason").isNotNull())
         merged, refused = side_by_side(
             store.spark,
             [

@@ -45,8 +45,8 @@ def not_yet_overtaken(txn: Transaction, table: Table, changes: DataFrame) -> Dat
 
 def replicate(txn: Transaction, table: Table, changes: DataFrame) -> Replicated:
     """Merge a batch of changes into a stored table. Batches may repeat and come in any order."""
-    net = net_changes(not_yet_overtaken(txn, table, changes), table.id, table.columns)
-    fresh, measured = stage_measured(net)
+    net = net_changes(changes, table.id, table.columns)
+    fresh, measured = stage_measured(not_yet_overtaken(txn, table, net))
     done = Replicated(
         keys=fresh.select(table.id),
         removed=having_key(txn.read(table), fresh.select(table.id)),

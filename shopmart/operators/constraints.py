@@ -4,7 +4,7 @@ A database refuses the first bad row. These checks find all of them in one pass,
 report them, set them aside or refuse to write.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,14 +50,11 @@ def findings(rows: DataFrame, row_id: str, candidates: Iterable[Column]) -> Data
     return found.where(F.col("_found").isNotNull()).select(row_id, "_found.*").distinct()
 
 
-def with_refusal_reason(
+def _with_faults(
     rows: DataFrame, fields: Iterable[Field], read: Callable[[Table], DataFrame]
-) -> DataFrame:
-    """Add `reason`: the first condition of `fields` that a typed row breaks, or null.
-
-    `read` supplies the parent tables.
-    """
-    judged, faults = rows, {}
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The rows joined to their parents, and a test for each `<column>:<condition>` they can break."""
+    joined, faults = rows, {}
     for field in fields:
         value = F.col(field.name)
         kinds = {"null": value.isNull()} if field.required else {}
@@ -66,10 +63,21 @@ def with_refusal_reason(
             kinds["rule"] = ~field.rule.holds(value)
         if field.parent:
             known = f"_known_{field.name}"
-            judged = flag_known(judged, _parent_ids(field, read), field.name, known)
+            joined = flag_known(joined, _parent_ids(field, read), field.name, known)
             kinds["parent"] = value.isNotNull() & ~F.col(known)
         faults |= {f"{field.name}:{kind}": fault for kind, fault in kinds.items()}
-    return judged.select(*rows.columns, first_label(faults).alias("reason"))
+    return joined, faults
+
+
+def with_refusal_reason(
+    rows: DataFrame, fields: Iterable[Field], read: Callable[[Table], DataFrame]
+) -> DataFrame:
+    """Add `reason`: the first condition of `fields` that a typed row breaks, or null.
+
+    `read` supplies the parent tables.
+    """
+    joined, faults = _with_faults(rows, fields, read)
+    return joined.select(*rows.columns, first_label(faults).alias("reason"))
 
 
 def _parent_ids(field: Field, read: Callable[[Table], DataFrame]) -> DataFrame:
@@ -101,11 +109,36 @@ def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def require_unique(rows: DataFrame, table: Table, columns: Sequence[str]) -> None:
     """Raise if a value occurs twice in one of `columns`."""
-    repeat = repeated_values(rows, columns).first() if columns else None
+    repeat = repeated_values(rows, columns).orderBy(F.desc("row_count")).first()
     if repeat:
         raise ConstraintViolation(f"{table.name}.{repeat.column_name} repeats {repeat.value!r}")
 
 
+def violation_counts(tables: Iterable[Table], read: Callable[[Table], DataFrame]) -> DataFrame:
+    """One row per `table_name` and declared `constraint_name`, with the `violating_rows`, even 0."""
+
+    def counts(table: Table) -> Iterator[DataFrame]:
+        joined, faults = _with_faults(read(table), table.fields, read)
+        tallies = joined.agg(*(F.count_if(fault).alias(name) for name, fault in faults.items()))
+        yield tallies.unpivot([], list(faults), "constraint_name", "violating_rows")
+        for name in table.unique_columns:
+            yield repeated_values(read(table), [name]).agg(
+                F.lit(f"{name}:unique").alias("constraint_name"),
+                F.zeroifnull(F.sum("row_count")).alias("violating_rows"),
+            )
+
+    return stack(
+        stack(counts(table)).select(F.lit(table.name).alias("table_name"), "*") for table in tables
+    )
+
+
+def enforce(tables: Iterable[Table], read: Callable[[Table], DataFrame]) -> None:
+    """Raise ConstraintViolation, naming each broken constraint, unless all of them hold."""
+    broken = violation_counts(tables, read).where(F.col("violating_rows") > 0).collect()
+    if broken:
+        raise ConstraintViolation("; ".join("{}.{} in {} rows".format(*row) for row in broken))
+
+
 def with_group_size(rows: DataFrame, group: Column, row_id: str, name: str) -> DataFrame:
     """Add the number of rows that share the row's `group`, which must not be null.
 

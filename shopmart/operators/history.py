@@ -52,18 +52,6 @@ def versions(states: DataFrame, key: str) -> DataFrame:
     )
 
 
-def version_timeline(history: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """The timeline of chosen columns of stored versions, with a null state in each gap."""
-    opening = F.struct(F.col("valid_from"), F.struct(*columns).alias("state"))
-    closing = F.struct(F.col("valid_to").alias("valid_from"), F.lit(None).alias("state"))
-    edges = F.when(F.col("is_current"), F.array(opening)).otherwise(F.array(opening, closing))
-    return (
-        history.select(key, F.inline(edges))
-        .groupBy(key, "valid_from")
-        .agg(F.max("state").alias("state"))
-    )
-
-
 def latest_states(states: DataFrame, key: str) -> DataFrame:
     """The `state` in which each key's timeline ends."""
     # Inside a struct, a null time sorts first and is not ignored.
@@ -84,3 +72,13 @@ def state_at(rows: DataFrame, states: DataFrame, key: str, at: Column, row_id: s
     merged = stage(asking.unionByName(telling, allowMissingColumns=True))
     answered = Sequences.of(merged, ["_at", "_row_id"], key).scan(_known=last_known(F.col("_told")))
     return answered.rows.where(F.col("_row").isNotNull()).select("_row.*", "_known.state")
+
+
+def version_at(
+    rows: DataFrame, history: DataFrame, key: str, at: Column, row_id: str, columns: Sequence[str]
+) -> DataFrame:
+    """Add to each row `columns` of the version in force at the instant `at`; nulls if none was."""
+    states = history.select(key, "valid_from", F.struct("valid_to", *columns).alias("state"))
+    in_force = F.col("state.valid_to").isNull() | (at < F.col("state.valid_to"))
+    values = [F.when(in_force, F.col("state")[name]).alias(name) for name in columns]
+    return state_at(rows, states, key, at, row_id).select(*rows.columns, *values)

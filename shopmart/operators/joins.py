@@ -17,29 +17,33 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows to an aggregate that was grouped by the join key.
+def splittable(lookup: DataFrame, *keys: str) -> DataFrame:
+    """The same rows, ready to be joined on `keys` with rows in which one key may be hot.
 
-    Spark would reuse the aggregate's partitioning and so send every row of a hot key to one task.
-    Rebalancing the aggregate, which is the smaller side, makes the join shuffle and split as usual.
+    If `lookup` has just been grouped or joined on those keys, Spark reuses its partitioning and so
+    sends every row of the hot key to one task. Passing the keys through an expression that changes
+    nothing hides the partitioning, at the price of one more shuffle of this smaller side.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    return lookup.withColumns({key: F.greatest(key, key) for key in keys})
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate that was grouped by the join key."""
+    return rows.join(splittable(summary, on), on, how)
 
 
 def distinct_keys(keys: DataFrame) -> DataFrame:
-    """Each key once, rebalanced for the reason given at `join_summary`."""
-    return keys.distinct().hint("rebalance")
+    """Each key once, for picking out rows among which it may be hot."""
+    return splittable(keys.distinct(), *keys.columns)
 
 
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match `keys` on all its columns. Pass repeating keys through `distinct_keys`."""
+    """The rows that match `keys` on all its columns. No key may be hot in `keys`."""
     return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
 
 
 def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match no row of `keys`. Pass repeating keys through `distinct_keys`."""
+    """The rows that match no row of `keys`. No key may be hot in `keys`."""
     return rows.join(keys, keys.columns, "left_anti").select(*rows.columns)
 
 

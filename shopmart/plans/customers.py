@@ -109,7 +109,7 @@ def top_customers_with_ties(spark: SparkSession, source: str, worst_rank: int =
     """All customers ranked `worst_rank` or better by spend, however many are tied.
 
     A total has such a rank exactly if it occurs among the first `worst_rank` rows. Only those rows
-    are ranked, so even a huge tie never meets in one task.
+    are ranked and broadcast, so even a huge tie never meets in one task.
     """
     spend = stage(customer_spend(open_shop(spark, source)))
     ranks = (
@@ -118,7 +118,7 @@ def top_customers_with_ties(spark: SparkSession, source: str, worst_rank: int =
         .agg(F.min("position").alias("spend_rank"))
     )
     return (
-        spend.join(ranks, "total_spent")
+        spend.join(F.broadcast(ranks), "total_spent")
         .select(*spend.columns, "spend_rank")
         .orderBy("spend_rank", "customer_id")
     )

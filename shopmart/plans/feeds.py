@@ -12,7 +12,7 @@ from shopmart.functions.times import (
 )
 from shopmart.operators.audit import alters_status, is_transition, status_steps
 from shopmart.operators.changes import inserts_of, is_delete
-from shopmart.operators.history import latest_states, state_at, timeline, version_timeline, versions
+from shopmart.operators.history import latest_states, state_at, timeline, version_at, versions
 from shopmart.operators.sequences import last_known
 from shopmart.plans.measures import order_totals, sold_orders
 from shopmart.schema.shop import (
@@ -76,9 +76,7 @@ def scd2_product_lookup(spark: SparkSession, source: str) -> DataFrame:
     sold = inserts_of(
         shop.read(LINE_CHANGES), "order_item_id", "product_id", F.col("changed_at").alias("sold_at")
     )
-    in_force = version_timeline(history, "product_id", shown)
-    looked_up = state_at(sold, in_force, "product_id", F.col("sold_at"), "change_id")
-    return looked_up.select(*sold.columns, "state.*")
+    return version_at(sold, history, "product_id", F.col("sold_at"), "change_id", shown)
 
 
 def country_revenue_restatement(spark: SparkSession, source: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.money import fitted
 from shopmart.functions.times import wall_clock
+from shopmart.operators.joins import lacking_key
 from shopmart.operators.sequences import Sequences, previous
 from shopmart.plans.measures import order_totals
 from shopmart.runtime.scratch import stage
@@ -50,6 +51,12 @@ def orders_with_customer_name(spark: SparkSession, source: str) -> DataFrame:
     return shop.orders.join(names, "customer_id").select("order_id", "full_name", "status")
 
 
+def orders_without_lines(spark: SparkSession, source: str) -> DataFrame:
+    """The orders that have no line. They count as orders but are absent from every total."""
+    shop = open_shop(spark, source)
+    return lacking_key(shop.orders, shop.lines.select("order_id").distinct())
+
+
 def order_line_detail(spark: SparkSession, source: str, order_id: int | None = None) -> DataFrame:
     """Product name, quantity and price paid for the lines of all orders, or of one."""
     shop = open_shop(spark, source)

@@ -13,6 +13,7 @@ from shopmart.operators.constraints import (
     findings,
     key_violations,
     orphans,
+    violation_counts,
     with_group_size,
 )
 from shopmart.operators.dependencies import dependency_violations, minimal_dependencies
@@ -33,7 +34,7 @@ from shopmart.schema.shop import (
 )
 from shopmart.schema.table import Field, Table
 from shopmart.runtime.scratch import stage
-from shopmart.sources.shop import open_shop
+from shopmart.sources.shop import Shop, open_shop
 from shopmart.sources.values import literal_rows
 
 PROPOSED_KEYS = {
@@ -77,6 +78,12 @@ def _per_table(tables: Iterable[Table], report: Callable[[Table], DataFrame]) ->
     return stack(report(table).select(F.lit(table.name).alias("table_name"), "*") for table in tables)
 
 
+def _each_row_once(shop: Shop, table: Table, column: str) -> DataFrame:
+    """The id and one column of each row. Only staged requests can come twice."""
+    rows = shop.read(table).select(table.id, column)
+    return rows.distinct() if table in STAGED_TABLES else rows
+
+
 def _about(field: Field, *details: Column) -> Column:
     return F.struct(F.lit(field.name).alias("column_name"), *details)
 
@@ -166,7 +173,7 @@ def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     """Every stored or staged row that names a category, customer, order or product that is absent."""
     shop = open_shop(spark, source)
     return stack(
-        orphans(shop.read(table), field, shop.read).select(
+        orphans(_each_row_once(shop, table, field.name), field, shop.read).select(
             F.lit(table.name).alias("table_name"),
             F.col(table.id).alias("row_id"),
             F.lit(field.name).alias("column_name"),
@@ -175,7 +182,17 @@ def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
         for table in (*SHOP_TABLES, *STAGED_TABLES)
         for field in table.fields
         if field.parent
-    ).distinct()
+    )
+
+
+def check_changed_shop(spark: SparkSession, source: str) -> DataFrame:
+    """How many rows break each declared constraint once the four feeds are applied.
+
+    Feeds are delivered apart and nothing checks them, so a copy kept from them can end up with
+    orphans, nulls and repeated emails that the shop itself never held.
+    """
+    changed = open_shop(spark, source).after_changes()
+    return violation_counts(SHOP_TABLES, changed.read)
 
 
 def check_primary_key(spark: SparkSession, source: str) -> DataFrame:
@@ -200,12 +217,11 @@ def check_unique_values(spark: SparkSession, source: str) -> DataFrame:
     """
     shop = open_shop(spark, source)
 
-    def values(table: Table, column: str) -> DataFrame:
-        rows = shop.read(table).select(F.col(table.id).alias("row_id"), F.col(column).alias("value"))
-        return rows.distinct() if table in STAGED_TABLES else rows
-
     def clashes(column: str) -> DataFrame:
-        pool = _per_table(UNIQUE_POOLS[column], lambda table: values(table, column))
+        def values(table: Table) -> DataFrame:
+            return _each_row_once(shop, table, column).toDF("row_id", "value")
+
+        pool = _per_table(UNIQUE_POOLS[column], values)
         return clashing_rows(pool, "value", "row_id").withColumn("pool", F.lit(column))
 
     clashing = stage(stack(map(clashes, UNIQUE_POOLS)))

@@ -8,6 +8,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from queue import Empty, SimpleQueue
+from threading import Thread
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from shopmart.runtime.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OBSERVATION_WAIT_SECONDS = 5
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
@@ -65,12 +68,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict:
     """Write rows to a new folder and return their `count` and other aggregates from that pass."""
-    observation = Observation()
+    observation, reported = Observation(), SimpleQueue()
     aggregates = [value.alias(name) for name, value in {"count": F.count("*"), **measures}.items()]
     rows.observe(observation, *aggregates).write.parquet(path)
-    return observation.get
+    Thread(target=lambda: reported.put(observation.get), daemon=True).start()
+    try:
+        return reported.get(timeout=OBSERVATION_WAIT_SECONDS)
+    except Empty:
+        # Observed values come as an event, and a busy application drops events.
+        return _read_back(rows, path).agg(*aggregates).first().asDict()
 
 
 def _staging_path(spark: SparkSession) -> str:
@@ -82,11 +94,11 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once and return them as read back."""
     path = _staging_path(rows.sparkSession)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _read_back(rows, path)
 
 
 def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Compute rows once; return them as read back, with their `count` and other aggregates."""
     path = _staging_path(rows.sparkSession)
     measured = write_measured(rows, path, **measures)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
+    return _read_back(rows, path), measured

@@ -8,6 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmart.operators.changes import apply_changes
+from shopmart.operators.joins import splittable
 from shopmart.schema.shop import CATEGORIES, CUSTOMERS, FEEDS, LINES, ORDERS, PRODUCTS
 from shopmart.schema.table import Table
 from shopmart.sources.store import Store
@@ -45,12 +46,12 @@ class Shop:
 
     def after_changes(self, *tables: Table) -> Shop:
         """This shop with the feeds of the given tables applied, or all four if none is given."""
-        return self.replacing(
-            {
-                table: apply_changes(self.read(table), self.read(FEEDS[table]), table.id)
-                for table in tables or FEEDS
-            }
-        )
+
+        def changed(table: Table) -> DataFrame:
+            rows = apply_changes(self.read(table), self.read(FEEDS[table]), table.id)
+            return rows if table is LINES else splittable(rows, table.id)
+
+        return self.replacing({table: changed(table) for table in tables or FEEDS})
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:

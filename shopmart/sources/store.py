@@ -28,8 +28,8 @@ from shopmart.schema.table import Table, ddl
 from shopmart.runtime import filesystem
 from shopmart.runtime.scratch import scratch_path, write_measured
 
-# Up to this many files, reading or rewriting a whole table is cheaper than searching it first.
-SMALL_TABLE_FILES = 16
+# Up to this many rows, reading or rewriting a whole table is cheaper than searching it first.
+SMALL_TABLE_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,11 @@ class StoredTable:
     types: dict[str, str]
     paths: list[str] = field(default_factory=list)
     highest_ids: dict[str, int] = field(default_factory=dict)
+    rows_at_most: int = 0
+
+    @property
+    def is_small(self) -> bool:
+        return self.rows_at_most <= SMALL_TABLE_ROWS
 
 
 class _Tables:
@@ -74,7 +79,7 @@ class _Tables:
         picking them out spares the rest of the table the joins that follow.
         """
         rows = self.read(table)
-        if _is_small(rows):
+        if self._stored(table).is_small:
             return rows
         (key,) = keys.columns
         lowest, highest = map(F.lit, keys.agg(F.min(key), F.max(key)).first())
@@ -129,7 +134,7 @@ class Transaction(_Tables):
                 found = stored.types.get(column.name, None if column.required else column.type)
                 if found != column.type:
                     raise TypeError(f"{table.name} is not stored with {column.name} {column.type}")
-            self.tables[table.name] = replace(stored, types={**stored.types, **table.types})
+            self._update(table, types={**stored.types, **table.types})
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows and return their number."""
@@ -147,7 +152,8 @@ class Transaction(_Tables):
         ids = {name: F.max(name) for name in table.unique_columns if table[name].type == "bigint"}
         written = write_measured(typed, f"{self.root}/{table.name}/{folder}", **ids)
         if written["count"]:
-            self.tables[table.name] = replace(stored, paths=[*stored.paths, folder])
+            rows_at_most = stored.rows_at_most + written["count"]
+            self._update(table, paths=[*stored.paths, folder], rows_at_most=rows_at_most)
             self.reserve_ids(table, {name: written[name] for name in ids})
         return written["count"]
 
@@ -158,16 +164,19 @@ class Transaction(_Tables):
 
     def reserve_ids(self, table: Table, ids: dict[str, int | None]) -> None:
         """Note that ids up to these are taken, so that they are never handed out again."""
-        stored = self._stored(table)
-        highest = dict(stored.highest_ids)
+        highest = dict(self._stored(table).highest_ids)
         for name, value in ids.items():
             if value is not None:
                 highest[name] = max(value, highest.get(name, value))
-        self.tables[table.name] = replace(stored, highest_ids=highest)
+        self._update(table, highest_ids=highest)
 
     def clear(self, table: Table) -> None:
-        """Empty a table."""
-        self._keep(table, [])
+        """Empty a table. It keeps its columns and the memory of its ids."""
+        self._update(table, paths=[], rows_at_most=0)
+
+    def drop(self, table: Table) -> None:
+        """Forget a table altogether. Its files stay where they are."""
+        self.tables.pop(table.name, None)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make `rows` the whole table and return their number."""
@@ -177,14 +186,13 @@ class Transaction(_Tables):
     def merge(self, table: Table, keys: DataFrame, rows: DataFrame | None = None) -> None:
         """Remove the stored rows that match the distinct `keys`, and add `rows` instead."""
         self.create(table)
-        stored = self.read(table)
 
         def merged(old: DataFrame) -> DataFrame:
             kept = lacking_key(old, keys)
             return kept if rows is None else kept.unionByName(rows, allowMissingColumns=True)
 
-        if _is_small(stored):
-            self.replace(table, merged(stored))
+        if self._stored(table).is_small:
+            self.replace(table, merged(self.read(table)))
             return
         affected = self._take_files(table, lambda located: having_key(located, keys))
         # Files that each hold one range of keys let the next merge leave most of them alone.
@@ -195,8 +203,8 @@ class Transaction(_Tables):
         """Apply a row-by-row edit that leaves alone all rows for which `where` is not true."""
         self.append(table, edit(self._take_files(table, lambda located: located.where(where))))
 
-    def _keep(self, table: Table, paths: list[str]) -> None:
-        self.tables[table.name] = replace(self._stored(table), paths=paths)
+    def _update(self, table: Table, **changes) -> None:
+        self.tables[table.name] = replace(self._stored(table), **changes)
 
     def _take_files(self, table: Table, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Take the files with a found row out of the table and return all rows that they hold."""
@@ -209,14 +217,10 @@ class Transaction(_Tables):
         paths = set(self._stored(table).paths)
         opened = paths & {file.split("/")[0] for file in taken}
         siblings = {_within_table(file) for file in self._scan(table, sorted(opened)).inputFiles()}
-        self._keep(table, sorted(((paths - opened) | siblings) - taken))
+        self._update(table, paths=sorted(((paths - opened) | siblings) - taken))
         return self._scan(table, sorted(taken))
 
 
-def _is_small(stored: DataFrame) -> bool:
-    return len(stored.inputFiles()) <= SMALL_TABLE_FILES
-
-
 def _within_table(file: str) -> str:
     return "/".join(file.split("/")[-2:])
 

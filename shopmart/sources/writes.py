@@ -131,4 +131,4 @@ def unseen(txn: Transaction, rows: DataFrame, key: str, *ledgers: Table) -> Data
         keys = txn.read_around(ledger, rows.select(key)).select(key)
         return keys if key == ledger.id else distinct_keys(keys)
 
-    return lacking_key(rows, stack(map(seen_in, ledgers))).distinct()
+    return lacking_key(rows.distinct(), stack(map(seen_in, ledgers)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shopmart.functions.times import as_utc_instant
 from shopmart.jobs.history import CUSTOMER_HISTORY, PRODUCT_HISTORY, History
 from shopmart.jobs.replication import replicate
-from shopmart.operators.history import state_at, version_timeline
+from shopmart.operators.history import version_at
 from shopmart.operators.joins import distinct_keys, having_key, join_summary, stack
 from shopmart.runtime.scratch import scratch_scope
 from shopmart.runtime.session import side_by_side
@@ -89,10 +89,8 @@ def _with_versions(txn: Transaction, sales: DataFrame) -> DataFrame:
     def look_up(history: History) -> DataFrame:
         key, version = LINKS[history]
         stored = having_key(_versions(txn, history), distinct_keys(sales.select(key)))
-        in_force = version_timeline(stored, key, [version])
-        asking = sales.select(LINE_ID, key, "ordered_at")
-        found = state_at(asking, in_force, key, as_utc_instant("ordered_at"), LINE_ID)
-        return found.select(LINE_ID, "state.*")
+        asking = sales.select(LINE_ID, key, as_utc_instant("ordered_at").alias("at"))
+        return version_at(asking, stored, key, F.col("at"), LINE_ID, [version]).drop(key, "at")
 
     of_customer, of_product = side_by_side(txn.spark, [partial(look_up, h) for h in LINKS])
     return sales.join(of_customer, LINE_ID).join(of_product, LINE_ID)
