@@ -1,13 +1,21 @@
 """A few rows given as Python values, as in the VALUES clause of an insert."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmart.functions.times import instant, wall_clock
 from shopmart.schema.table import Table
 
 
+def _literal(value: object, type_: str) -> Column:
+    if isinstance(value, datetime):
+        return F.lit(instant(value)) if type_ == "timestamp" else wall_clock(value).cast(type_)
+    return F.lit(value).cast(type_)
+
+
 def literal_rows(
     spark: SparkSession, table: Table, values: Sequence[tuple], columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -18,6 +26,6 @@ def literal_rows(
 
     def row(cells: tuple) -> Column:
         named = zip(columns or table.columns, cells, strict=True)
-        return F.struct(*(F.lit(cell).cast(table[name].type).alias(name) for name, cell in named))
+        return F.struct(*(_literal(cell, table[name].type).alias(name) for name, cell in named))
 
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*map(row, values))))

@@ -56,6 +56,16 @@ def validate_arriving_lines(inbox: Inbox, shop: Shop, store: Store) -> None:
     )
 
 
+def outcomes(store: Store) -> DataFrame:
+    """Each request with its outcome, and with its quantity and price if it was accepted."""
+    request = ["request_id", "checkout_id"]
+    accepted = store.read(ACCEPTED_LINES).select(
+        *request, F.lit("accepted").alias("outcome"), "quantity", "unit_price"
+    )
+    refused = store.read(REFUSED_LINES).select(*request, F.col("reason").alias("outcome"))
+    return accepted.unionByName(refused, allowMissingColumns=True)
+
+
 def stream_line_validation(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
@@ -63,9 +73,4 @@ def stream_line_validation(
     shop, store = open_shop(spark, source), Store(spark, target)
     for inbox in replay(spark, shop, STAGED_LINES):
         validate_arriving_lines(inbox, shop, store)
-    request = ["request_id", "checkout_id"]
-    accepted = store.read(ACCEPTED_LINES).select(
-        *request, F.lit("accepted").alias("outcome"), "quantity", "unit_price"
-    )
-    refused = store.read(REFUSED_LINES).select(*request, F.col("reason").alias("outcome"))
-    return accepted.unionByName(refused, allowMissingColumns=True)
+    return outcomes(store)

@@ -2,14 +2,16 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from shopmart.operators import sequences
 from shopmart.runtime.session import build_session
+from shopmart.schema.table import Table
 from shopmart.sources import store as store_module
-from shopmart.sources.store import Store
+from shopmart.sources.store import Store, Transaction
 from tests.awkward_shop import write_awkward_shop
 
 
@@ -52,3 +54,43 @@ def as_if_large(monkeypatch) -> None:
     """Make a few rows take the paths that are meant for large tables."""
     monkeypatch.setattr(store_module, "SMALL_TABLE_ROWS", 0)
     monkeypatch.setattr(sequences, "MIN_SLICE_ROWS", 3)
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings for the length of one test."""
+    earlier = {}
+
+    def change(changes: dict[str, str]) -> None:
+        for name, value in changes.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stopped_after_writing():
+    """A block in which the job dies just after it has written files for the given table."""
+
+    @contextmanager
+    def block(victim: Table) -> Iterator[None]:
+        append = Transaction.append
+
+        def append_and_die(txn, table, rows):
+            count = append(txn, table, rows)
+            if table.name == victim.name:
+                raise InterruptedError("stopped on purpose")
+            return count
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Transaction, "append", append_and_die)
+            with pytest.raises(Exception, match="stopped on purpose"):
+                yield
+
+    return block

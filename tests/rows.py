@@ -1,6 +1,5 @@
 """Short ways to write down rows and to read results."""
 
-from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
@@ -105,7 +104,3 @@ def listed(rows: DataFrame, *columns: str) -> list[tuple]:
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """Rows as sorted tuples, with nulls first."""
     return sorted(listed(rows, *columns), key=lambda row: [(v is not None, v) for v in row])
-
-
-def bag(rows: DataFrame) -> Counter:
-    return Counter(listed(rows))

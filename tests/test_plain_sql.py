@@ -38,4 +38,6 @@ def results(request, spark, folder):
 
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 def test_result_matches_its_statement(results, folder, query):
-    assert_matches_sql(results[query].result(), folder, plain_sql(query))
+    result = results[query].result()
+    assert result.num_rows > 0
+    assert_matches_sql(result, folder, plain_sql(query))
