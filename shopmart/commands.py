@@ -3,7 +3,7 @@
 import inspect
 import pkgutil
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from importlib import import_module
 from typing import Literal
@@ -14,7 +14,7 @@ from shopmart.jobs import backup as backups
 from shopmart.jobs.history import CUSTOMER_HISTORY, PRODUCT_HISTORY
 from shopmart.operators.constraints import enforce
 from shopmart.plans.views import define_all
-from shopmart.schema.shop import CUSTOMERS, LINES, ORDERS, PRODUCTS
+from shopmart.schema.shop import CUSTOMERS, LINES, ORDER_CHANGES, ORDERS, PRODUCTS
 from shopmart.schema.star import DIM_CATEGORY, FACT_SALES
 from shopmart.sources.database import Database, DatabaseSettings
 from shopmart.sources.shop import open_shop
@@ -104,7 +104,9 @@ def correct(spark: SparkSession, shop: str, warehouse: str) -> None:
     correct_warehouse(open_shop(spark, shop), target, star=_star_in(target))
 
 
-def reconcile(spark: SparkSession, shop: str, warehouse: str, with_feeds: bool = False) -> DataFrame:
+def reconcile(
+    spark: SparkSession, shop: str, warehouse: str, with_feeds: bool = False
+) -> DataFrame:
     """List the lines on which the stored facts and the shop disagree."""
     source = open_shop(spark, shop)
     facts = _open_loaded(spark, warehouse).read(FACT_SALES)
@@ -119,11 +121,15 @@ def verify(spark: SparkSession, warehouse: str) -> None:
 
 
 def report(
-    spark: SparkSession, warehouse: str, by: Literal["month", "quarter"] = "month"
+    spark: SparkSession,
+    warehouse: str,
+    by: Literal["month", "quarter"] = "month",
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Revenue by month and category, or sales by quarter and all dimensions, from a loaded star."""
     answer = monthly_revenue if by == "month" else quarterly_sales
-    return answer(_open_loaded(spark, warehouse))
+    return answer(_open_loaded(spark, warehouse), (first_day, last_day))
 
 
 def backup(spark: SparkSession, shop: str, folder: str) -> None:
@@ -136,6 +142,12 @@ def restore(spark: SparkSession, folder: str, target: str) -> None:
     backups.restore(Store(spark, folder), Store(spark, target))
 
 
+def roll_forward(spark: SparkSession, folder: str, feed: str, until: datetime, target: str) -> None:
+    """Store the orders as they stood at an instant, from a backup and a Parquet order feed."""
+    changes = spark.read.schema(ORDER_CHANGES.schema).parquet(feed)
+    backups.restore_as_of(Store(spark, folder), ORDERS, changes, until, Store(spark, target))
+
+
 def follow(
     spark: SparkSession,
     stream: Literal[*STREAMS],
@@ -156,7 +168,19 @@ def sql(spark: SparkSession, shop: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
-OPERATIONS = (load, rewind, correct, reconcile, verify, report, backup, restore, follow, sql)
+OPERATIONS = (
+    load,
+    rewind,
+    correct,
+    reconcile,
+    verify,
+    report,
+    backup,
+    restore,
+    roll_forward,
+    follow,
+    sql,
+)
 
 
 def _needs_only_a_shop(function: Callable) -> bool:
@@ -168,10 +192,10 @@ def shop_queries() -> list[Callable[..., DataFrame]]:
     """The reports and ready-made jobs: all functions that need only a session and a shop folder."""
     found = []
     for package in (import_module(f"shopmart.{name}") for name in QUERY_PACKAGES):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+        for _, name, _ in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             found += [
                 function
-                for _, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
-                if function.__module__ == module.name and _needs_only_a_shop(function)
+                for _, function in inspect.getmembers(import_module(name), inspect.isfunction)
+                if function.__module__ == name and _needs_only_a_shop(function)
             ]
     return found

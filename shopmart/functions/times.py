@@ -69,8 +69,8 @@ def date_key(clock: Column | str) -> Column:
 
 def date_of_key(key: str) -> Column:
     """The date that a YYYYMMDD number stands for."""
-    number = F.col(key)
-    return F.make_date((number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100)
+    year_and_month = (F.col(key) / 100).cast("int")
+    return F.make_date((year_and_month / 100).cast("int"), year_and_month % 100, F.col(key) % 100)
 
 
 def month_of(clock: Column | str) -> Column:

@@ -26,8 +26,8 @@ def _children(table: Table, related: Sequence[Table]) -> list[tuple[Table, Field
     return [
         (child, field)
         for child in related
-        for field in child.fields
-        if field.parent and field.parent.name == table.name
+        for field in child.references
+        if field.parent.name == table.name
     ]
 
 
@@ -105,7 +105,7 @@ def delete_set_null(
         for child, field in children:
             referring = _referring_rows(store, child, field, where)
             cleared = stage(referring.withColumn(field.name, F.lit(None).cast(field.type)))
-            txn.merge(child, cleared.select(*child.key), cleared)
+            txn.merge(child, cleared.select(child.id), cleared)
         return _remove(txn, table, where)
 
 

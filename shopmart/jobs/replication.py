@@ -19,6 +19,7 @@ from shopmart.schema.shop import LINE_CHANGES, LINES
 from shopmart.schema.table import Field, Table
 from shopmart.sources.shop import open_shop, working_copy
 from shopmart.sources.store import Transaction
+from shopmart.sources.writes import read_around
 
 
 @dataclass(frozen=True)
@@ -38,9 +39,9 @@ def positions_of(table: Table) -> Table:
 
 def not_yet_overtaken(txn: Transaction, table: Table, changes: DataFrame) -> DataFrame:
     """The changes that are newer than all changes applied to their row so far."""
-    applied = txn.read_around(positions_of(table), changes.select(table.id)).toDF("_id", "_applied")
+    applied = read_around(txn, positions_of(table), changes.select(table.id))
     overtaken = (F.col(table.id) == F.col("_id")) & (F.col("change_id") <= F.col("_applied"))
-    return changes.join(applied, overtaken, "left_anti")
+    return changes.join(applied.toDF("_id", "_applied"), overtaken, "left_anti")
 
 
 def replicate(txn: Transaction, table: Table, changes: DataFrame) -> Replicated:

@@ -6,7 +6,9 @@ WITH new_order_items AS (
     QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY change_id DESC) = 1
         AND op <> 'delete'
 ),
-earlier AS (SELECT order_id, sum(quantity * unit_price) AS total FROM shop_order_items GROUP BY ALL),
+earlier AS (
+    SELECT order_id, sum(quantity * unit_price) AS total FROM shop_order_items GROUP BY ALL
+),
 later AS (
     SELECT order_id, sum(quantity * unit_price) AS total, count(*) AS line_count
     FROM new_order_items

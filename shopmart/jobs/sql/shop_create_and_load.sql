@@ -31,7 +31,9 @@ fates (table_name, id) AS (
     UNION ALL
     SELECT 'shop_order_items', id FROM shop_order_items LEFT JOIN kept_lines ON id = order_item_id
 )
-SELECT table_name, count(id) AS stored_rows, count(*) - count(id) AS refused_rows,
+SELECT table_name, count(id) AS stored_rows, count(fates.table_name) - count(id) AS refused_rows,
        coalesce(max(id) + 1, 1) AS next_id
-FROM fates
+FROM (VALUES ('shop_categories'), ('shop_products'), ('shop_customers'), ('shop_orders'),
+             ('shop_order_items')) names (table_name)
+LEFT JOIN fates USING (table_name)
 GROUP BY table_name

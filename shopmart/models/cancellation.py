@@ -27,6 +27,10 @@ NIGHT_ENDS_AT_HOUR = 6
 FEATURES = ("at_night", "log_days_signed_up")
 
 RISK_MODEL = Table("cancellation_model", (Field("term", "string"), Field("weight", "double")))
+RISK_QUALITY = Table(
+    "cancellation_model_quality",
+    (Field("scored_from", "date"), Field("area_under_curve", "double", required=False)),
+)
 
 
 def with_features(shop: Shop) -> DataFrame:
@@ -73,11 +77,6 @@ def train(orders: DataFrame) -> dict[str, float]:
     return {"intercept": fit.intercept, **weights}
 
 
-def save_model(store: Store, model: dict[str, float]) -> None:
-    with store.transaction() as txn:
-        txn.replace(RISK_MODEL, literal_rows(store.spark, RISK_MODEL, list(model.items())))
-
-
 def load_model(store: Store) -> dict[str, float]:
     return {row.term: row.weight for row in store.read(RISK_MODEL).collect()}
 
@@ -108,11 +107,16 @@ def area_under_curve(orders: DataFrame, model: dict[str, float]) -> float | None
 def order_cancellation_risk(
     spark: SparkSession, source: str, target: str | None = None, score_from: date = date(2026, 1, 1)
 ) -> DataFrame:
-    """Train on the orders before `score_from`, store the model, and score all later orders."""
-    orders, store = with_features(open_shop(spark, source)), Store(spark, target)
+    """Train on the orders before `score_from` and score all orders from then on.
+
+    The model is stored for reuse, together with its quality on the scored orders.
+    """
+    orders = with_features(open_shop(spark, source))
     is_scored = F.col("ordered_at") >= wall_clock(score_from)
-    model = train(orders.where(~is_scored))
-    save_model(store, model)
-    scored = orders.where(is_scored)
-    log.info("area under the ROC curve on scored orders: %s", area_under_curve(scored, model))
+    model, scored = train(orders.where(~is_scored)), orders.where(is_scored)
+    area = area_under_curve(scored, model)
+    log.info("area under the ROC curve on scored orders: %s", area)
+    with Store(spark, target).transaction() as txn:
+        txn.replace(RISK_MODEL, literal_rows(spark, RISK_MODEL, list(model.items())))
+        txn.replace(RISK_QUALITY, literal_rows(spark, RISK_QUALITY, [(score_from, area)]))
     return scored.select("order_id", "customer_id", risk(model).alias("risk"))

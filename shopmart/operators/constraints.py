@@ -53,7 +53,7 @@ def findings(rows: DataFrame, row_id: str, candidates: Iterable[Column]) -> Data
 def _with_faults(
     rows: DataFrame, fields: Iterable[Field], read: Callable[[Table], DataFrame]
 ) -> tuple[DataFrame, dict[str, Column]]:
-    """The rows joined to their parents, and a test for each `<column>:<condition>` they can break."""
+    """The rows joined to their parents, and a test for breaking each `<column>:<condition>`."""
     joined, faults = rows, {}
     for field in fields:
         value = F.col(field.name)
@@ -115,7 +115,7 @@ def require_unique(rows: DataFrame, table: Table, columns: Sequence[str]) -> Non
 
 
 def violation_counts(tables: Iterable[Table], read: Callable[[Table], DataFrame]) -> DataFrame:
-    """One row per `table_name` and declared `constraint_name`, with the `violating_rows`, even 0."""
+    """The number of `violating_rows` for every `table_name` and declared `constraint_name`."""
 
     def counts(table: Table) -> Iterator[DataFrame]:
         joined, faults = _with_faults(read(table), table.fields, read)

@@ -47,6 +47,22 @@ def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_anti").select(*rows.columns)
 
 
+def within_range(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows between the lowest and highest of one column of `keys`, as a filter for the scan."""
+    (key,) = keys.columns
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+
+
+def picked_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that a small batch names in one column of `keys`.
+
+    The range lets the scan skip most files, and the semi-join keeps the other rows out of whatever
+    follows. An outer join from the batch would shuffle the whole table instead.
+    """
+    return having_key(within_range(rows, keys), distinct_keys(keys))
+
+
 def flag_known(rows: DataFrame, parents: DataFrame, on: str, flag: str) -> DataFrame:
     """Add the boolean `flag`: whether `on` names a row of `parents`, where it is unique."""
     known = parents.select(on, F.lit(True).alias(flag))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shopmart.operators.joins import having_key, lacking_key, outer_join
 from shopmart.operators.sequences import ranked
 from shopmart.plans.measures import customer_spend
-from shopmart.schema.shop import CUSTOMER_CHANGES, STAGED_CUSTOMERS
 from shopmart.runtime.scratch import stage
+from shopmart.schema.shop import CUSTOMER_CHANGES, STAGED_CUSTOMERS
 from shopmart.sources.shop import open_shop
 
 
@@ -44,7 +44,9 @@ def customer_order_list(spark: SparkSession, source: str) -> DataFrame:
 def staged_customer_match(spark: SparkSession, source: str) -> DataFrame:
     """Sign-up requests paired with customers by exact email, and the unmatched rows of both."""
     shop = open_shop(spark, source)
-    customers = shop.customers.select("customer_id", "email", F.col("country").alias("shop_country"))
+    customers = shop.customers.select(
+        "customer_id", "email", F.col("country").alias("shop_country")
+    )
     requests = shop.read(STAGED_CUSTOMERS).select(
         "request_id", "email", F.col("country").alias("staged_country")
     )

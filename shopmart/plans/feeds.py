@@ -15,6 +15,7 @@ from shopmart.operators.changes import inserts_of, is_delete
 from shopmart.operators.history import latest_states, state_at, timeline, version_at, versions
 from shopmart.operators.sequences import last_known
 from shopmart.plans.measures import order_totals, sold_orders
+from shopmart.runtime.scratch import stage
 from shopmart.schema.shop import (
     CUSTOMER_CHANGES,
     LINE_CHANGES,
@@ -24,12 +25,13 @@ from shopmart.schema.shop import (
     PRODUCT_CHANGES,
     TRACKED_PRODUCT_COLUMNS,
 )
-from shopmart.runtime.scratch import stage
 from shopmart.sources.shop import open_shop
 
 
-def change_times_in_zone(spark: SparkSession, source: str, zone: str = "Europe/Berlin") -> DataFrame:
-    """Each order change at its local time in `zone`. Order times have no zone and stay as they are."""
+def change_times_in_zone(
+    spark: SparkSession, source: str, zone: str = "Europe/Berlin"
+) -> DataFrame:
+    """Each order change at its local time in `zone`. Order times have no zone and are kept."""
     changes = open_shop(spark, source).read(ORDER_CHANGES)
     once = changes.select("change_id", "order_id", "changed_at", "ordered_at").distinct()
     return once.select(

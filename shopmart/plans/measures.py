@@ -36,13 +36,14 @@ def product_revenue(products: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def customer_spend(shop: Shop) -> DataFrame:
-    """Id, names and `total_spent` of each customer with a line on an order that is not cancelled."""
+    """Id, names and `total_spent` of each customer with a line that is not cancelled."""
     spend = (
         order_totals(sold_orders(shop), shop.lines)
         .groupBy("customer_id")
         .agg(total("total").alias("total_spent"))
     )
-    return shop.customers.select("customer_id", "first_name", "last_name").join(spend, "customer_id")
+    names = shop.customers.select("customer_id", "first_name", "last_name")
+    return names.join(spend, "customer_id")
 
 
 def daily_revenue(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -85,8 +85,6 @@ def previous_order_value(spark: SparkSession, source: str) -> DataFrame:
     Cancelled orders count; orders without lines are skipped.
     """
     shop = open_shop(spark, source)
-    totals = stage(
-        order_totals(shop.orders, shop.lines).select("order_id", "customer_id", "ordered_at", "total")
-    )
+    totals = stage(order_totals(shop.orders, shop.lines).drop("status", "line_count"))
     compared = _by_customer(totals).scan(previous_total=previous(F.col("total"))).rows
     return compared.withColumn("difference", fitted(F.col("total") - F.col("previous_total")))

@@ -19,6 +19,7 @@ from shopmart.operators.constraints import (
 from shopmart.operators.dependencies import dependency_violations, minimal_dependencies
 from shopmart.operators.joins import stack
 from shopmart.operators.profiling import estimate_distinct, profile
+from shopmart.runtime.scratch import stage
 from shopmart.schema.shop import (
     CATEGORIES,
     CUSTOMERS,
@@ -33,7 +34,6 @@ from shopmart.schema.shop import (
     STAGED_TABLES,
 )
 from shopmart.schema.table import Field, Table
-from shopmart.runtime.scratch import stage
 from shopmart.sources.shop import Shop, open_shop
 from shopmart.sources.values import literal_rows
 
@@ -75,7 +75,9 @@ TYPED_COLUMNS = {
 
 
 def _per_table(tables: Iterable[Table], report: Callable[[Table], DataFrame]) -> DataFrame:
-    return stack(report(table).select(F.lit(table.name).alias("table_name"), "*") for table in tables)
+    return stack(
+        report(table).select(F.lit(table.name).alias("table_name"), "*") for table in tables
+    )
 
 
 def _each_row_once(shop: Shop, table: Table, column: str) -> DataFrame:
@@ -170,7 +172,7 @@ def check_value_rules(spark: SparkSession, source: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
-    """Every stored or staged row that names a category, customer, order or product that is absent."""
+    """Every stored or staged row that names an absent category, customer, order or product."""
     shop = open_shop(spark, source)
     return stack(
         orphans(_each_row_once(shop, table, field.name), field, shop.read).select(
@@ -180,8 +182,7 @@ def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
             F.col(field.name).alias("missing_id"),
         )
         for table in (*SHOP_TABLES, *STAGED_TABLES)
-        for field in table.fields
-        if field.parent
+        for field in table.references
     )
 
 

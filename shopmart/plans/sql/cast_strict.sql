@@ -1,4 +1,4 @@
--- Each staged text that stands for a number, date or time, with its typed value if it is well formed.
+-- Each staged text that stands for a number, date or time, typed if it is well formed.
 WITH cells AS (
     SELECT 'staged_customers' AS table_name, *
     FROM (SELECT request_id, COLUMNS(* EXCLUDE (request_id))::VARCHAR FROM staged_customers)

@@ -5,8 +5,10 @@ WITH named (table_name, row_id, column_name, missing_id) AS (
     UNION SELECT 'shop_orders', order_id, 'customer_id', customer_id FROM shop_orders
     UNION SELECT 'shop_order_items', order_item_id, 'order_id', order_id FROM shop_order_items
     UNION SELECT 'shop_order_items', order_item_id, 'product_id', product_id FROM shop_order_items
-    UNION SELECT 'staged_order_lines', request_id, 'customer_id', customer_id FROM staged_order_lines
-    UNION SELECT 'staged_order_lines', request_id, 'product_id', product_id FROM staged_order_lines
+    UNION SELECT 'staged_order_lines', request_id, 'customer_id', customer_id
+          FROM staged_order_lines
+    UNION SELECT 'staged_order_lines', request_id, 'product_id', product_id
+          FROM staged_order_lines
 ),
 parents (column_name, missing_id) AS (
     SELECT 'category_id', category_id FROM shop_categories

@@ -95,6 +95,11 @@ class Table:
         """The columns other than the key."""
         return self.columns[self.key_width :]
 
+    @property
+    def references(self) -> list[Field]:
+        """The fields that name a row of a parent table."""
+        return [field for field in self.fields if field.parent]
+
     @property
     def types(self) -> dict[str, str]:
         return {field.name: field.type for field in self.fields}

@@ -55,12 +55,12 @@ class Shop:
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read `<folder>/<table>.parquet` with its declared schema, so no file is opened to infer it."""
+    """Read `<folder>/<table>.parquet` with its declared schema, which spares inferring one."""
     return spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
 
 
 def open_shop(spark: SparkSession, source: str) -> Shop:
-    """The shop in a folder. A table is taken from the store there, or else from its Parquet file."""
+    """The shop in a folder. A table comes from the store there, or else from its Parquet file."""
     store = Store(spark, source)
 
     def read(table: Table) -> DataFrame:

@@ -22,11 +22,11 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.operators.joins import distinct_keys, having_key, lacking_key
-from shopmart.runtime.session import side_by_side
-from shopmart.schema.table import Table, ddl
+from shopmart.operators.joins import having_key, lacking_key, within_range
 from shopmart.runtime import filesystem
 from shopmart.runtime.scratch import scratch_path, write_measured
+from shopmart.runtime.session import side_by_side
+from shopmart.schema.table import Table, ddl
 
 # Up to this many rows, reading or rewriting a whole table is cheaper than searching it first.
 SMALL_TABLE_ROWS = 1_000_000
@@ -41,10 +41,6 @@ class StoredTable:
     highest_ids: dict[str, int] = field(default_factory=dict)
     rows_at_most: int = 0
 
-    @property
-    def is_small(self) -> bool:
-        return self.rows_at_most <= SMALL_TABLE_ROWS
-
 
 class _Tables:
     """The reading side of a store or of a transaction on it."""
@@ -72,25 +68,15 @@ class _Tables:
         """The table's rows as they are now; none if it does not exist yet."""
         return self._scan(table, self._stored(table).paths)
 
-    def read_around(self, table: Table, keys: DataFrame) -> DataFrame:
-        """At least the rows that match `keys`, which has one numeric column and may repeat.
-
-        A batch is small beside a table that only grows. Skipping to the batch's range of keys and
-        picking them out spares the rest of the table the joins that follow.
-        """
-        rows = self.read(table)
-        if self._stored(table).is_small:
-            return rows
-        (key,) = keys.columns
-        lowest, highest = map(F.lit, keys.agg(F.min(key), F.max(key)).first())
-        return having_key(rows.where(F.col(key).between(lowest, highest)), distinct_keys(keys))
-
     def columns_of(self, table: Table) -> list[str]:
         return list(self._stored(table).types)
 
     def is_empty(self, table: Table) -> bool:
         return not self._stored(table).paths
 
+    def is_small(self, table: Table) -> bool:
+        return self._stored(table).rows_at_most <= SMALL_TABLE_ROWS
+
     def highest_id(self, table: Table, column: str | None = None) -> int | None:
         """The highest value that a unique id column has ever held, deleted rows included."""
         return self._stored(table).highest_ids.get(column or table.id)
@@ -105,9 +91,7 @@ class Store(_Tables):
     def __init__(self, spark: SparkSession, root: str | None = None):
         root = str(root).rstrip("/") if root else scratch_path(spark, "store")
         self.version = _latest_version(spark, root)
-        listing = filesystem.read_text(spark, _listing(root, self.version)) if self.version else "{}"
-        tables = {name: StoredTable(**entry) for name, entry in json.loads(listing).items()}
-        super().__init__(spark, root, tables)
+        super().__init__(spark, root, _listed_tables(spark, root, self.version))
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -124,7 +108,7 @@ class Store(_Tables):
 
 
 class Transaction(_Tables):
-    """Writes that are not yet published. It reads its own; different tables may be written at once."""
+    """Unpublished writes. A transaction reads its own, and may write different tables at once."""
 
     def create(self, *tables: Table) -> None:
         """Create empty tables where they are absent, and add optional columns that they lack."""
@@ -184,24 +168,24 @@ class Transaction(_Tables):
         return self.append(table, rows)
 
     def merge(self, table: Table, keys: DataFrame, rows: DataFrame | None = None) -> None:
-        """Remove the stored rows that match the distinct `keys`, and add `rows` instead."""
+        """Remove the rows that match one column of distinct `keys`, and add `rows` instead."""
         self.create(table)
 
         def merged(old: DataFrame) -> DataFrame:
             kept = lacking_key(old, keys)
             return kept if rows is None else kept.unionByName(rows, allowMissingColumns=True)
 
-        if self._stored(table).is_small:
+        if self.is_small(table):
             self.replace(table, merged(self.read(table)))
             return
-        affected = self._take_files(table, lambda located: having_key(located, keys))
+        affected = self._take_files(table, lambda old: having_key(within_range(old, keys), keys))
         # Files that each hold one range of keys let the next merge leave most of them alone.
         by = list(dict.fromkeys([*keys.columns, *table.key]))
         self.append(table, merged(affected).repartitionByRange(*by).sortWithinPartitions(*by))
 
     def rewrite(self, table: Table, where: Column, edit: Callable[[DataFrame], DataFrame]) -> None:
         """Apply a row-by-row edit that leaves alone all rows for which `where` is not true."""
-        self.append(table, edit(self._take_files(table, lambda located: located.where(where))))
+        self.append(table, edit(self._take_files(table, lambda old: old.where(where))))
 
     def _update(self, table: Table, **changes) -> None:
         self.tables[table.name] = replace(self._stored(table), **changes)
@@ -229,6 +213,11 @@ def _listing(root: str, version: int) -> str:
     return f"{root}/_versions/{version:012d}.json"
 
 
+def _listed_tables(spark: SparkSession, root: str, version: int) -> dict[str, StoredTable]:
+    listed = json.loads(filesystem.read_text(spark, _listing(root, version))) if version else {}
+    return {name: StoredTable(**entry) for name, entry in listed.items()}
+
+
 def _latest_version(spark: SparkSession, root: str) -> int:
     """Versions have no gaps, so a doubling search finds the last without listing them all."""
     version, step = 0, 1

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.functions.times import run_time
@@ -22,10 +22,9 @@ from shopmart.operators.edits import (
     with_defaults,
     with_new_ids,
 )
-from shopmart.operators.joins import distinct_keys, having_key, lacking_key, stack
+from shopmart.operators.joins import distinct_keys, having_key, lacking_key, picked_out, stack
+from shopmart.runtime.scratch import stage, stage_measured
 from shopmart.schema.table import Table
-from shopmart.runtime.scratch import stage_measured
-from shopmart.sources.store import Transaction
 
 
 class Writer(Protocol):
@@ -41,6 +40,8 @@ class Writer(Protocol):
 
     def is_empty(self, table: Table) -> bool: ...
 
+    def is_small(self, table: Table) -> bool: ...
+
     def highest_id(self, table: Table, column: str | None = None) -> int | None: ...
 
     def append(self, table: Table, rows: DataFrame) -> int: ...
@@ -62,6 +63,12 @@ class Upserted:
         return self.inserted + self.updated + self.kept
 
 
+def read_around(writer: Writer, table: Table, keys: DataFrame) -> DataFrame:
+    """At least the stored rows that match one column of `keys`: of a large table, just those."""
+    stored = writer.read(table)
+    return stored if writer.is_small(table) else picked_out(stored, keys)
+
+
 def with_next_ids(writer: Writer, table: Table, rows: DataFrame, order: list[str]) -> DataFrame:
     """Give rows positive ids above any that the table has held, rising with `order`."""
     return with_new_ids(rows, table.id, order, after=max(writer.highest_id(table) or 0, 0))
@@ -87,15 +94,13 @@ def upsert(
     on: str | None = None,
     overwrite: Sequence[str] | None = None,
     now: datetime | None = None,
-    among: Column | None = None,
     remove: DataFrame | None = None,
 ) -> Upserted:
     """Insert rows with a new `on` value and overwrite columns of the others.
 
     `on` defaults to the table's id and must be unique in `rows`; `last_per_key` makes it so.
     `overwrite` defaults to all other incoming columns. Only real differences are written, so a
-    repeated upsert changes nothing. `among` is a filter that every possible match passes, which
-    narrows the scan. `remove` holds `on` values to delete in the same pass.
+    repeated upsert changes nothing. `remove` holds `on` values to delete in the same pass.
     """
     on, now = on or table.id, run_time(now)
     if writer.is_empty(table):
@@ -103,7 +108,10 @@ def upsert(
     if overwrite is None:
         overwrite = [name for name in rows.columns if name != on and name in table.columns]
 
-    stored = writer.read(table) if among is None else writer.read(table).where(among)
+    if not writer.is_small(table):
+        rows = stage(rows)
+    keys = rows.select(on) if remove is None else rows.select(on).union(remove)
+    stored = read_around(writer, table, keys)
     outcome = match_rows(stored, with_defaults(rows, table, now), on, overwrite, table.stamp)
     if remove is not None:
         doomed = having_key(stored.select(on), remove).withColumn(ACTION, F.lit(DELETED))
@@ -124,11 +132,11 @@ def upsert(
     return Upserted(*(counts[action] for action in actions))
 
 
-def unseen(txn: Transaction, rows: DataFrame, key: str, *ledgers: Table) -> DataFrame:
+def unseen(writer: Writer, rows: DataFrame, key: str, *ledgers: Table) -> DataFrame:
     """Each row once, unless its `key` is in one of the `ledgers`: a job may see input twice."""
 
     def seen_in(ledger: Table) -> DataFrame:
-        keys = txn.read_around(ledger, rows.select(key)).select(key)
+        keys = read_around(writer, ledger, rows.select(key)).select(key)
         return keys if key == ledger.id else distinct_keys(keys)
 
     return lacking_key(rows.distinct(), stack(map(seen_in, ledgers)))

@@ -11,21 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from shopmart.functions.conditions import not_cancelled
 from shopmart.functions.money import line_revenue
 from shopmart.operators.changes import inserts_of
-from shopmart.operators.joins import distinct_keys, lacking_key
+from shopmart.operators.joins import distinct_keys, lacking_key, splittable
 from shopmart.runtime.scratch import stage
 from shopmart.runtime.session import side_by_side
 from shopmart.schema.shop import LINE_CHANGES, LINES, ORDER_CHANGES, ORDERS
 from shopmart.schema.star import FACT_SALES
 from shopmart.schema.table import Field, Table
 from shopmart.sources.shop import Shop, open_shop
-from shopmart.sources.store import Store
-from shopmart.sources.writes import unseen
+from shopmart.sources.store import Store, Transaction
+from shopmart.sources.writes import read_around, unseen
 from shopmart.streaming.inbox import Inbox, replay
 
 log = getLogger(__name__)
 
 ORDER_INSERTS = ORDER_CHANGES.projected("order_inserts", "change_id", *ORDERS.columns)
 LINE_INSERTS = LINE_CHANGES.projected("line_inserts", "change_id", *LINES.columns)
+WAITING_LINES = LINE_INSERTS.projected("waiting_lines", *LINE_INSERTS.columns)
 
 NEW_SALES = Table(
     "new_sales",
@@ -49,6 +50,11 @@ def _matches(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return paired.withColumn("revenue", line_revenue())
 
 
+def _earlier(txn: Transaction, inserts: Table, new: DataFrame) -> DataFrame:
+    """The stored inserts of one stream that may match the `new` ones of the other."""
+    return splittable(read_around(txn, inserts, new.select("order_id")), "order_id")
+
+
 def match_new_sales(store: Store, arrived: Shop) -> None:
     """Store a batch's new inserts, and every match in which at least one side is new."""
     with store.transaction() as txn:
@@ -64,10 +70,9 @@ def match_new_sales(store: Store, arrived: Shop) -> None:
                 lambda: new_inserts(LINE_CHANGES, LINE_INSERTS),
             ],
         )
-        earlier_orders = txn.read_around(ORDER_INSERTS, lines.select("order_id"))
-        earlier_lines = txn.read_around(LINE_INSERTS, orders.select("order_id"))
-        of_new_lines = _matches(lines, earlier_orders.unionByName(orders))
-        matches = of_new_lines.unionByName(_matches(earlier_lines, orders))
+        of_new_lines = _matches(lines, _earlier(txn, ORDER_INSERTS, lines).unionByName(orders))
+        of_waiting_lines = _matches(_earlier(txn, LINE_INSERTS, orders), orders)
+        matches = of_new_lines.unionByName(of_waiting_lines)
         txn.append_all({NEW_SALES: matches, ORDER_INSERTS: orders, LINE_INSERTS: lines})
 
 
@@ -78,8 +83,14 @@ def waiting_lines(store: Store) -> DataFrame:
 
 
 def follow_new_sales(inbox: Inbox, store: Store) -> None:
-    """Append each line to the stored sales once its order is there, unless that came cancelled."""
+    """Append each line to the stored sales once its order is there, unless that came cancelled.
+
+    When the input is used up, the lines that are still unmatched are listed in `waiting_lines`.
+    """
     inbox.consume([ORDER_CHANGES, LINE_CHANGES], lambda arrived, _: match_new_sales(store, arrived))
+    with store.transaction() as txn:
+        waiting = txn.replace(WAITING_LINES, waiting_lines(store))
+    log.info("%d lines are still waiting for their order", waiting)
 
 
 def stream_new_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -87,5 +98,4 @@ def stream_new_sales(spark: SparkSession, source: str, target: str | None = None
     store = Store(spark, target)
     for inbox in replay(spark, open_shop(spark, source), ORDER_CHANGES, LINE_CHANGES):
         follow_new_sales(inbox, store)
-    log.info("%d lines are still waiting for their order", waiting_lines(store).count())
     return store.read(NEW_SALES)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.money import TOTAL, total
 from shopmart.jobs.totals import PRODUCT_TOTALS, apply_line_changes, start_product_totals
+from shopmart.operators.joins import within_range
 from shopmart.plans.measures import daily_revenue
 from shopmart.plans.revenue import with_running_total
 from shopmart.schema.shop import LINE_CHANGES, LINES
@@ -33,10 +34,11 @@ def add_daily_revenue(store: Store, orders: DataFrame, lines: DataFrame, batch_n
     A batch that comes again replaces its own share instead of adding to it. For the same reason,
     a job that starts over at batch 0 rebuilds the figures.
     """
+    added = daily_revenue(within_range(orders, lines.select("order_id")), lines)
     with store.transaction() as txn:
         earlier = _per_day(txn.read(DAILY_SHARES).where(F.col("batch_no") < batch_no))
         shares = earlier.withColumn("batch_no", F.lit(batch_no - 1)).unionByName(
-            daily_revenue(orders, lines).withColumn("batch_no", F.lit(batch_no))
+            added.withColumn("batch_no", F.lit(batch_no))
         )
         txn.replace(DAILY_SHARES, shares)
         txn.replace(DAILY_REVENUE, with_running_total(_per_day(txn.read(DAILY_SHARES))))

@@ -20,7 +20,7 @@ def load_arriving_lines(inbox: Inbox, shop: Shop, warehouse: Warehouse, star: St
     """
 
     def load(arrived: Shop, _: int) -> None:
-        store_batch(shop, warehouse, Batch.of(shop, arrived.lines.distinct()), star)
+        store_batch(shop, warehouse, Batch.of_few(shop, arrived.lines.distinct()), star)
 
     inbox.consume([LINES], load)
 

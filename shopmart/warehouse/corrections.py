@@ -63,7 +63,7 @@ def restate_lines(
     line itself.
     """
     line_ids = stage(line_ids.distinct())
-    batch = Batch.of(shop, shop.lines.join(line_ids, LINE_ID, "left_semi"))
+    batch = Batch.of_few(shop, shop.lines.join(line_ids, LINE_ID, "left_semi"))
     settled = line_ids.join(batch.orphans, LINE_ID, "left_anti")
     unsold = line_ids.join(batch.sales, LINE_ID, "left_anti")
     facts, *_ = side_by_side(

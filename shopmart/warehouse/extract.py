@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from shopmart.functions.conditions import first_label, not_cancelled
 from shopmart.functions.money import line_revenue
 from shopmart.functions.times import date_key
-from shopmart.operators.joins import flag_known
-from shopmart.runtime.scratch import stage_measured
+from shopmart.operators.joins import flag_known, picked_out, splittable
+from shopmart.runtime.scratch import stage, stage_measured
+from shopmart.schema.shop import ORDERS
 from shopmart.schema.star import ORPHAN_LINES
 from shopmart.sources.shop import Shop, open_shop
 
@@ -121,6 +122,13 @@ class Batch:
         orphan_count = measured.pop("count") - measured["line_count"]
         return cls(resolved, orphan_count=orphan_count, **measured)
 
+    @classmethod
+    def of_few(cls, shop: Shop, lines: DataFrame) -> Batch:
+        """The batch of a small part of the lines, which spares all other orders the joins."""
+        lines = stage(lines)
+        orders = splittable(picked_out(shop.orders, lines.select("order_id")), "order_id")
+        return cls.of(shop.replacing({ORDERS: orders}), lines)
+
     @property
     def sales(self) -> DataFrame:
         return sales_of(self.resolved)

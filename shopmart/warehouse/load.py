@@ -122,7 +122,8 @@ def load_warehouse(
     now = run_time(now)
     before = after = read_watermark(warehouse, job)
     with scratch_scope(warehouse.spark):
-        batch = Batch.of(shop, lines_above(shop, before))
+        lines = lines_above(shop, before)
+        batch = Batch.of_few(shop, lines) if before else Batch.of(shop, lines)
         stored = store_batch(shop, warehouse, batch, star, now, stop_after)
     if batch.line_count and stop_after is None:
         after = batch.highest_id

@@ -7,7 +7,6 @@ from functools import partial
 from logging import getLogger
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shopmart.functions.times import calendar_parts, date_of_key
 from shopmart.runtime.session import side_by_side
@@ -65,7 +64,7 @@ class Star:
     dimensions: Mapping[Table, Callable[[Shop, DataFrame], DataFrame]]
 
     def create(self, writer: Writer) -> None:
-        """Create the absent tables. Raises TypeError if the facts belong to another kind of star."""
+        """Create the absent tables. Raises TypeError if another kind of star is stored there."""
         writer.create(*self.dimensions, self.facts, CONTROL, ORPHAN_LINES)
         if writer.columns_of(self.facts) != self.facts.columns:
             raise TypeError(f"the stored {self.facts.name} belongs to another kind of star")
@@ -102,8 +101,7 @@ class Star:
         if highest is None or highest < batch.lowest_sale_id:
             # The usual case: all ids are new, so no stored fact has to be read.
             return Upserted(inserted=insert(writer, self.facts, facts, [LINE_ID]))
-        among = F.col(LINE_ID).between(batch.lowest_sale_id, batch.highest_id)
-        return upsert(writer, self.facts, facts, on=LINE_ID, overwrite=MEASURES, among=among)
+        return upsert(writer, self.facts, facts, on=LINE_ID, overwrite=MEASURES)
 
 
 STAR = Star(

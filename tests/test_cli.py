@@ -7,7 +7,8 @@ import pytest
 
 from shopmart.cli import build_parser, main
 from shopmart.commands import OPERATIONS, shop_queries
-from tests.rows import TINY_SHOP, write_shop
+from shopmart.schema.shop import ORDER_CHANGES
+from tests.rows import TINY_SHOP, arrow, change, write_shop
 
 MONTHLY = [(2026, "January", "Books", 80), (2026, "January", "Tools", 12)]
 
@@ -43,9 +44,18 @@ def test_a_restored_backup_can_be_loaded_verified_and_reported_on(run):
     run("load @shop @warehouse --job nightly --now 2027-01-01T03:00")
     run("verify @warehouse")
     assert run("report @warehouse --output @months") == MONTHLY
+    assert run("report @warehouse --by quarter --first-day 2026-01-04 --output @none") == []
     assert run("reconcile @shop @warehouse --output @drift") == []
 
 
+def test_orders_are_rolled_forward_from_a_backup(run, tmp_path):
+    deletes = [change(n, "delete", n, n) for n in (1, 2)]
+    pq.write_table(arrow(ORDER_CHANGES, deletes), tmp_path / "feed")
+    run("backup @files @backup")
+    run("roll_forward @backup @feed 2026-10-01T01:00 @then")
+    assert sorted(row[0] for row in run("orders_in_year @then --output @orders")) == [2, 3]
+
+
 def test_a_stream_follows_an_inbox(run, tmp_path):
     arrivals = tmp_path / "inbox" / "shop_order_items"
     arrivals.mkdir(parents=True)

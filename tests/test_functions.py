@@ -80,4 +80,5 @@ def test_two_instants_share_a_local_time_when_clocks_go_back(spark):
 def test_date_keys_convert_both_ways(spark):
     keys = {date(2024, 2, 29): 20240229, date(9999, 12, 31): 99991231}
     assert applied(spark, "date", times.date_key, keys) == keys
-    assert applied(spark, "int", times.date_of_key, keys.values()) == {k: d for d, k in keys.items()}
+    days = {key: day for day, key in keys.items()}
+    assert applied(spark, "int", times.date_of_key, days) == days

@@ -37,7 +37,8 @@ def test_the_forecast_is_the_least_squares_fit(spark, request, shop):
     expected = {}
     for category, history in histories.items():
         fitted = design @ np.linalg.lstsq(design[:length], history)[0]
-        expected |= {(category, first + timedelta(n)): fitted[n] for n in range(length, length + 28)}
+        for number in range(length, length + 28):
+            expected[category, first + timedelta(number)] = fitted[number]
     forecast = {row[:2]: row[2] for row in listed(category_revenue_forecast(spark, folder))}
     assert forecast == pytest.approx(expected, abs=1e-6)
 
@@ -70,15 +71,16 @@ def area_by_all_pairs(scores, cancelled):
 
 def test_risks_rank_held_out_orders_as_well_as_the_true_chances(spark, tmp_path):
     draw, count = np.random.default_rng(1), 6000
-    times = [datetime(2025, 1, 1) + timedelta(hours=int(n)) for n in draw.integers(17_000, size=count)]
+    hours = draw.integers(17_000, size=count).tolist()
+    times = [datetime(2025, 1, 1) + timedelta(hours=n) for n in hours]
     tenures = draw.integers(-5, 300, size=count)
     at_night = np.array([time.hour < 6 for time in times])
     chances = 1 / (1 + np.exp(-(0.5 + 1.2 * at_night - 0.5 * np.log1p(tenures.clip(0)))))
     cancelled = draw.random(count) < chances
     held_out = np.array([time.year == 2026 for time in times])
+    signed_up = [time.date() - timedelta(int(n)) for time, n in zip(times, tenures, strict=True)]
 
     def score(name, outcomes):
-        signed_up = [time.date() - timedelta(int(n)) for time, n in zip(times, tenures, strict=True)]
         statuses = np.where(outcomes, "cancelled", "shipped").tolist()
         tables = {
             CUSTOMERS: [(n, "", "", str(n), "", signed_up[n]) for n in range(count)],

@@ -1,4 +1,4 @@
-"""Every report and ready-made job that has a plain SQL statement returns what that statement does."""
+"""Every report and ready-made job returns what its plain SQL statement does."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -31,8 +31,12 @@ def results(request, spark, folder):
         for item in request.session.items
         if item.module is request.module
     )
+
+    def run(query):
+        return query(spark, folder).toArrow()
+
     with ThreadPoolExecutor(4) as pool:
-        yield {query: pool.submit(lambda q: q(spark, folder).toArrow(), query) for query in selected}
+        yield {query: pool.submit(run, query) for query in selected}
         pool.shutdown(cancel_futures=True)
 
 

@@ -86,7 +86,11 @@ def test_estimated_quantiles_are_order_values_near_their_place(spark, folder):
             assert any(abs(place - share * count) <= count / 1000 + 1 for place in places)
 
 
-def test_clashes_equal_those_of_folded_text(spark, awkward_shop):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_clashes_equal_those_of_folded_text(spark, awkward_shop, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
     def folded(text):
         letters = unicodedata.normalize("NFD", text.casefold())
         return "".join(letter for letter in letters if not unicodedata.combining(letter))
@@ -138,7 +142,8 @@ def test_wide_dependencies_and_nulls_are_found(spark, count):
     table = Table("t", (*(Field(name, "int") for name in "abcde"), Field("text", "string")))
     draw = random.Random(count)
     triples = [[draw.randrange(3) for _ in range(3)] for _ in range(count)]
-    rows = [(a, b, c, (a + b + c) % 3 or None, 7, [None, "", " "][a * b % 3]) for a, b, c in triples]
+    texts = [None, "", " "]
+    rows = [(a, b, c, (a + b + c) % 3 or None, 7, texts[a * b % 3]) for a, b, c in triples]
     found = minimal_dependencies(frame(spark, table, rows))
     assert Counter(found) == Counter(dependencies_by_brute_force(table.columns, rows))
 

@@ -1,6 +1,6 @@
 """What the plans do at scale: hot keys are spread over tasks, and filters skip stored data."""
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -9,12 +9,21 @@ from pyspark.sql import functions as F
 from shopmart.jobs import layouts
 from shopmart.operators.constraints import with_group_size
 from shopmart.operators.history import state_at
-from shopmart.operators.joins import distinct_keys, having_key, join_summary, outer_join
+from shopmart.operators.joins import (
+    distinct_keys,
+    having_key,
+    join_summary,
+    outer_join,
+    picked_out,
+    within_range,
+)
 from shopmart.operators.sequences import numbered
 from shopmart.plans.orders import orders_in_year
+from shopmart.runtime.scratch import stage
 from shopmart.schema.shop import LINES
 from shopmart.sources.shop import open_shop
 from shopmart.warehouse.extract import lines_above, resolve_lines
+from shopmart.warehouse.reports import facts_with, loaded_star
 
 ROWS = 48_000
 
@@ -110,3 +119,18 @@ def test_arranged_copies_skip_what_a_filter_rules_out(spark, sample_shop, tmp_pa
         (layouts.products_of_category(by_price, 1, Decimal(30)), by_price),
     ):
         assert 0 < found.count() <= rows_scanned(found) < whole.count() / 4
+
+
+def test_a_batch_skips_the_stored_rows_outside_its_keys(spark):
+    stored = stage(spark.range(ROWS, numPartitions=8))
+    found = picked_out(stored, spark.range(100, 110, 3))
+    assert sorted(row.id for row in found.collect()) == [100, 103, 106, 109]
+    assert rows_scanned(within_range(stored, spark.range(100, 110, 3))) <= ROWS / 8
+
+
+def test_a_period_skips_most_facts(spark, sample_shop):
+    warehouse = loaded_star(spark, sample_shop, target=None)
+    may = facts_with(warehouse, period=(date(2025, 5, 1), date(2025, 5, 31)))
+    facts = facts_with(warehouse)
+    assert may.count() == facts.where("date_key div 100 = 202505").count() > 0
+    assert rows_scanned(may) < facts.count() / 2

@@ -2,6 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -99,11 +100,9 @@ def run_shuffled(spark, source, folder: Path, name):
 
 @pytest.fixture(scope="module")
 def results(spark, awkward_shop, tmp_path_factory):
+    run = partial(run_shuffled, spark, awkward_shop)
     with ThreadPoolExecutor(4) as pool:
-        return {
-            name: pool.submit(run_shuffled, spark, awkward_shop, tmp_path_factory.mktemp(name), name)
-            for name in CASES
-        }
+        return {name: pool.submit(run, tmp_path_factory.mktemp(name), name) for name in CASES}
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -114,8 +113,8 @@ def test_the_end_state_depends_on_neither_order_nor_repeats(results, awkward_sho
 
 
 def test_a_line_waits_for_its_order(spark, store):
-    line, order = TINY_SHOP[LINES][0], TINY_SHOP[ORDERS][0]
-    for feed, row, waiting, sales in ((LINE_CHANGES, line, 1, 0), (ORDER_CHANGES, (5, *order), 0, 1)):
+    line, order = TINY_SHOP[LINES][0], (5, *TINY_SHOP[ORDERS][0])
+    for feed, row, waiting, sales in ((LINE_CHANGES, line, 1, 0), (ORDER_CHANGES, order, 0, 1)):
         new_sales.match_new_sales(store, tiny_shop(spark, {feed: [change(1, "insert", *row)]}))
         assert new_sales.waiting_lines(store).count() == waiting
         assert store.read(new_sales.NEW_SALES).count() == sales
