@@ -6,8 +6,9 @@ within each slice. The slices of a key are then stitched together from one summa
 carries a running sum or a neighbouring value across. The sample only balances the work; results
 are exact wherever the cuts fall.
 
-The cut points are literals in the plan, so a row's slice depends on nothing but the row, and a
-task that is run again after an executor is lost gives the same answer.
+The cut points are one literal in the plan, so a row's slice depends on nothing but the row, and a
+task that is run again after an executor is lost gives the same answer. The plan has the same nodes
+for ten cut points as for a hundred thousand.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql.types import ArrayType
 
 # Slices are hashed to shuffle partitions; several per partition even out the collisions.
 SLICES_PER_PARTITION = 4
-MIN_SLICES, MAX_SLICES = 2**5, 2**15
+MIN_SLICES = 32
 MIN_SLICE_ROWS = 400
 SAMPLES_PER_SLICE = 20
 
@@ -100,26 +101,35 @@ class Sequences:
     _is_cut: Column | None
 
     @classmethod
-    def of(cls, rows: DataFrame, order: list[Column | str], key: str | None = None) -> Sequences:
+    def of(
+        cls,
+        rows: DataFrame,
+        order: list[Column | str],
+        key: str | None = None,
+        row_count: int | None = None,
+    ) -> Sequences:
         """Order the rows of each `key`, or all rows, ascending with nulls first.
 
         `order` must tell all rows of a key apart; negate a number to have it descend. The rows are
-        read several times, so stage them first if they are costly to compute.
+        read several times, so stage them first if they are costly to compute. A known `row_count`,
+        even a rough one, saves one of those reads.
         """
         terms = {f"by_{i}": F.col(by) if isinstance(by, str) else by for i, by in enumerate(order)}
         placed = rows.withColumn(_KEY, F.col(key) if key else F.lit(0)).withColumn(
             _PLACE, F.struct(_KEY, *(term.alias(name) for name, term in terms.items()))
         )
-        cuts = _cut_points(placed)
+        cuts = _cut_points(placed, placed.count() if row_count is None else row_count)
         cut_type = ArrayType(placed.schema[_PLACE].dataType)
         place, bounds = F.col(_PLACE), F.sort_array(F.from_json(F.lit(json.dumps(cuts)), cut_type))
         if key is None and len(terms) == 1:
             # Numbering by one id is the common case, and plain values compare faster than structs.
             place, bounds = place["by_0"], bounds["by_0"]
+        is_cut = _has_cut_key(placed, cuts) if cuts else None
+        found = F.when(is_cut, slice_number(place, bounds, len(cuts))) if cuts else F.lit(None)
         return cls(
-            _with_slice(placed, place, bounds, len(cuts)),
+            placed.withColumn(_SLICE, F.coalesce(found, F.lit(0))),
             [F.col(_PLACE)[name] for name in terms],
-            _has_cut_key(placed, cuts) if cuts else None,
+            is_cut,
         )
 
     @property
@@ -140,7 +150,7 @@ class Sequences:
         if self._is_cut is not None:
             same_key = F.col(_KEY).eqNullSafe(F.col("_into_key"))
             same_slice = same_key & (F.col(_SLICE) == F.col("_into_slice"))
-            # A key with n cuts has n + 1 summaries, so there are fewer than 2 * MAX_SLICES in all.
+            # A key with n cuts has n + 1 summaries: a few per shuffle partition, whatever the data.
             rows = rows.join(F.broadcast(self._carried(scans)), same_slice, "left")
             carried = {name: F.col("_carried")[name] for name in scans}
         stitched = rows.withColumns(
@@ -166,26 +176,26 @@ class Sequences:
         )
 
 
-def _cut_points(placed: DataFrame) -> list[dict]:
-    """Fewer than MAX_SLICES places that cut each key with more than a partition's share of rows.
+def _cut_points(placed: DataFrame, row_count: int) -> list[dict]:
+    """Places that cut each key with more than a partition's share of rows into equal slices.
 
-    They travel as JSON, which keeps times clear of Python's local zone.
+    There are at most SLICES_PER_PARTITION for each shuffle partition. They travel as JSON, which
+    keeps times clear of Python's local zone.
     """
-    row_count = placed.count()
     partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = max(partitions * SLICES_PER_PARTITION, MIN_SLICES)
-    slices = min(wanted, MAX_SLICES, row_count // MIN_SLICE_ROWS)
+    slices = min(wanted, row_count // MIN_SLICE_ROWS)
     if slices < 2:
         return []
-    expected = slices * SAMPLES_PER_SLICE
-    drawn = placed.select(_PLACE).sample(min(1.0, expected / row_count), seed=0)
-    in_order = drawn.orderBy(_PLACE).limit(2 * expected).select(F.to_json(_PLACE))
-    sample = [json.loads(place) for (place,) in in_order.collect()]
+    drawn = placed.select(_PLACE).sample(min(1.0, slices * SAMPLES_PER_SLICE / row_count), seed=0)
+    sample = drawn.agg(F.sort_array(F.collect_list(_PLACE)).alias("places"))
+    step = F.floor(F.size("places") / slices) + 1
+    spaced = F.filter("places", lambda _, index: (index + 1) % step == 0)
+    places = json.loads(sample.select(F.to_json(spaced)).first()[0])
 
-    step = len(sample) // slices + 1
-    too_many = max(len(sample) * SLICES_PER_PARTITION // wanted, step)
-    sampled = Counter(place.get(_KEY) for place in sample)
-    return [place for place in sample[step::step] if sampled[place.get(_KEY)] > too_many]
+    places_of_a_share = max(len(places) * SLICES_PER_PARTITION // wanted, 1)
+    places_per_key = Counter(place.get(_KEY) for place in places)
+    return [place for place in places if places_per_key[place.get(_KEY)] > places_of_a_share]
 
 
 def _has_cut_key(placed: DataFrame, cuts: list[dict]) -> Column:
@@ -194,25 +204,29 @@ def _has_cut_key(placed: DataFrame, cuts: list[dict]) -> Column:
     return key.isNull() | key.isin([F.lit(value).cast(key_type) for value in values])
 
 
-def _with_slice(rows: DataFrame, place: Column, bounds: Column, bound_count: int) -> DataFrame:
-    """Add how many of the sorted `bounds` are at or before each row's `place`.
+def slice_number(place: Column, bounds: Column, bound_count: int) -> Column:
+    """How many of the sorted, constant `bounds` are at or before `place`.
 
-    This is a binary search with one projection per step, which Spark compiles; a lambda over the
-    array would be interpreted.
+    The binary search is a fold over its step widths. As a chain of projections it would refer to
+    itself, and the optimizer would expand it exponentially wherever it traces a join key.
     """
-    sliced = rows.withColumn(_SLICE, F.lit(0))
-    for bit in reversed(range(bound_count.bit_length())):
-        further = F.col(_SLICE) + 2**bit
-        passed = F.get(bounds, further - 1) <= place
-        sliced = sliced.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
-    return sliced
+
+    def advance(passed: Column, width: Column) -> Column:
+        return F.when(F.get(bounds, passed + width - 1) <= place, passed + width).otherwise(passed)
+
+    widths = [2**bit for bit in reversed(range(bound_count.bit_length()))]
+    return F.aggregate(F.from_json(F.lit(json.dumps(widths)), "array<int>"), F.lit(0), advance)
 
 
 def numbered(
-    rows: DataFrame, name: str, order: list[Column | str], key: str | None = None
+    rows: DataFrame,
+    name: str,
+    order: list[Column | str],
+    key: str | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Number the rows of each key, or all rows, from 1 without gaps."""
-    return Sequences.of(rows, order, key).scan(**{name: row_number()}).rows
+    return Sequences.of(rows, order, key, row_count).scan(**{name: row_number()}).rows
 
 
 def ranked(rows: DataFrame, by: Column, tie_break: str, key: str | None = None) -> DataFrame:
