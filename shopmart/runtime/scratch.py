@@ -5,7 +5,7 @@ loss of executors, cuts the plan short and tells the optimizer its true size.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from queue import Empty, SimpleQueue
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shopmart.runtime.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 OBSERVATION_WAIT_SECONDS = 5
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
@@ -68,15 +69,31 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees the shuffle files of each write as soon as that has ended.
+
+    A job of many staged steps then needs the disk of its largest step, not of all together.
+    """
+    earlier = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
+
+
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict:
+def write_measured(
+    rows: DataFrame, path: str, options: Mapping[str, str] | None = None, **measures: Column
+) -> dict:
     """Write rows to a new folder and return their `count` and other aggregates from that pass."""
     observation, reported = Observation(), SimpleQueue()
     aggregates = [value.alias(name) for name, value in {"count": F.count("*"), **measures}.items()]
-    rows.observe(observation, *aggregates).write.parquet(path)
+    rows.observe(observation, *aggregates).write.options(**options or {}).parquet(path)
     Thread(target=lambda: reported.put(observation.get), daemon=True).start()
     try:
         return reported.get(timeout=OBSERVATION_WAIT_SECONDS)
