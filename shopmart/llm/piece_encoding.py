@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -222,6 +222,11 @@ def encode(
     return docs.withColumn("piece_ids", encoded(F.make_valid_utf8("text"), key))
 
 
+def piece_count() -> Column:
+    """The number of `piece_ids` as a bigint, or 0 for null."""
+    return F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long")
+
+
 def decode(encoded: DataFrame, model_path: str | None = None, name: str = "text") -> DataFrame:
     """Add the text that `piece_ids` spell, or null for null.
 

@@ -10,16 +10,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.llm.decontamination import find_contamination
-from shopmart.llm.piece_encoding import decode, encode
+from shopmart.llm.language_model import score_documents
+from shopmart.llm.near_duplicates import Similarity, group_near_duplicates
+from shopmart.llm.personal_data import SEED_KINDS, find_personal_data
+from shopmart.llm.piece_encoding import decode, encode, piece_count
+from shopmart.llm.quality import THRESHOLD, fit_quality_model, with_quality_score
+from shopmart.llm.repeated_passages import remove_repeated_passages
 from shopmart.llm.secret_scan import find_secrets
 from shopmart.llm.support.spans import covered
 from shopmart.llm.token_counts import count_tokens
 
+FOLDS = 5
+QUALITY_TEST_FOLD, LANGUAGE_TEST_FOLD = 0, 1
+
 
 def read_corpus_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def _in_fold(fold: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == fold
+
+
+def training_labels(spark: SparkSession, source: str) -> DataFrame:
+    """The labels outside the fold that is held out for measuring the quality classifier."""
+    return read_corpus_table(spark, source, "labels").where(~_in_fold(QUALITY_TEST_FOLD))
+
+
 def _listed(spans: Column) -> Column:
     labels = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
     return F.array_join(labels, ",")
@@ -53,6 +70,54 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, its group of near duplicates by word pairs, and whether it is the one kept."""
+    return group_near_duplicates(read_corpus_table(spark, source), Similarity(shingle_words=2))
+
+
+def repeated_passage_removal(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, how much goes when every repeat of 100 bytes is removed, and what stays."""
+    return remove_repeated_passages(read_corpus_table(spark, source)).select(
+        "doc_id",
+        "n_bytes",
+        covered(F.col("removed")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, its log10 probability under single words and under the trigram model."""
+    scores = score_documents(read_corpus_table(spark, source), ~_in_fold(LANGUAGE_TEST_FOLD))
+    return scores.select(
+        "doc_id",
+        (~F.col("trained")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, how likely it is of good quality, and whether it would be kept."""
+    docs = read_corpus_table(spark, source)
+    model = fit_quality_model(docs, training_labels(spark, source))
+    return with_quality_score(docs, model).select(
+        "doc_id",
+        _in_fold(QUALITY_TEST_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def personal_data_findings(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, where it holds personal data."""
+    found = find_personal_data(read_corpus_table(spark, source).select("doc_id", "text"))
+    return _span_report(found, "personal_data", SEED_KINDS)
+
+
 def secret_findings(spark: SparkSession, source: str) -> DataFrame:
     """Per document, where it holds credentials."""
     found = find_secrets(read_corpus_table(spark, source).select("doc_id", "text"))
@@ -73,7 +138,7 @@ def piece_round_trip(spark: SparkSession, source: str, model_path: str | None =
     return decode(encoded, model_path, "decoded").select(
         "doc_id",
         "piece_ids",
-        F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"),
+        piece_count().alias("n_pieces"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"),
     )

@@ -23,11 +23,11 @@ def private_name() -> str:
 
 def with_finding(docs: DataFrame, findings: DataFrame, finding: Column, name: str) -> DataFrame:
     """Add an expression over `findings`, which have one row per IDENTITY, or null for no row."""
-    doc_id, text_hash, value = private_name(), private_name(), private_name()
+    own_hash, doc_id, text_hash, value = (private_name() for _ in range(4))
     found = findings.select(*IDENTITY, finding).toDF(doc_id, text_hash, value)
-    same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash))
-    joined = docs.join(found, same, "left").withColumn(name, F.col(value))
-    return joined.drop(doc_id, text_hash, value)
+    same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.col(own_hash) == F.col(text_hash))
+    joined = docs.withColumn(own_hash, F.xxhash64("text")).join(found, same, "left")
+    return joined.withColumn(name, F.col(value)).drop(own_hash, doc_id, text_hash, value)
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int, payload_bytes: int | None) -> DataFrame:
