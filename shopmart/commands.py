@@ -2,7 +2,7 @@
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 from importlib import import_module
@@ -15,7 +15,7 @@ from shopmart.jobs.history import CUSTOMER_HISTORY, PRODUCT_HISTORY
 from shopmart.operators.constraints import enforce
 from shopmart.plans.views import define_all
 from shopmart.schema.shop import CUSTOMERS, LINES, ORDER_CHANGES, ORDERS, PRODUCTS
-from shopmart.schema.star import DIM_CATEGORY, FACT_SALES
+from shopmart.schema.star import FACT_SALES
 from shopmart.sources.database import Database, DatabaseSettings
 from shopmart.sources.shop import open_shop
 from shopmart.sources.store import Store
@@ -26,11 +26,19 @@ from shopmart.streaming.new_sales import follow_new_sales
 from shopmart.streaming.revenue import follow_daily_revenue, follow_product_revenue
 from shopmart.streaming.star import load_arriving_lines
 from shopmart.streaming.validation import validate_arriving_lines
+from shopmart.warehouse.access import ask_warehouse
 from shopmart.warehouse.corrections import correct_warehouse, fact_drift
 from shopmart.warehouse.database import shop_above
-from shopmart.warehouse.load import DEFAULT_JOB, load_warehouse, read_watermark, set_watermark
+from shopmart.warehouse.load import (
+    DEFAULT_JOB,
+    load_warehouse,
+    read_watermark,
+    set_watermark,
+    star_in,
+)
 from shopmart.warehouse.reports import monthly_revenue, quarterly_sales
-from shopmart.warehouse.star import CATEGORY_STAR, STAR, Star
+from shopmart.warehouse.star import CATEGORY_STAR
+from shopmart.warehouse.waiting import load_with_waiting_lines
 
 QUERY_PACKAGES = ("plans", "jobs", "warehouse", "streaming", "models")
 
@@ -71,10 +79,6 @@ def _open_loaded(spark: SparkSession, place: str) -> Store | Database:
     return warehouse
 
 
-def _star_in(warehouse: Store | Database) -> Star:
-    return CATEGORY_STAR if DIM_CATEGORY in warehouse else STAR
-
-
 def load(
     spark: SparkSession,
     shop: str,
@@ -89,10 +93,17 @@ def load(
         source = shop_above(_open(spark, shop), read_watermark(target, job))
     else:
         source = open_shop(spark, shop)
-    star = CATEGORY_STAR if with_categories else _star_in(target)
+    star = CATEGORY_STAR if with_categories else star_in(target)
     load_warehouse(source, target, job, star=star, now=now)
 
 
+def retry(spark: SparkSession, shop: str, warehouse: str, job: str = DEFAULT_JOB) -> DataFrame:
+    """Load the new lines and those that were waiting for a parent, and count each outcome."""
+    target = _open(spark, warehouse)
+    taken = load_with_waiting_lines(open_shop(spark, shop), target, job, star=star_in(target))
+    return taken.groupBy("outcome").count().orderBy("outcome")
+
+
 def rewind(spark: SparkSession, warehouse: str, job: str = DEFAULT_JOB, watermark: int = 0) -> None:
     """Set a job's watermark back, so that its next run loads those lines again."""
     set_watermark(_open_loaded(spark, warehouse), watermark, job)
@@ -101,7 +112,7 @@ def rewind(spark: SparkSession, warehouse: str, job: str = DEFAULT_JOB, watermar
 def correct(spark: SparkSession, shop: str, warehouse: str) -> None:
     """Carry the cancellations, edits and deletes in the shop's four feeds into the star."""
     target = _open_loaded(spark, warehouse)
-    correct_warehouse(open_shop(spark, shop), target, star=_star_in(target))
+    correct_warehouse(open_shop(spark, shop), target, star=star_in(target))
 
 
 def reconcile(
@@ -116,7 +127,7 @@ def reconcile(
 def verify(spark: SparkSession, warehouse: str) -> None:
     """Fail unless every key, reference and required value of the star holds."""
     target = _open_loaded(spark, warehouse)
-    star = _star_in(target)
+    star = star_in(target)
     enforce([*star.dimensions, star.facts], target.read)
 
 
@@ -168,8 +179,17 @@ def sql(spark: SparkSession, shop: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def warehouse_sql(
+    spark: SparkSession, warehouse: str, statement: str, bind: Sequence[str] = ()
+) -> DataFrame:
+    """Run Spark SQL over a loaded star; each `name=value` is bound to `:name` as text."""
+    values = dict(pair.split("=", 1) for pair in bind)
+    return ask_warehouse(_open_loaded(spark, warehouse), statement, values)
+
+
 OPERATIONS = (
     load,
+    retry,
     rewind,
     correct,
     reconcile,
@@ -180,6 +200,7 @@ OPERATIONS = (
     roll_forward,
     follow,
     sql,
+    warehouse_sql,
 )
 
 

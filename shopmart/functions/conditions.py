@@ -17,6 +17,11 @@ def is_true(condition: Column | None) -> Column:
     return F.lit(True) if condition is None else condition & condition.isNotNull()
 
 
+def in_range(value: Column, low: int | None, high: int | None) -> Column:
+    """Whether a value lies from `low` to `high`, both included. None leaves that end open."""
+    return (F.lit(True) if low is None else value >= low) & (high is None or value <= high)
+
+
 def first_label(conditions: Mapping[str, Column]) -> Column:
     """The label of the first condition that is true, or null if none is."""
     labels = [F.when(condition, label) for label, condition in conditions.items()]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 
-# The run time of the ready-made runs, which makes their stamps repeatable.
+# The run time of trial runs, which makes their stamps repeatable.
 FIXED_RUN_TIME = datetime(2027, 1, 1, tzinfo=UTC)
 
 

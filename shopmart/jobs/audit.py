@@ -6,22 +6,21 @@ from logging import getLogger
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.functions.times import FIXED_RUN_TIME
-from shopmart.jobs.replication import not_yet_overtaken, replicate
 from shopmart.operators.audit import status_differences, status_transitions
-from shopmart.operators.changes import is_delete
+from shopmart.operators.changes import apply_changes, is_delete
 from shopmart.operators.constraints import with_refusal_reason
-from shopmart.runtime.scratch import stage
+from shopmart.operators.joins import having_key, lacking_key
+from shopmart.runtime.scratch import stage, stage_measured
 from shopmart.runtime.session import side_by_side
-from shopmart.schema.shop import ORDER_CHANGES, ORDERS
+from shopmart.schema.shop import ORDER_CHANGES, ORDERS, copy_of
 from shopmart.schema.table import Default, Field, Table
 from shopmart.sources.shop import Shop, open_shop, working_copy
-from shopmart.sources.store import Store
-from shopmart.sources.writes import insert, unseen
+from shopmart.sources.store import Store, Transaction
+from shopmart.sources.writes import insert, read_matching, unseen, upsert
 
 log = getLogger(__name__)
 
-# A bulk change has neither a change id nor a transaction.
+# A row comes from a change in a transaction, from a named bulk change, or from a single update.
 ORDER_AUDIT = Table(
     "order_audit",
     (
@@ -32,6 +31,7 @@ ORDER_AUDIT = Table(
         Field("old_status", "string"),
         Field("new_status", "string"),
         Field("changed_at", "timestamp", default=Default.RUN_TIME),
+        Field("bulk_change", "string", required=False),
     ),
     generated=True,
 )
@@ -40,23 +40,34 @@ ROLLED_BACK = Table(
     "rolled_back_transactions", (Field("txn_id", "bigint"), Field("reason", "string"))
 )
 
+# Each applied change, and each order as it was before its first. A late change is replayed on these.
+APPLIED_CHANGES = copy_of(ORDER_CHANGES, "applied_order_changes").arranged_by("order_id")
+ORIGINAL_ORDERS = copy_of(ORDERS, "original_orders")
+
 
 def audit_bulk_change(
-    store: Store, before: DataFrame, after: DataFrame, now: datetime | None = None
+    store: Store, name: str, before: DataFrame, after: DataFrame, now: datetime | None = None
 ) -> int:
-    """Append an audit row for each order whose status differs between two states of the table."""
-    differences = stage(status_differences(before, after))
-    with store.transaction() as txn:
-        return insert(txn, ORDER_AUDIT, differences, ["order_id"], now)
+    """Keep an audit row for each order whose status differs between two states of the table.
 
-
-def apply_order_transactions(store: Store, shop: Shop, changes: DataFrame) -> None:
-    """Apply whole transactions to the stored orders, together with their audit rows.
-
-    A transaction with an unknown customer or status on any row but a delete is rolled back whole,
-    for good, and listed with the reason. A change that was applied before is skipped, so a retry
-    audits nothing twice.
+    The rows carry the `name` of the bulk change. Auditing it again keeps those that still hold, so
+    a rerun adds none. Returns how many were added; they are stamped with `now`, or the present.
     """
+    differences = stage(status_differences(before, after))
+    with store.transaction() as txn:
+        txn.create(ORDER_AUDIT)
+        if not txn.is_empty(ORDER_AUDIT):
+            stored = txn.read(ORDER_AUDIT).where(F.col("bulk_change") == name)
+            outdated, measured = stage_measured(lacking_key(stored, differences).select("audit_id"))
+            differences = stage(lacking_key(differences, stored.select(*differences.columns)))
+            if measured["count"]:
+                txn.merge(ORDER_AUDIT, outdated)
+        named = differences.withColumn("bulk_change", F.lit(name))
+        return insert(txn, ORDER_AUDIT, named, ["order_id"], now)
+
+
+def _roll_back(txn: Transaction, shop: Shop, changes: DataFrame) -> DataFrame:
+    """List the transactions that `changes` break; return the orders that these had changed."""
     checked = [ORDERS["customer_id"], ORDERS["status"]]
     broken = (
         with_refusal_reason(changes.where(~is_delete()), checked, shop.read)
@@ -64,27 +75,53 @@ def apply_order_transactions(store: Store, shop: Shop, changes: DataFrame) -> No
         .groupBy("txn_id")
         .agg(F.min("reason").alias("reason"))
     )
-    orders_before = store.read(ORDERS)
-    with store.transaction() as txn:
-        rolled_back = txn.append(ROLLED_BACK, unseen(txn, broken, "txn_id", ROLLED_BACK))
-        committed = changes.join(txn.read(ROLLED_BACK), "txn_id", "left_anti")
-        fresh = stage(not_yet_overtaken(txn, ORDERS, committed))
+    newly_broken = stage(unseen(txn, broken, "txn_id", ROLLED_BACK))
+    log.info("rolled back %d transactions", txn.append(ROLLED_BACK, newly_broken))
+    return read_matching(txn, APPLIED_CHANGES, newly_broken.select("txn_id")).select("order_id")
 
-        def audit() -> int:
-            transitions = stage(status_transitions(orders_before, fresh))
-            return insert(txn, ORDER_AUDIT, transitions, ["change_id"])
 
-        audited, _ = side_by_side(store.spark, [audit, lambda: replicate(txn, ORDERS, fresh)])
-    log.info("audited %d status changes; rolled back %d transactions", audited, rolled_back)
+def apply_order_transactions(store: Store, shop: Shop, changes: DataFrame) -> None:
+    """Apply whole transactions to the stored orders, together with their audit rows.
+
+    A transaction with an unknown customer or status on any row but a delete is rolled back whole,
+    even if part of it came earlier, and listed with the reason. A touched order is replayed from
+    its first change. So however changes are split, repeated or delayed, orders and audit end as
+    after one pass, except that the audit id of a late change is higher.
+    """
+    with store.transaction() as txn:
+        undone = _roll_back(txn, shop, changes)
+        rolled_back = txn.read(ROLLED_BACK).select("txn_id")
+        new = stage(unseen(txn, lacking_key(changes, rolled_back), "change_id", APPLIED_CHANGES))
+        touched, measured = stage_measured(new.select("order_id").union(undone).distinct())
+        txn.create(ORDER_AUDIT)
+        if not measured["count"]:
+            return
+
+        earlier = read_matching(txn, APPLIED_CHANGES, touched)
+        first_touched = lacking_key(touched, earlier.select("order_id").distinct())
+        originals = read_matching(txn, ORDERS, first_touched)
+        txn.append_all({ORIGINAL_ORDERS: originals, APPLIED_CHANGES: new})
+        starts = read_matching(txn, ORIGINAL_ORDERS, touched)
+        history = stage(lacking_key(earlier, rolled_back).unionByName(new))
+
+        def audit() -> None:
+            transitions = stage(status_transitions(starts, history))
+            void = lacking_key(earlier.select("change_id"), transitions.select("change_id"))
+            audited = upsert(txn, ORDER_AUDIT, transitions, on="change_id", remove=void)
+            log.info("audit rows: %s", audited)
+
+        replayed = apply_changes(starts, history, "order_id")
+        side_by_side(store.spark, [audit, lambda: txn.merge(ORDERS, touched, replayed)])
 
 
 def order_status_audit(
-    spark: SparkSession, source: str, target: str | None = None, now: datetime = FIXED_RUN_TIME
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:
-    """Audit the whole order feed as one bulk change, and return the stored audit rows."""
-    shop, store = open_shop(spark, source), Store(spark, target)
-    audit_bulk_change(store, shop.orders, shop.after_changes(ORDERS).orders, now)
-    return store.read(ORDER_AUDIT).drop("change_id", "txn_id")
+    """Audit the whole order feed as one bulk change, and return its stored audit rows."""
+    shop, store, name = open_shop(spark, source), Store(spark, target), ORDER_CHANGES.name
+    audit_bulk_change(store, name, shop.orders, shop.after_changes(ORDERS).orders, now)
+    audited = store.read(ORDER_AUDIT).where(F.col("bulk_change") == name)
+    return audited.drop("change_id", "txn_id", "bulk_change")
 
 
 def order_change_transactions(
@@ -94,4 +131,4 @@ def order_change_transactions(
     shop = open_shop(spark, source)
     store = working_copy(spark, shop, target, ORDERS)
     apply_order_transactions(store, shop, shop.read(ORDER_CHANGES))
-    return store.read(ORDER_AUDIT)
+    return store.read(ORDER_AUDIT).drop("bulk_change")

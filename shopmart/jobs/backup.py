@@ -40,7 +40,8 @@ def restore(backup: Store, target: Store) -> None:
 
         def copy(name: str) -> None:
             stored = backup.tables[name]
-            table = Table(name, tuple(Field(*column).optional() for column in stored.types.items()))
+            fields = tuple(Field(*column).optional() for column in stored.types.items())
+            table = Table(name, fields, stored_by=stored.arrangement)
             txn.drop(table)
             txn.append(table, backup.read(table))
             txn.reserve_ids(table, stored.highest_ids)

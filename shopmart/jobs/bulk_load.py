@@ -5,30 +5,47 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.operators.constraints import require_unique, with_refusal_reason
-from shopmart.operators.joins import stack
+from shopmart.operators.constraints import ConstraintViolation, key_violations, with_refusal_reason
+from shopmart.operators.joins import flag_known, stack
 from shopmart.runtime.session import side_by_side
 from shopmart.schema.shop import SHOP_TABLES, refusals_of
 from shopmart.schema.table import Table
 from shopmart.sources.shop import Shop, open_shop
-from shopmart.sources.store import Store
+from shopmart.sources.store import Store, Transaction
 
+NAMESPACE = "shop"
 
-def load_shop(shop: Shop, store: Store) -> None:
+
+def _require_ids(rows: DataFrame, table: Table) -> None:
+    if broken := key_violations(rows, table.key).first():
+        raise ConstraintViolation(f"{table.name}.{table.id} is {broken.problem}: {broken[0]}")
+
+
+def _judged(rows: DataFrame, table: Table, txn: Transaction) -> DataFrame:
+    """Add the `reason` to refuse each row. A unique value goes to the sound row of lowest id."""
+    judged, reason = with_refusal_reason(rows, table.fields, txn.read), F.col("reason")
+    for name in (field.name for field in table.fields if field.unique):
+        firsts = judged.where(reason.isNull()).groupBy(name).agg(F.min(table.id).alias(table.id))
+        repeated = F.when(~F.col("is_first"), f"{name}:unique")
+        flagged = flag_known(judged, firsts, table.id, "is_first")
+        judged = flagged.select(*rows.columns, F.coalesce(reason, repeated).alias("reason"))
+    return judged
+
+
+def load_shop(shop: Shop, store: Store, namespace: str = NAMESPACE) -> None:
     """Replace the store's five tables with the rows of `shop` that meet their constraints.
 
-    Parents are loaded first, so refusing a row also refuses the rows that refer to it. Refused rows
-    go to `refused_<table>` with a reason. A repeated id or unique value raises ConstraintViolation
-    before anything is written, since there is no telling which of its rows is right.
+    Spark can then read them by name, as `<namespace>.shop_orders` and so on. Parents are loaded
+    first, so refusing a row also refuses the rows that refer to it. Refused rows go to
+    `refused_<table>` with a reason. A null or repeated id raises ConstraintViolation before
+    anything is written, since there is no telling which of its rows is right.
     """
-    side_by_side(
-        store.spark,
-        [partial(require_unique, shop.read(t), t, t.unique_columns) for t in SHOP_TABLES],
-    )
+    side_by_side(store.spark, [partial(_require_ids, shop.read(t), t) for t in SHOP_TABLES])
     with store.transaction() as txn:
         txn.create(*SHOP_TABLES, *map(refusals_of, SHOP_TABLES))
+        txn.expose(namespace, *SHOP_TABLES)
         for table in SHOP_TABLES:
-            judged = with_refusal_reason(shop.read(table), table.fields, txn.read)
+            judged = _judged(shop.read(table), table, txn)
             stored = txn.replace(table, judged.where(F.col("reason").isNull()))
             txn.clear(refusals_of(table))
             if stored < shop.read(table).count():
@@ -51,8 +68,10 @@ def load_summary(store: Store) -> DataFrame:
     return stack(map(summary, SHOP_TABLES))
 
 
-def shop_create_and_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def shop_create_and_load(
+    spark: SparkSession, source: str, target: str | None = None, namespace: str = NAMESPACE
+) -> DataFrame:
     """Create the shop's tables at `target`, load them from `source`, and summarise the result."""
     store = Store(spark, target)
-    load_shop(open_shop(spark, source), store)
+    load_shop(open_shop(spark, source), store, namespace)
     return load_summary(store)

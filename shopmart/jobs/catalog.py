@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.conditions import first_label
 from shopmart.functions.parsing import parse_price
-from shopmart.functions.times import FIXED_RUN_TIME
 from shopmart.operators.changes import last_per_key
 from shopmart.operators.constraints import any_null, outside_domain
 from shopmart.operators.edits import ACTION, match_rows
@@ -75,7 +74,7 @@ def merge_price_list(
 
 
 def product_catalog_upsert(
-    spark: SparkSession, source: str, target: str | None = None, now: datetime = FIXED_RUN_TIME
+    spark: SparkSession, source: str, target: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Merge the staged price list, and return the stored products with what happened to each."""
     shop = open_shop(spark, source)

@@ -22,13 +22,18 @@ from shopmart.sources.store import Store, Transaction
 log = getLogger(__name__)
 
 
-def _children(table: Table, related: Sequence[Table]) -> list[tuple[Table, Field]]:
-    return [
+def _children(store: Store, table: Table, related: Sequence[Table]) -> list[tuple[Table, Field]]:
+    """The references to a table. Raises ConstraintViolation if the store cannot check one."""
+    references = [
         (child, field)
         for child in related
         for field in child.references
         if field.parent.name == table.name
     ]
+    for child, _ in references:
+        if child not in store:
+            raise ConstraintViolation(f"{child.name} may refer to {table.name} but is not stored")
+    return references
 
 
 def _referring_rows(store: Store, child: Table, field: Field, where: Column | None) -> DataFrame:
@@ -49,7 +54,7 @@ def require_no_children(
     store: Store, table: Table, where: Column | None, related: Sequence[Table] = SHOP_TABLES
 ) -> None:
     """Raise ConstraintViolation if a row of a related table refers to a matching row."""
-    for child, field in _children(table, related):
+    for child, field in _children(store, table, related):
         if not _referring_rows(store, child, field, where).isEmpty():
             raise ConstraintViolation(f"{child.name}.{field.name} still refers to {table.name}")
 
@@ -59,7 +64,8 @@ def delete_rows(
 ) -> int:
     """Delete the matching rows, or all, and return their number.
 
-    Raises ConstraintViolation, and deletes nothing, while any row refers to one of them.
+    Raises ConstraintViolation, and deletes nothing, while any row refers to one of them or a
+    table of `related` that could is not in the store.
     """
     require_no_children(store, table, where, related)
     with store.transaction() as txn:
@@ -76,7 +82,7 @@ def delete_cascade(
 
     def descend(txn: Transaction, parent: Table, doomed: DataFrame) -> Iterator[DataFrame]:
         yield doomed.select(F.lit(parent.name).alias("table_name"), "row_id", "root_id")
-        for child, field in _children(parent, related):
+        for child, field in _children(store, parent, related):
             referring = txn.read(child).join(doomed.toDF(field.name, "root_id"), field.name)
             dependants = stage(referring.select(F.col(child.id).alias("row_id"), "root_id"))
             yield from descend(txn, child, dependants)
@@ -97,7 +103,7 @@ def delete_set_null(
 
     Raises ConstraintViolation if `related` declares such a column as required.
     """
-    children = _children(table, related)
+    children = _children(store, table, related)
     for child, field in children:
         if field.required:
             raise ConstraintViolation(f"{child.name}.{field.name} is required and cannot be null")

@@ -1,7 +1,8 @@
 """Stored history of customers and products: versions with validity periods, never overwritten.
 
 Every change is also logged, even one that alters nothing, because it starts to matter when a late
-change lands before it. A batch rebuilds the versions of the keys that it touches from that log.
+change lands before it. A batch rebuilds the versions of the keys that it touches from that log,
+which is stored by key, so that only the partitions of those keys are read.
 """
 
 from collections.abc import Callable
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.operators.history import timeline, versions
-from shopmart.operators.joins import distinct_keys, having_key
+from shopmart.operators.joins import distinct_keys
 from shopmart.runtime.scratch import stage_measured
 from shopmart.runtime.session import side_by_side
 from shopmart.schema.shop import (
@@ -25,7 +26,7 @@ from shopmart.schema.shop import (
 from shopmart.schema.table import Field, Table
 from shopmart.sources.shop import open_shop
 from shopmart.sources.store import Store, Transaction
-from shopmart.sources.writes import unseen
+from shopmart.sources.writes import read_matching, unseen
 
 
 def rebuild_from_log(
@@ -44,7 +45,7 @@ def rebuild_from_log(
     new, measured = stage_measured(unseen(txn, changes.select(*log.columns), "change_id", log))
     if measured["count"]:
         touched = distinct_keys(new.select(key))
-        known = having_key(txn.read(log), touched).unionByName(new)
+        known = read_matching(txn, log, touched).unionByName(new)
         side_by_side(
             txn.spark,
             [
@@ -82,7 +83,7 @@ class History:
     @property
     def log(self) -> Table:
         logged = ("change_id", "op", "changed_at", self.key, *self.tracked)
-        return FEEDS[self.of].projected(f"{self.name}_log", *logged)
+        return FEEDS[self.of].projected(f"{self.name}_log", *logged).arranged_by(self.key)
 
     def start(self, txn: Transaction, rows: DataFrame) -> None:
         """Store `rows` as first versions, valid since always, unless the history exists already."""
@@ -93,10 +94,9 @@ class History:
 
     def merge(self, txn: Transaction, changes: DataFrame) -> DataFrame:
         """Work changes into the stored versions, in any order, and return those that were new."""
-        first_versions = txn.read(self.table).where(F.col("valid_from").isNull())
 
         def derive(touched: DataFrame, known: DataFrame) -> DataFrame:
-            starts = having_key(first_versions, touched)
+            starts = read_matching(txn, self.table, touched).where(F.col("valid_from").isNull())
             return versions(timeline(starts, known, self.key, self.tracked), self.key)
 
         return rebuild_from_log(txn, self.table, self.log, self.key, changes, derive)

@@ -1,7 +1,8 @@
 """Keeping a stored table up to date from its change feed, one batch at a time.
 
-Beside the table, `<table>_positions` records the changes applied to each id, deletes included.
-That is how a late or repeated change is recognised, even for a row that is gone.
+Beside the table, `<table>_positions` holds the last change applied to each id, deletes included.
+That is how a late or repeated change is recognised, even for a row that is gone. A batch reads and
+writes only the partitions of its ids.
 """
 
 from dataclasses import dataclass
@@ -12,14 +13,13 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.times import instant
 from shopmart.operators.changes import is_delete, net_changes
-from shopmart.operators.joins import having_key
 from shopmart.runtime.scratch import stage_measured
 from shopmart.runtime.session import side_by_side
 from shopmart.schema.shop import LINE_CHANGES, LINES
 from shopmart.schema.table import Field, Table
 from shopmart.sources.shop import open_shop, working_copy
 from shopmart.sources.store import Transaction
-from shopmart.sources.writes import read_around
+from shopmart.sources.writes import read_matching
 
 
 @dataclass(frozen=True)
@@ -34,32 +34,32 @@ class Replicated:
 
 def positions_of(table: Table) -> Table:
     fields = (Field(table.id, "bigint"), Field("change_id", "bigint"))
-    return Table(f"{table.name}_positions", fields, key_width=2)
+    return Table(f"{table.name}_positions", fields)
 
 
-def not_yet_overtaken(txn: Transaction, table: Table, changes: DataFrame) -> DataFrame:
-    """The changes that are newer than all changes applied to their row so far."""
-    applied = read_around(txn, positions_of(table), changes.select(table.id))
+def _not_yet_overtaken(txn: Transaction, table: Table, changes: DataFrame) -> DataFrame:
+    """The last change of each row, if it is newer than the last one applied to that row."""
+    applied = txn.around(positions_of(table), changes.select(table.id)).toDF("_id", "_applied")
     overtaken = (F.col(table.id) == F.col("_id")) & (F.col("change_id") <= F.col("_applied"))
-    return changes.join(applied.toDF("_id", "_applied"), overtaken, "left_anti")
+    return net_changes(changes, table.id, table.columns).join(applied, overtaken, "left_anti")
 
 
 def replicate(txn: Transaction, table: Table, changes: DataFrame) -> Replicated:
     """Merge a batch of changes into a stored table. Batches may repeat and come in any order."""
-    net = net_changes(changes, table.id, table.columns)
-    fresh, measured = stage_measured(not_yet_overtaken(txn, table, net))
+    fresh, measured = stage_measured(_not_yet_overtaken(txn, table, changes))
     done = Replicated(
         keys=fresh.select(table.id),
-        removed=having_key(txn.read(table), fresh.select(table.id)),
+        removed=read_matching(txn, table, fresh.select(table.id)),
         added=fresh.where(~is_delete()).select(*table.columns),
         count=measured["count"],
     )
     if done.count:
+        positions = fresh.select(table.id, "change_id")
         side_by_side(
             txn.spark,
             [
                 lambda: txn.merge(table, done.keys, done.added),
-                lambda: txn.append(positions_of(table), fresh),
+                lambda: txn.merge(positions_of(table), done.keys, positions),
             ],
         )
     return done

@@ -1,14 +1,18 @@
 -- How many rows of each table meet their constraints.
-WITH kept_categories AS (SELECT category_id AS id FROM shop_categories WHERE length(name) <= 100),
+WITH kept_categories AS (
+    SELECT min(category_id) AS id FROM shop_categories WHERE length(name) <= 100 GROUP BY name
+),
 kept_products AS (
-    SELECT product_id AS id FROM shop_products
+    SELECT min(product_id) AS id FROM shop_products
     WHERE category_id IN (FROM kept_categories)
       AND unit_price >= 0 AND length(sku) <= 32 AND length(name) <= 150
+    GROUP BY sku
 ),
 kept_customers AS (
-    SELECT customer_id AS id FROM shop_customers
+    SELECT min(customer_id) AS id FROM shop_customers
     WHERE length(first_name) <= 50 AND length(last_name) <= 50
       AND length(email) <= 150 AND length(country) <= 60
+    GROUP BY email
 ),
 kept_orders AS (
     SELECT order_id AS id FROM shop_orders

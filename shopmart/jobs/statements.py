@@ -1,4 +1,8 @@
-"""Single inserts and updates on stored tables. Each is checked and applies whole or not at all."""
+"""Single inserts and updates on stored tables. Each is checked and applies whole or not at all.
+
+Two rules of the shop hold without being asked for: no line is written with a quantity over the
+guard, and every change of an order's status is audited together with it.
+"""
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
@@ -8,12 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.functions.times import run_time
+from shopmart.jobs.audit import ORDER_AUDIT
 from shopmart.jobs.deletes import require_no_children
 from shopmart.operators.constraints import ConstraintViolation, require_unique, with_refusal_reason
 from shopmart.operators.edits import altered_by, update_where, with_defaults
 from shopmart.operators.joins import having_key
 from shopmart.runtime.scratch import stage
-from shopmart.schema.shop import CUSTOMERS
+from shopmart.schema.shop import CUSTOMERS, LINES, ORDERS, QUANTITY_GUARD
 from shopmart.schema.table import Table
 from shopmart.sources.shop import open_shop, working_copy
 from shopmart.sources.store import Store
@@ -27,6 +32,9 @@ def _require_valid(
 ) -> None:
     """Raise unless `columns` of `rows` meet their constraints beside the table's `others`."""
     judged = with_refusal_reason(rows, [table[name] for name in columns], store.read)
+    if table.name == LINES.name and "quantity" in columns:
+        over = F.when(F.col("quantity") > QUANTITY_GUARD, f"a quantity over {QUANTITY_GUARD}")
+        judged = judged.withColumn("reason", F.coalesce("reason", over))
     broken = judged.where(F.col("reason").isNotNull()).select("reason").first()
     if broken:
         raise ConstraintViolation(f"{table.name} refuses a row for {broken.reason}")
@@ -47,13 +55,24 @@ def insert_rows(store: Store, table: Table, rows: DataFrame, now: datetime | Non
         return insert(txn, table, complete, order=rows.columns)
 
 
+def _status_changes(orders: DataFrame, assignments: Mapping[str, Column]) -> DataFrame:
+    updated = update_where(orders.withColumn("old_status", F.col("status")), assignments)
+    changes = updated.select("order_id", "old_status", F.col("status").alias("new_status"))
+    return changes.where(F.col("old_status") != F.col("new_status"))
+
+
 def update_rows(
-    store: Store, table: Table, assignments: Mapping[str, Column], where: Column | None = None
+    store: Store,
+    table: Table,
+    assignments: Mapping[str, Column],
+    where: Column | None = None,
+    now: datetime | None = None,
 ) -> int:
     """Set columns on the matching rows, or on all, and return how many really changed.
 
-    Only the files that hold such a row are written again. Raises ConstraintViolation, and changes
-    nothing, if a new value breaks a constraint or an id is taken away from rows that refer to it.
+    Only the partitions that hold such a row are written again. Audit rows are stamped with `now`,
+    or the present. Raises ConstraintViolation, and changes nothing, if a new value breaks a
+    constraint or an id is taken away from rows that refer to it.
     """
     typed = {name: value.cast(table[name].type) for name, value in assignments.items()}
     altered, stored = altered_by(typed, where), store.read(table)
@@ -65,6 +84,9 @@ def update_rows(
             require_no_children(store, table, altered_by({table.id: typed[table.id]}, where))
         with store.transaction() as txn:
             txn.rewrite(table, altered, lambda rows: update_where(rows, typed, where))
+            if table.name == ORDERS.name and "status" in typed:
+                audited = stage(_status_changes(stored.where(altered), typed))
+                insert(txn, ORDER_AUDIT, audited, ["order_id"], now)
     log.info("updated %d rows of %s", count, table.name)
     return count
 

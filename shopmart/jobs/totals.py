@@ -16,6 +16,7 @@ from shopmart.schema.shop import LINE_CHANGES, LINES, ORDERS
 from shopmart.schema.table import Field, Table
 from shopmart.sources.shop import open_shop, working_copy
 from shopmart.sources.store import Store, Transaction
+from shopmart.sources.writes import read_matching
 
 ORDER_TOTALS = Table(
     "orders_with_totals",
@@ -80,9 +81,9 @@ def start_product_totals(store: Store) -> None:
 
 
 def _adjust_order_totals(txn: Transaction, done: Replicated) -> None:
-    change = _differences(done, "order_id").withColumnRenamed("line_count", "lines")
+    change = stage(_differences(done, "order_id").withColumnRenamed("line_count", "lines"))
     adjusted = stage(
-        txn.read(ORDER_TOTALS)
+        txn.around(ORDER_TOTALS, change.select("order_id"))
         .join(change, "order_id")
         .withColumn("total_amount", fitted(F.col("total_amount") + F.col("revenue")))
         .withColumn("line_count", F.col("line_count") + F.col("lines"))
@@ -93,7 +94,7 @@ def _adjust_order_totals(txn: Transaction, done: Replicated) -> None:
 
 def _adjust_product_totals(txn: Transaction, done: Replicated) -> None:
     change = stage(_differences(done, "product_id"))
-    before = txn.read(PRODUCT_TOTALS).join(change, "product_id", "left_semi")
+    before = read_matching(txn, PRODUCT_TOTALS, change.select("product_id"))
     after = _summed("product_id", before, change).where(F.col("line_count") > 0)
     txn.merge(PRODUCT_TOTALS, change.select("product_id"), after)
 

@@ -31,8 +31,16 @@ def net_changes(changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return last_per_key(changes.select("change_id", "op", *columns), key, "change_id")
 
 
+def _applied(rows: DataFrame, changed_keys: DataFrame, net: DataFrame) -> DataFrame:
+    untouched = rows.join(changed_keys, changed_keys.columns, "left_anti")
+    return untouched.select(*rows.columns).union(net.where(~is_delete()).select(*rows.columns))
+
+
 def apply_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The table after a feed: a delete removes a row, and any other change supplies it whole."""
-    untouched = rows.join(changes.select(key).distinct(), key, "left_anti")
-    supplied = net_changes(changes, key, rows.columns).where(~is_delete())
-    return untouched.select(*rows.columns).unionByName(supplied.select(*rows.columns))
+    return _applied(rows, changes.select(key).distinct(), net_changes(changes, key, rows.columns))
+
+
+def apply_net_changes(rows: DataFrame, net: DataFrame, key: str) -> DataFrame:
+    """The table after a feed that `net_changes` has reduced already."""
+    return _applied(rows, net.select(key), net)

@@ -25,9 +25,12 @@ def with_defaults(rows: DataFrame, table: Table, now: datetime) -> DataFrame:
     return rows.withColumns(omitted)
 
 
-def with_new_ids(rows: DataFrame, name: str, order: list[str], after: int) -> DataFrame:
+def with_new_ids(
+    rows: DataFrame, name: str, order: list[str], after: int, row_count: int | None = None
+) -> DataFrame:
     """Give rows the consecutive ids that follow `after`, rising with `order`."""
-    return numbered(rows.drop(name), name, order).withColumn(name, F.col(name) + after)
+    counted = numbered(rows.drop(name), name, order, row_count=row_count)
+    return counted.withColumn(name, F.col(name) + after)
 
 
 def update_where(

@@ -7,10 +7,16 @@ need no help. The functions here cover the other cases.
 
 from collections.abc import Iterable
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmart.functions.conditions import any_of
+
+# A batch's keys are summed up in so many cells, and then covered by so many ranges at most.
+KEY_CELLS, KEY_RANGES = 1024, 16
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames with the same columns."""
@@ -47,20 +53,30 @@ def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_anti").select(*rows.columns)
 
 
-def within_range(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows between the lowest and highest of one column of `keys`, as a filter for the scan."""
-    (key,) = keys.columns
-    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+def within_ranges(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows in a few ranges that cover one column of `keys`, as a filter for the scan.
+
+    The widest gaps between integer keys are left out, so one old key does not bring in all since.
+    """
+    key = F.col(*keys.columns)
+    ends = [F.min(key), F.max(key)]
+    lowest, highest = keys.agg(*ends).first()
+    if not isinstance(lowest, int):
+        return rows.where(key.between(F.lit(lowest), F.lit(highest)))
+    cell = F.shiftright(key.cast("bigint"), ((highest - lowest) // KEY_CELLS).bit_length())
+    _, lows, highs = zip(*sorted(keys.dropna().groupBy(cell).agg(*ends).collect()), strict=True)
+    by_gap = sorted(range(1, len(lows)), key=lambda i: highs[i - 1] - lows[i])
+    cuts = sorted([0, *by_gap[: KEY_RANGES - 1], len(lows)])
+    return rows.where(any_of(key.between(lows[i], highs[j - 1]) for i, j in pairwise(cuts)))
 
 
 def picked_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large table that a small batch names in one column of `keys`.
 
-    The range lets the scan skip most files, and the semi-join keeps the other rows out of whatever
+    The ranges let the scan skip most files, and the semi-join keeps the other rows out of whatever
     follows. An outer join from the batch would shuffle the whole table instead.
     """
-    return having_key(within_range(rows, keys), distinct_keys(keys))
+    return having_key(within_ranges(rows, keys), distinct_keys(keys))
 
 
 def flag_known(rows: DataFrame, parents: DataFrame, on: str, flag: str) -> DataFrame:

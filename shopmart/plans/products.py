@@ -21,9 +21,13 @@ def products_over_price(
     return products.where(F.col("unit_price") > price).select("name", "unit_price")
 
 
-def category_price_list(spark: SparkSession, source: str) -> DataFrame:
-    """Every category's products, cheapest first, numbered from 1; the lower id wins a tie."""
+def category_price_list(
+    spark: SparkSession, source: str, category_id: int | None = None
+) -> DataFrame:
+    """The products of one category or of each, numbered from the cheapest; lower ids win ties."""
     products = open_shop(spark, source).products
+    if category_id is not None:
+        products = products.where(F.col("category_id") == category_id)
     return (
         numbered(products, "position", ["unit_price", "product_id"], key="category_id")
         .select("product_id", "category_id", "position", "name", "unit_price")

@@ -3,6 +3,7 @@
 They go through Hadoop, so they work on every file system that the session can reach.
 """
 
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    fs, location = _locate(spark, folder)
+    entries = fs.listStatus(location) if fs.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     fs, location = _locate(spark, path)
     fs.mkdirs(location)
@@ -42,28 +49,38 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a new file that readers see either whole or not at all."""
-    draft = f"{path}.{uuid4().hex}.draft"
-    fs, location = _locate(spark, draft)
-    stream = fs.create(location, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    move(spark, draft, path)
+class OwnFile:
+    """A new text file that readers see either whole or not at all. Its name must be free."""
+
+    def __init__(self, spark: SparkSession, path: str, text: str):
+        draft = f"{path}.{uuid4().hex}.draft"
+        self._fs, self._location = _locate(spark, path)
+        stream = self._fs.create(_locate(spark, draft)[1], False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        move(spark, draft, path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._location, False)
 
 
 class OwnFolder:
     """A folder under `parent` with a name that nobody else has, and so the only kind to remove."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self.name = f"{prefix}-{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._fs, self._location = _locate(spark, self.path)
         self._fs.mkdirs(self._location)
 
     def remove(self) -> None:
         self._fs.delete(self._location, True)
 
+    def remove_children(self, names: Iterable[str]) -> None:
+        for name in names:
+            self._fs.delete(self._location.suffix(f"/{name}"), True)
+
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._location)

@@ -5,14 +5,14 @@ loss of executors, cuts the plan short and tells the optimizer its true size.
 """
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from queue import Empty, SimpleQueue
 from threading import Thread
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.runtime.filesystem import OwnFolder
@@ -88,12 +88,15 @@ def _read_back(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_measured(
-    rows: DataFrame, path: str, options: Mapping[str, str] | None = None, **measures: Column
+    rows: DataFrame,
+    path: str,
+    set_up: Callable[[DataFrameWriter], DataFrameWriter] = lambda writer: writer,
+    **measures: Column,
 ) -> dict:
     """Write rows to a new folder and return their `count` and other aggregates from that pass."""
     observation, reported = Observation(), SimpleQueue()
     aggregates = [value.alias(name) for name, value in {"count": F.count("*"), **measures}.items()]
-    rows.observe(observation, *aggregates).write.options(**options or {}).parquet(path)
+    set_up(rows.observe(observation, *aggregates).write).parquet(path)
     Thread(target=lambda: reported.put(observation.get), daemon=True).start()
     try:
         return reported.get(timeout=OBSERVATION_WAIT_SECONDS)

@@ -33,7 +33,7 @@ PRODUCTS = Table(
         _id("category_id", CATEGORIES),
         Field("sku", "string", max_length=32, unique=True),
         Field("name", "string", max_length=150),
-        Field("unit_price", PRICE, rule=Rule("price", lambda price: price >= 0)),
+        Field("unit_price", PRICE, rule=Rule("price", least=0)),
         Field("created_at", "timestamp", default=Default.RUN_TIME),
     ),
     generated=True,
@@ -69,12 +69,7 @@ LINES = Table(
         _id("order_item_id"),
         _id("order_id", ORDERS),
         _id("product_id", PRODUCTS),
-        Field(
-            "quantity",
-            "int",
-            bounds=(0, MAX_QUANTITY),
-            rule=Rule("quantity", lambda quantity: quantity > 0),
-        ),
+        Field("quantity", "int", bounds=(0, MAX_QUANTITY), rule=Rule("quantity", least=1)),
         Field("unit_price", PRICE),
     ),
     generated=True,

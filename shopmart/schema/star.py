@@ -4,6 +4,7 @@ from shopmart.schema.shop import CATEGORIES, CUSTOMERS, PRICE, PRODUCTS
 from shopmart.schema.table import Field, Table
 
 LINE_REVENUE = "decimal(12,2)"
+DATE_KEYS_PER_MONTH = 100
 
 DIM_DATE = Table(
     "dim_date",
@@ -70,7 +71,7 @@ FACT_SALES = Table(
         Field("revenue", LINE_REVENUE),
     ),
     generated=True,
-)
+).arranged_by("date_key", step=DATE_KEYS_PER_MONTH)
 
 FACT_SALES_WITH_CATEGORY = FACT_SALES.with_fields(
     Field("category_key", "bigint", parent=DIM_CATEGORY)

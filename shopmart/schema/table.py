@@ -6,7 +6,6 @@ readers, checks and writers all work from the same declaration.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from enum import Enum
 
@@ -21,10 +20,13 @@ class Default(Enum):
 
 @dataclass(frozen=True)
 class Rule:
-    """A named condition on one value. A value for which it is unknown passes."""
+    """A named lower limit on one value. A null passes."""
 
     name: str
-    holds: Callable[[Column], Column]
+    least: int
+
+    def holds(self, value: Column) -> Column:
+        return value >= self.least
 
 
 @dataclass(frozen=True)
@@ -58,12 +60,24 @@ class Field:
         return replace(self, type="string", meant_as=self.type)
 
 
+@dataclass(frozen=True)
+class Arrangement:
+    """The integer column, if any, by whose ranges a table is stored.
+
+    With `step`, no range crosses a multiple of it; a step of 100 cuts date keys into months.
+    """
+
+    column: str | None
+    step: int | None = None
+
+
 @dataclass(frozen=True)
 class Table:
     """A named list of fields. The first `key_width` of them identify a row.
 
     With `generated`, new rows get their id from the writer. `stamp` names a column that takes the
-    run time whenever a row is inserted or really changed.
+    run time whenever a row is inserted or really changed. Rows are stored by ranges of their id
+    unless `stored_by` says otherwise.
     """
 
     name: str
@@ -71,6 +85,7 @@ class Table:
     key_width: int = 1
     generated: bool = False
     stamp: str | None = None
+    stored_by: Arrangement | None = None
 
     def __getitem__(self, column: str) -> Field:
         return {field.name: field for field in self.fields}[column]
@@ -114,6 +129,15 @@ class Table:
         own_id = [self.id] if self.key_width == 1 else []
         return own_id + [field.name for field in self.fields if field.unique]
 
+    @property
+    def arrangement(self) -> Arrangement:
+        has_integer_id = self.fields[0].type in ("int", "bigint")
+        return self.stored_by or Arrangement(self.id if has_integer_id else None)
+
+    def arranged_by(self, column: str, step: int | None = None) -> Table:
+        """This table stored by ranges of the column by which it is mostly looked up."""
+        return replace(self, stored_by=Arrangement(column, step))
+
     def projected(self, name: str, *columns: str) -> Table:
         """Another table that holds some of this one's columns."""
         return Table(name, tuple(self[column] for column in columns))

@@ -1,45 +1,70 @@
-"""A folder of Parquet tables that can be changed without being lost to a stop.
+"""A folder of partitioned Parquet tables whose changes take effect whole or not at all.
 
-Overwriting a Parquet folder deletes it first. A store never overwrites: every write goes to a new
-folder, and one small file then lists the data that makes up each table.
+A table is partitioned by ranges of one column, the facts by month. A change writes the partitions
+that it touches into a new folder and leaves all others alone:
 
-    <root>/<table>/<write>/part-*.parquet
-    <root>/_versions/<n>.json
+    <root>/<table>/<write>/from_key=<start of the range>/part-*.parquet
+    <root>/_published/<n>.json
 
-Until that file is in place nothing has changed, so changes to several tables take effect together
-or not at all, and a frame read earlier stays valid. A store has one writer at a time.
+Overwriting in place would delete before it writes. Instead nothing changes until one small file,
+which names the current folders, is renamed into place. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping
+import math
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.operators.joins import having_key, lacking_key, within_range
+from shopmart.functions.conditions import in_range
+from shopmart.operators.joins import having_key, lacking_key, within_ranges
 from shopmart.runtime import filesystem
-from shopmart.runtime.scratch import scratch_path, write_measured
+from shopmart.runtime.filesystem import OwnFolder
+from shopmart.runtime.scratch import scratch_path
 from shopmart.runtime.session import side_by_side
-from shopmart.schema.table import Table, ddl
-
-# Up to this many rows, reading or rewriting a whole table is cheaper than searching it first.
-SMALL_TABLE_ROWS = 1_000_000
+from shopmart.schema.table import Arrangement, Table, ddl
+from shopmart.sources.partitions import (
+    FOLDER_PREFIX,
+    Partition,
+    even_starts,
+    outgrown,
+    range_start,
+    target_rows,
+    write_partitioned,
+)
+
+# What this process has written and not yet removed, by parent folder. It removes nothing else.
+_own_writes: dict[str, dict[OwnFolder, set[int]]] = defaultdict(dict)
+_own_states: dict[str, list[filesystem.OwnFile]] = defaultdict(list)
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's column types, its folders and files, and the highest ids that it has ever held."""
+    """A table's types and partitions, the highest ids that it ever held, and its view's home."""
 
     types: dict[str, str]
-    paths: list[str] = field(default_factory=list)
+    arrangement: Arrangement
+    partitions: list[Partition] = field(default_factory=list)
     highest_ids: dict[str, int] = field(default_factory=dict)
-    rows_at_most: int = 0
+    namespace: str | None = None
+
+    @classmethod
+    def parsed(cls, entry: dict) -> StoredTable:
+        arrangement = Arrangement(**entry.pop("arrangement"))
+        partitions = [Partition(**partition) for partition in entry.pop("partitions")]
+        return cls(arrangement=arrangement, partitions=partitions, **entry)
+
+    @property
+    def starts(self) -> list[int]:
+        return [partition.start for partition in self.partitions]
 
 
 class _Tables:
@@ -53,34 +78,56 @@ class _Tables:
     def __contains__(self, table: Table) -> bool:
         return table.name in self.tables
 
-    def _stored(self, table: Table) -> StoredTable:
-        return self.tables.get(table.name) or StoredTable(table.types)
-
-    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
-        types = self._stored(table).types
-        if not paths:
-            nulls = [F.lit(None).cast(type_).alias(name) for name, type_ in types.items()]
-            return self.spark.range(0).select(*nulls).limit(0)
-        folder = f"{self.root}/{table.name}"
-        return self.spark.read.schema(ddl(types)).parquet(*(f"{folder}/{path}" for path in paths))
-
     def read(self, table: Table) -> DataFrame:
-        """The table's rows as they are now; none if it does not exist yet."""
-        return self._scan(table, self._stored(table).paths)
+        """The table's rows as they are now; none if it does not exist yet.
+
+        The frame stays readable through the next change of the table, but not through two.
+        """
+        return self._scan(table, self._stored(table).partitions)
+
+    def around(self, table: Table, keys: DataFrame) -> DataFrame:
+        """At least the rows that match one column of `keys`; data that cannot is not read."""
+        if keys.columns == [self._stored(table).arrangement.column] or self.is_empty(table):
+            return self._scan(table, self._partitions_of(table, keys))
+        return within_ranges(self.read(table), keys)
+
+    def between(self, table: Table, low: int | None, high: int | None) -> DataFrame:
+        """The rows within bounds on the column of the table's ranges, read from those alone."""
+        stored = self._stored(table)
+        first = 0 if low is None else max(bisect_right(stored.starts, low) - 1, 0)
+        stop = None if high is None else bisect_right(stored.starts, high)
+        rows = self._scan(table, stored.partitions[first:stop])
+        return rows.where(in_range(F.col(stored.arrangement.column), low, high))
 
     def columns_of(self, table: Table) -> list[str]:
         return list(self._stored(table).types)
 
     def is_empty(self, table: Table) -> bool:
-        return not self._stored(table).paths
-
-    def is_small(self, table: Table) -> bool:
-        return self._stored(table).rows_at_most <= SMALL_TABLE_ROWS
+        return not self._stored(table).partitions
 
     def highest_id(self, table: Table, column: str | None = None) -> int | None:
         """The highest value that a unique id column has ever held, deleted rows included."""
         return self._stored(table).highest_ids.get(column or table.id)
 
+    def _stored(self, table: Table) -> StoredTable:
+        return self.tables.get(table.name) or StoredTable(table.types, table.arrangement)
+
+    def _scan(self, table: Table, partitions: Iterable[Partition]) -> DataFrame:
+        types, folder = self._stored(table).types, f"{self.root}/{table.name}"
+        paths = [f"{folder}/{path}" for partition in partitions for path in partition.paths]
+        if not paths:
+            return self.spark.sql(_without_rows(types))
+        return self.spark.read.schema(ddl(types)).parquet(*paths)
+
+    def _partitions_of(self, table: Table, rows: DataFrame) -> list[Partition]:
+        """The partitions in which rows like these would lie."""
+        stored = self._stored(table)
+        if len(stored.partitions) < 2:
+            return stored.partitions
+        starts = rows.select(range_start(stored.arrangement, stored.starts)).distinct()
+        touched = {start for (start,) in starts.collect()}
+        return [partition for partition in stored.partitions if partition.start in touched]
+
 
 class Store(_Tables):
     """The tables under `root` as they were when it was opened, plus this object's own changes.
@@ -90,8 +137,11 @@ class Store(_Tables):
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         root = str(root).rstrip("/") if root else scratch_path(spark, "store")
-        self.version = _latest_version(spark, root)
-        super().__init__(spark, root, _listed_tables(spark, root, self.version))
+        super().__init__(spark, root, {})
+        self.version = self._latest_version()
+        if self.version:
+            published = json.loads(filesystem.read_text(spark, self._state_file(self.version)))
+            self.tables = {name: StoredTable.parsed(entry) for name, entry in published.items()}
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -99,12 +149,55 @@ class Store(_Tables):
 
         Raises FileExistsError if someone else has changed the store since it was opened.
         """
-        pending = Transaction(self.spark, self.root, dict(self.tables))
+        before, pending = self.tables, Transaction(self.spark, self.root, dict(self.tables))
         yield pending
-        if pending.tables != self.tables:
-            text = json.dumps({name: asdict(stored) for name, stored in pending.tables.items()})
-            filesystem.publish_text(self.spark, _listing(self.root, self.version + 1), text)
-            self.version, self.tables = self.version + 1, pending.tables
+        if pending.tables == before:
+            return
+        self._publish(pending.tables)
+        for name, stored in self.tables.items():
+            if stored != before.get(name):
+                self._renew_view(name)
+                self._retire(name, [*stored.partitions, *before.get(name, stored).partitions])
+
+    def _state_file(self, version: int) -> str:
+        return f"{self.root}/_published/{version}.json"
+
+    def _latest_version(self) -> int:
+        names = filesystem.names_in(self.spark, f"{self.root}/_published")
+        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+
+    def _publish(self, tables: dict[str, StoredTable]) -> None:
+        if self._latest_version() != self.version:
+            raise FileExistsError(f"another writer has changed {self.root}")
+        text = json.dumps({name: asdict(stored) for name, stored in tables.items()})
+        states = _own_states[self.root]
+        states.append(filesystem.OwnFile(self.spark, self._state_file(self.version + 1), text))
+        self.version, self.tables = self.version + 1, tables
+        while len(states) > 2:
+            states.pop(0).remove()
+
+    def _renew_view(self, name: str) -> None:
+        stored = self.tables[name]
+        if stored.namespace:
+            paths = ",".join(path for partition in stored.partitions for path in partition.paths)
+            query = f"SELECT * FROM parquet.`{self.root}/{name}/{{{paths}}}`"
+            home = f"{self.root}/_namespace"
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{stored.namespace}` LOCATION {home!r}")
+            view = f"CREATE OR REPLACE VIEW `{stored.namespace}`.`{name}`"
+            self.spark.sql(f"{view} AS {query if paths else _without_rows(stored.types)}")
+
+    def _retire(self, name: str, needed: Iterable[Partition]) -> None:
+        """Remove what this process wrote for a table, unless one of these partitions holds it."""
+        kept = {(write, partition.start) for partition in needed for write in partition.writes}
+        own = _own_writes[f"{self.root}/{name}"]
+        for folder, starts in list(own.items()):
+            replaced = {start for start in starts if (folder.name, start) not in kept}
+            starts -= replaced
+            if starts:
+                folder.remove_children(f"{FOLDER_PREFIX}{start}" for start in replaced)
+            else:
+                folder.remove()
+                del own[folder]
 
 
 class Transaction(_Tables):
@@ -120,32 +213,45 @@ class Transaction(_Tables):
                     raise TypeError(f"{table.name} is not stored with {column.name} {column.type}")
             self._update(table, types={**stored.types, **table.types})
 
+    def expose(self, namespace: str, *tables: Table) -> None:
+        """Keep a view `<namespace>.<table>` of each table's current rows in Spark's catalog."""
+        for table in tables:
+            self._update(table, namespace=namespace)
+
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows and return their number."""
-        self.create(table)
-        missing = [name for name in table.columns if name not in rows.columns]
-        if missing:
-            raise TypeError(f"rows for {table.name} lack {', '.join(missing)}")
-        stored, folder = self._stored(table), uuid4().hex
-        typed = rows.select(
-            *(
-                (F.col(name) if name in rows.columns else F.lit(None)).cast(type_).alias(name)
-                for name, type_ in stored.types.items()
-            )
-        )
-        ids = {name: F.max(name) for name in table.unique_columns if table[name].type == "bigint"}
-        written = write_measured(typed, f"{self.root}/{table.name}/{folder}", **ids)
-        if written["count"]:
-            rows_at_most = stored.rows_at_most + written["count"]
-            self._update(table, paths=[*stored.paths, folder], rows_at_most=rows_at_most)
-            self.reserve_ids(table, {name: written[name] for name in ids})
-        return written["count"]
+        return self._put(table, rows, instead_of=())
 
     def append_all(self, rows: Mapping[Table, DataFrame]) -> dict[Table, int]:
         """Add rows to several tables at once and return their numbers."""
         steps = [partial(self.append, table, added) for table, added in rows.items()]
         return dict(zip(rows, side_by_side(self.spark, steps), strict=True))
 
+    def replace(self, table: Table, rows: DataFrame) -> int:
+        """Make `rows` the whole table and return their number."""
+        return self._put(table, rows, self._stored(table).partitions)
+
+    def merge(self, table: Table, keys: DataFrame, rows: DataFrame | None = None) -> None:
+        """Remove the rows that match one column of distinct `keys`, and add `rows` instead."""
+        self.create(table)
+        stored, located = self._stored(table), keys
+        if keys.columns != [stored.arrangement.column] and len(stored.partitions) > 1:
+            located = having_key(self.around(table, keys), keys)
+        touched = self._partitions_of(table, located)
+        merged = lacking_key(self._scan(table, touched), keys)
+        if rows is not None:
+            merged = merged.unionByName(rows, allowMissingColumns=True)
+        self._put(table, merged, touched)
+
+    def rewrite(self, table: Table, where: Column, edit: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply a row-by-row edit that leaves alone all rows for which `where` is not true."""
+        touched = self._partitions_of(table, self.read(table).where(where))
+        self._put(table, edit(self._scan(table, touched)), touched)
+
+    def differing(self, table: Table, rows: DataFrame, on: str, columns: list[str]) -> DataFrame:
+        """All of `rows`: a folder has no way to compare them other than being read."""
+        return rows
+
     def reserve_ids(self, table: Table, ids: dict[str, int | None]) -> None:
         """Note that ids up to these are taken, so that they are never handed out again."""
         highest = dict(self._stored(table).highest_ids)
@@ -156,74 +262,61 @@ class Transaction(_Tables):
 
     def clear(self, table: Table) -> None:
         """Empty a table. It keeps its columns and the memory of its ids."""
-        self._update(table, paths=[], rows_at_most=0)
+        self._update(table, partitions=[])
 
     def drop(self, table: Table) -> None:
-        """Forget a table altogether. Its files stay where they are."""
+        """Forget a table altogether."""
         self.tables.pop(table.name, None)
 
-    def replace(self, table: Table, rows: DataFrame) -> int:
-        """Make `rows` the whole table and return their number."""
-        self.clear(table)
-        return self.append(table, rows)
-
-    def merge(self, table: Table, keys: DataFrame, rows: DataFrame | None = None) -> None:
-        """Remove the rows that match one column of distinct `keys`, and add `rows` instead."""
-        self.create(table)
-
-        def merged(old: DataFrame) -> DataFrame:
-            kept = lacking_key(old, keys)
-            return kept if rows is None else kept.unionByName(rows, allowMissingColumns=True)
-
-        if self.is_small(table):
-            self.replace(table, merged(self.read(table)))
-            return
-        affected = self._take_files(table, lambda old: having_key(within_range(old, keys), keys))
-        # Files that each hold one range of keys let the next merge leave most of them alone.
-        by = list(dict.fromkeys([*keys.columns, *table.key]))
-        self.append(table, merged(affected).repartitionByRange(*by).sortWithinPartitions(*by))
-
-    def rewrite(self, table: Table, where: Column, edit: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply a row-by-row edit that leaves alone all rows for which `where` is not true."""
-        self.append(table, edit(self._take_files(table, lambda old: old.where(where))))
-
     def _update(self, table: Table, **changes) -> None:
         self.tables[table.name] = replace(self._stored(table), **changes)
 
-    def _take_files(self, table: Table, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Take the files with a found row out of the table and return all rows that they hold."""
-        if self.is_empty(table):
-            return self.read(table)
-        located = self.read(table).withColumn("_file", F.col("_metadata.file_path"))
-        # One row per file: no more than the listing that Spark holds in order to read the table.
-        found = find(located).select("_file").distinct().collect()
-        taken = {_within_table(row["_file"]) for row in found}
-        paths = set(self._stored(table).paths)
-        opened = paths & {file.split("/")[0] for file in taken}
-        siblings = {_within_table(file) for file in self._scan(table, sorted(opened)).inputFiles()}
-        self._update(table, paths=sorted(((paths - opened) | siblings) - taken))
-        return self._scan(table, sorted(taken))
-
-
-def _within_table(file: str) -> str:
-    return "/".join(file.split("/")[-2:])
-
-
-def _listing(root: str, version: int) -> str:
-    return f"{root}/_versions/{version:012d}.json"
-
-
-def _listed_tables(spark: SparkSession, root: str, version: int) -> dict[str, StoredTable]:
-    listed = json.loads(filesystem.read_text(spark, _listing(root, version))) if version else {}
-    return {name: StoredTable(**entry) for name, entry in listed.items()}
-
-
-def _latest_version(spark: SparkSession, root: str) -> int:
-    """Versions have no gaps, so a doubling search finds the last without listing them all."""
-    version, step = 0, 1
-    while step:
-        if filesystem.exists(spark, _listing(root, version + step)):
-            version, step = version + step, step * 2
-        else:
-            step //= 2
-    return version
+    def _put(self, table: Table, rows: DataFrame, instead_of: Collection[Partition]) -> int:
+        """Write rows in place of some partitions, and cut anew any that has outgrown its shape."""
+        self.create(table)
+        missing = [name for name in table.columns if name not in rows.columns]
+        if missing:
+            raise TypeError(f"rows for {table.name} lack {', '.join(missing)}")
+        count = self._write(table, rows, instead_of)
+
+        stored = self._stored(table)
+        if due := outgrown(stored.partitions):
+            held = self._scan(table, due)
+            parts = math.ceil(sum(each.rows for each in due) / target_rows(stored.partitions))
+            self._write(table, held, due, even_starts(held, stored.arrangement, parts))
+        return count
+
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        instead_of: Collection[Partition],
+        new_starts: list[int] | None = None,
+    ) -> int:
+        stored, parent = self._stored(table), f"{self.root}/{table.name}"
+        typed = rows.selectExpr(
+            *(
+                f"CAST({f'`{name}`' if name in rows.columns else 'NULL'} AS {type_}) AS `{name}`"
+                for name, type_ in stored.types.items()
+            )
+        )
+        ids = [name for name in table.unique_columns if table[name].type == "bigint"]
+        folder, starts = OwnFolder(self.spark, parent, "write"), stored.starts + (new_starts or [])
+        written = _own_writes[parent][folder] = set()
+        counts, highest = write_partitioned(typed, folder.path, stored.arrangement, starts, ids)
+        written.update(counts)
+
+        partitions = {partition.start: partition for partition in stored.partitions}
+        partitions |= {old.start: replace(old, writes=[], rows=0) for old in instead_of}
+        for start, count in counts.items():
+            grown = partitions.get(start, Partition(start, [])).adding(folder.name, count)
+            partitions[start] = grown if new_starts is None else replace(grown, rows_when_cut=count)
+        filled = [partitions[start] for start in sorted(partitions) if partitions[start].rows]
+        self._update(table, partitions=filled)
+        self.reserve_ids(table, highest)
+        return sum(counts.values())
+
+
+def _without_rows(types: Mapping[str, str]) -> str:
+    nulls = ", ".join(f"CAST(NULL AS {type_}) AS `{name}`" for name, type_ in types.items())
+    return f"SELECT {nulls} WHERE false"

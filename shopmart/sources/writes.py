@@ -22,8 +22,8 @@ from shopmart.operators.edits import (
     with_defaults,
     with_new_ids,
 )
-from shopmart.operators.joins import distinct_keys, having_key, lacking_key, picked_out, stack
-from shopmart.runtime.scratch import stage, stage_measured
+from shopmart.operators.joins import distinct_keys, having_key, lacking_key, stack
+from shopmart.runtime.scratch import stage_measured
 from shopmart.schema.table import Table
 
 
@@ -36,12 +36,15 @@ class Writer(Protocol):
 
     def read(self, table: Table) -> DataFrame: ...
 
+    def around(self, table: Table, keys: DataFrame) -> DataFrame: ...
+
+    def differing(self, table: Table, rows: DataFrame, on: str, columns: list[str]) -> DataFrame:
+        """At least those of `rows` that the table does not hold with the same `columns`."""
+
     def columns_of(self, table: Table) -> list[str]: ...
 
     def is_empty(self, table: Table) -> bool: ...
 
-    def is_small(self, table: Table) -> bool: ...
-
     def highest_id(self, table: Table, column: str | None = None) -> int | None: ...
 
     def append(self, table: Table, rows: DataFrame) -> int: ...
@@ -63,26 +66,33 @@ class Upserted:
         return self.inserted + self.updated + self.kept
 
 
-def read_around(writer: Writer, table: Table, keys: DataFrame) -> DataFrame:
-    """At least the stored rows that match one column of `keys`: of a large table, just those."""
-    stored = writer.read(table)
-    return stored if writer.is_small(table) else picked_out(stored, keys)
+def read_matching(writer: Writer, table: Table, keys: DataFrame) -> DataFrame:
+    """The stored rows that match one column of `keys`. Either side may have a hot key."""
+    return having_key(writer.around(table, keys), distinct_keys(keys))
 
 
-def with_next_ids(writer: Writer, table: Table, rows: DataFrame, order: list[str]) -> DataFrame:
+def with_next_ids(
+    writer: Writer, table: Table, rows: DataFrame, order: list[str], row_count: int | None = None
+) -> DataFrame:
     """Give rows positive ids above any that the table has held, rising with `order`."""
-    return with_new_ids(rows, table.id, order, after=max(writer.highest_id(table) or 0, 0))
+    return with_new_ids(rows, table.id, order, max(writer.highest_id(table) or 0, 0), row_count)
 
 
 def insert(
-    writer: Writer, table: Table, rows: DataFrame, order: list[str], now: datetime | None = None
+    writer: Writer,
+    table: Table,
+    rows: DataFrame,
+    order: list[str],
+    now: datetime | None = None,
+    row_count: int | None = None,
 ) -> int:
     """Append rows that may leave out columns; generated ids rise with `order`.
 
-    Ids are assigned in several passes, so `rows` should be staged or cheap to read.
+    Ids are assigned in several passes, so `rows` should be staged or cheap to read. A known
+    `row_count` saves one of them.
     """
     if table.generated and table.id not in rows.columns:
-        rows = with_next_ids(writer, table, rows, order)
+        rows = with_next_ids(writer, table, rows, order, row_count)
     return writer.append(table, with_defaults(rows, table, run_time(now)))
 
 
@@ -108,17 +118,17 @@ def upsert(
     if overwrite is None:
         overwrite = [name for name in rows.columns if name != on and name in table.columns]
 
-    if not writer.is_small(table):
-        rows = stage(rows)
+    rows, incoming = stage_measured(rows)
+    rows = writer.differing(table, rows, on, list(overwrite))
     keys = rows.select(on) if remove is None else rows.select(on).union(remove)
-    stored = read_around(writer, table, keys)
+    stored = read_matching(writer, table, keys)
     outcome = match_rows(stored, with_defaults(rows, table, now), on, overwrite, table.stamp)
     if remove is not None:
         doomed = having_key(stored.select(on), remove).withColumn(ACTION, F.lit(DELETED))
         outcome = outcome.unionByName(doomed, allowMissingColumns=True)
-    actions = (INSERTED, UPDATED, KEPT, DELETED)
     outcome, counts = stage_measured(
-        outcome, **{action: F.count_if(F.col(ACTION) == action) for action in actions}
+        outcome.where(F.col(ACTION) != KEPT),
+        **{action: F.count_if(F.col(ACTION) == action) for action in (INSERTED, UPDATED, DELETED)},
     )
 
     def rows_to_be(*wanted: str) -> DataFrame:
@@ -128,15 +138,19 @@ def upsert(
         writer.merge(table, rows_to_be(UPDATED, DELETED).select(on), rows_to_be(UPDATED))
     if counts[INSERTED]:
         new = rows_to_be(INSERTED)
-        insert(writer, table, new if table.id in rows.columns else new.drop(table.id), [on], now)
-    return Upserted(*(counts[action] for action in actions))
+        new = new if table.id in rows.columns else new.drop(table.id)
+        insert(writer, table, new, [on], now, counts[INSERTED])
+    kept = incoming["count"] - counts[INSERTED] - counts[UPDATED]
+    return Upserted(counts[INSERTED], counts[UPDATED], kept, counts[DELETED])
 
 
 def unseen(writer: Writer, rows: DataFrame, key: str, *ledgers: Table) -> DataFrame:
-    """Each row once, unless its `key` is in one of the `ledgers`: a job may see input twice."""
+    """Each row once, unless its `key` is in one of the `ledgers`: a job may see input twice.
+
+    Rows with equal keys must be copies, so only the partitions where these would lie are read.
+    """
 
     def seen_in(ledger: Table) -> DataFrame:
-        keys = read_around(writer, ledger, rows.select(key)).select(key)
-        return keys if key == ledger.id else distinct_keys(keys)
+        return writer.around(ledger, rows.select(ledger.arrangement.column)).select(key)
 
     return lacking_key(rows.distinct(), stack(map(seen_in, ledgers)))

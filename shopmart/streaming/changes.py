@@ -14,10 +14,10 @@ from shopmart.streaming.inbox import Inbox, replay
 
 STATUS_LOG = ORDER_CHANGES.projected(
     "status_log", "change_id", "txn_id", "op", "changed_at", "order_id", "status"
-)
+).arranged_by("order_id")
 STATUS_AUDIT = ORDER_AUDIT.projected(
     "status_audit", "change_id", "order_id", "old_status", "new_status", "changed_at"
-)
+).arranged_by("order_id")
 
 
 def follow_table(inbox: Inbox, shop: Shop, store: Store, table: Table) -> None:

@@ -17,7 +17,7 @@ from shopmart.functions.times import as_utc_instant
 from shopmart.jobs.history import CUSTOMER_HISTORY, PRODUCT_HISTORY, History
 from shopmart.jobs.replication import replicate
 from shopmart.operators.history import version_at
-from shopmart.operators.joins import distinct_keys, having_key, join_summary, stack
+from shopmart.operators.joins import distinct_keys, having_key
 from shopmart.runtime.scratch import scratch_scope
 from shopmart.runtime.session import side_by_side
 from shopmart.schema.shop import CATEGORIES, FEEDS, SHOP_TABLES
@@ -55,7 +55,7 @@ def _store_first_facts(txn: Transaction, shop: Shop) -> None:
     report_orphans(txn, batch)
     HISTORY_STAR.store_dimensions(txn, shop, batch)
     facts = batch.sales.withColumns({version: F.lit(1) for _, version in LINKS.values()})
-    insert(txn, VERSIONED_FACTS, facts, [LINE_ID])
+    insert(txn, VERSIONED_FACTS, facts, [LINE_ID], row_count=batch.sale_count)
 
 
 def start_history_star(shop: Shop, store: Store) -> None:
@@ -75,14 +75,6 @@ def _versions(tables: Store | Transaction, history: History) -> DataFrame:
     return tables.read(history.table).withColumnsRenamed({history.key: key, "version_no": version})
 
 
-def _ordered_after(facts: DataFrame, history: History, changes: DataFrame) -> DataFrame:
-    """The lines ordered at or after one of `changes` to their customer or product."""
-    key, _ = LINKS[history]
-    by_key = changes.groupBy(F.col(history.key).alias(key))
-    dated = join_summary(facts, by_key.agg(F.min("changed_at").alias("earliest")), key)
-    return dated.where(as_utc_instant("ordered_at") >= F.col("earliest")).select(LINE_ID)
-
-
 def _with_versions(txn: Transaction, sales: DataFrame) -> DataFrame:
     """Add the customer and product versions that were in force at each sale's order time."""
 
@@ -105,12 +97,10 @@ def apply_to_history_star(store: Store, arrived: Shop) -> None:
         steps |= {history: partial(history.merge, txn, changes[history.of]) for history in LINKS}
         done = dict(zip(steps, side_by_side(store.spark, steps.values()), strict=True))
 
-        shop, facts = Shop(txn.read), txn.read(VERSIONED_FACTS)
-        suspects = [
-            affected_lines(txn, HISTORY_STAR, shop, {table: done[table].keys for table in FEEDS}),
-            *(_ordered_after(facts, history, done[history]) for history in LINKS),
-        ]
-        restate_lines(txn, HISTORY_STAR, shop, stack(suspects), enrich=partial(_with_versions, txn))
+        shop, changed = Shop(txn.read), {table: done[table].keys for table in FEEDS}
+        revised = {history.of: done[history] for history in LINKS}
+        suspects = affected_lines(txn, HISTORY_STAR, shop, changed, revised)
+        restate_lines(txn, HISTORY_STAR, shop, suspects, enrich=partial(_with_versions, txn))
 
 
 def follow_history_star(inbox: Inbox, shop: Shop, store: Store) -> None:

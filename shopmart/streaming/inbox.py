@@ -7,6 +7,7 @@ in stored tables, where it is changed together with the results and where no key
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -61,6 +62,11 @@ class Inbox:
         finally:
             query.stop()
 
+    @property
+    def stream_id(self) -> str:
+        """What Spark named the job when it first saved its progress. Batch numbers belong to it."""
+        return json.loads(filesystem.read_text(self.spark, f"{self.progress}/metadata"))["id"]
+
     def _arrivals(self, table: Table) -> DataFrame:
         """The table's arriving rows, each packed into one column that is named after the table."""
         folder = f"{self.folder}/{table.name}"

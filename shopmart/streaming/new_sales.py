@@ -4,29 +4,30 @@ A line may wait for its order for any length of time. A stream-to-stream join wo
 streams in executor state for ever, each order in one task, so the inserts are kept in tables.
 """
 
-from logging import getLogger
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmart.functions.conditions import not_cancelled
 from shopmart.functions.money import line_revenue
 from shopmart.operators.changes import inserts_of
 from shopmart.operators.joins import distinct_keys, lacking_key, splittable
-from shopmart.runtime.scratch import stage
+from shopmart.runtime.scratch import stage, stage_measured
 from shopmart.runtime.session import side_by_side
-from shopmart.schema.shop import LINE_CHANGES, LINES, ORDER_CHANGES, ORDERS
+from shopmart.schema.shop import FEEDS, LINE_CHANGES, LINES, ORDER_CHANGES, ORDERS
 from shopmart.schema.star import FACT_SALES
 from shopmart.schema.table import Field, Table
 from shopmart.sources.shop import Shop, open_shop
 from shopmart.sources.store import Store, Transaction
-from shopmart.sources.writes import read_around, unseen
+from shopmart.sources.writes import read_matching, unseen
 from shopmart.streaming.inbox import Inbox, replay
 
-log = getLogger(__name__)
 
-ORDER_INSERTS = ORDER_CHANGES.projected("order_inserts", "change_id", *ORDERS.columns)
-LINE_INSERTS = LINE_CHANGES.projected("line_inserts", "change_id", *LINES.columns)
-WAITING_LINES = LINE_INSERTS.projected("waiting_lines", *LINE_INSERTS.columns)
+def _inserts(name: str, table: Table) -> Table:
+    return FEEDS[table].projected(name, "change_id", *table.columns).arranged_by("order_id")
+
+
+ORDER_INSERTS = _inserts("order_inserts", ORDERS)
+LINE_INSERTS = _inserts("line_inserts", LINES)
+WAITING_LINES = _inserts("waiting_lines", LINES)
 
 NEW_SALES = Table(
     "new_sales",
@@ -52,11 +53,20 @@ def _matches(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def _earlier(txn: Transaction, inserts: Table, new: DataFrame) -> DataFrame:
     """The stored inserts of one stream that may match the `new` ones of the other."""
-    return splittable(read_around(txn, inserts, new.select("order_id")), "order_id")
+    return splittable(read_matching(txn, inserts, new.select("order_id")), "order_id")
+
+
+def _update_waiting(txn: Transaction, unmatched: DataFrame, new_orders: DataFrame) -> None:
+    served = read_matching(txn, WAITING_LINES, new_orders.select("order_id"))
+    served_orders, measured = stage_measured(served.select("order_id").distinct())
+    if measured["count"]:
+        txn.merge(WAITING_LINES, served_orders, unmatched)
+    else:
+        txn.append(WAITING_LINES, unmatched)
 
 
 def match_new_sales(store: Store, arrived: Shop) -> None:
-    """Store a batch's new inserts, and every match in which at least one side is new."""
+    """Store a batch's new inserts and each match with a new side, and update the waiting list."""
     with store.transaction() as txn:
 
         def new_inserts(feed: Table, kept: Table) -> DataFrame:
@@ -70,27 +80,23 @@ def match_new_sales(store: Store, arrived: Shop) -> None:
                 lambda: new_inserts(LINE_CHANGES, LINE_INSERTS),
             ],
         )
-        of_new_lines = _matches(lines, _earlier(txn, ORDER_INSERTS, lines).unionByName(orders))
-        of_waiting_lines = _matches(_earlier(txn, LINE_INSERTS, orders), orders)
-        matches = of_new_lines.unionByName(of_waiting_lines)
-        txn.append_all({NEW_SALES: matches, ORDER_INSERTS: orders, LINE_INSERTS: lines})
-
-
-def waiting_lines(store: Store) -> DataFrame:
-    """The inserted lines whose order has not been inserted on the stream so far."""
-    known_orders = distinct_keys(store.read(ORDER_INSERTS).select("order_id"))
-    return lacking_key(store.read(LINE_INSERTS), known_orders)
+        known_orders = _earlier(txn, ORDER_INSERTS, lines).unionByName(orders)
+        of_earlier_lines = _matches(_earlier(txn, LINE_INSERTS, orders), orders)
+        matches = _matches(lines, known_orders).unionByName(of_earlier_lines)
+        unmatched = lacking_key(lines, distinct_keys(known_orders.select("order_id")))
+        added = {NEW_SALES: matches, ORDER_INSERTS: orders, LINE_INSERTS: lines}
+        side_by_side(
+            store.spark,
+            [lambda: txn.append_all(added), lambda: _update_waiting(txn, unmatched, orders)],
+        )
 
 
 def follow_new_sales(inbox: Inbox, store: Store) -> None:
     """Append each line to the stored sales once its order is there, unless that came cancelled.
 
-    When the input is used up, the lines that are still unmatched are listed in `waiting_lines`.
+    The lines whose order has not been inserted so far are listed in `waiting_lines`.
     """
     inbox.consume([ORDER_CHANGES, LINE_CHANGES], lambda arrived, _: match_new_sales(store, arrived))
-    with store.transaction() as txn:
-        waiting = txn.replace(WAITING_LINES, waiting_lines(store))
-    log.info("%d lines are still waiting for their order", waiting)
 
 
 def stream_new_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.money import TOTAL, total
 from shopmart.jobs.totals import PRODUCT_TOTALS, apply_line_changes, start_product_totals
-from shopmart.operators.joins import within_range
+from shopmart.operators.joins import within_ranges
 from shopmart.plans.measures import daily_revenue
 from shopmart.plans.revenue import with_running_total
 from shopmart.schema.shop import LINE_CHANGES, LINES
@@ -19,7 +19,11 @@ _DAY = (Field("day", "date"), Field("line_count", "bigint"), Field("daily_revenu
 DAILY_REVENUE = Table("daily_revenue", (*_DAY, Field("running_total", TOTAL)))
 
 # At most two rows per day: the share of the last batch, and that of all batches before it.
-DAILY_SHARES = Table("daily_revenue_shares", (Field("batch_no", "bigint"), *_DAY), key_width=2)
+DAILY_SHARES = Table(
+    "daily_revenue_shares",
+    (Field("batch_no", "bigint"), *_DAY, Field("stream_id", "string")),
+    key_width=2,
+)
 
 
 def _per_day(shares: DataFrame) -> DataFrame:
@@ -28,28 +32,34 @@ def _per_day(shares: DataFrame) -> DataFrame:
     )
 
 
-def add_daily_revenue(store: Store, orders: DataFrame, lines: DataFrame, batch_no: int) -> None:
+def add_daily_revenue(
+    store: Store, orders: DataFrame, lines: DataFrame, stream_id: str, batch_no: int
+) -> None:
     """Add a batch of lines to the stored days. No day ever closes.
 
-    A batch that comes again replaces its own share instead of adding to it. For the same reason,
-    a job that starts over at batch 0 rebuilds the figures.
+    A batch that comes again replaces its own share instead of adding to it. Raises ValueError for
+    a batch of another stream, or an older one, since there is no telling which lines are counted.
     """
-    added = daily_revenue(within_range(orders, lines.select("order_id")), lines)
+    unrelated = (F.col("stream_id") != stream_id) | (F.col("batch_no") > batch_no)
+    if not store.read(DAILY_SHARES).where(unrelated).isEmpty():
+        raise ValueError(f"the revenue in {store.root} was kept with other saved progress")
+    added = daily_revenue(within_ranges(orders, lines.select("order_id")), lines)
     with store.transaction() as txn:
         earlier = _per_day(txn.read(DAILY_SHARES).where(F.col("batch_no") < batch_no))
         shares = earlier.withColumn("batch_no", F.lit(batch_no - 1)).unionByName(
             added.withColumn("batch_no", F.lit(batch_no))
         )
-        txn.replace(DAILY_SHARES, shares)
+        txn.replace(DAILY_SHARES, shares.withColumn("stream_id", F.lit(stream_id)))
         txn.replace(DAILY_REVENUE, with_running_total(_per_day(txn.read(DAILY_SHARES))))
 
 
 def follow_daily_revenue(inbox: Inbox, shop: Shop, store: Store) -> None:
     """Keep daily revenue and its running total current from arriving lines, each sent once."""
-    inbox.consume(
-        [LINES],
-        lambda arrived, batch_no: add_daily_revenue(store, shop.orders, arrived.lines, batch_no),
-    )
+
+    def add(arrived: Shop, batch_no: int) -> None:
+        add_daily_revenue(store, shop.orders, arrived.lines, inbox.stream_id, batch_no)
+
+    inbox.consume([LINES], add)
 
 
 def follow_product_revenue(inbox: Inbox, shop: Shop, store: Store) -> None:
@@ -62,8 +72,10 @@ def follow_product_revenue(inbox: Inbox, shop: Shop, store: Store) -> None:
 
 
 def stream_daily_revenue(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replay the shop's lines as a stream, and return the stored days."""
+    """Work out the days afresh by replaying all of the shop's lines as a stream; return them."""
     shop, store = open_shop(spark, source), Store(spark, target)
+    with store.transaction() as txn:
+        txn.drop(DAILY_SHARES)
     for inbox in replay(spark, shop, LINES):
         follow_daily_revenue(inbox, shop, store)
     return store.read(DAILY_REVENUE)

@@ -20,7 +20,8 @@ def load_arriving_lines(inbox: Inbox, shop: Shop, warehouse: Warehouse, star: St
     """
 
     def load(arrived: Shop, _: int) -> None:
-        store_batch(shop, warehouse, Batch.of_few(shop, arrived.lines.distinct()), star)
+        with warehouse.transaction() as txn:
+            store_batch(shop, txn, Batch.of_few(shop, arrived.lines.distinct()), star)
 
     inbox.consume([LINES], load)
 

@@ -2,13 +2,16 @@
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 from logging import getLogger
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.functions.conditions import first_label
-from shopmart.operators.joins import having_key, stack
+from shopmart.functions.conditions import any_of, first_label
+from shopmart.functions.times import as_utc_instant
+from shopmart.operators.changes import apply_net_changes, net_changes
+from shopmart.operators.joins import distinct_keys, having_key, join_summary, picked_out, stack
 from shopmart.runtime.scratch import scratch_scope, stage
 from shopmart.runtime.session import side_by_side
 from shopmart.schema.shop import CUSTOMERS, FEEDS, LINES, ORDERS, PRODUCTS
@@ -25,23 +28,39 @@ log = getLogger(__name__)
 
 
 def affected_lines(
-    writer: Writer, star: Star, shop: Shop, changed: Mapping[Table, DataFrame]
+    writer: Writer,
+    star: Star,
+    shop: Shop,
+    changed: Mapping[Table, DataFrame],
+    revised: Mapping[Table, DataFrame] | None = None,
 ) -> DataFrame:
     """The ids of the lines whose fact may be wrong after changes to the ids in `changed`.
 
     `shop` is the shop after the changes. A changed customer or product only matters if it is gone,
     which ends its sales, or if it is back, in which case its lines are waiting as orphans. So
-    repricing a best seller touches no fact.
+    repricing a best seller touches no fact. Facts that name versions are also affected by the
+    changes in `revised` that happened by their order time. The facts are read once.
     """
-    facts = writer.read(star.facts)
     sellable = shop.products.join(shop.categories, "category_id", "left_semi")
-    gone_customers = changed[CUSTOMERS].join(shop.customers, "customer_id", "left_anti")
-    gone_products = changed[PRODUCTS].join(sellable, "product_id", "left_anti")
+    facts, reasons = writer.read(star.facts), []
+    for table, key, present in (
+        (CUSTOMERS, "customer_key", shop.customers),
+        (PRODUCTS, "product_key", sellable),
+    ):
+        gone, since = f"{key}_is_gone", f"{key}_revised_at"
+        events = changed[table].join(present, table.id, "left_anti").withColumn(gone, F.lit(True))
+        reasons.append(F.col(gone))
+        if revised:
+            times = revised[table].select(table.id, F.col("changed_at").alias(since))
+            events = events.unionByName(times, allowMissingColumns=True)
+            reasons.append(as_utc_instant("ordered_at") >= F.col(since))
+        by_key = events.groupBy(F.col(table.id).alias(key))
+        marks = by_key.agg(*(F.min(name).alias(name) for name in events.columns[1:]))
+        facts = join_summary(facts, marks, key, "left")
     suspects = [
         changed[LINES],
-        having_key(shop.lines, changed[ORDERS]),
-        having_key(facts, gone_customers.toDF("customer_key")),
-        having_key(facts, gone_products.toDF("product_key")),
+        having_key(shop.lines, distinct_keys(changed[ORDERS])),
+        facts.where(any_of(reasons)),
         writer.read(ORPHAN_LINES),
     ]
     return stack(rows.select(LINE_ID) for rows in suspects)
@@ -63,7 +82,7 @@ def restate_lines(
     line itself.
     """
     line_ids = stage(line_ids.distinct())
-    batch = Batch.of_few(shop, shop.lines.join(line_ids, LINE_ID, "left_semi"))
+    batch = Batch.of_few(shop, picked_out(shop.lines, line_ids))
     settled = line_ids.join(batch.orphans, LINE_ID, "left_anti")
     unsold = line_ids.join(batch.sales, LINE_ID, "left_anti")
     facts, *_ = side_by_side(
@@ -85,14 +104,20 @@ def correct_warehouse(
     Afterwards the facts equal a fresh load of the changed shop, and changed customers and products
     are overwritten in their dimensions.
     """
-    changed = {table: shop.read(feed).select(table.id).distinct() for table, feed in FEEDS.items()}
-    refresh = {
-        DIM_CUSTOMER: changed[CUSTOMERS].toDF(DIM_CUSTOMER.id),
-        DIM_PRODUCT: changed[PRODUCTS].toDF(DIM_PRODUCT.id),
-    }
+
+    def reduce_feed(table: Table) -> DataFrame:
+        return stage(net_changes(shop.read(FEEDS[table]), table.id, table.columns))
+
     with scratch_scope(warehouse.spark), warehouse.transaction() as txn:
         star.create(txn)
-        current = shop.after_changes()
+        reduced = side_by_side(warehouse.spark, [partial(reduce_feed, table) for table in FEEDS])
+        net = dict(zip(FEEDS, reduced, strict=True))
+        changed = {table: net[table].select(table.id) for table in FEEDS}
+        current = shop.replacing({t: apply_net_changes(shop.read(t), net[t], t.id) for t in FEEDS})
+        refresh = {
+            DIM_CUSTOMER: changed[CUSTOMERS].toDF(DIM_CUSTOMER.id),
+            DIM_PRODUCT: changed[PRODUCTS].toDF(DIM_PRODUCT.id),
+        }
         affected = affected_lines(txn, star, current, changed)
         restated = restate_lines(txn, star, current, affected, now=now, refresh=refresh)
     log.info("corrected facts: %s", restated)

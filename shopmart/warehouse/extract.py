@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,6 +101,7 @@ class Batch:
     """Resolved lines, staged so that all steps of a load see the same rows, and their counts.
 
     `line_count` and `highest_id` cover the lines that have their parents, cancelled or not.
+    `deleted_ids` are lines that were looked for and are gone from the shop.
     """
 
     resolved: DataFrame
@@ -109,6 +110,7 @@ class Batch:
     sale_count: int
     lowest_sale_id: int | None
     highest_id: int | None
+    deleted_ids: DataFrame | None = None
 
     @classmethod
     def of(cls, shop: Shop, lines: DataFrame) -> Batch:
@@ -129,6 +131,9 @@ class Batch:
         orders = splittable(picked_out(shop.orders, lines.select("order_id")), "order_id")
         return cls.of(shop.replacing({ORDERS: orders}), lines)
 
+    def with_deleted(self, line_ids: DataFrame) -> Batch:
+        return replace(self, deleted_ids=stage(line_ids))
+
     @property
     def sales(self) -> DataFrame:
         return sales_of(self.resolved)
@@ -138,5 +143,7 @@ class Batch:
         return self.resolved.where(~_has_parents()).select(*ORPHAN_LINES.columns)
 
     @property
-    def complete_ids(self) -> DataFrame:
-        return self.resolved.where(_has_parents()).select(LINE_ID)
+    def settled_ids(self) -> DataFrame:
+        """The lines that need not wait for a parent."""
+        complete = self.resolved.where(_has_parents()).select(LINE_ID)
+        return complete if self.deleted_ids is None else complete.union(self.deleted_ids)

@@ -1,12 +1,14 @@
 """The watermark load: bring the lines that are new since the last run into the star.
 
 The watermark is the highest line id processed, not a time, so two orders of the same second cannot
-hide each other. Dimensions are stored first, then facts, then the watermark. Every step can be
-repeated, so a run that stops anywhere is finished by running it again.
+hide each other. Dimensions are stored first, then facts, then the watermark. A store shows them
+only together, a database one by one. Every step can be repeated, so a run that stops anywhere is
+finished by running it again.
 
 Only new ids are read. Later cancellations, edits and deletes are the business of `corrections`.
 """
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
@@ -19,13 +21,13 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.times import run_time
 from shopmart.runtime.scratch import scratch_scope
-from shopmart.schema.star import CONTROL, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT
+from shopmart.schema.star import CONTROL, DIM_CATEGORY, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT
 from shopmart.schema.table import Table
 from shopmart.sources.shop import Shop
 from shopmart.sources.values import literal_rows
 from shopmart.sources.writes import Upserted, Writer
 from shopmart.warehouse.extract import Batch, lines_above
-from shopmart.warehouse.star import STAR, Star, report_orphans
+from shopmart.warehouse.star import CATEGORY_STAR, MEASURES, STAR, Star, report_orphans
 
 log = getLogger(__name__)
 
@@ -37,8 +39,12 @@ class Warehouse(Protocol):
 
     spark: SparkSession
 
+    def __contains__(self, table: Table) -> bool: ...
+
     def read(self, table: Table) -> DataFrame: ...
 
+    def between(self, table: Table, low: int | None, high: int | None) -> DataFrame: ...
+
     def is_empty(self, table: Table) -> bool: ...
 
     def transaction(self) -> AbstractContextManager[Writer]: ...
@@ -65,6 +71,11 @@ class LoadReport:
     orphan_lines: int
 
 
+def star_in(warehouse: Warehouse) -> Star:
+    """The kind of star that a warehouse holds, or would get by default."""
+    return CATEGORY_STAR if DIM_CATEGORY in warehouse else STAR
+
+
 def read_watermark(warehouse: Warehouse, job: str = DEFAULT_JOB) -> int:
     """The highest line id that `job` has processed, or 0 if it has never run."""
     if warehouse.is_empty(CONTROL):
@@ -73,35 +84,40 @@ def read_watermark(warehouse: Warehouse, job: str = DEFAULT_JOB) -> int:
     return row.last_watermark if row else 0
 
 
+def store_watermark(writer: Writer, watermark: int, job: str, now: datetime | None = None) -> None:
+    row = literal_rows(writer.spark, CONTROL, [(job, watermark, run_time(now))])
+    writer.merge(CONTROL, row.select("job_name"), row)
+
+
 def set_watermark(
     warehouse: Warehouse, watermark: int, job: str = DEFAULT_JOB, now: datetime | None = None
 ) -> None:
     """Store the watermark of one job. Setting it back makes the next run load those lines again."""
-    row = literal_rows(warehouse.spark, CONTROL, [(job, watermark, run_time(now))])
     with warehouse.transaction() as txn:
-        txn.merge(CONTROL, row.select("job_name"), row)
+        store_watermark(txn, watermark, job, now)
 
 
 def store_batch(
     shop: Shop,
-    warehouse: Warehouse,
+    writer: Writer,
     batch: Batch,
     star: Star = STAR,
     now: datetime | None = None,
     stop_after: Step | None = None,
+    overwrite: Sequence[str] = MEASURES,
 ) -> dict[Table, Upserted]:
-    """Store a batch's orphans, its dimension rows and its facts, and say what each table took."""
+    """Store a batch's dimension rows, its facts and its orphans, and say what each table took.
+
+    A line is struck off the orphans only once its fact is there.
+    """
     stored = dict.fromkeys((*star.dimensions, star.facts), Upserted())
-    with warehouse.transaction() as txn:
-        star.create(txn)
-        report_orphans(txn, batch)
-    if not batch.sale_count:
-        return stored
-    with warehouse.transaction() as txn:
-        stored |= star.store_dimensions(txn, shop, batch, now)
-    if stop_after is not Step.DIMENSIONS:
-        with warehouse.transaction() as txn:
-            stored[star.facts] = star.store_facts(txn, batch)
+    star.create(writer)
+    if batch.sale_count:
+        stored |= star.store_dimensions(writer, shop, batch, now)
+        if stop_after is Step.DIMENSIONS:
+            return stored
+        stored[star.facts] = star.store_facts(writer, batch, overwrite)
+    report_orphans(writer, batch)
     return stored
 
 
@@ -121,13 +137,13 @@ def load_warehouse(
     """
     now = run_time(now)
     before = after = read_watermark(warehouse, job)
-    with scratch_scope(warehouse.spark):
+    with scratch_scope(warehouse.spark), warehouse.transaction() as txn:
         lines = lines_above(shop, before)
         batch = Batch.of_few(shop, lines) if before else Batch.of(shop, lines)
-        stored = store_batch(shop, warehouse, batch, star, now, stop_after)
-    if batch.line_count and stop_after is None:
-        after = batch.highest_id
-        set_watermark(warehouse, after, job, now)
+        stored = store_batch(shop, txn, batch, star, now, stop_after)
+        if batch.line_count and stop_after is None:
+            after = batch.highest_id
+            store_watermark(txn, after, job, now)
     report = LoadReport(
         watermark_before=before,
         extracted_lines=batch.line_count,

@@ -1,6 +1,6 @@
 """The shape of a star, and writing one batch of sales into it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -22,7 +22,7 @@ from shopmart.schema.star import (
 )
 from shopmart.schema.table import Table
 from shopmart.sources.shop import Shop
-from shopmart.sources.writes import Upserted, Writer, insert, upsert
+from shopmart.sources.writes import Upserted, Writer, insert, read_matching, upsert
 from shopmart.warehouse.extract import LINE_ID, Batch
 
 log = getLogger(__name__)
@@ -87,21 +87,22 @@ class Star:
         def store(table: Table) -> Upserted:
             keys = sales.select(table.id)
             if refresh and table in refresh:
-                stored_keys = writer.read(table).select(table.id)
-                keys = keys.union(stored_keys.join(refresh[table], table.id, "left_semi"))
+                keys = keys.union(read_matching(writer, table, refresh[table]).select(table.id))
             return upsert(writer, table, self.dimensions[table](shop, keys.distinct()), now=now)
 
         results = side_by_side(writer.spark, [partial(store, table) for table in self.dimensions])
         return dict(zip(self.dimensions, results, strict=True))
 
-    def store_facts(self, writer: Writer, batch: Batch) -> Upserted:
-        """Add the batch's sales. A line that has a fact already gets new measures, not new keys."""
+    def store_facts(
+        self, writer: Writer, batch: Batch, overwrite: Sequence[str] = MEASURES
+    ) -> Upserted:
+        """Add the batch's sales. A line that has a fact already changes only `overwrite` in it."""
         facts = batch.sales.select(*self.facts.attributes)
         highest = writer.highest_id(self.facts, LINE_ID)
         if highest is None or highest < batch.lowest_sale_id:
             # The usual case: all ids are new, so no stored fact has to be read.
-            return Upserted(inserted=insert(writer, self.facts, facts, [LINE_ID]))
-        return upsert(writer, self.facts, facts, on=LINE_ID, overwrite=MEASURES)
+            return Upserted(insert(writer, self.facts, facts, [LINE_ID], row_count=batch.sale_count))
+        return upsert(writer, self.facts, facts, on=LINE_ID, overwrite=overwrite)
 
 
 STAR = Star(
@@ -114,10 +115,10 @@ def report_orphans(writer: Writer, batch: Batch, settled: DataFrame | None = Non
     """List the batch's lines that lack a parent, and strike off those that no longer do.
 
     Files enforce no references, so without this list the watermark would pass such lines unseen.
-    `settled` holds the ids to strike off, by default those of the batch's complete lines.
+    `settled` holds the ids to strike off, by default the batch's own.
     """
     if batch.orphan_count:
         log.warning("%d lines lack a parent; see %s", batch.orphan_count, ORPHAN_LINES.name)
     if batch.orphan_count or not writer.is_empty(ORPHAN_LINES):
-        settled = batch.complete_ids if settled is None else settled
+        settled = batch.settled_ids if settled is None else settled
         upsert(writer, ORPHAN_LINES, batch.orphans, remove=settled)

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from shopmart.operators import sequences
 from shopmart.runtime.session import build_session
 from shopmart.schema.table import Table
-from shopmart.sources import store as store_module
+from shopmart.sources import partitions
 from shopmart.sources.store import Store, Transaction
 from tests.awkward_shop import write_awkward_shop
 
@@ -38,6 +38,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_shop() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
@@ -52,9 +54,9 @@ def store(spark, tmp_path) -> Store:
 
 
 @pytest.fixture
-def as_if_large(monkeypatch) -> None:
-    """Make a few rows take the paths that are meant for large tables."""
-    monkeypatch.setattr(store_module, "SMALL_TABLE_ROWS", 0)
+def finely_cut(monkeypatch) -> None:
+    """Give a few rows as many partitions and slices as a large table would have."""
+    monkeypatch.setattr(partitions, "PARTITION_ROWS", 1)
     monkeypatch.setattr(sequences, "MIN_SLICE_ROWS", 3)
 
 
@@ -82,16 +84,16 @@ def stopped_after_writing():
 
     @contextmanager
     def block(victim: Table) -> Iterator[None]:
-        append = Transaction.append
+        put = Transaction._put
 
-        def append_and_die(txn, table, rows):
-            count = append(txn, table, rows)
+        def put_and_die(txn, table, *arguments, **options):
+            count = put(txn, table, *arguments, **options)
             if table.name == victim.name:
                 raise InterruptedError("stopped on purpose")
             return count
 
         with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(Transaction, "append", append_and_die)
+            patch.setattr(Transaction, "_put", put_and_die)
             with pytest.raises(Exception, match="stopped on purpose"):
                 yield
 

@@ -1,6 +1,7 @@
 """The command line, from loading a shop to reading a report."""
 
 import shutil
+from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -77,6 +78,22 @@ def test_sql_sees_tables_views_and_the_routine(run):
     assert run("sql @files --output @answer", statement) == [("Ona", 2, 62)]
 
 
+def test_sql_sees_the_star_by_name(run):
+    statement = """SELECT year, month_name, category_name, sum(revenue) AS revenue
+                   FROM fact_sales JOIN dim_date USING (date_key) JOIN dim_product USING (product_key)
+                   WHERE year = :year GROUP BY ALL ORDER BY revenue DESC"""
+    assert run("retry @files @warehouse --output @taken") == [("cancelled", 1), ("loaded", 3)]
+    assert run("warehouse_sql @warehouse --bind year=2026 --output @answer", statement) == MONTHLY
+
+
+def test_a_job_stamps_the_present(run, tmp_path):
+    shipped = arrow(ORDER_CHANGES, [change(1, "update", 1, 1, 1, "shipped")])
+    pq.write_table(shipped, tmp_path / "files" / "order_changes.parquet")
+    began = datetime.now(UTC)
+    ((*_, changed_at),) = run("order_status_audit @files --output @audit")
+    assert began <= changed_at <= datetime.now(UTC)
+
+
 def test_a_report_on_a_wrong_path_fails_instead_of_being_empty(run):
     with pytest.raises(FileNotFoundError):
         run("report @nowhere")

@@ -5,14 +5,20 @@ from decimal import Decimal
 
 import pytest
 
-from shopmart.jobs.audit import ORDER_AUDIT, ROLLED_BACK, apply_order_transactions
+from shopmart.jobs.audit import (
+    ORDER_AUDIT,
+    ROLLED_BACK,
+    apply_order_transactions,
+    audit_bulk_change,
+)
 from shopmart.jobs.backup import back_up, restore, restore_as_of, verify
 from shopmart.jobs.catalog import CATALOG, REFUSED_PRICES, merge_price_list
 from shopmart.jobs.checkout import (
     GUARD_VERDICTS,
     GUARDED_LINES,
     PRICED_LINES,
-    REFUSED_CHECKOUTS,
+    REFUSED_REQUESTS,
+    STOPPED_LINES,
     guard_quantities,
     place_orders,
     price_timeline,
@@ -20,7 +26,7 @@ from shopmart.jobs.checkout import (
 )
 from shopmart.jobs.history import CUSTOMER_HISTORY
 from shopmart.jobs.intake import REFUSED_SIGN_UPS, sign_up_customers
-from shopmart.jobs.replication import replicate
+from shopmart.jobs.replication import positions_of, replicate
 from shopmart.jobs.totals import (
     ORDER_TOTALS,
     PRODUCT_TOTALS,
@@ -110,7 +116,28 @@ def test_a_stop_places_no_checkout_by_half_or_twice(spark, shop, store, stopped_
     twice(store, lambda: place_orders(store, shop, lines))
     assert values(store.read(ORDERS))[3:] == [(4, 1, "pending", NOON)]
     assert values(store.read(LINES))[4:] == [(41, 4, 1, 2, 30), (42, 4, 2, 1, 12)]
-    assert values(store.read(REFUSED_CHECKOUTS)) == [(8, "unknown_product")]
+    refused = values(store.read(REFUSED_REQUESTS), "request_id", "reason")
+    assert refused == [(3, "unknown_product"), (4, "unknown_product")]
+
+
+def test_a_line_that_trails_its_checkout_is_refused_with_a_reason(spark, shop, store):
+    first, trailing = [(1, 7, 1, "2"), (2, 8, 1, "0")], [(3, 7, 2, "1"), (4, 8, 2, "1")]
+    copy_absent(shop, store, ORDERS, LINES)
+    place_orders(store, shop, staged_lines(spark, *first))
+    place_orders(store, shop, staged_lines(spark, *first, *trailing, (5, 9, 2, "1")))
+    assert values(store.read(LINES))[4:] == [(41, 4, 1, 2, 30), (42, 5, 2, 1, 12)]
+    refused = values(store.read(REFUSED_REQUESTS), "request_id", "reason")
+    assert refused == [(2, "bad_quantity"), (3, "late"), (4, "late")]
+
+
+def test_a_trailing_offender_stops_the_lines_that_had_passed(spark, store):
+    guard_quantities(store, staged_lines(spark, (1, 7, 1, "1"), (2, 8, 1, "1"), (3, 9, 1, "101")))
+    later = staged_lines(spark, (1, 7, 1, "1"), (4, 7, 1, "500"), (5, 8, 1, "2"), (6, 9, 1, "1"))
+    twice(store, lambda: guard_quantities(store, later))
+    verdicts = values(store.read(GUARD_VERDICTS).drop("message"))
+    assert verdicts == [(7, 2, 1, 4, True), (8, 2, 0, None, False), (9, 2, 1, 3, True)]
+    assert values(store.read(GUARDED_LINES), "request_id") == [(2,), (5,)]
+    assert values(store.read(STOPPED_LINES), "request_id") == [(1,), (3,), (4,), (6,)]
 
 
 def test_a_copied_price_is_never_copied_again(spark, shop, store):
@@ -135,11 +162,46 @@ def test_orders_and_their_audit_rows_change_together(spark, shop, store, stopped
     assert values(Store(spark, store.root).read(ORDERS)) == TINY_SHOP[ORDERS]
     twice(store, lambda: apply_order_transactions(store, shop, changes))
     assert values(store.read(ORDERS), "order_id", "status") == [(1, "shipped"), (3, "cancelled")]
-    assert values(store.read(ORDER_AUDIT)) == [(1, 3, 71, 1, "paid", "shipped", at(3))]
+    assert values(store.read(ORDER_AUDIT)) == [(1, 3, 71, 1, "paid", "shipped", at(3), None)]
     assert values(store.read(ROLLED_BACK)) == [(70, "customer_id:parent")]
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("finely_cut")
+def test_late_changes_leave_the_audit_of_one_pass(spark, shop, store):
+    early = [
+        change(2, "update", 71, 1, 1, "cancelled", NOON),
+        change(4, "update", 73, 2, 2, "shipped", NOON),
+        change(5, "update", 74, 3, 1, "paid", NOON),
+    ]
+    late = [
+        change(1, "update", 70, 1, 1, "shipped", NOON),
+        change(3, "update", 72, 2, 2, "shipped", NOON),
+        change(6, "insert", 74, 9, 404, "paid", NOON),
+    ]
+    copy_absent(shop, store, ORDERS)
+    for rows in (early, late + early):
+        apply_order_transactions(store, shop, frame(spark, ORDER_CHANGES, rows))
+    audit = values(store.read(ORDER_AUDIT), "change_id", "old_status", "new_status")
+    assert audit == [(1, "paid", "shipped"), (2, "shipped", "cancelled"), (3, "paid", "shipped")]
+    assert values(store.read(ORDERS)) == [
+        (1, 1, "cancelled", NOON),
+        (2, 2, "shipped", NOON),
+        TINY_SHOP[ORDERS][2],
+    ]
+
+
+def test_a_bulk_change_keeps_one_audit_row_per_order(spark, shop, store):
+    def audit(*statuses):
+        after = frame(spark, ORDERS, [(n, 1, status, NOON) for n, status in enumerate(statuses, 1)])
+        return audit_bulk_change(store, "dispatch", shop.orders, after)
+
+    twice(store, lambda: audit("shipped", "shipped"))
+    assert audit("shipped", "cancelled") == 1
+    audited = values(store.read(ORDER_AUDIT), "audit_id", "order_id", "new_status")
+    assert audited == [(1, 1, "shipped"), (3, 2, "cancelled")]
+
+
+@pytest.mark.usefixtures("finely_cut")
 def test_a_stale_change_neither_overwrites_nor_revives(spark, shop, store):
     def line(change_id, op, line_id, quantity):
         return change(change_id, op, line_id, 1, 1, quantity, Decimal(1))
@@ -151,6 +213,7 @@ def test_a_stale_change_neither_overwrites_nor_revives(spark, shop, store):
         with store.transaction() as txn:
             replicate(txn, LINES, frame(spark, LINE_CHANGES, batch))
     assert values(store.read(LINES), "order_item_id", "quantity") == [(10, 5), (30, 8), (40, 5)]
+    assert values(store.read(positions_of(LINES))) == [(10, 5), (20, 6), (30, 8)]
 
 
 def test_totals_follow_lines_that_move_and_go(spark, shop, store):

@@ -7,18 +7,19 @@ import pytest
 from shopmart.commands import shop_queries
 from shopmart.operators import sequences
 from shopmart.plain_sql import plain_sql
-from shopmart.sources import store
+from shopmart.previews import PREVIEWS
+from shopmart.sources import partitions
 from tests.duck import assert_matches_sql
 
-STATED = [query for query in shop_queries() if plain_sql(query)]
+STATED = [query for query in (*shop_queries(), *PREVIEWS) if plain_sql(query)]
 
 
 @pytest.fixture(scope="module", params=["sample_shop", "awkward_shop"])
 def folder(request):
-    """The awkward shop also goes down the paths that are meant for large tables."""
+    """The awkward shop is also cut into many partitions and slices."""
     with pytest.MonkeyPatch.context() as patch:
         if request.param == "awkward_shop":
-            patch.setattr(store, "SMALL_TABLE_ROWS", 0)
+            patch.setattr(partitions, "PARTITION_ROWS", 60)
             patch.setattr(sequences, "MIN_SLICE_ROWS", 5)
         yield request.getfixturevalue(request.param)
 

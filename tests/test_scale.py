@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopmart.jobs import layouts
+from shopmart.jobs.checkout import GUARDED_LINES
+from shopmart.jobs.replication import replicate
 from shopmart.operators.constraints import with_group_size
 from shopmart.operators.history import state_at
 from shopmart.operators.joins import (
@@ -15,15 +17,23 @@ from shopmart.operators.joins import (
     join_summary,
     outer_join,
     picked_out,
-    within_range,
+    within_ranges,
 )
 from shopmart.operators.sequences import numbered
 from shopmart.plans.orders import orders_in_year
 from shopmart.runtime.scratch import stage
-from shopmart.schema.shop import LINES
+from shopmart.schema.shop import FEEDS, LINE_CHANGES, LINES
+from shopmart.schema.star import FACT_SALES
+from shopmart.sources import partitions
 from shopmart.sources.shop import open_shop
+from shopmart.sources.store import Store
+from shopmart.sources.writes import read_matching, unseen
+from shopmart.warehouse.access import ask_warehouse
+from shopmart.warehouse.corrections import affected_lines
 from shopmart.warehouse.extract import lines_above, resolve_lines
 from shopmart.warehouse.reports import facts_with, loaded_star
+from shopmart.warehouse.star import STAR
+from tests.rows import change, frame
 
 ROWS = 48_000
 
@@ -89,6 +99,32 @@ def test_the_extract_splits_a_hot_parent_even_after_changes(spark, sample_shop,
     assert f"SortMergeJoin(skew=true) [{hot}" in executed_plan(resolved).toString()
 
 
+def filled(rows, table, *hot):
+    """Rows for a table with the hot key in some columns, the id in other ids, and else ones."""
+    ids = {name: F.col("id") if kind == "bigint" else F.lit(1) for name, kind in table.types.items()}
+    columns = ids | dict.fromkeys(hot, F.col("key"))
+    return rows.select(*(value.cast(table[name].type).alias(name) for name, value in columns.items()))
+
+
+def test_corrections_split_a_hot_order_customer_and_product(spark, sample_shop, skewed, store):
+    shop = open_shop(spark, sample_shop).replacing({LINES: filled(skewed, LINES, "order_id")})
+    changed = {table: skewed.select("key").toDF(table.id).distinct() for table in FEEDS}
+    with store.transaction() as txn:
+        facts = filled(skewed, FACT_SALES, "customer_key", "product_key")
+        txn.append(FACT_SALES, facts.withColumn("date_key", F.col("sale_key") % 7 * 100))
+        plan = executed_plan(affected_lines(txn, STAR, shop, changed)).toString()
+    for hot in ("order_id", "customer_key", "product_key"):
+        assert f"Join(skew=true) [{hot}" in plan
+
+
+def test_a_hot_checkout_in_a_ledger_is_spread_over_tasks(skewed, store):
+    requests = filled(skewed, GUARDED_LINES, "checkout_id")
+    with store.transaction() as txn:
+        txn.append(GUARDED_LINES, requests.where("request_id % 4 < 2"))
+    assert largest_share(unseen(store, requests, "request_id", GUARDED_LINES)) < 0.2
+    assert largest_share(read_matching(store, GUARDED_LINES, requests.select("checkout_id"))) < 0.2
+
+
 def executed_plan(rows):
     rows.collect()
     return rows._jdf.queryExecution().executedPlan()
@@ -121,16 +157,37 @@ def test_arranged_copies_skip_what_a_filter_rules_out(spark, sample_shop, tmp_pa
         assert 0 < found.count() <= rows_scanned(found) < whole.count() / 4
 
 
-def test_a_batch_skips_the_stored_rows_outside_its_keys(spark):
+def test_one_old_key_does_not_bring_in_all_rows_since(spark):
     stored = stage(spark.range(ROWS, numPartitions=8))
-    found = picked_out(stored, spark.range(100, 110, 3))
-    assert sorted(row.id for row in found.collect()) == [100, 103, 106, 109]
-    assert rows_scanned(within_range(stored, spark.range(100, 110, 3))) <= ROWS / 8
+    keys = spark.range(ROWS - 200, ROWS, 2).union(spark.range(5, 6))
+    assert sorted(picked_out(stored, keys).collect()) == sorted(keys.collect())
+    assert rows_scanned(within_ranges(stored, keys)) <= 2 * ROWS / 8
+
+
+def test_a_batch_costs_the_same_in_a_table_ten_times_as_large(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "PARTITION_ROWS", 1000)
+
+    def cost(size):
+        store = Store(spark)
+        with store.transaction() as txn:
+            txn.append(LINES, filled(spark.range(size), LINES))
+        before = store.tables[LINES.name].partitions
+        batch = frame(spark, LINE_CHANGES, [change(1, "delete", 3), change(2, "delete", size - 1)])
+        with store.transaction() as txn:
+            read = txn.around(LINES, batch.select(LINES.id)).count()
+            replicate(txn, LINES, batch)
+        assert store.read(LINES).count() == size - 2
+        return read, sum(old.rows for old in before if old not in store.tables[LINES.name].partitions)
+
+    assert cost(30_000) == pytest.approx(cost(3_000), rel=0.1)
 
 
-def test_a_period_skips_most_facts(spark, sample_shop):
+def test_a_month_is_read_from_its_own_partition(spark, sample_shop):
     warehouse = loaded_star(spark, sample_shop, target=None)
     may = facts_with(warehouse, period=(date(2025, 5, 1), date(2025, 5, 31)))
-    facts = facts_with(warehouse)
-    assert may.count() == facts.where("date_key div 100 = 202505").count() > 0
-    assert rows_scanned(may) < facts.count() / 2
+    count = facts_with(warehouse).where("date_key div 100 = 202505").count()
+    assert {file.split("/")[-2] for file in may.inputFiles()} == {"from_key=20250500"}
+    assert may.count() == rows_scanned(may) == count > 0
+    statement = "SELECT * FROM fact_sales WHERE date_key BETWEEN :first AND :last"
+    asked = ask_warehouse(warehouse, statement, {"first": 20250501, "last": 20250531})
+    assert rows_scanned(asked) == count

@@ -1,11 +1,13 @@
 """Sliced window functions against the same sums and neighbours worked out in Python."""
 
 import random
+import time
 from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
+from shopmart.operators import sequences
 from shopmart.operators.sequences import (
     Sequences,
     following,
@@ -24,7 +26,7 @@ EVENTS = Table(
     (Field("id", "bigint"), Field("key", "bigint"), Field("time", "timestamp"), Field("x", "int")),
 )
 
-pytestmark = pytest.mark.usefixtures("as_if_large")
+pytestmark = pytest.mark.usefixtures("finely_cut")
 
 
 def events(hot_keys, count=600):
@@ -95,3 +97,21 @@ def test_numbers_have_no_gaps_whatever_the_gaps_in_the_order(spark, count):
     ids = [n**7 for n in range(count)]
     result = numbered(frame(spark, EVENTS, [(n,) for n in reversed(ids)]), "number", ["id"])
     assert dict(listed(result, "number", "id")) == dict(enumerate(ids, start=1))
+
+
+@pytest.mark.parametrize(("partitions", "least_cuts"), [(2_500, 8_000), (20_000, 60_000)])
+def test_ranks_plan_quickly_and_stay_exact_at_cluster_settings(
+    spark, settings, monkeypatch, partitions, least_cuts
+):
+    settings({"spark.sql.shuffle.partitions": str(partitions)})
+    cut_points, cuts = sequences._cut_points, []
+    monkeypatch.setattr(sequences, "_cut_points", lambda *given: cuts.extend(cut_points(*given)) or cuts)
+    rows = spark.range(250_000, numPartitions=2).withColumn("third", F.expr("id div 3"))
+    result = ranked(rows, F.col("third"), "id")
+    assert len(cuts) >= least_cuts
+
+    began = time.monotonic()
+    result._jdf.queryExecution().executedPlan()
+    assert time.monotonic() - began < 30
+    right = "position = id + 1 AND rank = 3 * third + 1 AND dense_rank = third + 1"
+    assert result.agg(F.count_if(F.expr(right))).first()[0] == 250_000

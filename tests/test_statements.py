@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from shopmart.jobs.audit import ORDER_AUDIT
 from shopmart.jobs.bulk_load import load_shop
 from shopmart.jobs.deletes import delete_cascade, delete_rows, delete_set_null
 from shopmart.jobs.statements import insert_rows, update_rows
@@ -60,6 +61,7 @@ def test_each_kind_of_constraint_refuses_an_insert(filled):
         ("name:length", CATEGORIES, {"name": "x" * 101}),
         ("quantity:rule", LINES, {**line, "quantity": 0}),
         ("quantity:range", LINES, {**line, "quantity": 65_536}),
+        ("quantity over 100", LINES, {**line, "quantity": 101}),
         ("status:enum", ORDERS, {"customer_id": 1, "status": "Paid", "ordered_at": NOON}),
         ("status:null", ORDERS, {"customer_id": 1, "status": None, "ordered_at": NOON}),
     ]
@@ -95,6 +97,30 @@ def test_an_update_may_neither_repeat_a_unique_value_nor_strand_children(filled)
         update_rows(filled, CATEGORIES, {"category_id": F.lit(7)}, first)
 
 
+def test_a_status_changes_only_together_with_its_audit_row(filled, stopped_after_writing):
+    cancel = {"status": F.lit("cancelled")}
+    with stopped_after_writing(ORDER_AUDIT):
+        update_rows(filled, ORDERS, cancel)
+    assert values(Store(filled.spark, filled.root).read(ORDERS)) == TINY_SHOP[ORDERS]
+    assert [update_rows(filled, ORDERS, cancel, now=at(hour)) for hour in (1, 2)] == [2, 0]
+    audit = values(filled.read(ORDER_AUDIT), "order_id", "old_status", "new_status", "changed_at")
+    assert audit == [(1, "paid", "cancelled", at(1)), (2, "paid", "cancelled", at(1))]
+
+
+def test_the_guard_holds_on_updates_too(filled):
+    with pytest.raises(ConstraintViolation, match="quantity over 100"):
+        update_rows(filled, LINES, {"quantity": F.col("quantity") + 96})
+    assert update_rows(filled, LINES, {"quantity": F.col("quantity") + 95}) == 4
+
+
+def test_a_delete_is_refused_if_its_children_cannot_be_checked(spark, store):
+    copy_absent(tiny_shop(spark), store, PRODUCTS)
+    for delete in (delete_rows, delete_cascade):
+        with pytest.raises(ConstraintViolation, match="shop_order_items .* is not stored"):
+            delete(store, PRODUCTS, F.col("product_id") == 1)
+    assert ids(store, PRODUCTS) == [1, 2]
+
+
 def test_a_delete_is_refused_whole_while_any_row_refers_to_it(filled):
     with pytest.raises(ConstraintViolation):
         delete_rows(filled, CUSTOMERS, F.col("customer_id") > 1)
@@ -136,8 +162,18 @@ def test_a_bulk_load_refuses_the_descendants_of_a_refused_row(spark, store):
     enforce(SHOP_TABLES, store.read)
 
 
-def test_a_bulk_load_with_a_repeated_unique_value_writes_nothing(spark, store):
-    shop = tiny_shop(spark, {CATEGORIES: [*TINY_SHOP[CATEGORIES], (3, "Books")]})
-    with pytest.raises(ConstraintViolation, match="Books"):
-        load_shop(shop, store)
+@pytest.mark.parametrize(("row", "problem"), [((2, "Toys"), "repeated"), ((None, "Toys"), "null")])
+def test_a_bulk_load_with_a_bad_id_writes_nothing(spark, store, row, problem):
+    with pytest.raises(ConstraintViolation, match=problem):
+        load_shop(tiny_shop(spark, {CATEGORIES: [*TINY_SHOP[CATEGORIES], row]}), store)
     assert store.version == 0
+
+
+def test_loaded_tables_keep_the_first_of_a_unique_value_and_can_be_read_by_name(spark, store):
+    shop = tiny_shop(spark, {CATEGORIES: [(3, "Books"), *TINY_SHOP[CATEGORIES]], LINES: []})
+    load_shop(shop, store, "outlet")
+    assert values(store.read(refusals_of(CATEGORIES))) == [(3, "Books", "name:unique")]
+    assert values(spark.table("outlet.shop_orders")) == TINY_SHOP[ORDERS]
+    assert dict(spark.table("outlet.shop_order_items").dtypes) == LINES.types
+    insert(Store(spark, store.root), CATEGORIES, name="Toys")
+    assert values(spark.table("outlet.shop_categories")) == [*TINY_SHOP[CATEGORIES], (3, "Toys")]

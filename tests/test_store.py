@@ -1,4 +1,4 @@
-"""Stored tables: all-or-nothing changes, rewrites of single files, and the scratch folder."""
+"""Stored tables: all-or-nothing changes, rewrites of single partitions, and the scratch folder."""
 
 from decimal import Decimal
 from pathlib import Path
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from shopmart.runtime import scratch
 from shopmart.schema.shop import CATEGORIES, LINES
 from shopmart.schema.table import Field
+from shopmart.sources import partitions
+from shopmart.sources import store as store_module
 from shopmart.sources.store import Store
 from shopmart.sources.writes import Upserted, upsert
 from tests.rows import frame, values
@@ -23,6 +25,10 @@ def add(store, *rows):
         txn.append(CATEGORIES, frame(store.spark, CATEGORIES, rows))
 
 
+def files_in(store):
+    return set(Path(store.root).rglob("part-*.parquet"))
+
+
 def test_a_failed_write_changes_no_table(spark, store):
     add(store, (1, "a"))
     failing = store.read(CATEGORIES).withColumn("name", F.raise_error(F.lit("lost")))
@@ -58,8 +64,8 @@ def test_the_latest_of_many_versions_is_opened(spark, store):
         assert Store(spark, store.root).highest_id(CATEGORIES) == version
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, store):
+def test_a_merge_rewrites_only_the_partitions_that_hold_its_keys(spark, store, monkeypatch):
+    monkeypatch.setattr(partitions, "PARTITION_ROWS", 10)
     rows = spark.range(40, numPartitions=4).toDF("category_id").withColumn("name", F.lit("a"))
     with store.transaction() as txn:
         txn.append(CATEGORIES, rows)
@@ -71,6 +77,44 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, store):
     assert values(store.read(CATEGORIES)) == [(n, "ab"[n in (15, 35)]) for n in range(40)]
 
 
+def test_ranges_follow_the_rows_whatever_the_gaps_between_ids(store, monkeypatch):
+    monkeypatch.setattr(partitions, "PARTITION_ROWS", 5)
+    ids = [None, -(2**63), *range(20), *(2**power for power in range(30, 63)), 2**63 - 1]
+    for batch in (ids[::2], ids[1::2]):
+        add(store, *((row_id, "a") for row_id in batch))
+    assert values(store.read(CATEGORIES), "category_id") == [(row_id,) for row_id in ids]
+    assert max(partition.rows for partition in store.tables[CATEGORIES.name].partitions) <= 10
+
+
+def test_disk_use_stays_level_over_twenty_merges(spark, store):
+    add(store, (1, "a"), (2, "b"))
+    for batch in range(20):
+        row = frame(spark, CATEGORIES, [(1, str(batch))])
+        with store.transaction() as txn:
+            txn.merge(CATEGORIES, row.select("category_id"), row)
+        assert len(files_in(store)) == len(list(Path(store.root).rglob("*.json"))) == 2
+    assert values(Store(spark, store.root).read(CATEGORIES)) == [(1, "19"), (2, "b")]
+
+
+def test_many_small_writes_are_packed_together(store, monkeypatch):
+    monkeypatch.setattr(partitions, "MOST_WRITES_PER_PARTITION", 2)
+    for row_id in range(6):
+        add(store, (row_id, "a"))
+        assert len(store.read(CATEGORIES).inputFiles()) <= 2
+    assert store.read(CATEGORIES).count() == 6
+
+
+def test_what_another_run_wrote_is_never_removed(store):
+    add(store, (1, "a"))
+    earlier = {path for path in Path(store.root).rglob("*") if path.is_file()}
+    store_module._own_writes.clear()
+    store_module._own_states.clear()
+    for _ in range(3):
+        with store.transaction() as txn:
+            txn.replace(CATEGORIES, store.read(CATEGORIES))
+    assert all(path.exists() for path in earlier)
+
+
 def test_an_upsert_writes_nulls_counts_its_work_and_then_has_none(spark, store):
     add(store, (1, "a"), (2, "b"), (3, "c"))
     rows = frame(spark, CATEGORIES, [(1, "a"), (2, None), (4, "d")])

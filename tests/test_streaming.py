@@ -116,12 +116,18 @@ def test_a_line_waits_for_its_order(spark, store):
     line, order = TINY_SHOP[LINES][0], (5, *TINY_SHOP[ORDERS][0])
     for feed, row, waiting, sales in ((LINE_CHANGES, line, 1, 0), (ORDER_CHANGES, order, 0, 1)):
         new_sales.match_new_sales(store, tiny_shop(spark, {feed: [change(1, "insert", *row)]}))
-        assert new_sales.waiting_lines(store).count() == waiting
+        assert store.read(new_sales.WAITING_LINES).count() == waiting
         assert store.read(new_sales.NEW_SALES).count() == sales
 
 
-def test_daily_revenue_is_rebuilt_when_a_job_starts_over(spark, store):
-    orders, lines = tiny_shop(spark).orders, TINY_SHOP[LINES]
-    for batch_no, batch in ((0, lines[:1]), (1, lines[1:]), (0, lines)):
-        revenue.add_daily_revenue(store, orders, frame(spark, LINES, batch), batch_no)
-    assert values(store.read(revenue.DAILY_REVENUE), "line_count", "running_total") == [(3, 92)]
+def test_daily_revenue_refuses_batches_of_other_saved_progress(spark, store):
+    def add(stream_id, batch_no, lines):
+        batch = frame(spark, LINES, lines)
+        revenue.add_daily_revenue(store, tiny_shop(spark).orders, batch, stream_id, batch_no)
+
+    add("first", 0, TINY_SHOP[LINES][:1])
+    add("first", 1, TINY_SHOP[LINES][1:2])
+    for stream_id, batch_no in (("second", 0), ("second", 2), ("first", 0)):
+        with pytest.raises(ValueError, match="other saved progress"):
+            add(stream_id, batch_no, TINY_SHOP[LINES][2:])
+    assert values(store.read(revenue.DAILY_REVENUE), "line_count", "running_total") == [(2, 62)]

@@ -23,6 +23,7 @@ from shopmart.sources.writes import Upserted
 from shopmart.warehouse.corrections import correct_warehouse, fact_drift
 from shopmart.warehouse.load import LoadReport, Step, load_warehouse, read_watermark, set_watermark
 from shopmart.warehouse.star import CATEGORY_STAR
+from shopmart.warehouse.waiting import load_with_waiting_lines
 from tests.rows import TINY_SHOP, at, change, tiny_shop, values
 
 
@@ -135,6 +136,16 @@ def test_a_line_ahead_of_its_order_is_reported_and_loads_once_the_order_is_there
     assert store.is_empty(ORPHAN_LINES)
 
 
+def test_waiting_lines_are_retried_after_the_watermark_has_passed_them(spark, warehouse):
+    early = tiny_shop(spark, {ORDERS: TINY_SHOP[ORDERS][1:]})
+    assert load_warehouse(early, warehouse).watermark_after == 40
+    later = tiny_shop(spark, {LINES: [(10, 1, 1, 3, Decimal(25)), (30, 2, 1, 9, Decimal(1))]})
+    assert values(load_with_waiting_lines(later, warehouse)) == [(10, "loaded"), (20, "deleted")]
+    assert load_with_waiting_lines(later, warehouse).isEmpty()
+    assert values(warehouse.read(FACT_SALES), "order_item_id", "revenue") == [(10, 75), (30, 30)]
+    assert warehouse.is_empty(ORPHAN_LINES) and read_watermark(warehouse) == 40
+
+
 def test_a_revenue_too_large_fails_the_run_before_the_watermark_moves(spark, store):
     shop = tiny_shop(spark, {LINES: [(10, 1, 1, 65_535, Decimal(99_999_999))]})
     with pytest.raises(PySparkException, match="too large"):
