@@ -176,8 +176,13 @@ class StagedTable:
         spark = rows.sparkSession
         folder = OwnFolder(spark, scratch_path(spark, "blocks"), "table")
         with releasing_shuffles(spark):
-            totals = write_measured(rows, f"{folder.path}/rows", _LARGE_ROW_OPTIONS, **measures)
-        stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+            totals = write_measured(
+                rows,
+                folder.path,
+                lambda writer: writer.mode("append").options(**_LARGE_ROW_OPTIONS),
+                **measures,
+            )
+        stored = spark.read.schema(rows.schema).parquet(folder.path)
         return cls(stored, {name: total or 0 for name, total in totals.items()}, folder)
 
 
