@@ -47,19 +47,24 @@ def _describe(parser: argparse.ArgumentParser, command: Callable) -> None:
     parser.set_defaults(command=command)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shopmart", description="Run a shop report or job.")
+def build_parser(offered: Sequence[Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser for some commands, by default all operations, reports and jobs of the shop."""
+    parser = argparse.ArgumentParser(prog="shopmart", description="Run a report or job.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for command in (*OPERATIONS, *shop_queries()):
+    for command in offered or (*OPERATIONS, *shop_queries()):
         about = inspect.getdoc(command)
         summary = about.splitlines()[0]
         _describe(commands.add_parser(command.__name__, help=summary, description=about), command)
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    offered: Sequence[Callable] | None = None,
+) -> None:
     """Run one command, and write its result to `--output` or show its first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(offered).parse_args(argv))
     command, output = arguments.pop("command"), arguments.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shopmart").setLevel(logging.INFO)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopmart.operators.audit import status_differences, status_transitions
 from shopmart.operators.changes import apply_changes, is_delete
 from shopmart.operators.constraints import with_refusal_reason
-from shopmart.operators.joins import having_key, lacking_key
+from shopmart.operators.joins import lacking_key
 from shopmart.runtime.scratch import stage, stage_measured
 from shopmart.runtime.session import side_by_side
 from shopmart.schema.shop import ORDER_CHANGES, ORDERS, copy_of
@@ -40,7 +40,7 @@ ROLLED_BACK = Table(
     "rolled_back_transactions", (Field("txn_id", "bigint"), Field("reason", "string"))
 )
 
-# Each applied change, and each order as it was before its first. A late change is replayed on these.
+# Each applied change, and each order as it was before its first, for replaying late changes.
 APPLIED_CHANGES = copy_of(ORDER_CHANGES, "applied_order_changes").arranged_by("order_id")
 ORIGINAL_ORDERS = copy_of(ORDERS, "original_orders")
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -204,6 +204,19 @@ def _has_cut_key(placed: DataFrame, cuts: list[dict]) -> Column:
     return key.isNull() | key.isin([F.lit(value).cast(key_type) for value in values])
 
 
+def array_literal(numbers: Sequence[float], element_type: str) -> Column:
+    """A constant array that reaches the JVM in one call, however long it is."""
+    return F.from_json(F.lit(json.dumps(numbers)), f"array<{element_type}>")
+
+
+def quantile_cuts(rows: DataFrame, column: str, parts: int) -> list[int]:
+    """The distinct values of an integer column that cut the rows into about equal parts."""
+    if parts < 2:
+        return []
+    shares = array_literal([part / parts for part in range(1, parts)], "double")
+    return sorted(set(rows.agg(F.percentile_approx(column, shares, 20 * parts)).first()[0] or []))
+
+
 def slice_number(place: Column, bounds: Column, bound_count: int) -> Column:
     """How many of the sorted, constant `bounds` are at or before `place`.
 
@@ -215,7 +228,7 @@ def slice_number(place: Column, bounds: Column, bound_count: int) -> Column:
         return F.when(F.get(bounds, passed + width - 1) <= place, passed + width).otherwise(passed)
 
     widths = [2**bit for bit in reversed(range(bound_count.bit_length()))]
-    return F.aggregate(F.from_json(F.lit(json.dumps(widths)), "array<int>"), F.lit(0), advance)
+    return F.aggregate(array_literal(widths, "int"), F.lit(0), advance)
 
 
 def numbered(

@@ -6,14 +6,13 @@ month, and a range that has grown too large is cut at the quantiles of its rows.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.operators.sequences import slice_number
+from shopmart.operators.sequences import array_literal, slice_number
 from shopmart.runtime.scratch import write_measured
 from shopmart.schema.table import Arrangement
 
@@ -59,29 +58,17 @@ def outgrown(partitions: Sequence[Partition]) -> list[Partition]:
     ]
 
 
-def _literal(values: Sequence[float], type_: str) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), f"array<{type_}>")
-
-
 def range_start(arrangement: Arrangement, starts: Sequence[int]) -> Column:
     """The start of the range in which a row lies. Null keys lie in the lowest."""
-    key = F.coalesce(F.col(arrangement.column) if arrangement.column else F.lit(None), F.lit(_LOWEST))
+    key = F.coalesce(arrangement.column or F.lit(None), F.lit(_LOWEST))
     bounds = sorted({_LOWEST, *starts})
-    sorted_starts = _literal(bounds, "bigint")
+    sorted_starts = array_literal(bounds, "bigint")
     start = F.element_at(sorted_starts, slice_number(key, sorted_starts, len(bounds)))
     if arrangement.step:
         return F.greatest(start, F.try_subtract(key, F.pmod(key, F.lit(arrangement.step))))
     return start
 
 
-def even_starts(rows: DataFrame, arrangement: Arrangement, parts: int) -> list[int]:
-    """The keys at which to cut rows into about equal parts."""
-    if parts < 2 or not arrangement.column:
-        return []
-    shares = _literal([part / parts for part in range(1, parts)], "double")
-    return rows.agg(F.percentile_approx(arrangement.column, shares, 20 * parts)).first()[0] or []
-
-
 def write_partitioned(
     rows: DataFrame, path: str, arrangement: Arrangement, starts: Sequence[int], ids: Sequence[str]
 ) -> tuple[dict[int, int], dict[str, int | None]]:

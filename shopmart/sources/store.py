@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.conditions import in_range
 from shopmart.operators.joins import having_key, lacking_key, within_ranges
+from shopmart.operators.sequences import quantile_cuts
 from shopmart.runtime import filesystem
 from shopmart.runtime.filesystem import OwnFolder
 from shopmart.runtime.scratch import scratch_path
@@ -34,7 +35,6 @@ from shopmart.schema.table import Arrangement, Table, ddl
 from shopmart.sources.partitions import (
     FOLDER_PREFIX,
     Partition,
-    even_starts,
     outgrown,
     range_start,
     target_rows,
@@ -281,9 +281,9 @@ class Transaction(_Tables):
 
         stored = self._stored(table)
         if due := outgrown(stored.partitions):
-            held = self._scan(table, due)
+            held, column = self._scan(table, due), stored.arrangement.column
             parts = math.ceil(sum(each.rows for each in due) / target_rows(stored.partitions))
-            self._write(table, held, due, even_starts(held, stored.arrangement, parts))
+            self._write(table, held, due, quantile_cuts(held, column, parts) if column else [])
         return count
 
     def _write(

@@ -6,6 +6,7 @@ from shopmart.jobs.audit import ORDER_AUDIT
 from shopmart.jobs.history import PRODUCT_HISTORY, History, rebuild_from_log
 from shopmart.jobs.replication import replicate
 from shopmart.operators.audit import status_transitions
+from shopmart.operators.joins import within_ranges
 from shopmart.schema.shop import CUSTOMER_CHANGES, CUSTOMERS, FEEDS, ORDER_CHANGES, PRODUCT_CHANGES
 from shopmart.schema.table import Table
 from shopmart.sources.shop import Shop, copy_absent, open_shop
@@ -50,8 +51,9 @@ def follow_statuses(inbox: Inbox, shop: Shop, store: Store) -> None:
     successor into a transition or stop it being one, so a touched order is audited afresh.
     """
 
-    def transitions(_: DataFrame, changes: DataFrame) -> DataFrame:
-        return status_transitions(shop.orders, changes).select(*STATUS_AUDIT.columns)
+    def transitions(touched: DataFrame, changes: DataFrame) -> DataFrame:
+        orders = within_ranges(shop.orders, touched)
+        return status_transitions(orders, changes).select(*STATUS_AUDIT.columns)
 
     def audit(arrived: Shop, _: int) -> None:
         changes = arrived.read(ORDER_CHANGES)

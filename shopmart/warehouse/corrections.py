@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopmart.functions.conditions import any_of, first_label
 from shopmart.functions.times import as_utc_instant
 from shopmart.operators.changes import apply_net_changes, net_changes
-from shopmart.operators.joins import distinct_keys, having_key, join_summary, picked_out, stack
+from shopmart.operators.joins import join_summary, picked_out, stack
 from shopmart.runtime.scratch import scratch_scope, stage
 from shopmart.runtime.session import side_by_side
 from shopmart.schema.shop import CUSTOMERS, FEEDS, LINES, ORDERS, PRODUCTS
@@ -59,7 +59,7 @@ def affected_lines(
         facts = join_summary(facts, marks, key, "left")
     suspects = [
         changed[LINES],
-        having_key(shop.lines, distinct_keys(changed[ORDERS])),
+        picked_out(shop.lines, changed[ORDERS]),
         facts.where(any_of(reasons)),
         writer.read(ORPHAN_LINES),
     ]

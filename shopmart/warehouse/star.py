@@ -101,7 +101,8 @@ class Star:
         highest = writer.highest_id(self.facts, LINE_ID)
         if highest is None or highest < batch.lowest_sale_id:
             # The usual case: all ids are new, so no stored fact has to be read.
-            return Upserted(insert(writer, self.facts, facts, [LINE_ID], row_count=batch.sale_count))
+            count = insert(writer, self.facts, facts, [LINE_ID], row_count=batch.sale_count)
+            return Upserted(inserted=count)
         return upsert(writer, self.facts, facts, on=LINE_ID, overwrite=overwrite)
 
 

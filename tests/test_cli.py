@@ -80,7 +80,8 @@ def test_sql_sees_tables_views_and_the_routine(run):
 
 def test_sql_sees_the_star_by_name(run):
     statement = """SELECT year, month_name, category_name, sum(revenue) AS revenue
-                   FROM fact_sales JOIN dim_date USING (date_key) JOIN dim_product USING (product_key)
+                   FROM fact_sales
+                   JOIN dim_date USING (date_key) JOIN dim_product USING (product_key)
                    WHERE year = :year GROUP BY ALL ORDER BY revenue DESC"""
     assert run("retry @files @warehouse --output @taken") == [("cancelled", 1), ("loaded", 3)]
     assert run("warehouse_sql @warehouse --bind year=2026 --output @answer", statement) == MONTHLY

@@ -101,9 +101,9 @@ def test_the_extract_splits_a_hot_parent_even_after_changes(spark, sample_shop,
 
 def filled(rows, table, *hot):
     """Rows for a table with the hot key in some columns, the id in other ids, and else ones."""
-    ids = {name: F.col("id") if kind == "bigint" else F.lit(1) for name, kind in table.types.items()}
+    ids = {f.name: F.col("id") if f.type == "bigint" else F.lit(1) for f in table.fields}
     columns = ids | dict.fromkeys(hot, F.col("key"))
-    return rows.select(*(value.cast(table[name].type).alias(name) for name, value in columns.items()))
+    return rows.select(*(columns[f.name].cast(f.type).alias(f.name) for f in table.fields))
 
 
 def test_corrections_split_a_hot_order_customer_and_product(spark, sample_shop, skewed, store):
@@ -177,7 +177,8 @@ def test_a_batch_costs_the_same_in_a_table_ten_times_as_large(spark, monkeypatch
             read = txn.around(LINES, batch.select(LINES.id)).count()
             replicate(txn, LINES, batch)
         assert store.read(LINES).count() == size - 2
-        return read, sum(old.rows for old in before if old not in store.tables[LINES.name].partitions)
+        after = store.tables[LINES.name].partitions
+        return read, sum(partition.rows for partition in before if partition not in after)
 
     assert cost(30_000) == pytest.approx(cost(3_000), rel=0.1)
 

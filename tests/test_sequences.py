@@ -105,7 +105,12 @@ def test_ranks_plan_quickly_and_stay_exact_at_cluster_settings(
 ):
     settings({"spark.sql.shuffle.partitions": str(partitions)})
     cut_points, cuts = sequences._cut_points, []
-    monkeypatch.setattr(sequences, "_cut_points", lambda *given: cuts.extend(cut_points(*given)) or cuts)
+
+    def recorded(*given):
+        cuts.extend(cut_points(*given))
+        return cuts
+
+    monkeypatch.setattr(sequences, "_cut_points", recorded)
     rows = spark.range(250_000, numPartitions=2).withColumn("third", F.expr("id div 3"))
     result = ranked(rows, F.col("third"), "id")
     assert len(cuts) >= least_cuts

@@ -1,6 +1,6 @@
 """The main reports on a shop that is small enough to work out by hand."""
 
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -35,7 +35,7 @@ SHOP = {
         (3, 2, "T-1", "Saw", Decimal(12), at(0)),
         (4, 1, "B-3", "Guide", Decimal(10), at(0)),
     ],
-    CUSTOMERS: [(n, "A", "B", f"{n}@example.test", "Chile", date(2025, 1, 1)) for n in range(1, 10)],
+    CUSTOMERS: [(n, "A", "B", f"{n}@example.test", "Chile", JAN_5.date()) for n in range(1, 10)],
     ORDERS: [*(sale[:4] for sale in SALES), (11, 2, "paid", FEB_1)],
     LINES: [(100 + sale[0], sale[0], *sale[4:], Decimal(10)) for sale in SALES],
 }
