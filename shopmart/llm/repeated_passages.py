@@ -6,19 +6,20 @@ anew: by 25, then 50, then 100 bytes. A suffix drops out as soon as it is unique
 when none is left or the threshold is reached.
 
 Only equality matters here, not the order of the alphabet, so a rank is the corpus position where
-its prefix first occurs. Ranking then needs no global numbering, and a suffix is a repeat exactly
-if its last rank is below its own position. Ranks derive from the bytes, never from hashes.
+its prefix first occurs, held as the distance back to it. Ranking then needs no global numbering,
+and a suffix is a repeat exactly if its last distance is positive. A pair of equal distances is in
+order already: its halves first occur side by side. Ranks derive from the bytes, never from hashes.
 
 Most suffixes are proved unique before the first sort. Every string of the threshold's length picks
 an anchor within itself, by its content alone. If the anchor occurs once, so does the string.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +40,11 @@ from shopmart.llm.support.blocks import (
     Lookup,
     StagedTable,
     arrow_schema,
-    as_table,
     count_lookup,
     cut_into_blocks,
     each_block,
     pack,
+    share_of,
     unpack,
 )
 from shopmart.llm.support.texts import Texts, eight_bytes
@@ -53,24 +54,27 @@ MIN_LENGTH = 100
 _MOST_LEADING_BYTES = 32
 _STRETCH_BYTES = 2**15
 _ALONE = -1
-# Sixteen neighbouring ranks share a shard. Along a repeat their questions then compress well.
-_NEIGHBOUR_BITS = 4
+# Eight neighbouring ranks share a shard, so that their questions compress well.
+_NEIGHBOUR_BITS = 3
 
 _TEXT_COLUMNS = (
-    "doc_ids array<long>, sizes binary, text binary, run_sizes binary, anchors binary, questions long"
+    "doc_ids array<long>, sizes binary, text binary, run_sizes binary, anchors binary,"
+    " questions long"
 )
-# `alive` marks the suffixes that may still repeat; after the last step, those that do. Of the
-# positions that these need ranked, each has `twins`: how far back the first equal one of the block
-# is. Only those first ones are `asked` about, with their `keys`.
+# `alive` marks the suffixes that may still repeat; after the last step, those that do. The
+# positions that these need ranked have their `distances` already or are marked `unsorted`. Each of
+# the latter has `twins`: how far back among them the block's first equal one is. Only those first
+# ones are `asked` about, with their `keys` and in their `waves`.
 _STEP_COLUMNS = (
-    "block long, size long, alive binary, twins binary, asked binary, keys binary, questions long"
+    "block long, size long, alive binary, distances binary, unsorted binary, twins binary,"
+    " asked binary, keys binary, waves binary, questions long"
+)
+_RESULT_COLUMNS = (
+    "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 )
-_RESULT_COLUMNS = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
-def _pack_marks(positions: np.ndarray, size: int) -> bytes:
-    marks = np.zeros(size, bool)
-    marks[positions] = True
+def _pack_marks(marks: np.ndarray) -> bytes:
     return pack(np.packbits(marks))
 
 
@@ -97,10 +101,13 @@ def _chosen_anchors(data: np.ndarray, choices: int) -> np.ndarray:
 
 
 def _text_block(docs: pa.RecordBatch, min_length: int) -> Block:
-    """The texts, and the runs of positions with one anchor. It is -1 too near a text's end."""
-    texts = Texts.of(docs["text"])
+    """The texts, and the runs of positions with one anchor. It is -1 too near a text's end.
+
+    A spare byte follows each text, so that no two halves from different texts lie side by side.
+    """
+    texts = Texts.of(docs["text"], bytes(1))
     chosen = _chosen_anchors(texts.data, min_length - _anchor_bytes(min_length) + 1)
-    tails = np.minimum(texts.sizes, min_length - 1)
+    tails = np.minimum(texts.sizes, min_length)
     chosen[ranges(texts.offsets[1:] - tails, tails)] = -1
     runs = np.flatnonzero(np.diff(chosen, prepend=np.int32(-2)) != 0)
     return {
@@ -121,8 +128,9 @@ class _Anchors:
         self.run_sizes = unpack(block["run_sizes"], np.int64)
         ahead = unpack(block["anchors"], np.int64)
         self.runs = np.flatnonzero(ahead >= 0)
-        places, eights = (offsets_of(self.run_sizes)[:-1] + ahead)[self.runs], eight_bytes(self.text)
-        self.keys = row_hashes(*(eights[places + i] for i in range(0, _anchor_bytes(min_length), 8)))
+        places = (offsets_of(self.run_sizes)[:-1] + ahead)[self.runs]
+        eights, steps = eight_bytes(self.text), range(0, _anchor_bytes(min_length), 8)
+        self.keys = row_hashes(*(eights[places + step] for step in steps))
 
 
 def _anchor_occurrences(block: Block, min_length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,57 +139,57 @@ def _anchor_occurrences(block: Block, min_length: int) -> tuple[np.ndarray, np.n
 
 
 class _LeadingBytes:
-    """The sort key of the first step: the bytes themselves."""
+    """The sort key of the first step: the bytes themselves, which a block keeps as its text."""
 
-    def __init__(self, length: int):
-        self.length, self.dtype = length, np.dtype((np.uint8, length))
+    def __init__(self, length: int, waves: int):
+        self.length, self.waves, self.dtype = length, waves, np.dtype((np.uint8, length))
 
     def cut_from(self, text: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return sliding_window_view(text, self.length)[places]
+        strings = np.ndarray(len(text) - self.length + 1, f"V{self.length}", text, strides=1)
+        return strings[places].view(np.uint8).reshape(-1, self.length)
 
-    def stored(self, block: Block, places: np.ndarray) -> np.ndarray:
+    def stored(self, block: Block, places: np.ndarray, picked: np.ndarray | slice) -> np.ndarray:
         return self.cut_from(unpack(block["keys"], np.uint8), places)
 
     def columns(self, keys: np.ndarray, positions: np.ndarray) -> list[np.ndarray]:
         starts = [*range(0, self.length - 8, 8), self.length - 8]
         return [keys[:, start : start + 8].view(np.uint64)[:, 0].copy() for start in starts]
 
-    def routes(self, keys: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        return row_hashes(*self.columns(keys, positions))
+    def routes(self, columns: list[np.ndarray]) -> np.ndarray:
+        return row_hashes(*columns)
 
 
 class _RankPairs:
-    """The sort key of later steps: two ranks, sent as distances back from the position."""
+    """The sort key of later steps: two ranks, as distances."""
 
-    dtype = np.dtype((np.int64, 2))
+    def __init__(self, waves: int):
+        self.waves, self.dtype = waves, np.dtype((np.int64, 2))
 
-    def stored(self, block: Block, places: np.ndarray) -> np.ndarray:
-        return unpack(block["keys"], np.uint8).view(np.int64).reshape(-1, 2)
+    def stored(self, block: Block, places: np.ndarray, picked: np.ndarray | slice) -> np.ndarray:
+        return unpack(block["keys"], np.uint8).view(np.int64).reshape(-1, 2)[picked]
 
     def columns(self, keys: np.ndarray, positions: np.ndarray) -> list[np.ndarray]:
         return [positions - keys[:, 0], positions - keys[:, 1]]
 
-    def routes(self, keys: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        return row_hashes(*(rank >> _NEIGHBOUR_BITS for rank in self.columns(keys, positions)))
+    def routes(self, columns: list[np.ndarray]) -> np.ndarray:
+        return row_hashes(*(ranks >> _NEIGHBOUR_BITS for ranks in columns))
 
 
 _SortKey = _LeadingBytes | _RankPairs
 
 
-def _questions(block: Block, key: _SortKey) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    places = np.flatnonzero(_marks(block["asked"], block["size"]))
-    keys = key.stored(block, places)
-    return key.routes(keys, block["block"] + places), places, keys
+def _questions(block: Block, wave: int | None, key: _SortKey) -> tuple[np.ndarray, ...]:
+    """The routing hash, place and key of each question of one wave, or of all."""
+    waves = unpack(block["waves"], np.uint8)
+    picked = slice(None) if wave is None else np.flatnonzero(waves == wave)
+    places = np.flatnonzero(_marks(block["asked"], block["size"]))[picked]
+    keys = key.stored(block, places, picked)
+    return key.routes(key.columns(keys, block["block"] + places)), places, keys
 
 
-def _ranking(key: _SortKey, waves: int) -> Lookup:
+def _ranking(key: _SortKey) -> Lookup:
     """Ask how far back each key first occurs, or whether it is _ALONE in the asking block."""
 
-    def ask(block: Block, in_wave: ByRoute) -> tuple[np.ndarray, ...]:
-        questions = _questions(block, key)
-        picked = in_wave(questions[0])
-        return tuple(column.take(picked, axis=0) for column in questions)
-
     def answer(blocks: np.ndarray, places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, int]:
         positions = blocks + places
         group = first_equal(*key.columns(keys, positions))
@@ -189,31 +197,37 @@ def _ranking(key: _SortKey, waves: int) -> Lookup:
         np.minimum.at(ranks, group, positions)
         return np.where(np.bincount(group)[group] > 1, positions - ranks[group], _ALONE), 0
 
-    return Lookup({"place": np.dtype(np.uint32), "key": key.dtype}, ask, answer, waves)
+    fields = {"place": np.dtype(np.uint32), "key": key.dtype}
+    return Lookup(fields, partial(_questions, key=key), answer, key.waves)
 
 
 def _needed(alive: np.ndarray, offsets: Sequence[int]) -> np.ndarray:
-    """The positions whose ranks the live suffixes need, if pairs at these offsets are to follow."""
+    """Mark the positions whose ranks the live suffixes need, if pairs at these offsets follow."""
     needed = alive.copy()
     for offset in offsets:
         needed[offset:] |= needed[:-offset].copy()
-    return np.flatnonzero(needed)
-
-
-def _step_block(
-    block: int, alive: np.ndarray, places: np.ndarray, first: np.ndarray, keys: np.ndarray
-) -> Block:
-    twins = np.arange(len(places)) - first
-    asked = places[twins == 0]
+    return needed
+
+
+def _to_be_sorted(
+    block: int, alive: np.ndarray, unsorted: np.ndarray, keys: np.ndarray, key: _SortKey
+) -> tuple[Block, np.ndarray]:
+    """Most of a step's block for the marked positions, and which of their keys are asked about."""
+    places = np.flatnonzero(unsorted)
+    columns = key.columns(keys, block + places)
+    twins = (np.arange(len(places)) - first_equal(*columns)).astype(np.uint32)
+    asked, is_first = np.zeros_like(unsorted), twins == 0
+    asked[unsorted] = is_first
     return {
         "block": block,
         "size": len(alive),
-        "alive": pack(np.packbits(alive)),
-        "twins": pack(twins.astype(np.uint32).view(np.uint8)),
-        "asked": _pack_marks(asked, len(alive)),
-        "keys": pack(keys.reshape(-1).view(np.uint8)),
-        "questions": len(asked),
-    }
+        "alive": _pack_marks(alive),
+        "unsorted": _pack_marks(unsorted),
+        "twins": pack(twins.view(np.uint8)),
+        "asked": _pack_marks(asked),
+        "waves": pack(share_of(key.routes([column[is_first] for column in columns]), key.waves)),
+        "questions": np.count_nonzero(is_first),
+    }, is_first
 
 
 def _first_step(
@@ -227,85 +241,91 @@ def _first_step(
     if not recurs.any():
         return []
     alive = np.repeat(recurs, anchors.run_sizes)
-    places = _needed(alive, offsets)
-    first = first_equal(*key.columns(key.cut_from(anchors.text, places), places))
-    starts, ends = _runs(places[first == np.arange(len(first))], key.length)
-    text = anchors.text * _within(starts, ends, len(alive))
-    return [_step_block(block["block"], alive, places, first, text)]
+    needed = _needed(alive, offsets)
+    keys = key.cut_from(anchors.text, np.flatnonzero(needed))
+    step, _ = _to_be_sorted(block["block"], alive, needed, keys, key)
+    return [step | {"keys": pack(anchors.text * _covered(needed, key.length))}]
 
 
-def _next_step(block: Block, answers_to: ByRoute, key: _SortKey, offsets: Sequence[int]) -> list[Block]:
-    """Take in the new ranks, drop the suffixes that became unique and pair the others' ranks."""
-    base, size = block["block"], block["size"]
-    alive = _marks(block["alive"], size)
-    places = _needed(alive, offsets)
-    twins = unpack(block["twins"], np.uint8).view(np.uint32)
-    routes, asked, _ = _questions(block, key)
-    distances = answers_to(routes)
+def _distances(block: Block, needed: np.ndarray, answers_to: ByRoute, key: _SortKey) -> np.ndarray:
+    """For each position of a block, the distance to its new rank, or _ALONE if it has no equal."""
+    distances = np.full(block["size"], _ALONE)
+    if block["distances"]:
+        distances[needed] = unpack(block["distances"], np.uint8).view(np.int64)
+    routes, asked, _ = _questions(block, None, key)
+    distances[asked] = answers_to(routes)
 
-    later = np.flatnonzero(twins)
+    places = np.flatnonzero(_marks(block["unsorted"], block["size"]))
+    twins = unpack(block["twins"], np.uint8).view(np.uint32)
+    later = np.flatnonzero(twins > 0)
     copies, originals = places[later], places[later - twins[later]]
-    ranks, shared = np.empty(size, np.int64), np.zeros(size, bool)
-    ranks[asked] = base + asked - np.maximum(distances, 0)
-    ranks[copies] = ranks[originals]
+    distances[originals] = further = np.maximum(distances[originals], 0)
+    distances[copies] = copies - originals + further
+    return distances
+
+
+def _next_step(
+    block: Block, answers_to: ByRoute, key: _SortKey, pairs: _RankPairs, offsets: Sequence[int]
+) -> list[Block]:
+    """Take in the new ranks, drop the suffixes that became unique and pair the others' ranks."""
+    alive = _marks(block["alive"], block["size"])
+    distances = _distances(block, _needed(alive, offsets), answers_to, key)
     if not offsets:
-        return [{"block": base, "alive": _pack_marks(places[ranks[places] < base + places], size)}]
+        return [{"block": block["block"], "alive": _pack_marks(distances > 0)}]
 
-    shared[asked] = distances != _ALONE
-    shared[copies] = shared[originals] = True
+    shared = distances != _ALONE
     for offset in offsets:
         shared[:-offset] &= shared[offset:].copy()
     alive = alive & shared
-    places = _needed(alive, offsets[1:])
-    if not len(places):
+    if not alive.any():
         return []
-    pair = ranks[places], ranks[places + offsets[0]]
-    first = first_equal(*pair)
-    own = np.flatnonzero(first == np.arange(len(first)))
-    keys = np.column_stack([base + places[own] - rank[own] for rank in pair])
-    return [_step_block(base, alive, places, first, keys)]
+    needed, offset = _needed(alive, offsets[1:]), offsets[0]
+    left, right = distances[needed], distances[offset:][needed[:-offset]]
+    unsorted, unequal = np.zeros_like(needed), left != right
+    unsorted[needed] = unequal
+    keys = np.column_stack([left[unequal], right[unequal]])
+    step, is_first = _to_be_sorted(block["block"], alive, unsorted, keys, pairs)
+    packed = {"distances": left, "keys": keys[is_first].reshape(-1)}
+    return [step | {name: pack(values.view(np.uint8)) for name, values in packed.items()}]
 
 
-def _runs(
-    places: np.ndarray, length: int, borders: np.ndarray | Sequence[int] = ()
-) -> tuple[np.ndarray, np.ndarray]:
-    """The maximal runs that strings of `length` cover from sorted places, cut at `borders`."""
-    gaps = np.diff(places, prepend=-2 * length)
-    opens = gaps > length
-    touching = np.flatnonzero(gaps == length)
-    opens[touching] = np.isin(places[touching], borders)
-    return places[opens], places[np.roll(opens, -1)] + length
-
-
-def _within(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=size)
-    return np.repeat(np.arange(len(stretches)) % 2 == 1, stretches)
+def _covered(starts: np.ndarray, length: int) -> np.ndarray:
+    """Mark the bytes of the strings of `length` that begin at the marked positions."""
+    doublings = [2**bit for bit in range((length - 1).bit_length() - 1)]
+    return _needed(starts, [*doublings, length - 1 - sum(doublings)])
 
 
 def _cut_repeats(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
     for block in each_block(batches):
         text, sizes = unpack(block["text"], np.uint8), unpack(block["sizes"], np.int64)
-        borders = offsets_of(sizes)
-        repeats = np.flatnonzero(_marks(block["alive"], len(text)) if block["alive"] else [])
-        starts, ends = _runs(repeats, min_length, borders)
+        borders, gone = offsets_of(sizes), np.zeros(len(text), bool)
+        if block["alive"]:
+            gone = _covered(_marks(block["alive"], len(text)), min_length)
+        starts, ends = np.flatnonzero(np.diff(gone, prepend=False)).reshape(-1, 2).T
         bounds = np.searchsorted(starts, borders)
         origins = np.repeat(borders[:-1], np.diff(bounds))
         spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
-        kept_borders = borders - offsets_of(ends - starts)[bounds]
+        gone[borders[1:] - 1] = True
+        kept = Texts(text[~gone], offsets_of(sizes - 1) - offsets_of(ends - starts)[bounds])
         yield pa.record_batch(
             {
                 "doc_id": pa.array(block["doc_ids"], pa.int64()),
-                "n_bytes": sizes,
+                "n_bytes": sizes - 1,
                 "removed": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), spans),
-                "kept": Texts(text[~_within(starts, ends, len(text))], kept_borders).to_arrow(),
+                "kept": kept.to_arrow(),
             }
         )
 
 
-def _advance(blocks: StagedTable, lookup: Lookup, step: Callable, shard_questions: int) -> StagedTable:
+def _advance(
+    blocks: StagedTable, lookup: Lookup, step: Callable, shard_questions: int
+) -> StagedTable:
     schema, answers = arrow_schema(_STEP_COLUMNS), Answers.to(lookup, blocks, shard_questions)
-    stepped = answers.deliver(lambda *received: as_table(step(*received), schema), _STEP_COLUMNS)
-    advanced = StagedTable.of(stepped, questions=F.sum("questions"))
+
+    def stepped(block: Block, answers_to: ByRoute) -> pa.Table:
+        return pa.Table.from_pylist(step(block, answers_to), schema)
+
+    advanced = StagedTable.of(answers.deliver(stepped, _STEP_COLUMNS), questions=F.sum("questions"))
     answers.remove()
     return advanced
 
@@ -328,18 +348,21 @@ def remove_repeated_passages(
     A null text is empty. Rows with equal ids follow the order of their texts and null ids come
     last, so of repeated rows one stays and the others count as later.
     """
-    if not 16 <= min_length <= _STRETCH_BYTES:
-        raise ValueError(f"min_length must lie between 16 and {_STRETCH_BYTES}")
+    if not 16 <= min_length <= _STRETCH_BYTES or not 1 <= waves <= 255:
+        raise ValueError(f"min_length must be 16 to {_STRETCH_BYTES}, and waves 1 to 255")
     lengths = [min_length]
     while lengths[0] > _MOST_LEADING_BYTES:
         lengths.insert(0, (lengths[0] + 1) // 2)
-    key, offsets = _LeadingBytes(lengths[0]), np.diff(lengths).tolist()
+    offsets = np.diff(lengths).tolist()
+    # The pairs of a step take less than a sixth of the space of the leading bytes.
+    key, pairs = _LeadingBytes(lengths[0], waves), _RankPairs(math.ceil(waves / 6))
 
     by_id = F.asc_nulls_last("doc_id")
-    in_order = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(by_id)
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    in_order = docs.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
     build = partial(_text_block, min_length=min_length)
     texts = StagedTable.of(
-        cut_into_blocks(in_order.sortWithinPartitions(by_id, "text"), build, _TEXT_COLUMNS, block_bytes),
+        cut_into_blocks(in_order, build, _TEXT_COLUMNS, block_bytes),
         questions=F.sum("questions"),
     )
 
@@ -349,10 +372,8 @@ def remove_repeated_passages(
     for done in range(len(lengths)):
         if not suffixes.totals["count"]:
             break
-        ranked, step = suffixes, partial(_next_step, key=key, offsets=offsets[done:])
-        # Pairs of ranks take a third of the space of leading bytes.
-        ranking = _ranking(key, -(-waves // 3) if done else waves)
-        suffixes, key = _advance(ranked, ranking, step, shard_questions), _RankPairs()
+        ranked, step = suffixes, partial(_next_step, key=key, pairs=pairs, offsets=offsets[done:])
+        suffixes, key = _advance(ranked, _ranking(key), step, shard_questions), pairs
         ranked.folder.remove()
 
     marked = texts.rows.select("block", "doc_ids", "sizes", "text").join(

@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 from shopmart.llm.support.arrays import distinct_rows
 from shopmart.llm.support.texts import Texts, slices
 from shopmart.operators.joins import stack
+from shopmart.operators.sequences import array_literal, quantile_cuts, slice_number
 from shopmart.runtime.filesystem import OwnFolder
 from shopmart.runtime.scratch import releasing_shuffles, scratch_path, write_measured
 
@@ -36,6 +37,8 @@ BLOCK_BYTES = 4 * 2**20
 SHARD_QUESTIONS = 1_500_000
 
 _PARTITION_BITS = 40
+_BLOCKS_PER_TASK = 3
+_REPLY_COLUMNS = "block long, shard int, answers binary, tally long"
 _LARGE_ROW_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
@@ -45,7 +48,7 @@ _LARGE_ROW_OPTIONS = {
 }
 
 Block = dict[str, Any]
-# Given the routing hashes of a block's questions: which are in this wave, or what their answers are.
+# Given the routing hashes of all of a block's questions, their answers.
 ByRoute = Callable[[np.ndarray], np.ndarray]
 
 
@@ -64,26 +67,29 @@ def unpack(packed: bytes, dtype: type) -> np.ndarray:
 class Lookup:
     """What blocks ask and how shards answer.
 
-    `ask(block, in_wave)` returns a routing hash and then the `fields` of each question in the wave;
-    questions that must meet have equal hashes. `answer(blocks, *fields)` returns a bigint for each
-    question of a shard, and a tally that is summed over all shards.
+    Questions that must meet have equal routing hashes, and `share_of(hash, waves)` is their wave.
+    `ask(block, wave)` returns the hash and then the `fields` of each question of that wave.
+    `answer(blocks, *fields)` returns a bigint for each question of a shard, and a tally that is
+    summed over all shards.
     """
 
     fields: Mapping[str, np.dtype]
-    ask: Callable[[Block, ByRoute], tuple[np.ndarray, ...]]
+    ask: Callable[[Block, int], tuple[np.ndarray, ...]]
     answer: Callable[..., tuple[np.ndarray, int]]
     waves: int = 1
 
 
-def count_lookup(occurrences: Callable[[Block], tuple[np.ndarray, np.ndarray]], waves: int) -> Lookup:
+def count_lookup(
+    occurrences: Callable[[Block], tuple[np.ndarray, np.ndarray]], waves: int
+) -> Lookup:
     """Sum the weights of hashed keys over the corpus, and tally the odd keys with a positive sum.
 
     A block's questions are its distinct keys in the order of their first occurrence.
     """
 
-    def ask(block: Block, in_wave: ByRoute) -> tuple[np.ndarray, ...]:
+    def ask(block: Block, wave: int) -> tuple[np.ndarray, ...]:
         keys, weights = occurrences(block)
-        picked = in_wave(keys)
+        picked = np.flatnonzero(share_of(keys, waves) == wave)
         firsts, numbers = distinct_rows(keys[picked])
         distinct = keys[picked[firsts]]
         return distinct, distinct, np.bincount(numbers, weights[picked])
@@ -96,13 +102,14 @@ def count_lookup(occurrences: Callable[[Block], tuple[np.ndarray, np.ndarray]],
     return Lookup({"key": np.dtype(np.uint64), "weight": np.dtype(np.uint32)}, ask, answer, waves)
 
 
-def _shards_of(routes: np.ndarray, shard_count: int) -> np.ndarray:
-    return (routes & 0xFFFFFFFF) * np.uint64(shard_count) >> 32
+def share_of(routes: np.ndarray, shares: int) -> np.ndarray:
+    """In which of some equal stretches of all routing hashes each one lies."""
+    return ((routes & 0xFFFFFFFF) * np.uint64(shares) >> 32).astype(np.min_scalar_type(shares))
 
 
 def _dealt(routes: np.ndarray, shard_count: int) -> tuple[np.ndarray, np.ndarray]:
     """The order in which a block's questions travel, and their shards in that order."""
-    shards = _shards_of(routes, shard_count).astype(np.min_scalar_type(shard_count))
+    shards = share_of(routes, shard_count)
     order = np.argsort(shards, kind="stable")
     return order, shards[order].astype(np.int32)
 
@@ -118,15 +125,10 @@ def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             yield from batch.slice(row, 1).to_pylist()
 
 
-def _asking(lookup: Lookup, wave: int, slots: int) -> Callable:
-    shard_count = slots * lookup.waves
-
-    def in_wave(routes: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(_shards_of(routes, shard_count) - np.uint64(wave * slots) < slots)
-
+def _asking(lookup: Lookup, wave: int, shard_count: int) -> Callable:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_block(batches):
-            routes, *values = lookup.ask(block, in_wave)
+            routes, *values = lookup.ask(block, wave)
             order, shards = _dealt(routes, shard_count)
             bounds = np.flatnonzero(np.diff(shards, prepend=-1, append=-2))
             fields = {
@@ -186,10 +188,6 @@ class StagedTable:
         return cls(stored, {name: total or 0 for name, total in totals.items()}, folder)
 
 
-def as_table(blocks: list[Block], schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_pylist(blocks, schema)
-
-
 def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
@@ -209,7 +207,8 @@ def cut_into_blocks(
         position = TaskContext.get().partitionId() << _PARTITION_BITS
         for batch in batches:
             for part in slices(batch["text"], block_bytes):
-                yield from as_table([{"block": position, **build(batch[part])}], schema).to_batches()
+                block = {"block": position, **build(batch[part])}
+                yield pa.RecordBatch.from_pylist([block], schema)
                 position += batch["text"][part].nbytes
 
     return docs.mapInArrow(cut, columns)
@@ -228,15 +227,15 @@ class Answers:
         """Run a lookup. The total `questions` of the blocks decides the number of shards."""
         slots = max(math.ceil(blocks.totals["questions"] / shard_questions / lookup.waves), 1)
         fields = ", ".join(f"{name} binary" for name in lookup.fields)
-        waves = [
-            StagedTable.of(
-                blocks.rows.mapInArrow(_asking(lookup, wave, slots), f"block long, shard int, {fields}")
-                .repartitionById(slots, F.col("shard") % slots)
-                .mapInArrow(_answering(lookup), "block long, shard int, answers binary, tally long"),
-                tally=F.sum("tally"),
-            )
-            for wave in range(lookup.waves)
-        ]
+
+        def run(wave: int) -> StagedTable:
+            ask = _asking(lookup, wave, slots * lookup.waves)
+            questions = blocks.rows.mapInArrow(ask, f"block long, shard int, {fields}")
+            shards = questions.repartitionById(slots, F.col("shard") % slots)
+            replies = shards.mapInArrow(_answering(lookup), _REPLY_COLUMNS)
+            return StagedTable.of(replies, tally=F.sum("tally"))
+
+        waves = [run(wave) for wave in range(lookup.waves)]
         return cls(blocks, waves, slots * lookup.waves)
 
     @property
@@ -257,10 +256,16 @@ class Answers:
 
             return use(*block.to_pylist(), answers_to)
 
-        # Packed rows look small to adaptive execution, which would give one task too many.
-        tasks = self.blocks.totals["count"] // 3 + 1
-        sides = (self.blocks.rows, stack(wave.rows for wave in self.waves))
-        blocks, replies = (side.repartition(tasks, "block").groupBy("block") for side in sides)
+        # Hashing would give some tasks several times their share of these few, large rows.
+        tasks = math.ceil(self.blocks.totals["count"] / _BLOCKS_PER_TASK)
+        cuts = quantile_cuts(self.blocks.rows, "block", tasks)
+        task = slice_number(F.col("block") - 1, array_literal(cuts, "bigint"), len(cuts))
+        blocks, replies = (
+            side.withColumn("task", task)
+            .repartitionById(len(cuts) + 1, "task")
+            .groupBy("task", "block")
+            for side in (self.blocks.rows, stack(wave.rows for wave in self.waves))
+        )
         return blocks.cogroup(replies).applyInArrow(receive, columns)
 
     def remove(self) -> None:

@@ -70,3 +70,9 @@ def test_context_helps_on_held_out_documents(spark, sample_shop):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 1) for row in rows)
     gains = [row.score - row.base_score for row in rows if row.held_out]
     assert sum(gain > 0 for gain in gains) > 0.8 * len(gains)
+
+
+def test_blocks_and_their_counts_are_each_shuffled_once_to_meet(spark):
+    scored = score_documents(corpus(spark, DOCUMENTS[:40]), F.lit(True), waves=1, block_bytes=2000)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2 and "SinglePartition" not in plan
