@@ -2,7 +2,8 @@
 
 A corpus is a DataFrame with an integer `doc_id` and a string `text`. Operators that add columns
 keep all others and replace any of the same name. Operators that return a table of their own ignore
-all other columns. An empty corpus gives an empty result with the usual columns.
+all other columns. An empty corpus gives an empty result with the usual columns. Texts of any length
+are processed whole.
 """
 
 import sys

@@ -26,6 +26,7 @@ from shopmart.runtime.scratch import stage, stage_measured
 
 WINDOW_WORDS = 10
 
+_ELEMENT_BYTES = 16
 _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 _SEPARATOR_RANGES = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
@@ -57,14 +58,13 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> tuple[DataFra
     items = benchmark.select("item_id", _words(F.col("text")).alias("words")).withColumn(
         "length", F.least(F.size("words"), F.lit(window_words))
     )
+    elements = F.size("wanted") + F.size("item_ids")
     windows, measured = stage_measured(
         _windows(items.where("length > 0"), window_words)
         .groupBy("hash", F.col("window").alias("wanted"))
         .agg(F.collect_set("item_id").alias("item_ids")),
         lengths=F.collect_set(F.size("wanted")),
-        size=F.sum(
-            F.octet_length(F.array_join("wanted", "")) + 16 * (F.size("wanted") + F.size("item_ids"))
-        ),
+        size=F.sum(F.octet_length(F.array_join("wanted", "")) + _ELEMENT_BYTES * elements),
     )
     lengths = sorted(measured["lengths"]) or [window_words]
     return broadcast_if_small(windows, measured["count"], measured["size"]), lengths
@@ -75,12 +75,13 @@ def find_contamination(
 ) -> DataFrame:
     """Where documents repeat `window_words` consecutive words of a benchmark item.
 
-    Returns `doc_id`, `text_hash`, `n_words`, `hits` (the maximal runs of hit words, as spans of word
-    numbers) and the sorted `item_ids` that were found. A shorter item counts when it occurs whole.
+    Returns `doc_id`, `text_hash`, `n_words`, `hits` (the maximal runs of hit words, as spans of
+    word numbers) and the sorted `item_ids` found. A shorter item counts when it occurs whole.
 
     A null or empty text has no words, in either table. Repeated rows give one row; rows that share
     an id, even a null one, but not a text give one each. An item with a null id hits words like
     any other and is left out of `item_ids`.
+    Other columns are ignored, and an empty corpus gives no rows; an empty benchmark hits nothing.
     """
     windows, lengths = _benchmark_windows(benchmark, window_words)
     texts = (

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shopmart.llm.support.arrays import mix
 from shopmart.llm.support.texts import Texts, eight_bytes, sliced_udf
@@ -67,7 +68,8 @@ def _digests(column: pa.Array) -> pa.Array:
         ]
     ).astype(np.uint8)
     letters = np.frombuffer(digests.tobytes().hex().encode(), np.uint8)
-    return Texts(letters, np.arange(len(padded) + 1) * 2 * DIGEST_BYTES).to_arrow().cast(pa.string())
+    offsets = np.arange(len(padded) + 1) * 2 * DIGEST_BYTES
+    return Texts(letters, offsets).to_arrow().cast(pa.string())
 
 
 def _parsed(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,7 +85,8 @@ def _parsed(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _likenesses(left: pa.Array, right: pa.Array) -> pa.Array:
     left_valid, left_headers, left_codes = _parsed(left)
     right_valid, right_headers, right_codes = _parsed(right)
-    header_costs = np.minimum(abs(left_headers - right_headers) * HEADER_STEP_COST, HEADER_COST_LIMIT)
+    header_steps = abs(left_headers - right_headers)
+    header_costs = np.minimum(header_steps * HEADER_STEP_COST, HEADER_COST_LIMIT)
     bucket_costs = QUARTILE_COSTS[abs(left_codes - right_codes)]
     difference = header_costs.sum(axis=1) + bucket_costs.sum(axis=1, dtype=np.int64)
     scores = 1 - np.minimum(difference, MAX_DIFFERENCE) / MAX_DIFFERENCE
@@ -95,10 +98,11 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
 
     It depends on nothing but the text, so repeated rows agree and ids may be null. Texts of any
     length have one, and a null text has that of the empty text.
+    An earlier column `name` is replaced, other columns stay, and an empty table stays empty.
     """
     return docs.withColumn(name, sliced_udf(_digests, "string")(text))
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
     """From 1 for equal fingerprints down to 0 at MAX_DIFFERENCE; null unless both are valid."""
-    return sliced_udf(_likenesses, "double")(left, right)
+    return F.arrow_udf(_likenesses, "double")(left, right)

@@ -55,7 +55,7 @@ _LANE_TOKENS = 48
 
 
 def _tokenised(docs: pa.RecordBatch, order: int) -> Block:
-    """Each text as `order - 1` start marks, its words and an end mark, numbered within the block."""
+    """Each text as `order - 1` start marks, its words and an end mark, numbered per block."""
     words, counts = word_hashes(docs["text"])
     lengths, marks = counts + order, mix(np.arange(order))
     symbols = marks[np.minimum(ranges(0, lengths), order - 1)]
@@ -162,9 +162,10 @@ class _Automaton:
             while len(lanes):
                 state = states[lanes]
                 arc = self.arcs.get_indexer(_arc_keys(state, label[lanes]))
-                added[lanes] += np.where(arc < 0, self.failure_weights[state], self.arc_weights[arc])
-                states[lanes] = np.where(arc < 0, self.failure_targets[state], self.arc_targets[arc])
-                lanes = lanes[(arc < 0) & (state != self.root)]
+                fails = arc < 0
+                added[lanes] += np.where(fails, self.failure_weights[state], self.arc_weights[arc])
+                states[lanes] = np.where(fails, self.failure_targets[state], self.arc_targets[arc])
+                lanes = lanes[fails & (state != self.root)]
         return weights[-_LANE_TOKENS:].T.ravel()[: len(labels)]
 
 
@@ -207,10 +208,12 @@ def score_documents(
 
     A null or empty text is just the end mark. A row where `training` is null does not train. Ids
     may be null or repeated, and a repeated row counts each time. If no row trains, scores are 0.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if order < 1 or smoothing <= 0:
         raise ValueError("order and smoothing must be positive")
-    texts = docs.select(F.col("doc_id").cast("long"), "text", training.eqNullSafe(True).alias("trains"))
+    trains = training.eqNullSafe(True).alias("trains")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", trains)
     blocks = StagedTable.of(
         cut_into_blocks(texts, partial(_tokenised, order=order), _BLOCK_COLUMNS, block_bytes),
         questions=F.sum("questions"),

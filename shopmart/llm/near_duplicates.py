@@ -55,7 +55,8 @@ class Similarity:
     def band_rows(self) -> int:
         """The longest bands that keep within MISS_CHANCE: 64 of 8 values with the defaults."""
         values = 2 * self.permutations
-        safe = (r for r in range(1, values + 1) if (1 - self.threshold**r) ** (values // r) <= MISS_CHANCE)
+        misses = {r: (1 - self.threshold**r) ** (values // r) for r in range(1, values + 1)}
+        safe = (rows for rows, chance in misses.items() if chance <= MISS_CHANCE)
         return max(safe, default=1)
 
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +112,8 @@ class Similarity:
             holds[rows[inside], columns[inside]] = 1
             common += (holds[probes] @ holds.T).astype(np.int64)
         share = Fraction(self.threshold).limit_denominator(10**6)
-        return common * share.denominator >= (sizes[probes, None] + sizes - common) * share.numerator
+        union = sizes[probes, None] + sizes - common
+        return common * share.denominator >= union * share.numerator
 
     def spanning_links(self, tile: pa.Table) -> pa.Table:
         """Link each component of a tile to the smallest that it reaches within the tile."""
@@ -162,7 +164,7 @@ def _around_largest(buckets: DataFrame, components: DataFrame) -> DataFrame:
         .agg(largest.alias("group"), F.count("*").alias("components"))
         .where("components > 1")
     )
-    members = join_summary(placed, unsettled, "bucket").select("group", "doc_id", "weight", "component")
+    members = join_summary(placed, unsettled, "bucket").drop("bucket", "head", "components")
     return members.distinct().withColumn("is_probe", F.expr("component != group"))
 
 
@@ -204,6 +206,7 @@ def group_near_duplicates(
 
     Null and blank texts have no shingles and no links. Rows that share an id are one document with
     the links of all their texts. A row with a null id has no links, a null component, and is kept.
+    Other columns are ignored, and an empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketch = sliced_udf(similarity.sketch, "struct<n_shingles: long, buckets: array<long>>")

@@ -23,7 +23,7 @@ from shopmart.llm.support.frames import (
     private_name,
     with_finding,
 )
-from shopmart.llm.support.spans import once, redacted, regex_matches
+from shopmart.llm.support.spans import redacted, regex_matches
 from shopmart.operators.joins import having_key, join_summary
 from shopmart.runtime.scratch import stage, stage_measured
 
@@ -47,7 +47,8 @@ def _passes_luhn(digits: Column) -> Column:
 
 
 def _is_card(value: Column) -> Column:
-    return once(_digits(value), lambda digits: F.length(digits).between(13, 19) & _passes_luhn(digits))
+    digits = _digits(value)
+    return F.length(digits).between(13, 19) & _passes_luhn(digits)
 
 
 @dataclass(frozen=True)
@@ -148,7 +149,8 @@ def _phrase_counts(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     parts = F.split("phrase", " ")
     wanted = phrases.withColumn("hash", F.xxhash64(F.get(parts, 0), F.get(parts, 1)))
     following = F.get("words", F.col("place") + 1)
-    hashes = F.array(F.xxhash64("word"), F.when(following.isNotNull(), F.xxhash64("word", following)))
+    pair = F.when(following.isNotNull(), F.xxhash64("word", following))
+    hashes = F.array(F.xxhash64("word"), pair)
     return (
         docs.select(_words(F.col("text")).alias("words"))
         .select("words", F.posexplode_outer("words").alias("place", "word"))
@@ -174,13 +176,13 @@ def _graph(docs: DataFrame, mentions: DataFrame, min_support: int) -> DataFrame:
 def _bootstrap(edges: DataFrame, settings: Bootstrapping) -> tuple[DataFrame, DataFrame]:
     """The trusted patterns, and the values beyond the seeds that they vouch for."""
     trust, mentions = F.when(F.col("is_seed"), 1.0).otherwise(F.col("trust")), F.col("mentions")
-    chances = F.greatest(F.max("occurrences"), F.sum(mentions)) + 1
+    confidence = F.sum(trust * mentions) / (F.greatest(F.max("occurrences"), F.sum(mentions)) + 1)
     discovered, known = edges.select("instance", F.lit(0.0).alias("trust")).limit(0), 0
     for _ in range(max(settings.max_iterations, 1)):
         patterns = stage(
             edges.join(discovered, "instance", "left")
             .groupBy("side", "phrase")
-            .agg(F.count(trust).alias("support"), (F.sum(trust * mentions) / chances).alias("confidence"))
+            .agg(F.count(trust).alias("support"), confidence.alias("confidence"))
             .where(F.col("support") >= settings.min_support)
             .where(F.col("confidence") >= settings.min_confidence)
         )
@@ -211,11 +213,13 @@ def find_personal_data(
     identifier overlaps nothing. A null or empty text has no spans. A row gets the spans of its own
     text, even if its id is null or repeated. A repeated row adds to how often its words occur but
     not to the mentions, so it cannot make a pattern look better.
+    An earlier column `name` is replaced, other columns stay, and an empty table stays empty.
     """
     mentions = stage(_mentions(docs))
     _, discovered = _bootstrap(stage(_graph(docs, mentions, settings.min_support)), settings)
     accepted = mentions.where("is_seed").union(having_key(mentions, discovered.select("instance")))
-    ranked = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank"), "kind", "start", "end")
+    rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
+    ranked = F.struct(rank, "kind", "start", "end")
     found = accepted.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list(ranked)).alias("spans"))
     spans = F.transform("spans", lambda span: span.dropFields("rank"))
     return with_finding(docs, found, spans, name).withColumn(name, F.coalesce(name, F.array()))

@@ -214,6 +214,7 @@ def encode(
 
     A null text gives null and an empty one no ids. Rows with the same id and text get the same
     pieces; a null id is one more id.
+    An earlier `piece_ids` is replaced, other columns stay, and an empty table stays empty.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1")

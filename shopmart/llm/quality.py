@@ -115,7 +115,7 @@ class QualityModel:
         return pa.array(_logistic(self.slope * margins + self.intercept))
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is of good quality. A null text scores as an empty one."""
+        """The probability that a whole text is good. A null text scores as an empty one."""
         return sliced_udf(self.probabilities, "double")(text)
 
 
@@ -216,11 +216,16 @@ def fit_quality_model(
 
     columns = "ratios binary, weights binary, constants array<double>"
     ((ratios, weights, constants),) = examples.repartition(1).mapInArrow(fit, columns).collect()
-    return QualityModel(np.frombuffer(ratios, np.float32), np.frombuffer(weights, np.float32), *constants)
+    arrays = (np.frombuffer(packed, np.float32) for packed in (ratios, weights))
+    return QualityModel(*arrays, *constants)
 
 
 def with_quality_score(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add `score` to each row, from its text alone, whatever its id and however often it occurs."""
+    """Add `score` to each row, from its whole text alone, whatever its id or how often it occurs.
+
+    A null text scores as an empty one, by what the labels say of texts without words.
+    An earlier `score` is replaced, other columns stay, and an empty table stays empty.
+    """
     return docs.withColumn("score", model.score("text"))
 
 

@@ -142,3 +142,16 @@ def piece_round_trip(spark: SparkSession, source: str, model_path: str | None =
         F.sha2("decoded", 256).alias("decoded_sha256"),
         F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"),
     )
+
+
+REPORTS = (
+    benchmark_contamination,
+    near_duplicate_groups,
+    repeated_passage_removal,
+    language_model_scores,
+    quality_scores,
+    personal_data_findings,
+    secret_findings,
+    unigram_token_counts,
+    piece_round_trip,
+)

@@ -115,6 +115,7 @@ def find_secrets(
 
     Positions count code points, and matches of different rules may overlap. Each row is scanned
     whole and alone, whatever its id and however often it occurs. A null or empty text has no spans.
+    An earlier column `name` is replaced, other columns stay, and an empty table stays empty.
     """
     scan = sliced_udf(_compiled(rules), "array<struct<kind: string, start: int, end: int>>")
     return docs.withColumn(name, scan("text"))

@@ -186,7 +186,7 @@ def _subset_construction(positions: _Positions, finals: list[int], anywhere: boo
                 numbers[target] = len(subsets)
                 subsets.append(target)
         if len(subsets) > MAX_STATES:
-            raise ValueError(f"the patterns need over {MAX_STATES} states; use fewer counted repeats")
+            raise ValueError(f"over {MAX_STATES} states are needed; use fewer counted repeats")
         rows.append([numbers[target] for target in targets])
     accepts = [sum(1 << i for i, final in enumerate(finals) if s & final) for s in subsets]
     return Automaton(

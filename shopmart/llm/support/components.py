@@ -10,8 +10,8 @@ from shopmart.runtime.scratch import stage
 def _are_stars(links: DataFrame) -> bool:
     """Whether each node has one link to a smaller node at most, and then none from a larger."""
     ends = links.select(F.posexplode(F.array("component", "doc_id")).alias("is_larger", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_larger").alias("has_parent"), F.count("*").alias("links"))
-    return nodes.where("has_parent = 1 AND links > 1").count() == 0
+    nodes = ends.groupBy("node").agg(F.max("is_larger").alias("is_child"), F.count("*").alias("n"))
+    return nodes.where("is_child = 1 AND n > 1").count() == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,13 +22,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = stage(links.distinct())
     while not _are_stars(links):
-        parents = splittable(links.groupBy("doc_id").agg(F.min("component").alias("parent")), "doc_id")
-        node = F.when(F.col("component") == F.col("parent"), F.col("doc_id"))
-        handed = links.join(parents, "doc_id").select(
-            node.otherwise(F.col("component")).alias("doc_id"), "parent"
+        smallest = links.groupBy("doc_id").agg(F.min("component").alias("parent"))
+        parents = splittable(smallest, "doc_id")
+        handed = links.join(parents, "doc_id").selectExpr(
+            "if(component = parent, doc_id, component) AS doc_id", "parent"
         )
-        skipped = handed.join(parents.toDF("parent", "grandparent"), "parent", "left")
-        links = stage(
-            skipped.select("doc_id", F.coalesce("grandparent", "parent").alias("component")).distinct()
+        skipped = handed.join(parents.toDF("parent", "grandparent"), "parent", "left").select(
+            "doc_id", F.coalesce("grandparent", "parent").alias("component")
         )
+        links = stage(skipped.distinct())
     return links

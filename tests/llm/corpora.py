@@ -15,6 +15,7 @@ Document = tuple[int | None, str | None]
 
 # Names that the operators use for their own work, and one that needs quoting.
 CLASHING = ("start", "hash", "words", "text_hash", "hits", "block", "component", "kind", "a.b")
+_EXTRAS = {name: None if number % 2 else name for number, name in enumerate(CLASHING)}
 
 _SYLLABLES = "ka lo mi ne ru sa té vö zu ñi pa the".split()
 
@@ -57,7 +58,7 @@ def as_arrow(documents: list[Document], id_column: str = "doc_id") -> pa.Table:
 
 def corpus(spark: SparkSession, documents: list[Document]) -> DataFrame:
     """The documents in three partitions, with further columns of awkward names."""
-    extras = [F.lit(None if number % 2 else name).cast("string").alias(name) for number, name in enumerate(CLASHING)]
+    extras = [F.lit(value).cast("string").alias(name) for name, value in _EXTRAS.items()]
     return spark.createDataFrame(as_arrow(documents)).repartition(3).select("*", *extras)
 
 
@@ -70,7 +71,7 @@ def in_order(rows) -> list:
 
 
 def assert_extras_untouched(result: DataFrame) -> None:
-    expected = tuple(None if number % 2 else name for number, name in enumerate(CLASHING))
+    expected = tuple(_EXTRAS.values())
     assert set(rows_of(result, *(f"`{name}`" for name in CLASHING))) == {expected}
 
 

@@ -86,6 +86,7 @@ def test_either_table_may_be_empty(spark, items):
 
 
 def test_the_report_matches_plain_sql(spark, sample_shop, tmp_path):
-    tables = {"documents": as_arrow([*DOCUMENTS[:3], (8, None)]), "benchmark": as_arrow(ITEMS, "item_id")}
+    documents = as_arrow([*DOCUMENTS[:3], (8, None)])
+    tables = {"documents": documents, "benchmark": as_arrow(ITEMS, "item_id")}
     for folder in (sample_shop, write_corpus(tmp_path, **tables)):
         assert_matches_plain_sql(spark, benchmark_contamination, folder)

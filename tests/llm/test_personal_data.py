@@ -38,7 +38,7 @@ def passes_luhn(digits):
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value, digits: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value, _: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 13 <= len(digits) <= 19 and passes_luhn(digits)),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda _, ds: 13 <= len(ds) <= 19 and passes_luhn(ds)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda _, digits: 9 <= len(digits) <= 15),
 }
 
@@ -101,7 +101,8 @@ def test_one_step_learns_only_from_the_seeds(spark):
 
 
 def test_redaction_leaves_all_else(spark):
-    masked = redact_personal_data(corpus(spark, [(1, "é a@b.cd, +1 555 010 0199!"), *ODD_DOCUMENTS]))
+    documents = [(1, "é a@b.cd, +1 555 010 0199!"), *ODD_DOCUMENTS]
+    masked = redact_personal_data(corpus(spark, documents))
     expected = [(1, "é [PERSONAL], [PERSONAL]!"), *ODD_DOCUMENTS]
     assert rows_of(masked, "doc_id", "text") == in_order(expected)
     assert_extras_untouched(masked)

@@ -28,8 +28,9 @@ DOCUMENTS = [
 
 
 def test_without_dropout_the_ids_are_the_librarys(spark):
-    documents, model = [row for row in DOCUMENTS if SPACE_MARK not in (row[1] or "")], load_model(None)
-    expected = [(doc_id, None if text is None else model.encode(text)) for doc_id, text in documents]
+    model = load_model(None)
+    documents = [row for row in DOCUMENTS if SPACE_MARK not in (row[1] or "")]
+    expected = [(i, None if text is None else model.encode(text)) for i, text in documents]
     encoded = encode(corpus(spark, documents), dropout=0)
     assert rows_of(encoded, "doc_id", "piece_ids") == in_order(expected)
     assert_extras_untouched(encoded)

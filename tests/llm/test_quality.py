@@ -43,7 +43,8 @@ def test_unseen_junk_goes_and_unseen_prose_stays(spark, model):
 def test_odd_labels_repeats_and_partitioning_leave_the_model_alone(spark, model):
     rows = [(i, int(i % 4 > 0)) for i in range(120)]
     labels = labelled(spark, [*rows, *rows[:9], (0, 1), (130, None), (None, 0), (131, 7), (999, 0)])
-    refitted = fit_quality_model(corpus(spark, [*DOCUMENTS * 2, *ODD_DOCUMENTS]).coalesce(1), labels)
+    docs = corpus(spark, [*DOCUMENTS * 2, *ODD_DOCUMENTS]).coalesce(1)
+    refitted = fit_quality_model(docs, labels)
     assert np.array_equal(refitted.weights, model.weights)
 
 
@@ -80,9 +81,11 @@ def test_coordinate_descent_reaches_the_least_hinge_loss(monkeypatch):
 
 def test_the_report_is_accurate_on_labels_that_it_never_saw(spark, sample_shop):
     folder = str(Path(sample_shop).with_name("sf0.01"))
-    labels = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{folder}/labels.parquet").to_pylist()}
+    table = pq.read_table(f"{folder}/labels.parquet")
+    labels = {row["doc_id"]: row["quality"] for row in table.to_pylist()}
     unseen = {doc_id for doc_id in labels if zlib.crc32(b"%d" % doc_id) % 5 == 0}
-    assert {row.doc_id for row in training_labels(spark, folder).collect()} == labels.keys() - unseen
+    learned = {row.doc_id for row in training_labels(spark, folder).collect()}
+    assert learned == labels.keys() - unseen
     rows = [row for row in quality_scores(spark, folder).collect() if row.doc_id in unseen]
     assert all(row.held_out for row in rows)
     assert sum(row.predicted == labels[row.doc_id] for row in rows) >= 0.97 * len(unseen)

@@ -14,7 +14,7 @@ from tests.llm.corpora import ODD_DOCUMENTS, corpus, edited, in_order, prose
 
 def by_remembering(documents, length):
     seen = set()
-    for doc_id, text in sorted(documents, key=lambda d: (d[0] is None, d[0] or 0, (d[1] or "").encode())):
+    for doc_id, text in sorted(documents, key=lambda d: (d[0] is None, d[0] or 0, d[1] or "")):
         data = (text or "").encode()
         gone = bytearray(len(data))
         for start in range(len(data) - length + 1):
