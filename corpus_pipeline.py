@@ -39,7 +39,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `piece_ids` and `n_pieces`, by the model in $TOKENIZER_DIR: null and 0 for a null text."""
+    """Add `piece_ids` and `n_pieces` by the model in $TOKENIZER_DIR: null and 0 for null text."""
     return encode(docs).withColumn("n_pieces", piece_count())
 
 
