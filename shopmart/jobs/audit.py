@@ -86,7 +86,8 @@ def apply_order_transactions(store: Store, shop: Shop, changes: DataFrame) -> No
     A transaction with an unknown customer or status on any row but a delete is rolled back whole,
     even if part of it came earlier, and listed with the reason. A touched order is replayed from
     its first change. So however changes are split, repeated or delayed, orders and audit end as
-    after one pass, except that the audit id of a late change is higher.
+    after one pass, except that the audit id of a late change is higher. The feed has the last
+    word: a replay overrides what was done to that order in other ways.
     """
     with store.transaction() as txn:
         undone = _roll_back(txn, shop, changes)

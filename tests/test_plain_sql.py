@@ -36,7 +36,7 @@ def results(request, spark, folder):
     def run(query):
         return query(spark, folder).toArrow()
 
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(8) as pool:
         yield {query: pool.submit(run, query) for query in selected}
         pool.shutdown(cancel_futures=True)
 

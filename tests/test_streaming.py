@@ -101,7 +101,7 @@ def run_shuffled(spark, source, folder: Path, name):
 @pytest.fixture(scope="module")
 def results(spark, awkward_shop, tmp_path_factory):
     run = partial(run_shuffled, spark, awkward_shop)
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(8) as pool:
         return {name: pool.submit(run, tmp_path_factory.mktemp(name), name) for name in CASES}
 
 
