@@ -27,6 +27,7 @@ from shopmart.llm.support.arrays import (
     GOLDEN,
     distinct_rows,
     first_equal,
+    mix,
     offsets_of,
     ranges,
     row_hashes,
@@ -54,8 +55,9 @@ MIN_LENGTH = 100
 _MOST_LEADING_BYTES = 32
 _STRETCH_BYTES = 2**15
 _ALONE = -1
-# Eight neighbouring ranks share a shard, so that their questions compress well.
-_NEIGHBOUR_BITS = 3
+# A few neighbouring positions share a shard, so that their questions compress well: those whose
+# ranks differ only in so many low bits, or whose leading bytes share all but so many.
+_NEIGHBOUR_BITS, _NEIGHBOUR_BYTES = 3, 2
 
 _TEXT_COLUMNS = (
     "doc_ids array<long>, sizes binary, text binary, run_sizes binary, anchors binary,"
@@ -138,6 +140,12 @@ def _anchor_occurrences(block: Block, min_length: int) -> tuple[np.ndarray, np.n
     return keys, np.ones(len(keys))
 
 
+def _in_eights(rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Rows of bytes as 64-bit columns, of which the last may overlap the one before."""
+    last = rows.shape[1] - 8
+    return (rows[:, at : at + 8].view(np.uint64)[:, 0] for at in (*range(0, last, 8), last))
+
+
 class _LeadingBytes:
     """The sort key of the first step: the bytes themselves, which a block keeps as its text."""
 
@@ -152,11 +160,18 @@ class _LeadingBytes:
         return self.cut_from(unpack(block["keys"], np.uint8), places)
 
     def columns(self, keys: np.ndarray, positions: np.ndarray) -> list[np.ndarray]:
-        starts = [*range(0, self.length - 8, 8), self.length - 8]
-        return [keys[:, start : start + 8].view(np.uint64)[:, 0].copy() for start in starts]
+        return [column.copy() for column in _in_eights(keys)]
 
-    def routes(self, columns: list[np.ndarray]) -> np.ndarray:
-        return row_hashes(*columns)
+    def routes(self, keys: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """By the lowest hash of a key's slightly shorter parts, which neighbours often share."""
+        width, lowest = self.length - _NEIGHBOUR_BYTES, np.uint64(2**64 - 1)
+        for start in range(_NEIGHBOUR_BYTES + 1):
+            hashes = np.zeros(len(keys), np.uint64)
+            for column in _in_eights(keys[:, start : start + width]):
+                hashes += column
+                hashes *= GOLDEN
+            lowest = np.minimum(lowest, hashes)
+        return mix(lowest)
 
 
 class _RankPairs:
@@ -171,8 +186,8 @@ class _RankPairs:
     def columns(self, keys: np.ndarray, positions: np.ndarray) -> list[np.ndarray]:
         return [positions - keys[:, 0], positions - keys[:, 1]]
 
-    def routes(self, columns: list[np.ndarray]) -> np.ndarray:
-        return row_hashes(*(ranks >> _NEIGHBOUR_BITS for ranks in columns))
+    def routes(self, keys: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        return row_hashes(*(ranks >> _NEIGHBOUR_BITS for ranks in self.columns(keys, positions)))
 
 
 _SortKey = _LeadingBytes | _RankPairs
@@ -184,7 +199,7 @@ def _questions(block: Block, wave: int | None, key: _SortKey) -> tuple[np.ndarra
     picked = slice(None) if wave is None else np.flatnonzero(waves == wave)
     places = np.flatnonzero(_marks(block["asked"], block["size"]))[picked]
     keys = key.stored(block, places, picked)
-    return key.routes(key.columns(keys, block["block"] + places)), places, keys
+    return key.routes(keys, block["block"] + places), places, keys
 
 
 def _ranking(key: _SortKey) -> Lookup:
@@ -212,12 +227,13 @@ def _needed(alive: np.ndarray, offsets: Sequence[int]) -> np.ndarray:
 def _to_be_sorted(
     block: int, alive: np.ndarray, unsorted: np.ndarray, keys: np.ndarray, key: _SortKey
 ) -> tuple[Block, np.ndarray]:
-    """Most of a step's block for the marked positions, and which of their keys are asked about."""
+    """Most of a step's block for the marked positions, and the keys that it asks about."""
     places = np.flatnonzero(unsorted)
-    columns = key.columns(keys, block + places)
-    twins = (np.arange(len(places)) - first_equal(*columns)).astype(np.uint32)
-    asked, is_first = np.zeros_like(unsorted), twins == 0
-    asked[unsorted] = is_first
+    first = first_equal(*key.columns(keys, block + places))
+    twins = (np.arange(len(places)) - first).astype(np.uint32)
+    firsts, asked = np.flatnonzero(twins == 0), np.zeros_like(unsorted)
+    places, keys = places[firsts], keys.take(firsts, axis=0)
+    asked[places] = True
     return {
         "block": block,
         "size": len(alive),
@@ -225,9 +241,9 @@ def _to_be_sorted(
         "unsorted": _pack_marks(unsorted),
         "twins": pack(twins.view(np.uint8)),
         "asked": _pack_marks(asked),
-        "waves": pack(share_of(key.routes([column[is_first] for column in columns]), key.waves)),
-        "questions": np.count_nonzero(is_first),
-    }, is_first
+        "waves": pack(share_of(key.routes(keys, block + places), key.waves)),
+        "questions": len(firsts),
+    }, keys
 
 
 def _first_step(
@@ -284,8 +300,8 @@ def _next_step(
     unsorted, unequal = np.zeros_like(needed), left != right
     unsorted[needed] = unequal
     keys = np.column_stack([left[unequal], right[unequal]])
-    step, is_first = _to_be_sorted(block["block"], alive, unsorted, keys, pairs)
-    packed = {"distances": left, "keys": keys[is_first].reshape(-1)}
+    step, keys = _to_be_sorted(block["block"], alive, unsorted, keys, pairs)
+    packed = {"distances": left, "keys": keys.reshape(-1)}
     return [step | {name: pack(values.view(np.uint8)) for name, values in packed.items()}]
 
 
@@ -347,6 +363,7 @@ def remove_repeated_passages(
 
     A null text is empty. Rows with equal ids follow the order of their texts and null ids come
     last, so of repeated rows one stays and the others count as later.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if not 16 <= min_length <= _STRETCH_BYTES or not 1 <= waves <= 255:
         raise ValueError(f"min_length must be 16 to {_STRETCH_BYTES}, and waves 1 to 255")
