@@ -6,10 +6,10 @@ back pointers. Texts are first cut where no piece can cross, and each distinct u
 solved once. Nothing is shuffled.
 """
 
-from itertools import chain
+from collections.abc import Mapping
 
-import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,51 @@ from shopmart.llm.support.pieces import (
 from shopmart.llm.support.texts import Texts, sliced_udf
 
 _SLICE_BYTES = 4 * 2**20
-_CHARACTERS_AT_ONCE = 2**15
+_LANE_CHARACTERS = 64
+
+
+class _Matcher:
+    """An Aho-Corasick automaton as arrays. Its states are the prefixes of pieces, shortest first.
+
+    A state's row of `outputs` holds the score of each piece that ends there, the longest first, and
+    minus infinity for the lengths that none has.
+    """
+
+    def __init__(self, scores: Mapping[str, float]):
+        prefixes = {piece[:length] for piece in scores for length in range(1, len(piece) + 1)}
+        prefixes = sorted(sorted(prefixes), key=len)
+        states = {prefix: state for state, prefix in enumerate(["", *prefixes])}
+        arcs = [states[prefix[:-1]] * CODE_POINTS + ord(prefix[-1]) for prefix in prefixes]
+        self.arcs = pd.Index(arcs)
+        self.failures = np.zeros(len(states), np.int64)
+        self.outputs = np.full((len(states), len(prefixes[-1])), -np.inf, np.float32)
+        # Every path takes an unknown character alone, so what it scores decides nothing.
+        self.outputs[0, -1] = 0
+        for state, prefix in enumerate(prefixes, start=1):
+            suffix = prefix[1:]
+            while suffix not in states:
+                suffix = suffix[1:]
+            self.failures[state], self.outputs[state] = states[suffix], self.outputs[states[suffix]]
+            self.outputs[state, -len(prefix)] = scores.get(prefix, -np.inf)
+
+    def states_after(self, characters: np.ndarray) -> np.ndarray:
+        """The state after each character.
+
+        The characters are cut into lanes that advance together. Each sets out early by the length
+        of the longest piece, which brings it into the state in which the lane before it ends.
+        """
+        starts = np.arange(0, len(characters), _LANE_CHARACTERS)
+        steps = range(1 - self.outputs.shape[1], _LANE_CHARACTERS)
+        visited, states = np.zeros((len(steps), len(starts)), np.int64), np.zeros_like(starts)
+        for step, reached in zip(steps, visited, strict=True):
+            read, lanes = characters.take(starts + step, mode="clip"), np.arange(len(starts))
+            while len(lanes):
+                targets = self.arcs.get_indexer(states * CODE_POINTS + read[lanes]) + 1
+                reached[lanes] = targets
+                failing = np.flatnonzero((targets == 0) & (states != 0))
+                lanes, states = lanes[failing], self.failures[states[failing]]
+            states = reached
+        return visited[-_LANE_CHARACTERS:].T.ravel()[: len(characters)]
 
 
 class _Counter:
@@ -36,63 +80,39 @@ class _Counter:
 
     def __init__(self, model: SentencePieceProcessor):
         pieces = text_pieces(model)
-        self.model = model
-        self.spells_bytes = byte_ids(model) is not None
-        self.cutter = UnitCutter(pieces)
-        self.scores = np.array(model.get_score(list(pieces.values())))
-        self.lengths = np.array([len(piece) for piece in pieces])
         self.known = np.zeros(CODE_POINTS, bool)
         self.known[[ord(piece) for piece in pieces if len(piece) == 1]] = True
         if not self.known[code_points("".join(pieces))].all():
             raise ValueError("every character of a piece has to be a piece itself")
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, piece in enumerate(pieces):
-            self.automaton.add_word(piece, number)
-        self.automaton.make_automaton()
-
-    def _gains(self, units: np.ndarray, reach: int) -> np.ndarray:
-        """The score of each match by its last character, its length (longest first) and unit."""
-        count, width = units.shape
-        matches = self.automaton.iter(units.tobytes().decode("utf-32-le"))
-        ends, pieces = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
-        (unit, end), length = np.divmod(ends, width), self.lengths[pieces]
-        inside = length <= end + 1
-        gains = np.full((width, reach, count), -np.inf)
-        # Every path takes an unknown character alone, so what it scores decides nothing.
-        gains[:, -1] = 0
-        gains[end[inside], reach - length[inside], unit[inside]] = self.scores[pieces[inside]]
-        return gains
-
-    def _viterbi(self, units: np.ndarray) -> np.ndarray:
-        """The piece counts of units of one length, given as rows of code points."""
-        count, width = units.shape
-        reach, lanes = min(self.lengths.max(), width), np.arange(count)
-        best, pieces = np.zeros((reach, count)), np.zeros((reach, count), np.int64)
-        for start in range(0, width, _CHARACTERS_AT_ONCE):
-            overlap = min(start, reach - 1)
-            gains = self._gains(units[:, start - overlap : start + _CHARACTERS_AT_ONCE], reach)
-            room = ((0, len(gains) - overlap), (0, 0))
-            best, pieces = np.pad(best[-reach:], room), np.pad(pieces[-reach:], room)
-            for done, gain in enumerate(gains[overlap:]):
-                totals = best[done : done + reach] + gain
-                # The first maximum is the path with the longest last piece, which wins a tie.
-                choice = totals.argmax(axis=0)
-                best[done + reach] = totals[choice, lanes]
-                pieces[done + reach] = pieces[done + choice, lanes] + 1
-        return pieces[-1]
+        self.model = model
+        self.spells_bytes = byte_ids(model) is not None
+        self.cutter = UnitCutter(pieces)
+        self.matcher = _Matcher({piece: model.get_score(i) for piece, i in pieces.items()})
+
+    def _viterbi(self, states: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+        """The piece counts of the units of one width that begin at `starts`."""
+        reach, lanes = min(self.matcher.outputs.shape[1], width), np.arange(len(starts))
+        best = np.zeros((len(starts), width + 1))
+        pieces = np.zeros((len(starts), width + 1), np.int64)
+        for end in range(1, width + 1):
+            first = max(end - reach, 0)
+            scores = self.matcher.outputs.take(states[starts + (end - 1)], axis=0)
+            totals = best[:, first:end] + scores[:, first - end :]
+            # The first maximum is the path with the longest last piece, which wins a tie.
+            choice = totals.argmax(axis=1)
+            best[:, end], pieces[:, end] = totals[lanes, choice], pieces[lanes, first + choice] + 1
+        return pieces[:, -1]
 
     def _unit_counts(self, units: Units) -> np.ndarray:
         as_bytes = Texts(units.characters.view(np.uint8), units.offsets * 4)
         encoded = as_bytes.to_arrow().dictionary_encode()
         distinct = Texts.of(encoded.dictionary)
-        characters, widths = distinct.data.view(np.uint32), distinct.sizes // 4
+        states = self.matcher.states_after(distinct.data.view(np.uint32))
+        starts, widths = distinct.offsets[:-1] // 4, distinct.sizes // 4
         counts = np.zeros(len(distinct), np.int64)
-        for width in np.unique(widths):
+        for width in np.unique(widths).tolist():
             alike = np.flatnonzero(widths == width)
-            at_once = max(_CHARACTERS_AT_ONCE // width, 1)
-            for some in np.split(alike, range(at_once, len(alike), at_once)):
-                places = distinct.offsets[some, None] // 4 + np.arange(width)
-                counts[some] = self._viterbi(characters[places])
+            counts[alike] = self._viterbi(states, starts[alike], width)
         return counts[encoded.indices.to_numpy()]
 
     def _unknown_corrections(self, units: Units) -> np.ndarray:
@@ -122,6 +142,7 @@ def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
 
     Each row is counted alone, whatever its id and however often it occurs. Null and empty texts
     have no tokens.
+    An earlier `n_tokens` is replaced, other columns stay, and an empty table stays empty.
     """
     count = sliced_udf(_Counter(load_model(model_path)), "long", _SLICE_BYTES)
     return docs.withColumn("n_tokens", count(F.make_valid_utf8("text")))

@@ -13,15 +13,15 @@ from tests.llm.corpora import ODD_DOCUMENTS, assert_extras_untouched, corpus, in
 from tests.llm.piece_models import UNIGRAM, write_model
 
 
-@pytest.mark.parametrize("spells_bytes", [True, False])
-def test_counts_equal_the_librarys_where_many_paths_tie(spark, tmp_path, spells_bytes):
+@pytest.mark.parametrize(("spells_bytes", "keeps_spaces"), [(True, True), (False, False)])
+def test_counts_equal_the_librarys_despite_ties(spark, tmp_path, spells_bytes, keeps_spaces):
     draw = random.Random(1)
     pieces = ["".join(draw.choices("ab▁", k=draw.randint(2, 5))) for _ in range(40)]
     scores = {piece: -len(piece) - draw.randint(0, 1) for piece in [*"ab▁", *pieces]}
-    path, tokenizer = write_model(tmp_path, scores, UNIGRAM, spells_bytes, keeps_spaces=spells_bytes)
+    path, tokenizer = write_model(tmp_path, scores, UNIGRAM, spells_bytes, keeps_spaces)
     documents = [
         *((i, "".join(draw.choices("aaaabbbb  é😀x", k=i % 70))) for i in range(400)),
-        (400, "".join(draw.choices("ab", k=70_000))),
+        (400, "".join(draw.choices("ab", k=140_000))),
         *ODD_DOCUMENTS,
     ]
     counted = count_tokens(corpus(spark, documents), path)
@@ -44,7 +44,8 @@ def test_a_corpus_without_text_has_no_tokens(spark, documents):
 
 def test_the_report_with_a_public_vocabulary(spark, sample_shop):
     model = load_model(None)
-    unigram = Unigram([(model.id_to_piece(i), model.get_score(i)) for i in range(len(model))], 0, True)
+    vocabulary = [(model.id_to_piece(i), model.get_score(i)) for i in range(len(model))]
+    tokenize = Unigram(vocabulary, unk_id=0, byte_fallback=True).tokenize
     documents = pq.read_table(f"{sample_shop}/documents.parquet").to_pylist()
-    expected = {row["doc_id"]: len(unigram.tokenize(model.normalize(row["text"]))) for row in documents}
+    expected = {row["doc_id"]: len(tokenize(model.normalize(row["text"]))) for row in documents}
     assert dict(unigram_token_counts(spark, sample_shop).collect()) == expected
