@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopmart.llm.decontamination import decontaminate
 from shopmart.llm.near_duplicates import drop_near_duplicates
-from shopmart.llm.piece_encoding import encode, piece_count
+from shopmart.llm.piece_encoding import encode_verified
 from shopmart.llm.quality import fit_quality_model, keep_good_documents
 from shopmart.llm.queries import read_corpus_table, training_labels
 from shopmart.llm.secret_scan import redact_secrets
@@ -39,8 +39,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `piece_ids` and `n_pieces` by the model in $TOKENIZER_DIR: null and 0 for null text."""
-    return encode(docs).withColumn("n_pieces", piece_count())
+    """Add `piece_ids` by the model in $TOKENIZER_DIR, `n_pieces`, and whether they are `lossless`.
+
+    A null text has null ids and 0 pieces.
+    """
+    return encode_verified(docs)
 
 
 STAGES = [

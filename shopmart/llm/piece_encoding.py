@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from shopmart.llm.support.arrays import GOLDEN, mix, offsets_of, ranges
+from shopmart.llm.support.frames import private_name
 from shopmart.llm.support.pieces import (
     CODE_POINTS,
     SPACE_MARK,
@@ -30,6 +31,8 @@ from shopmart.llm.support.texts import Texts, sliced_udf
 
 DROPOUT = 0.1
 
+_SLICE_BYTES, _SLICE_PIECES = 2**19, 2**18
+
 # Units up to these widths have their agendas processed side by side, longer ones on a heap.
 _PLACE_BITS = 6
 _WIDTHS = (4, 8, 16, 2**_PLACE_BITS)
@@ -57,6 +60,8 @@ class _Encoder:
     """Called with a column of texts and one of 64-bit keys, it returns the piece ids of each."""
 
     def __init__(self, model: SentencePieceProcessor, dropout: float):
+        if not 0 <= dropout <= 1:
+            raise ValueError("dropout must lie between 0 and 1")
         vocabulary = _Vocabulary(model)
         ids = vocabulary.ids
         self.prefix, self.byte_ids = vocabulary.prefix, vocabulary.byte_ids
@@ -203,6 +208,11 @@ class _Decoder:
         return pc.if_else(column.is_valid(), texts, None)
 
 
+def _text_and_key(seed: int) -> tuple[Column, Column]:
+    key = F.xxhash64(F.lit(seed).cast("long"), F.col("doc_id").cast("long"))
+    return F.make_valid_utf8("text"), key
+
+
 def encode(
     docs: DataFrame, model_path: str | None = None, dropout: float = DROPOUT, seed: int = 0
 ) -> DataFrame:
@@ -216,16 +226,8 @@ def encode(
     pieces; a null id is one more id.
     An earlier `piece_ids` is replaced, other columns stay, and an empty table stays empty.
     """
-    if not 0 <= dropout <= 1:
-        raise ValueError("dropout must lie between 0 and 1")
-    encoded = sliced_udf(_Encoder(load_model(model_path), dropout), "array<int>", 2**19)
-    key = F.xxhash64(F.lit(seed).cast("long"), F.col("doc_id").cast("long"))
-    return docs.withColumn("piece_ids", encoded(F.make_valid_utf8("text"), key))
-
-
-def piece_count() -> Column:
-    """The number of `piece_ids` as a bigint, or 0 for null."""
-    return F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long")
+    encoded = sliced_udf(_Encoder(load_model(model_path), dropout), "array<int>", _SLICE_BYTES)
+    return docs.withColumn("piece_ids", encoded(*_text_and_key(seed)))
 
 
 def decode(encoded: DataFrame, model_path: str | None = None, name: str = "text") -> DataFrame:
@@ -234,5 +236,31 @@ def decode(encoded: DataFrame, model_path: str | None = None, name: str = "text"
     Control pieces, null ids and ids outside the vocabulary spell nothing. Byte pieces that form no
     valid UTF-8 give U+FFFD.
     """
-    decoded = sliced_udf(_Decoder(load_model(model_path)), "binary", 2**18)
+    decoded = sliced_udf(_Decoder(load_model(model_path)), "binary", _SLICE_PIECES)
     return encoded.withColumn(name, F.make_valid_utf8(decoded("piece_ids").cast("string")))
+
+
+def encode_verified(
+    docs: DataFrame, model_path: str | None = None, dropout: float = DROPOUT, seed: int = 0
+) -> DataFrame:
+    """Add `piece_ids` as `encode` does, `n_pieces`, and `lossless`: if they decode to the text.
+
+    Both directions run in one Python worker, so the ids cross to the JVM once. A null text has 0
+    pieces and is lossless; only invalid UTF-8 is not.
+    """
+    model = load_model(model_path)
+    encoder, decoder = _Encoder(model, dropout), _Decoder(model)
+
+    def there_and_back(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        ids = encoder(texts, keys)
+        return pa.StructArray.from_arrays([ids, decoder(ids)], ["ids", "decoded"])
+
+    both = sliced_udf(there_and_back, "struct<ids: array<int>, decoded: binary>", _SLICE_BYTES)
+    name = private_name()
+    ids, decoded = F.col(name)["ids"], F.col(name)["decoded"]
+    added = {
+        "piece_ids": ids,
+        "n_pieces": F.coalesce(F.array_size(ids), F.lit(0)).cast("long"),
+        "lossless": decoded.eqNullSafe(F.col("text").cast("binary")),
+    }
+    return docs.withColumn(name, both(*_text_and_key(seed))).withColumns(added).drop(name)

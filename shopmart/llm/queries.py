@@ -13,7 +13,7 @@ from shopmart.llm.decontamination import find_contamination
 from shopmart.llm.language_model import score_documents
 from shopmart.llm.near_duplicates import Similarity, group_near_duplicates
 from shopmart.llm.personal_data import SEED_KINDS, find_personal_data
-from shopmart.llm.piece_encoding import decode, encode, piece_count
+from shopmart.llm.piece_encoding import encode_verified
 from shopmart.llm.quality import THRESHOLD, fit_quality_model, with_quality_score
 from shopmart.llm.repeated_passages import remove_repeated_passages
 from shopmart.llm.secret_scan import find_secrets
@@ -134,14 +134,8 @@ def unigram_token_counts(
 
 def piece_round_trip(spark: SparkSession, source: str, model_path: str | None = None) -> DataFrame:
     """Per document, its pieces under merge dropout and whether they decode to its text."""
-    encoded = encode(read_corpus_table(spark, source).select("doc_id", "text"), model_path)
-    return decode(encoded, model_path, "decoded").select(
-        "doc_id",
-        "piece_ids",
-        piece_count().alias("n_pieces"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"),
-    )
+    docs = read_corpus_table(spark, source).select("doc_id", "text")
+    return encode_verified(docs, model_path).drop("text")
 
 
 REPORTS = (

@@ -62,9 +62,11 @@ def sliced_udf(
 ) -> Callable[..., Column]:
     """An Arrow UDF whose working memory follows `limit`, not the size of Spark's batches."""
 
-    def in_slices(*columns: pa.Array) -> pa.Array:
-        parts = slices(columns[0], limit)
-        return pa.concat_arrays([function(*(c[part] for c in columns)) for part in parts])
+    def in_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in slices(columns[0], limit):
+                yield function(*(column[part] for column in columns))
 
     # The result is repeatable. The mark only stops Spark from copying the call to each of its uses.
     return F.arrow_udf(in_slices, result_type).asNondeterministic()

@@ -32,13 +32,14 @@ def test_each_stage_takes_effect(spark, tmp_path, tables):
         documents = documents.append_column(name, pa.repeat(name, len(documents)))
 
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, **tables | {"documents": documents}))
-    assert result.columns == [*documents.column_names, "piece_ids", "n_pieces"]
+    assert result.columns == [*documents.column_names, "piece_ids", "n_pieces", "lossless"]
     rows = decode(result, name="decoded").collect()
     kept = {row.doc_id: row.text for row in rows if row.doc_id in planted}
     assert kept == {1001: clean, 1006: f"{prose(4, 200)} [REDACTED] end"}
     assert [row.doc_id for row in rows].count(9005) == 2
     for row in rows:
         assert row.decoded == row.text and all(row[name] == name for name in CLASHING)
+        assert row.lossless and row.n_pieces == len(row.piece_ids or [])
         assert row.n_chars == (None if row.text is None else len(row.text))
 
 

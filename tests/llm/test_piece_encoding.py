@@ -4,9 +4,10 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shopmart.llm import piece_encoding
-from shopmart.llm.piece_encoding import decode, encode
+from shopmart.llm.piece_encoding import decode, encode, encode_verified
 from shopmart.llm.queries import piece_round_trip
 from shopmart.llm.support.pieces import SPACE_MARK, load_model
 from tests.llm.corpora import (
@@ -53,6 +54,15 @@ def test_every_text_comes_back(spark, dropout):
     assert rows_of(decode(encoded), "doc_id", "text") == in_order(DOCUMENTS)
 
 
+def test_verified_ids_are_the_same_and_only_broken_bytes_are_lost(spark):
+    # The stray byte is a deliberate corruption, made up for the test.
+    broken = F.when(F.col("doc_id") == 3, F.lit(b"a\xff").cast("string")).otherwise(F.col("text"))
+    docs = corpus(spark, [*DOCUMENTS[:9], *ODD_DOCUMENTS]).withColumn("text", broken)
+    verified = encode_verified(docs)
+    assert rows_of(verified, "doc_id", "piece_ids") == rows_of(encode(docs), "doc_id", "piece_ids")
+    assert rows_of(verified.where("NOT lossless"), "doc_id") == [(3,)]
+
+
 def test_segmentations_follow_seed_and_id_but_not_the_partitioning(spark):
     docs = corpus(spark, [(i, prose(0, 80)) for i in range(6)])
     first, again, other = (
