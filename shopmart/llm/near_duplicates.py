@@ -9,6 +9,8 @@ when their full shingle sets confirm it. No step lists the pairs of a bucket:
    tight group of any size with work in proportion to it.
 3. Where a bucket still spans several groups, the documents outside its largest group are compared
    with all others, in tiles of bounded size. A tile returns just enough links to connect its own.
+   Where those documents are many, such as the pages of one template, their shingles are counted
+   first, and an exact bound sets aside all that have too much text of their own to be linked.
 """
 
 from dataclasses import dataclass
@@ -21,10 +23,10 @@ from pyspark.sql import functions as F
 
 from shopmart.llm.support.arrays import distinct_rows, mix, offsets_of, owners, ranges, row_hashes
 from shopmart.llm.support.components import connected_components
-from shopmart.llm.support.frames import private_name
+from shopmart.llm.support.frames import IDENTITY, identity, private_name
 from shopmart.llm.support.texts import sliced_udf, word_hashes
-from shopmart.operators.joins import distinct_keys, having_key, join_summary
-from shopmart.runtime.scratch import releasing_shuffles, stage
+from shopmart.operators.joins import distinct_keys, having_key, join_summary, lacking_key
+from shopmart.runtime.scratch import releasing_shuffles, stage, stage_measured
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -35,6 +37,9 @@ MISS_CHANCE = 1e-5
 # A side of a tile holds about this many shingles; a document counts for its own and some more.
 TILE_SHINGLES = 400_000
 _SHINGLES_PER_DOCUMENT = 800
+# Counting a text's shingles costs about as much as sending it to so many tiles.
+_TILES_WORTH_A_COUNT = 4
+_ROUNDING_SLACK = 1e-6
 _HEADS_TRIED_FIRST = 3
 _SHINGLES_AT_ONCE = 4096
 
@@ -71,6 +76,11 @@ class Similarity:
         firsts, _ = distinct_rows(hashes, text)
         return hashes[firsts], np.bincount(text[firsts], minlength=len(texts))
 
+    def shingle_sets(self, texts: pa.Array) -> pa.Array:
+        shingles, sizes = self.shingles(texts)
+        offsets = pa.array(offsets_of(sizes), pa.int32())
+        return pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
+
     def signatures(self, shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """A column for each text that has shingles: first all minima, then all maxima.
 
@@ -168,20 +178,62 @@ def _around_largest(buckets: DataFrame, components: DataFrame) -> DataFrame:
     return members.distinct().withColumn("is_probe", F.expr("component != group"))
 
 
+def _overlaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per document, the share of its shingles that occur in another component too, unless 0."""
+    shingle_sets = sliced_udf(similarity.shingle_sets, "array<long>")
+    sets = stage(texts.select(*identity(), "component", shingle_sets("text").alias("set")))
+    shingles = sets.select("*", F.size("set").alias("size")).select(
+        *IDENTITY, "component", "size", F.explode("set").alias("shingle")
+    )
+    is_common = (F.min("component") < F.max("component")).alias("is_common")
+    common = shingles.groupBy("shingle").agg(is_common).where("is_common")
+    per_text = join_summary(shingles, common, "shingle").groupBy(*IDENTITY, "size").count()
+    return per_text.groupBy("doc_id").agg(F.max(F.col("count") / F.col("size")).alias("overlap"))
+
+
+def _thinned(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, tile_shingles: int
+) -> DataFrame:
+    """Spare groups with many probes the comparisons that cannot give a new link.
+
+    At a threshold t, two linked texts have at least the share t of each in common, and 2t / (1 + t)
+    of the smaller (Xiao et al., 2008). So members with less overlap than the first go, and those
+    that reach the second become the probes if they are fewer than the present ones.
+    """
+    is_probe, overlap = F.col("is_probe"), F.col("overlap") + _ROUNDING_SLACK
+    loads = members.where(is_probe).groupBy("group").agg(F.sum("weight").alias("load"))
+    crowded, measured = stage_measured(
+        loads.where(F.col("load") > _TILES_WORTH_A_COUNT * tile_shingles).select("group")
+    )
+    if not measured["count"]:
+        return members
+
+    crowd, threshold = having_key(members, crowded), similarity.threshold
+    their_texts = texts.join(crowd.select("doc_id", "component").distinct(), "doc_id")
+    overlaps = _overlaps(their_texts, similarity).where(overlap >= threshold)
+    hopeful = stage(join_summary(crowd, overlaps, "doc_id"))
+    may_be_smaller = overlap >= 2 * threshold / (1 + threshold)
+    are_fewer = (F.count_if(may_be_smaller) < F.count_if(is_probe)).alias("are_fewer")
+    left = join_summary(hopeful, hopeful.groupBy("group").agg(are_fewer), "group").withColumn(
+        "is_probe", F.when(F.col("are_fewer"), may_be_smaller).otherwise(is_probe)
+    )
+    return stage(lacking_key(members, crowded).union(left.select(*members.columns)))
+
+
 def _confirmed_links(
     members: DataFrame, texts: DataFrame, similarity: Similarity, tile_shingles: int
 ) -> DataFrame:
     """Compare the probes of each group with all its members.
 
     Probes and other members are each dealt into chunks. A tile is two chunks, at least one of
-    them of probes.
+    them of probes. A group of probes alone gets an empty chunk of others.
     """
-    members, is_probe = stage(members), F.col("is_probe")
+    is_probe = F.col("is_probe")
     chunk_counts = members.groupBy("group").agg(
         F.ceil(F.sum(F.when(is_probe, F.col("weight"))) / tile_shingles).alias("probes"),
         F.ceil(F.sum(F.when(~is_probe, F.col("weight"))) / tile_shingles).alias("others"),
     )
-    probes, others, draw = F.col("probes"), F.col("others"), F.xxhash64("doc_id")
+    probes, others, draw = F.col("probes"), F.coalesce("others", F.lit(1)), F.xxhash64("doc_id")
     chunk = F.when(is_probe, F.pmod(draw, probes)).otherwise(probes + F.pmod(draw, others))
     partners = F.sequence(F.lit(0), F.when(is_probe, probes + others).otherwise(probes) - 1)
     return (
@@ -221,10 +273,11 @@ def group_near_duplicates(
 
         buckets = stage(_shared_buckets(matched.where("doc_id <= component")))
         texts = stage(having_key(docs, distinct_keys(buckets.select("doc_id"))).distinct())
-        tight = connected_components(
-            _confirmed_links(_around_heads(buckets), texts, similarity, tile_shingles)
-        )
-        rest = _confirmed_links(_around_largest(buckets, tight), texts, similarity, tile_shingles)
+        near_heads = stage(_around_heads(buckets))
+        tight = connected_components(_confirmed_links(near_heads, texts, similarity, tile_shingles))
+        unsettled = stage(_around_largest(buckets, tight))
+        hopeful = _thinned(unsettled, texts, similarity, tile_shingles)
+        rest = _confirmed_links(hopeful, texts, similarity, tile_shingles)
         components = connected_components(tight.union(rest).union(copies))
 
     return sketches.join(components, "doc_id", "left").select(

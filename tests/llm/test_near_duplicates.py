@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shopmart.llm import near_duplicates
 from shopmart.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from shopmart.llm.queries import near_duplicate_groups
 from tests.llm.corpora import (
@@ -59,6 +60,34 @@ def test_groups_are_those_of_all_pairs(spark, width, tile_shingles):
     assert rows_of(groups, "*") == grouped_by_all_pairs(documents, width)
 
 
+def page(number, own_words):
+    return " ".join([prose(5, 164), *(f"own{number}x{place}" for place in range(own_words))])
+
+
+def test_the_pages_of_one_template_are_not_compared_throughout(spark, monkeypatch):
+    # The template has 160 shingles, so two pages are linked if they add 40 words or fewer in all.
+    own_words = [*[30] * 150, *[45] * 100, 29, 20, 20, 11]
+    documents = [(number, page(number, words)) for number, words in enumerate(own_words)]
+    confirm, compared = near_duplicates._confirmed_links, []
+
+    def recorded(members, *rest):
+        compared.append(set(rows_of(members, "doc_id", "is_probe")))
+        return confirm(members, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", recorded)
+    groups = group_near_duplicates(corpus(spark, documents), tile_shingles=500)
+    assert rows_of(groups, "*") == grouped_by_all_pairs(documents, 5)
+    assert rows_of(groups.where("NOT kept"), "doc_id") == [(251,), (252,), (253,)]
+    assert {doc_id for doc_id, is_probe in compared[-1] if is_probe} == {251, 252, 253}
+    assert not any(own_words[doc_id] == 45 for doc_id, _ in compared[-1])
+
+
+def test_a_link_is_found_when_only_its_two_ends_are_left_of_a_crowd(spark):
+    documents = [(number, page(number, 41 if number < 300 else 20)) for number in range(302)]
+    groups = group_near_duplicates(corpus(spark, documents), tile_shingles=3_000)
+    assert rows_of(groups.where("NOT kept"), "doc_id", "component_id") == [(301, 300)]
+
+
 def test_minima_and_maxima_both_estimate_the_similarity():
     similarity, agreements = Similarity(shingle_words=1), []
     for seed in range(40):
