@@ -4,18 +4,24 @@ Every stage takes the session, what the stage before it kept, and the corpus fol
 `documents.parquet`, `labels.parquet` and `benchmark.parquet`. All but the last return the columns
 that they were given. Null texts, null ids, repeated rows and further columns are handled as each
 operator states, and an empty corpus passes through as an empty result.
+
+From a shell: `python corpus_pipeline.py run <corpus folder> --work <folder>`.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmart.cli import main
 from shopmart.llm.decontamination import decontaminate
 from shopmart.llm.near_duplicates import drop_near_duplicates
 from shopmart.llm.piece_encoding import encode_verified
 from shopmart.llm.quality import fit_quality_model, keep_good_documents
 from shopmart.llm.queries import read_corpus_table, training_labels
 from shopmart.llm.secret_scan import redact_secrets
-from shopmart.runtime.scratch import releasing_shuffles, stage
+from shopmart.runtime import filesystem
+from shopmart.runtime.scratch import releasing_shuffles, scratch_path, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +61,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result to the shared folder."""
-    docs = read_corpus_table(spark, sf_dir)
-    with releasing_shuffles(spark):
-        for _, apply_stage in STAGES:
-            docs = stage(apply_stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, and keep each result as `<work>/<stage name>`.
+
+    A result gets that name once it is whole, and a run skips the stages that it finds there. So a
+    stopped run is resumed by starting it again, and changed input needs a new `work` folder.
+    Without one, the results lie in the shared folder until the application ends.
+    """
+    docs, work = read_corpus_table(spark, sf_dir), work or scratch_path(spark, "pipeline")
+    for name, apply_stage in STAGES:
+        result = f"{work}/{name}"
+        if not filesystem.exists(spark, result):
+            unfinished = f"{result}-unfinished-{uuid4().hex}"
+            with releasing_shuffles(spark), scratch_scope(spark):
+                apply_stage(spark, docs, sf_dir).write.parquet(unfinished)
+            filesystem.move(spark, unfinished, result)
+        docs = spark.read.parquet(result)
     return docs
+
+
+if __name__ == "__main__":
+    main(offered=[run])

@@ -3,8 +3,10 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shopmart.cli import main
 from shopmart.llm.piece_encoding import decode
 from tests.llm.corpora import CLASHING, ODD_DOCUMENTS, as_arrow, prose, write_corpus
 
@@ -43,6 +45,24 @@ def test_each_stage_takes_effect(spark, tmp_path, tables):
         assert row.n_chars == (None if row.text is None else len(row.text))
 
 
+def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    folder, work = write_corpus(tmp_path, documents=as_arrow([(1, "a")])), tmp_path / "work"
+
+    def appending(suffix):
+        return lambda spark, docs, sf_dir: docs.withColumn("text", F.concat("text", suffix))
+
+    def run_with(first, second):
+        stages = [("first", appending(first)), ("second", appending(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        main(["run", folder, "--work", str(work)], spark, [corpus_pipeline.run])
+
+    with pytest.raises(Exception, match="stopped on purpose"):
+        run_with(F.lit("b"), F.raise_error("stopped on purpose"))
+    assert not (work / "second").exists()
+    run_with(F.raise_error("a finished stage ran again"), F.lit("c"))
+    assert pq.read_table(work / "second").to_pylist() == [{"doc_id": 1, "text": "abc"}]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path, tables):
     folder = write_corpus(tmp_path, **{name: table[:0] for name, table in tables.items()})
     assert corpus_pipeline.run(spark, folder).collect() == []
