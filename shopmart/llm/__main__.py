@@ -1,7 +1,8 @@
-"""The corpus reports on the command line: `python -m shopmart.llm --help`."""
+"""The cleaning steps and corpus reports on the command line: `python -m shopmart.llm --help`."""
 
 from shopmart.cli import main
+from shopmart.llm.commands import STEPS
 from shopmart.llm.queries import REPORTS
 
 if __name__ == "__main__":
-    main(offered=REPORTS)
+    main(offered=(*STEPS, *REPORTS))

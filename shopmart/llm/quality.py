@@ -12,12 +12,14 @@ Fitting takes a sample of bounded size and runs on one executor. Scoring is one
 model, whose size is fixed, and shuffles nothing.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.llm.support.arrays import mix, offsets_of, owners, ranges, row_hashes
@@ -35,6 +37,7 @@ _HASH_BITS = 18
 _FEATURES = 2 << _HASH_BITS
 _MAX_EPOCHS, _TOLERANCE = 50, 0.05
 _CALIBRATION_FOLDS = 3
+_MODEL_COLUMNS = "ratios binary, weights binary, constants array<double>"
 
 _BYTE_SHAPES = np.arange(256, dtype=np.uint64)
 _BYTE_SHAPES[ord("a") : ord("z") + 1] = _BYTE_SHAPES[0x80:] = ord("a")
@@ -104,6 +107,26 @@ class QualityModel:
     slope: float = 1.0
     intercept: float = 0.0
 
+    @classmethod
+    def from_frame(cls, stored: DataFrame) -> QualityModel:
+        """The model in a frame made by `to_frame`. Raises ValueError for other rows."""
+        rows = stored.select("ratios", "weights", "constants").take(2)
+        arrays = [np.frombuffer(packed, np.float32) for row in rows for packed in row[:2]]
+        if [len(array) for array in arrays] != [_FEATURES, _FEATURES]:
+            raise ValueError(f"a quality model is one row with {_FEATURES} ratios and weights")
+        return cls(*arrays, *rows[0].constants)
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The model as one row of 4 MB, to be stored and applied to other corpora."""
+        return spark.createDataFrame([self.to_row()], _MODEL_COLUMNS)
+
+    def to_row(self) -> dict:
+        return {
+            "ratios": self.ratios.tobytes(),
+            "weights": self.weights.tobytes(),
+            "constants": [self.bias, self.slope, self.intercept],
+        }
+
     def margins(self, features: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         starts, ratios = offsets_of(sizes)[:-1], self.ratios[features].astype(np.float64)
         norms = np.sqrt(np.add.reduceat(ratios * ratios, starts) + 1)
@@ -165,7 +188,7 @@ def _calibration(margins: np.ndarray, good: np.ndarray) -> np.ndarray:
     return curve
 
 
-def _fitted(texts: list[list[np.ndarray]], good: np.ndarray, cost: float) -> dict:
+def _fitted(texts: list[list[np.ndarray]], good: np.ndarray, cost: float) -> QualityModel:
     """Fit on all texts, and calibrate on margins that each text got from a fit without it."""
 
     def fit_on(chosen: Sequence[int]) -> QualityModel:
@@ -178,11 +201,8 @@ def _fitted(texts: list[list[np.ndarray]], good: np.ndarray, cost: float) -> dic
         for i in np.flatnonzero(folds == fold):
             margins[i] = model.margins(np.concatenate(texts[i]), list(map(len, texts[i]))).mean()
     model = fit_on(range(len(texts)))
-    return {
-        "ratios": model.ratios.tobytes(),
-        "weights": model.weights.tobytes(),
-        "constants": [model.bias, *_calibration(margins, good).tolist()],
-    }
+    slope, intercept = _calibration(margins, good).tolist()
+    return QualityModel(model.ratios, model.weights, model.bias, slope, intercept)
 
 
 def fit_quality_model(
@@ -212,12 +232,9 @@ def fit_quality_model(
         sample.sort(key=lambda row: row["doc_id"])
         texts = [[np.frombuffer(part, np.int32) for part in row["features"]] for row in sample]
         good = np.array([row["good"] for row in sample], bool)
-        yield pa.RecordBatch.from_pylist([_fitted(texts, good, cost)])
+        yield pa.RecordBatch.from_pylist([_fitted(texts, good, cost).to_row()])
 
-    columns = "ratios binary, weights binary, constants array<double>"
-    ((ratios, weights, constants),) = examples.repartition(1).mapInArrow(fit, columns).collect()
-    arrays = (np.frombuffer(packed, np.float32) for packed in (ratios, weights))
-    return QualityModel(*arrays, *constants)
+    return QualityModel.from_frame(examples.repartition(1).mapInArrow(fit, _MODEL_COLUMNS))
 
 
 def with_quality_score(docs: DataFrame, model: QualityModel) -> DataFrame:
