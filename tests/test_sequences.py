@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopmart.operators import sequences
+from shopmart.operators.history import state_at, versions
 from shopmart.operators.sequences import (
     Sequences,
     following,
@@ -99,9 +100,30 @@ def test_numbers_have_no_gaps_whatever_the_gaps_in_the_order(spark, count):
     assert dict(listed(result, "number", "id")) == dict(enumerate(ids, start=1))
 
 
+def ranks_of(rows):
+    right = "position = id + 1 AND rank = 3 * third + 1 AND dense_rank = third + 1"
+    return ranked(rows, F.col("third"), "id"), right
+
+
+def states_of(rows):
+    """A timeline in which one key gets a new state every other second."""
+    return rows.selectExpr("key", "timestamp_seconds(2 * id) AS valid_from", "struct(id) AS state")
+
+
+def versions_of(rows):
+    right = "version_no = id + 1 AND nvl(unix_seconds(valid_to), 500000) = 2 * id + 2"
+    return versions(states_of(rows), "key"), right
+
+
+def lookups_of(rows):
+    just_after = F.expr("timestamp_seconds(2 * id + 1)")
+    return state_at(rows, states_of(rows), "key", just_after, "id"), "state.id = id"
+
+
+@pytest.mark.parametrize("compute", [ranks_of, versions_of, lookups_of])
 @pytest.mark.parametrize(("partitions", "least_cuts"), [(2_500, 8_000), (20_000, 60_000)])
-def test_ranks_plan_quickly_and_stay_exact_at_cluster_settings(
-    spark, settings, monkeypatch, partitions, least_cuts
+def test_scans_plan_quickly_and_stay_exact_at_cluster_settings(
+    spark, settings, monkeypatch, partitions, least_cuts, compute
 ):
     settings({"spark.sql.shuffle.partitions": str(partitions)})
     cut_points, cuts = sequences._cut_points, []
@@ -111,12 +133,11 @@ def test_ranks_plan_quickly_and_stay_exact_at_cluster_settings(
         return cuts
 
     monkeypatch.setattr(sequences, "_cut_points", recorded)
-    rows = spark.range(250_000, numPartitions=2).withColumn("third", F.expr("id div 3"))
-    result = ranked(rows, F.col("third"), "id")
+    rows = spark.range(250_000, numPartitions=2).selectExpr("id", "id div 3 AS third", "7 AS key")
+    result, right = compute(rows)
     assert len(cuts) >= least_cuts
 
     began = time.monotonic()
     result._jdf.queryExecution().executedPlan()
     assert time.monotonic() - began < 30
-    right = "position = id + 1 AND rank = 3 * third + 1 AND dense_rank = third + 1"
     assert result.agg(F.count_if(F.expr(right))).first()[0] == 250_000
