@@ -25,7 +25,7 @@ from shopmart.sources.store import Store
 def back_up(shop: Shop, backup: Store, tables: Sequence[Table] = SHOP_TABLES) -> None:
     """Write a shop's tables to `backup`. An earlier backup there holds until this one is whole."""
     with backup.transaction() as txn:
-        side_by_side(backup.spark, [partial(txn.replace, t, shop.read(t)) for t in tables])
+        side_by_side(backup.spark, [partial(txn.copy, t, shop.read(t)) for t in tables])
 
 
 def restore(backup: Store, target: Store) -> None:
@@ -43,7 +43,7 @@ def restore(backup: Store, target: Store) -> None:
             fields = tuple(Field(*column).optional() for column in stored.types.items())
             table = Table(name, fields, stored_by=stored.arrangement)
             txn.drop(table)
-            txn.append(table, backup.read(table))
+            txn.append(table, backup.read(table), backup.row_count(table))
             txn.reserve_ids(table, stored.highest_ids)
 
         side_by_side(target.spark, [partial(copy, name) for name in backup.tables])
@@ -57,7 +57,8 @@ def restore_as_of(
         raise FileNotFoundError(f"there is no backup of {table.name} at {backup.root}")
     happened = feed.where(F.col("changed_at") <= instant(until))
     with target.transaction() as txn:
-        txn.replace(table, apply_changes(backup.read(table), happened, table.id))
+        rows = apply_changes(backup.read(table), happened, table.id)
+        txn.replace(table, rows, backup.row_count(table))
 
 
 def verify(original: Shop, restored: Store, tables: Sequence[Table] = SHOP_TABLES) -> DataFrame:

@@ -45,10 +45,10 @@ def load_shop(shop: Shop, store: Store, namespace: str = NAMESPACE) -> None:
         txn.create(*SHOP_TABLES, *map(refusals_of, SHOP_TABLES))
         txn.expose(namespace, *SHOP_TABLES)
         for table in SHOP_TABLES:
-            judged = _judged(shop.read(table), table, txn)
-            stored = txn.replace(table, judged.where(F.col("reason").isNull()))
+            judged, offered = _judged(shop.read(table), table, txn), shop.read(table).count()
+            stored = txn.replace(table, judged.where(F.col("reason").isNull()), offered)
             txn.clear(refusals_of(table))
-            if stored < shop.read(table).count():
+            if stored < offered:
                 txn.append(refusals_of(table), judged.where(F.col("reason").isNotNull()))
 
 

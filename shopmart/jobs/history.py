@@ -90,7 +90,7 @@ class History:
         if self.table in txn:
             return
         first = {"version_no": 1, "valid_from": None, "valid_to": None, "is_current": True}
-        txn.append(self.table, rows.withColumns({name: F.lit(v) for name, v in first.items()}))
+        txn.copy(self.table, rows.withColumns({name: F.lit(v) for name, v in first.items()}))
 
     def merge(self, txn: Transaction, changes: DataFrame) -> DataFrame:
         """Work changes into the stored versions, in any order, and return those that were new."""

@@ -1,18 +1,20 @@
 """Partitioning a table by ranges of one integer column.
 
 Ids have gaps of any width, so the ranges are not fixed. A table starts as one range, or as one per
-month, and a range that has grown too large is cut at the quantiles of its rows.
+month, and a range that has grown too large is cut at the quantiles of its rows. A first load of
+known size is cut before it is written.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.operators.sequences import array_literal, slice_number
+from shopmart.operators.sequences import array_literal, quantile_cuts, slice_number
 from shopmart.runtime.scratch import write_measured
 from shopmart.schema.table import Arrangement
 
@@ -58,6 +60,18 @@ def outgrown(partitions: Sequence[Partition]) -> list[Partition]:
     ]
 
 
+def starts_for(rows: DataFrame, arrangement: Arrangement, count: int, target: int) -> list[int]:
+    """Where ranges start that share out `count` rows, about `target` to each."""
+    parts = math.ceil(count / target)
+    return quantile_cuts(rows, arrangement.column, parts) if arrangement.column else []
+
+
+def first_starts(rows: DataFrame, arrangement: Arrangement, count: int) -> list[int] | None:
+    """The ranges for all rows of a table, or None if they would not outgrow a single one."""
+    whole = [Partition(_LOWEST, [], count)]
+    return starts_for(rows, arrangement, count, target_rows(whole)) if outgrown(whole) else None
+
+
 def range_start(arrangement: Arrangement, starts: Sequence[int]) -> Column:
     """The start of the range in which a row lies. Null keys lie in the lowest."""
     key = F.coalesce(arrangement.column or F.lit(None), F.lit(_LOWEST))

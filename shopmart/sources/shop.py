@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmart.operators.changes import apply_changes
 from shopmart.operators.joins import splittable
+from shopmart.runtime.session import side_by_side
 from shopmart.schema.shop import CATEGORIES, CUSTOMERS, FEEDS, LINES, ORDERS, PRODUCTS
 from shopmart.schema.table import Table
 from shopmart.sources.store import Store
@@ -74,7 +75,8 @@ def open_shop(spark: SparkSession, source: str) -> Shop:
 def copy_absent(shop: Shop, store: Store, *tables: Table) -> None:
     """Give the store a copy of each of the shop's `tables` that it does not have yet."""
     with store.transaction() as txn:
-        txn.append_all({table: shop.read(table) for table in tables if table not in store})
+        absent = [table for table in tables if table not in store]
+        side_by_side(store.spark, [partial(txn.copy, table, shop.read(table)) for table in absent])
 
 
 def working_copy(spark: SparkSession, shop: Shop, target: str | None, *tables: Table) -> Store:

@@ -13,7 +13,6 @@ which names the current folders, is renamed into place. A store has one writer a
 from __future__ import annotations
 
 import json
-import math
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
@@ -26,7 +25,6 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.conditions import in_range
 from shopmart.operators.joins import having_key, lacking_key, within_ranges
-from shopmart.operators.sequences import quantile_cuts
 from shopmart.runtime import filesystem
 from shopmart.runtime.filesystem import OwnFolder
 from shopmart.runtime.scratch import scratch_path
@@ -35,8 +33,10 @@ from shopmart.schema.table import Arrangement, Table, ddl
 from shopmart.sources.partitions import (
     FOLDER_PREFIX,
     Partition,
+    first_starts,
     outgrown,
     range_start,
+    starts_for,
     target_rows,
     write_partitioned,
 )
@@ -105,6 +105,9 @@ class _Tables:
     def is_empty(self, table: Table) -> bool:
         return not self._stored(table).partitions
 
+    def row_count(self, table: Table) -> int:
+        return sum(partition.rows for partition in self._stored(table).partitions)
+
     def highest_id(self, table: Table, column: str | None = None) -> int | None:
         """The highest value that a unique id column has ever held, deleted rows included."""
         return self._stored(table).highest_ids.get(column or table.id)
@@ -218,18 +221,26 @@ class Transaction(_Tables):
         for table in tables:
             self._update(table, namespace=namespace)
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows and return their number."""
-        return self._put(table, rows, instead_of=())
+    def append(self, table: Table, rows: DataFrame, row_count: int | None = None) -> int:
+        """Add rows and return their number.
+
+        Given a `row_count`, even a rough one, a large first load reads one column of the rows to
+        find its ranges. Without one it is written twice.
+        """
+        return self._put(table, rows, (), row_count)
 
     def append_all(self, rows: Mapping[Table, DataFrame]) -> dict[Table, int]:
         """Add rows to several tables at once and return their numbers."""
         steps = [partial(self.append, table, added) for table, added in rows.items()]
         return dict(zip(rows, side_by_side(self.spark, steps), strict=True))
 
-    def replace(self, table: Table, rows: DataFrame) -> int:
-        """Make `rows` the whole table and return their number."""
-        return self._put(table, rows, self._stored(table).partitions)
+    def replace(self, table: Table, rows: DataFrame, row_count: int | None = None) -> int:
+        """Make `rows` the whole table and return their number; `row_count` is as in `append`."""
+        return self._put(table, rows, self._stored(table).partitions, row_count)
+
+    def copy(self, table: Table, rows: DataFrame) -> int:
+        """Make the whole table of rows that come straight from files, and so are cheap to count."""
+        return self.replace(table, rows, rows.count())
 
     def merge(self, table: Table, keys: DataFrame, rows: DataFrame | None = None) -> None:
         """Remove the rows that match one column of distinct `keys`, and add `rows` instead."""
@@ -271,19 +282,29 @@ class Transaction(_Tables):
     def _update(self, table: Table, **changes) -> None:
         self.tables[table.name] = replace(self._stored(table), **changes)
 
-    def _put(self, table: Table, rows: DataFrame, instead_of: Collection[Partition]) -> int:
+    def _put(
+        self,
+        table: Table,
+        rows: DataFrame,
+        instead_of: Collection[Partition],
+        row_count: int | None = None,
+    ) -> int:
         """Write rows in place of some partitions, and cut anew any that has outgrown its shape."""
         self.create(table)
         missing = [name for name in table.columns if name not in rows.columns]
         if missing:
             raise TypeError(f"rows for {table.name} lack {', '.join(missing)}")
-        count = self._write(table, rows, instead_of)
+        stored, starts = self._stored(table), None
+        if row_count and len(instead_of) == len(stored.partitions):
+            self.clear(table)
+            starts, instead_of = first_starts(rows, stored.arrangement, row_count), ()
+        count = self._write(table, rows, instead_of, starts)
 
         stored = self._stored(table)
         if due := outgrown(stored.partitions):
-            held, column = self._scan(table, due), stored.arrangement.column
-            parts = math.ceil(sum(each.rows for each in due) / target_rows(stored.partitions))
-            self._write(table, held, due, quantile_cuts(held, column, parts) if column else [])
+            held, total = self._scan(table, due), sum(each.rows for each in due)
+            starts = starts_for(held, stored.arrangement, total, target_rows(stored.partitions))
+            self._write(table, held, due, starts)
         return count
 
     def _write(

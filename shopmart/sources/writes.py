@@ -47,7 +47,7 @@ class Writer(Protocol):
 
     def highest_id(self, table: Table, column: str | None = None) -> int | None: ...
 
-    def append(self, table: Table, rows: DataFrame) -> int: ...
+    def append(self, table: Table, rows: DataFrame, row_count: int | None = None) -> int: ...
 
     def merge(self, table: Table, keys: DataFrame, rows: DataFrame | None = None) -> None: ...
 
@@ -89,11 +89,11 @@ def insert(
     """Append rows that may leave out columns; generated ids rise with `order`.
 
     Ids are assigned in several passes, so `rows` should be staged or cheap to read. A known
-    `row_count` saves one of them.
+    `row_count` saves one of them, and spares a large first load a second write.
     """
     if table.generated and table.id not in rows.columns:
         rows = with_next_ids(writer, table, rows, order, row_count)
-    return writer.append(table, with_defaults(rows, table, run_time(now)))
+    return writer.append(table, with_defaults(rows, table, run_time(now)), row_count)
 
 
 def upsert(

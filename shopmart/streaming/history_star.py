@@ -64,7 +64,7 @@ def start_history_star(shop: Shop, store: Store) -> None:
         return
     with scratch_scope(store.spark), store.transaction() as txn:
         HISTORY_STAR.create(txn)
-        copies = [partial(txn.replace, table, shop.read(table)) for table in SHOP_TABLES]
+        copies = [partial(txn.copy, table, shop.read(table)) for table in SHOP_TABLES]
         histories = [partial(history.start, txn, shop.read(history.of)) for history in LINKS]
         side_by_side(store.spark, [partial(_store_first_facts, txn, shop), *copies, *histories])
 

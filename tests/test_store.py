@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from shopmart.runtime import scratch
 from shopmart.schema.shop import CATEGORIES, LINES
+from shopmart.schema.star import FACT_SALES
 from shopmart.schema.table import Field
 from shopmart.sources import partitions
 from shopmart.sources import store as store_module
+from shopmart.sources.shop import open_shop
 from shopmart.sources.store import Store
 from shopmart.sources.writes import Upserted, upsert
+from shopmart.warehouse.load import load_warehouse
 from tests.rows import frame, values
 
 
@@ -86,6 +89,38 @@ def test_ranges_follow_the_rows_whatever_the_gaps_between_ids(store, monkeypatch
     assert max(partition.rows for partition in store.tables[CATEGORIES.name].partitions) <= 10
 
 
+@pytest.fixture
+def written_tables(monkeypatch):
+    """The table of each write, in order."""
+    write, names = store_module.write_partitioned, []
+
+    def recorded(rows, path, *rest):
+        names.append(Path(path).parent.name)
+        return write(rows, path, *rest)
+
+    monkeypatch.setattr(store_module, "write_partitioned", recorded)
+    return names
+
+
+def test_a_copy_is_written_once_and_gets_new_ranges(spark, store, monkeypatch, written_tables):
+    monkeypatch.setattr(partitions, "PARTITION_ROWS", 10)
+    for first in (0, 3):
+        rows = [(n**5, "a") for n in range(first, first + 40)]
+        with store.transaction() as txn:
+            assert txn.copy(CATEGORIES, frame(spark, CATEGORIES, rows)) == 40
+        # The 10th, 20th and 30th id each open a range.
+        assert [each.rows for each in store.tables[CATEGORIES.name].partitions] == [9, 10, 10, 11]
+        assert values(store.read(CATEGORIES)) == rows
+    assert written_tables == [CATEGORIES.name] * 2
+
+
+def test_the_first_facts_are_written_once(spark, store, sample_shop, monkeypatch, written_tables):
+    monkeypatch.setattr(partitions, "PARTITION_ROWS", 50)
+    load_warehouse(open_shop(spark, sample_shop), store)
+    assert written_tables.count(FACT_SALES.name) == 1
+    assert len(store.tables[FACT_SALES.name].partitions) > store.row_count(FACT_SALES) / 100
+
+
 def test_disk_use_stays_level_over_twenty_merges(spark, store):
     add(store, (1, "a"), (2, "b"))
     for batch in range(20):
