@@ -121,9 +121,11 @@ class Similarity:
             holds = np.zeros((len(texts), columns[inside].max() + 1), np.float32)
             holds[rows[inside], columns[inside]] = 1
             common += (holds[probes] @ holds.T).astype(np.int64)
+        # A probe also has in common with itself the shingles that recur nowhere.
+        common[np.arange(len(probes)), probes] = sizes[probes]
         share = Fraction(self.threshold).limit_denominator(10**6)
         union = sizes[probes, None] + sizes - common
-        return common * share.denominator >= union * share.numerator
+        return (common > 0) & (common * share.denominator >= union * share.numerator)
 
     def spanning_links(self, tile: pa.Table) -> pa.Table:
         """Link each component of a tile to the smallest that it reaches within the tile."""

@@ -60,6 +60,35 @@ def test_groups_are_those_of_all_pairs(spark, width, tile_shingles):
     assert rows_of(groups, "*") == grouped_by_all_pairs(documents, width)
 
 
+def stretch(start, stop, family=0):
+    return " ".join(f"w{family}x{place}" for place in range(start, stop))
+
+
+def test_a_longer_text_joins_a_group_through_a_member_that_is_not_its_head(spark):
+    documents = [(1, stretch(0, 100)), (2, stretch(5, 125)), (3, stretch(5, 105))]
+    groups = group_near_duplicates(corpus(spark, documents))
+    assert rows_of(groups, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 1)]
+
+
+@pytest.mark.parametrize(("width", "tile_shingles"), [(2, 400_000), (5, 1_000)])
+def test_excerpts_of_unequal_length_are_grouped_as_by_all_pairs(spark, width, tile_shingles):
+    draw = np.random.default_rng(width)
+    texts = [
+        stretch(draw.integers(40), draw.integers(90, 160), family)
+        for family in range(60)
+        for _ in range(draw.integers(2, 14))
+    ]
+    documents = list(zip(draw.permutation(len(texts)).tolist(), texts, strict=True))
+    groups = group_near_duplicates(corpus(spark, documents), Similarity(width), tile_shingles)
+    assert rows_of(groups, "*") == grouped_by_all_pairs(documents, width)
+
+
+def test_blank_rows_do_not_link_the_ids_that_they_share_with_other_texts(spark):
+    documents = [(1, stretch(0, 100)), (1, None), (2, stretch(12, 112)), (2, " ")]
+    groups = group_near_duplicates(corpus(spark, documents))
+    assert rows_of(groups, "doc_id", "component_id") == [(1, 1), (1, 1), (2, 2), (2, 2)]
+
+
 def page(number, own_words):
     return " ".join([prose(5, 164), *(f"own{number}x{place}" for place in range(own_words))])
 
