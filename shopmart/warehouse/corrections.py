@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.functions.conditions import any_of, first_label
-from shopmart.functions.times import as_utc_instant
+from shopmart.functions.times import as_utc_instant, clock_in_zone, date_key
 from shopmart.operators.changes import apply_net_changes, net_changes
-from shopmart.operators.joins import join_summary, picked_out, stack
-from shopmart.runtime.scratch import scratch_scope, stage
+from shopmart.operators.joins import picked_out, stack
+from shopmart.runtime.scratch import scratch_scope, stage, stage_measured
 from shopmart.runtime.session import side_by_side
 from shopmart.schema.shop import CUSTOMERS, FEEDS, LINES, ORDERS, PRODUCTS
 from shopmart.schema.star import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, ORPHAN_LINES
@@ -26,6 +26,54 @@ from shopmart.warehouse.star import STAR, Star, report_orphans
 
 log = getLogger(__name__)
 
+_PARENT_KEYS = {CUSTOMERS: "customer_key", PRODUCTS: "product_key"}
+
+
+def _parent_marks(
+    table: Table, changed: DataFrame, present: DataFrame, revised: DataFrame | None
+) -> tuple[DataFrame, dict]:
+    """Per id, whether it `is_gone` and `since` when it is revised; and a summary of both."""
+    events = changed.join(present, table.id, "left_anti").select(
+        table.id, F.lit(True).alias("is_gone"), F.lit(None).cast("timestamp").alias("since")
+    )
+    if revised is not None:
+        events = events.union(revised.select(table.id, F.lit(False), "changed_at"))
+    marks = events.groupBy(F.col(table.id).alias(_PARENT_KEYS[table])).agg(
+        F.max("is_gone").alias("is_gone"), F.min("since").alias("since")
+    )
+    first_day = F.min(date_key(clock_in_zone("since", "UTC")))
+    return stage_measured(marks, gone=F.count_if("is_gone"), first_day=first_day)
+
+
+def facts_of_changed_parents(
+    facts: DataFrame,
+    shop: Shop,
+    changed: Mapping[Table, DataFrame],
+    revised: Mapping[Table, DataFrame],
+) -> DataFrame:
+    """The facts whose customer or product is gone, or was revised by their order time.
+
+    Unless one is gone, the facts from before the earliest revision are not read.
+    """
+    sellable = shop.products.join(shop.categories, "category_id", "left_semi")
+    steps = [
+        partial(_parent_marks, table, changed[table], present, revised.get(table))
+        for table, present in ((CUSTOMERS, shop.customers), (PRODUCTS, sellable))
+    ]
+    all_marks, extents = zip(*side_by_side(facts.sparkSession, steps), strict=True)
+    if not any(extent["gone"] for extent in extents):
+        days = [extent["first_day"] for extent in extents if extent["count"]]
+        facts = facts.where(F.col("date_key") >= min(days)) if days else facts.limit(0)
+
+    reasons = [F.col("is_affected"), F.col("is_gone")]
+    if revised:
+        reasons.append(as_utc_instant("ordered_at") >= F.col("since"))
+    facts = facts.withColumn("is_affected", F.lit(False))
+    for key, marks in zip(_PARENT_KEYS.values(), all_marks, strict=True):
+        marked = facts.join(marks, key, "left")
+        facts = marked.withColumn("is_affected", any_of(reasons)).drop("is_gone", "since")
+    return facts.where("is_affected")
+
 
 def affected_lines(
     writer: Writer,
@@ -39,28 +87,12 @@ def affected_lines(
     `shop` is the shop after the changes. A changed customer or product only matters if it is gone,
     which ends its sales, or if it is back, in which case its lines are waiting as orphans. So
     repricing a best seller touches no fact. Facts that name versions are also affected by the
-    changes in `revised` that happened by their order time. The facts are read once.
+    changes in `revised` that happened by their order time. The facts are read once at most.
     """
-    sellable = shop.products.join(shop.categories, "category_id", "left_semi")
-    facts, reasons = writer.read(star.facts), []
-    for table, key, present in (
-        (CUSTOMERS, "customer_key", shop.customers),
-        (PRODUCTS, "product_key", sellable),
-    ):
-        gone, since = f"{key}_is_gone", f"{key}_revised_at"
-        events = changed[table].join(present, table.id, "left_anti").withColumn(gone, F.lit(True))
-        reasons.append(F.col(gone))
-        if revised:
-            times = revised[table].select(table.id, F.col("changed_at").alias(since))
-            events = events.unionByName(times, allowMissingColumns=True)
-            reasons.append(as_utc_instant("ordered_at") >= F.col(since))
-        by_key = events.groupBy(F.col(table.id).alias(key))
-        marks = by_key.agg(*(F.min(name).alias(name) for name in events.columns[1:]))
-        facts = join_summary(facts, marks, key, "left")
     suspects = [
         changed[LINES],
         picked_out(shop.lines, changed[ORDERS]),
-        facts.where(any_of(reasons)),
+        facts_of_changed_parents(writer.read(star.facts), shop, changed, revised or {}),
         writer.read(ORPHAN_LINES),
     ]
     return stack(rows.select(LINE_ID) for rows in suspects)

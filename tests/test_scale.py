@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from shopmart.functions.times import date_key
 from shopmart.jobs import layouts
 from shopmart.jobs.checkout import GUARDED_LINES
 from shopmart.jobs.replication import replicate
@@ -22,14 +23,14 @@ from shopmart.operators.joins import (
 from shopmart.operators.sequences import numbered
 from shopmart.plans.orders import orders_in_year
 from shopmart.runtime.scratch import stage
-from shopmart.schema.shop import FEEDS, LINE_CHANGES, LINES
+from shopmart.schema.shop import CUSTOMERS, FEEDS, LINE_CHANGES, LINES, PRODUCTS
 from shopmart.schema.star import FACT_SALES
 from shopmart.sources import partitions
 from shopmart.sources.shop import open_shop
 from shopmart.sources.store import Store
 from shopmart.sources.writes import read_matching, unseen
 from shopmart.warehouse.access import ask_warehouse
-from shopmart.warehouse.corrections import affected_lines
+from shopmart.warehouse.corrections import affected_lines, facts_of_changed_parents
 from shopmart.warehouse.extract import lines_above, resolve_lines
 from shopmart.warehouse.reports import facts_with, loaded_star
 from shopmart.warehouse.star import STAR
@@ -192,3 +193,26 @@ def test_a_month_is_read_from_its_own_partition(spark, sample_shop):
     statement = "SELECT * FROM fact_sales WHERE date_key BETWEEN :first AND :last"
     asked = ask_warehouse(warehouse, statement, {"first": 20250501, "last": 20250531})
     assert rows_scanned(asked) == count
+
+
+def test_a_batch_that_removes_no_parent_leaves_older_facts_unread(spark, sample_shop, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    shop = open_shop(spark, sample_shop)
+    customer = shop.customers.first().customer_id
+    hourly = spark.range(ROWS, numPartitions=8).selectExpr(
+        f"{customer}L AS customer_key",
+        "id AS product_key",
+        "timestampadd(HOUR, -id, TIMESTAMP_NTZ'2026-10-01 05:00:00') AS ordered_at",
+    )
+    facts = hourly.withColumn("date_key", date_key("ordered_at"))
+    changed = {table: spark.range(0).toDF(table.id) for table in (CUSTOMERS, PRODUCTS)}
+    moved = spark.sql(f"SELECT {customer}L customer_id, TIMESTAMP'2026-09-30 23:00:00Z' changed_at")
+
+    found = facts_of_changed_parents(stage(facts), shop, changed, {CUSTOMERS: moved})
+    assert sorted(row.product_key for row in found.collect()) == list(range(7))
+    assert "(date_key,20260930)" in executed_plan(found).toString()
+    assert facts_of_changed_parents(stage(facts), shop, changed, {}).inputFiles() == []
+
+    changed[PRODUCTS] = spark.range(-5, -4).toDF(PRODUCTS.id)
+    old = facts.withColumn("product_key", F.col("product_key") - ROWS)
+    assert facts_of_changed_parents(old, shop, changed, {CUSTOMERS: moved}).count() == 8
