@@ -42,6 +42,7 @@ _TILES_WORTH_A_COUNT = 4
 _ROUNDING_SLACK = 1e-6
 _HEADS_TRIED_FIRST = 3
 _SHINGLES_AT_ONCE = 4096
+_TILE = ("task", "group", "low", "high")
 
 
 @dataclass(frozen=True)
@@ -222,13 +223,11 @@ def _thinned(
     return stage(lacking_key(members, crowded).union(left.select(*members.columns)))
 
 
-def _confirmed_links(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, tile_shingles: int
-) -> DataFrame:
-    """Compare the probes of each group with all its members.
+def _tiles(members: DataFrame, texts: DataFrame, tile_shingles: int) -> DataFrame:
+    """Bring the probes of each group together with all its members, and name each tile's `task`.
 
-    Probes and other members are each dealt into chunks. A tile is two chunks, at least one of
-    them of probes. A group of probes alone gets an empty chunk of others.
+    Probes and other members are each dealt into chunks. A tile is two chunks, `low` and `high`, at
+    least one of them of probes. A group of probes alone gets an empty chunk of others.
     """
     is_probe = F.col("is_probe")
     chunk_counts = members.groupBy("group").agg(
@@ -238,13 +237,28 @@ def _confirmed_links(
     probes, others, draw = F.col("probes"), F.coalesce("others", F.lit(1)), F.xxhash64("doc_id")
     chunk = F.when(is_probe, F.pmod(draw, probes)).otherwise(probes + F.pmod(draw, others))
     partners = F.sequence(F.lit(0), F.when(is_probe, probes + others).otherwise(probes) - 1)
+    # A group's tiles go round the tasks in turn; hashing would give some several full ones.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    low, high = F.col("low"), F.col("high")
+    earlier_tiles = F.shiftright(low * (2 * (probes + others) - low - 1), 1) + high - low - 1
     return (
         join_summary(members, chunk_counts, "group")
         .join(texts, "doc_id")
         .withColumn("partner", F.explode(F.array_remove(partners, chunk)))
         .withColumns({"low": F.least(chunk, "partner"), "high": F.greatest(chunk, "partner")})
-        .select("group", "low", "high", "component", "is_probe", "text")
-        .groupBy("group", "low", "high")
+        .withColumn("task", F.pmod(F.hash("group") + earlier_tiles, F.lit(tasks)).cast("int"))
+        .select(*_TILE, "component", "is_probe", "text")
+        .repartitionById(tasks, "task")
+    )
+
+
+def _confirmed_links(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, tile_shingles: int
+) -> DataFrame:
+    """Compare the probes of each group with all its members."""
+    return (
+        _tiles(members, texts, tile_shingles)
+        .groupBy(*_TILE)
         .applyInArrow(lambda tile: similarity.spanning_links(tile), "doc_id long, component long")
     )
 
