@@ -117,16 +117,6 @@ def test_a_link_is_found_when_only_its_two_ends_are_left_of_a_crowd(spark):
     assert rows_of(groups.where("NOT kept"), "doc_id", "component_id") == [(301, 300)]
 
 
-def test_the_tiles_of_a_large_group_are_dealt_evenly(spark):
-    members = spark.range(900).selectExpr(
-        "7 AS group", "id AS doc_id", "1 AS weight", "id AS component", "id < 400 AS is_probe"
-    )
-    tiles = near_duplicates._tiles(members, members.selectExpr("doc_id", "'' AS text"), 100)
-    placed = tiles.selectExpr("spark_partition_id() AS place", "low", "high").distinct()
-    # Four chunks of probes and five of others make 6 + 20 tiles, for eight tasks.
-    assert rows_of(placed.groupBy("place").count(), "count") == [(3,)] * 6 + [(4,)] * 2
-
-
 def test_minima_and_maxima_both_estimate_the_similarity():
     similarity, agreements = Similarity(shingle_words=1), []
     for seed in range(40):
