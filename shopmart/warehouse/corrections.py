@@ -1,6 +1,6 @@
 """What the watermark load never sees: cancellations, edits, deletes and ids that appear late."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 from logging import getLogger
@@ -12,6 +12,7 @@ from shopmart.functions.conditions import any_of, first_label
 from shopmart.functions.times import as_utc_instant, clock_in_zone, date_key
 from shopmart.operators.changes import apply_net_changes, net_changes
 from shopmart.operators.joins import picked_out, stack
+from shopmart.operators.sieve import FEW_KEYS, Sieve
 from shopmart.runtime.scratch import scratch_scope, stage, stage_measured
 from shopmart.runtime.session import side_by_side
 from shopmart.schema.shop import CUSTOMERS, FEEDS, LINES, ORDERS, PRODUCTS
@@ -45,6 +46,21 @@ def _parent_marks(
     return stage_measured(marks, gone=F.count_if("is_gone"), first_day=first_day)
 
 
+def _recent_or_of_gone_parents(
+    facts: DataFrame, all_marks: Sequence[DataFrame], extents: Sequence[dict]
+) -> DataFrame:
+    """At least the facts since the earliest revision, and those of a parent that is gone."""
+    days = [extent["first_day"] for extent in extents if extent["first_day"] is not None]
+    flagged, reasons = facts, [F.col("date_key") >= day for day in days]
+    for key, marks, extent in zip(_PARENT_KEYS.values(), all_marks, extents, strict=True):
+        sieve = Sieve.of(marks.where("is_gone").select(key), extent["gone"])
+        if not sieve:
+            return facts
+        flagged = sieve.flagged(flagged, f"_gone_{key}")
+        reasons.append(F.col(f"_gone_{key}"))
+    return flagged.where(any_of(reasons)).select(*facts.columns)
+
+
 def facts_of_changed_parents(
     facts: DataFrame,
     shop: Shop,
@@ -64,6 +80,8 @@ def facts_of_changed_parents(
     if not any(extent["gone"] for extent in extents):
         days = [extent["first_day"] for extent in extents if extent["count"]]
         facts = facts.where(F.col("date_key") >= min(days)) if days else facts.limit(0)
+    elif sum(extent["count"] for extent in extents) > FEW_KEYS:
+        facts = _recent_or_of_gone_parents(facts, all_marks, extents)
 
     reasons = [F.col("is_affected"), F.col("is_gone")]
     if revised:
