@@ -25,7 +25,6 @@ from shopmart.schema.star import DIM_DATE, FACT_SALES
 from shopmart.schema.table import Field
 from shopmart.sources.shop import Shop, open_shop
 from shopmart.sources.store import Store, Transaction
-from shopmart.sources.writes import insert
 from shopmart.streaming.inbox import Inbox, replay
 from shopmart.warehouse.corrections import affected_lines, restate_lines
 from shopmart.warehouse.extract import LINE_ID, Batch
@@ -51,11 +50,11 @@ HISTORY_STAR = Star(VERSIONED_FACTS, {DIM_DATE: date_rows})
 
 
 def _store_first_facts(txn: Transaction, shop: Shop) -> None:
-    batch = Batch.of(shop, shop.lines)
+    batch = Batch.of(shop, shop.lines, HISTORY_STAR.has_categories)
     report_orphans(txn, batch)
     HISTORY_STAR.store_dimensions(txn, shop, batch)
     facts = batch.sales.withColumns({version: F.lit(1) for _, version in LINKS.values()})
-    insert(txn, VERSIONED_FACTS, facts, [LINE_ID], row_count=batch.sale_count)
+    HISTORY_STAR.insert_facts(txn, facts, batch.sale_count)
 
 
 def start_history_star(shop: Shop, store: Store) -> None:

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from shopmart.operators import sieve
 from shopmart.operators.edits import differing_rows
-from shopmart.operators.joins import picked_out
+from shopmart.operators.joins import picked_out, with_usual_flag
 from shopmart.runtime.scratch import stage
 from shopmart.schema import shop as tables
 from shopmart.schema.star import FACT_SALES
 from shopmart.sources import partitions
 from shopmart.sources.shop import Shop
+from shopmart.sources.writes import Upserted, upsert
 from shopmart.warehouse import corrections
+from shopmart.warehouse.load import load_warehouse
+from tests.rows import values
 
 ROWS = 120_000
 
@@ -127,3 +130,29 @@ def test_the_facts_of_removed_parents_are_found_without_shuffling_the_rest(spark
     with traffic(spark) as seen:
         assert corrections.facts_of_changed_parents(facts, shop, changed, {}).count() == 5800 + 58
     assert seen.shuffled_rows < ROWS / 2
+
+
+def test_a_usual_flag_equals_a_left_join_with_null_absent_and_repeated_keys(spark):
+    rows = spark.createDataFrame([(key,) for key in (None, 1, 1, 2, 3, 4, 5, 6)], "key int")
+    flags = [(None, True), (1, True), (2, False), (3, None), (4, True), (4, True), (5, True)]
+    parents = spark.createDataFrame([*flags, (5, False)], "key int, flag boolean")
+    found = with_usual_flag(rows, parents, "key", "flag")
+    assert values(found) == values(rows.join(parents, "key", "left"))
+
+
+def test_a_load_shuffles_lines_only_to_join_orders_to_number_and_to_arrange_them(shop, store):
+    with traffic(store.spark) as seen:
+        assert load_warehouse(shop, store).fact_rows == ROWS
+    assert seen.shuffled_rows < 3.7 * ROWS
+
+
+def test_a_replay_shuffles_unchanged_rows_once_on_each_side(spark, store):
+    with store.transaction() as txn:
+        txn.copy(FACT_SALES, generated(spark, FACT_SALES, date_key=1))
+    edits = {"quantity": "nullif(sign(id % 20), 0)", "order_item_id": f"nullif(id, {ROWS + 2})"}
+    again = generated(spark, FACT_SALES, ROWS + 2, date_key=1, **edits)
+    with traffic(spark) as seen, store.transaction() as txn:
+        done = upsert(txn, FACT_SALES, again, on="order_item_id", overwrite=["quantity"])
+    assert done == Upserted(inserted=2, updated=ROWS // 20, kept=ROWS - ROWS // 20)
+    assert differing_rows(store.read(FACT_SALES), again).isEmpty()
+    assert seen.shuffled_rows < 3 * ROWS
