@@ -13,7 +13,7 @@ from shopmart.functions.times import as_utc_instant, clock_in_zone, date_key
 from shopmart.operators.changes import apply_net_changes, net_changes
 from shopmart.operators.joins import picked_out, stack
 from shopmart.operators.sieve import FEW_KEYS, Sieve
-from shopmart.runtime.scratch import scratch_scope, stage, stage_measured
+from shopmart.runtime.scratch import packed, scratch_scope, stage, stage_measured
 from shopmart.runtime.session import side_by_side
 from shopmart.schema.shop import CUSTOMERS, FEEDS, LINES, ORDERS, PRODUCTS
 from shopmart.schema.star import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, ORPHAN_LINES
@@ -131,8 +131,8 @@ def restate_lines(
     Surviving facts keep their `sale_key`. `enrich` adds the fact columns that do not come from the
     line itself.
     """
-    line_ids = stage(line_ids.distinct())
-    batch = Batch.of_few(shop, picked_out(shop.lines, line_ids))
+    line_ids = stage(line_ids.distinct(), packed)
+    batch = Batch.of_few(shop, picked_out(shop.lines, line_ids), star.has_categories)
     settled = line_ids.join(batch.orphans, LINE_ID, "left_anti")
     unsold = line_ids.join(batch.sales, LINE_ID, "left_anti")
     facts, *_ = side_by_side(
@@ -156,7 +156,7 @@ def correct_warehouse(
     """
 
     def reduce_feed(table: Table) -> DataFrame:
-        return stage(net_changes(shop.read(FEEDS[table]), table.id, table.columns))
+        return stage(net_changes(shop.read(FEEDS[table]), table.id, table.columns), packed)
 
     with scratch_scope(warehouse.spark), warehouse.transaction() as txn:
         star.create(txn)

@@ -156,3 +156,10 @@ def test_a_replay_shuffles_unchanged_rows_once_on_each_side(spark, store):
     assert done == Upserted(inserted=2, updated=ROWS // 20, kept=ROWS - ROWS // 20)
     assert differing_rows(store.read(FACT_SALES), again).isEmpty()
     assert seen.shuffled_rows < 3 * ROWS
+
+
+def test_applying_a_feed_leaves_unchanged_rows_unshuffled(spark, shop):
+    with traffic(spark) as seen:
+        quantities = values(shop.after_changes(tables.LINES).lines.groupBy("quantity").count())
+    assert quantities == [(1, ROWS - ROWS // 20), (2, ROWS // 20)]
+    assert seen.shuffled_rows < ROWS / 2
