@@ -7,7 +7,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from shopmart.operators import sieve
+from shopmart.operators import constraints, grouping, sieve
 from shopmart.operators.edits import differing_rows
 from shopmart.operators.joins import picked_out, with_usual_flag
 from shopmart.runtime.scratch import stage
@@ -163,3 +163,12 @@ def test_applying_a_feed_leaves_unchanged_rows_unshuffled(spark, shop):
         quantities = values(shop.after_changes(tables.LINES).lines.groupBy("quantity").count())
     assert quantities == [(1, ROWS - ROWS // 20), (2, ROWS // 20)]
     assert seen.shuffled_rows < ROWS / 2
+
+
+def test_unique_columns_are_checked_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 10_000)
+    rows = generated(spark, tables.CATEGORIES, name="greatest(id, 3)")
+    with traffic(spark) as seen:
+        counts = values(constraints.violation_counts([tables.CATEGORIES], lambda _: rows))
+    assert [row[1:] for row in counts if row[2]] == [("name:unique", 3)]
+    assert seen.rows_per_task <= 10_000
