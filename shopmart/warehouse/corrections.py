@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.functions.conditions import any_of, first_label
+from shopmart.functions.money import line_revenue
 from shopmart.functions.times import as_utc_instant, clock_in_zone, date_key
 from shopmart.operators.changes import apply_net_changes, net_changes
 from shopmart.operators.joins import picked_out, stack
@@ -176,20 +177,21 @@ def correct_warehouse(
 
 def fact_drift(facts: DataFrame, shop: Shop) -> DataFrame:
     """The lines on which facts and shop disagree: a 'missing', 'extra' or 'changed' fact."""
-    compared = F.struct(*(name for name in FACT_SALES.attributes if name != LINE_ID))
-    sales = sales_of(resolve_lines(shop, shop.lines))
-    paired = facts.select(LINE_ID, compared.alias("stored")).join(
-        sales.select(LINE_ID, compared.alias("source")), LINE_ID, "full"
+    compared = [name for name in FACT_SALES.attributes if name != LINE_ID]
+    stored = facts.select(LINE_ID, *(F.col(name).alias(f"stored_{name}") for name in compared))
+    # The source's revenue follows from other columns, so it is worked out after the shuffle.
+    sales = sales_of(resolve_lines(shop, shop.lines, with_category=False)).drop("revenue")
+    paired = (
+        stored.withColumn("is_stored", F.lit(True))
+        .join(sales.withColumn("is_sale", F.lit(True)), LINE_ID, "full")
+        .withColumn("revenue", line_revenue())
     )
-    stored, source = F.col("stored"), F.col("source")
+    differs = any_of(~F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in compared)
     drift = first_label(
-        {"missing": stored.isNull(), "extra": source.isNull(), "changed": stored != source}
+        {"missing": F.isnull("is_stored"), "extra": F.isnull("is_sale"), "changed": differs}
     )
     return paired.where(drift.isNotNull()).select(
-        LINE_ID,
-        drift.alias("drift"),
-        stored["revenue"].alias("stored_revenue"),
-        source["revenue"].alias("source_revenue"),
+        LINE_ID, drift.alias("drift"), "stored_revenue", F.col("revenue").alias("source_revenue")
     )
 
 

@@ -172,3 +172,14 @@ def test_unique_columns_are_checked_in_tasks_of_bounded_size(spark, monkeypatch)
         counts = values(constraints.violation_counts([tables.CATEGORIES], lambda _: rows))
     assert [row[1:] for row in counts if row[2]] == [("name:unique", 3)]
     assert seen.rows_per_task <= 10_000
+
+
+def test_drift_is_found_without_shuffling_lines_by_product(spark, shop, store):
+    load_warehouse(shop, store)
+    lines = shop.lines.withColumn("quantity", F.expr("if(order_item_id = 7, 3, 1)"))
+    edited = shop.replacing({tables.LINES: lines.where("order_item_id != 8")})
+    facts = store.read(FACT_SALES).where("order_item_id != 9")
+    with traffic(spark) as seen:
+        found = values(corrections.fact_drift(facts, edited))
+    assert found == [(7, "changed", 1, 3), (8, "extra", 1, None), (9, "missing", None, 1)]
+    assert seen.shuffled_rows < 3.5 * ROWS
