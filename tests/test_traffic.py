@@ -183,3 +183,13 @@ def test_drift_is_found_without_shuffling_lines_by_product(spark, shop, store):
         found = values(corrections.fact_drift(facts, edited))
     assert found == [(7, "changed", 1, 3), (8, "extra", 1, None), (9, "missing", None, 1)]
     assert seen.shuffled_rows < 3.5 * ROWS
+
+
+def test_a_composite_key_is_checked_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 10_000)
+    hot = "if(id % 2 = 0, 0, id)"
+    lines = generated(spark, tables.LINES, order_id=hot, product_id=f"nullif({hot}, 5)")
+    with traffic(spark) as seen:
+        found = values(constraints.key_violations(lines, ["order_id", "product_id"]))
+    assert found == [(0, 0, ROWS // 2, "repeated"), (5, None, 1, "null")]
+    assert seen.rows_per_task <= 10_000
