@@ -18,6 +18,7 @@ from shopmart.sources.shop import Shop
 from shopmart.sources.writes import Upserted, upsert
 from shopmart.warehouse import corrections
 from shopmart.warehouse.load import load_warehouse
+from shopmart.warehouse.waiting import load_with_waiting_lines
 from tests.rows import values
 
 ROWS = 120_000
@@ -193,3 +194,11 @@ def test_a_composite_key_is_checked_in_tasks_of_bounded_size(spark, monkeypatch)
         found = values(constraints.key_violations(lines, ["order_id", "product_id"]))
     assert found == [(0, 0, ROWS // 2, "repeated"), (5, None, 1, "null")]
     assert seen.rows_per_task <= 10_000
+
+
+def test_a_load_that_retries_orphans_does_not_shuffle_lines_by_product(shop, store):
+    early = shop.replacing({tables.PRODUCTS: shop.products.where("product_id != 7")})
+    with traffic(store.spark) as seen:
+        outcomes = values(load_with_waiting_lines(early, store).groupBy("outcome").count())
+    assert outcomes == [("loaded", ROWS - 60), ("waiting", 60)]
+    assert seen.shuffled_rows < 3.7 * ROWS
