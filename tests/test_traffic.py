@@ -18,6 +18,7 @@ from shopmart.sources.shop import Shop
 from shopmart.sources.writes import Upserted, upsert
 from shopmart.warehouse import corrections
 from shopmart.warehouse.load import load_warehouse
+from shopmart.warehouse.reports import quarterly_sales
 from shopmart.warehouse.waiting import load_with_waiting_lines
 from tests.rows import values
 
@@ -202,3 +203,14 @@ def test_a_load_that_retries_orphans_does_not_shuffle_lines_by_product(shop, sto
         outcomes = values(load_with_waiting_lines(early, store).groupBy("outcome").count())
     assert outcomes == [("loaded", ROWS - 60), ("waiting", 60)]
     assert seen.shuffled_rows < 3.7 * ROWS
+
+
+def test_distinct_orders_are_counted_in_as_many_tasks_as_the_facts_need(shop, store, monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 1000)
+    load_warehouse(shop, store)
+    report = quarterly_sales(store)
+    figures = [(row.order_count, row.units, row.revenue) for row in report.collect()]
+    assert list(map(sum, zip(*figures, strict=True))) == [6000, ROWS, ROWS]
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    tasks = max(ROWS // 1000, store.spark.sparkContext.defaultParallelism)
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan
