@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.runtime import filesystem
-from shopmart.runtime.scratch import scratch_path, scratch_scope
+from shopmart.runtime.scratch import packed, scratch_path, scratch_scope
 from shopmart.runtime.session import side_by_side
 from shopmart.schema.table import Table
 from shopmart.sources.shop import Shop
@@ -89,7 +89,7 @@ def replay(
 
     def pack(table: Table) -> None:
         parts = _in_deliveries(shop.read(table), table, deliveries)
-        parts.write.partitionBy("delivery").parquet(f"{outbox}/{table.name}")
+        packed(parts.write).partitionBy("delivery").parquet(f"{outbox}/{table.name}")
         filesystem.make_folder(spark, f"{inbox.folder}/{table.name}")
 
     side_by_side(spark, [partial(pack, table) for table in tables])

@@ -21,7 +21,8 @@ def load_arriving_lines(inbox: Inbox, shop: Shop, warehouse: Warehouse, star: St
 
     def load(arrived: Shop, _: int) -> None:
         with warehouse.transaction() as txn:
-            store_batch(shop, txn, Batch.of_few(shop, arrived.lines.distinct()), star)
+            batch = Batch.of_few(shop, arrived.lines.distinct(), star.has_categories)
+            store_batch(shop, txn, batch, star)
 
     inbox.consume([LINES], load)
 

@@ -16,6 +16,7 @@ from shopmart.schema.star import FACT_SALES
 from shopmart.sources import partitions
 from shopmart.sources.shop import Shop
 from shopmart.sources.writes import Upserted, upsert
+from shopmart.streaming.inbox import replay
 from shopmart.warehouse import corrections
 from shopmart.warehouse.load import load_warehouse
 from shopmart.warehouse.reports import quarterly_sales
@@ -214,3 +215,11 @@ def test_distinct_orders_are_counted_in_as_many_tasks_as_the_facts_need(shop, st
     plan = report._jdf.queryExecution().executedPlan().toString()
     tasks = max(ROWS // 1000, store.spark.sparkContext.defaultParallelism)
     assert f", {tasks}), REPARTITION_BY_NUM" in plan
+
+
+def test_a_replay_delivers_rising_ids_in_less_than_a_byte_each(spark):
+    lines = generated(spark, tables.LINES)
+    with traffic(spark) as seen:
+        list(replay(spark, Shop(lambda _: lines), tables.LINES))
+    assert seen.written_rows == ROWS
+    assert seen.written_bytes < 3 * ROWS
