@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.times import instant
 from shopmart.operators.changes import is_delete, net_changes
-from shopmart.runtime.scratch import stage_measured
+from shopmart.runtime.scratch import packed, stage_measured
 from shopmart.runtime.session import side_by_side
 from shopmart.schema.shop import LINE_CHANGES, LINES
 from shopmart.schema.table import Field, Table
@@ -46,7 +46,7 @@ def _not_yet_overtaken(txn: Transaction, table: Table, changes: DataFrame) -> Da
 
 def replicate(txn: Transaction, table: Table, changes: DataFrame) -> Replicated:
     """Merge a batch of changes into a stored table. Batches may repeat and come in any order."""
-    fresh, measured = stage_measured(_not_yet_overtaken(txn, table, changes))
+    fresh, measured = stage_measured(_not_yet_overtaken(txn, table, changes), packed)
     done = Replicated(
         keys=fresh.select(table.id),
         removed=read_matching(txn, table, fresh.select(table.id)),

@@ -68,7 +68,7 @@ def start_order_totals(store: Store, orders: DataFrame) -> None:
         {"total_amount": or_zero("revenue"), "line_count": F.zeroifnull("line_count")}
     )
     with store.transaction() as txn:
-        txn.append(ORDER_TOTALS, totals)
+        txn.append(ORDER_TOTALS, totals, orders.count())
 
 
 def start_product_totals(store: Store) -> None:

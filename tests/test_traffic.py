@@ -7,6 +7,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from shopmart.jobs import totals
 from shopmart.operators import constraints, grouping, sieve
 from shopmart.operators.edits import differing_rows
 from shopmart.operators.joins import picked_out, with_usual_flag
@@ -223,3 +224,16 @@ def test_a_replay_delivers_rising_ids_in_less_than_a_byte_each(spark):
         list(replay(spark, Shop(lambda _: lines), tables.LINES))
     assert seen.written_rows == ROWS
     assert seen.written_bytes < 3 * ROWS
+
+
+def test_order_totals_are_written_once_and_adjusted_from_changed_lines(shop, store, monkeypatch):
+    with store.transaction() as txn:
+        txn.copy(tables.LINES, shop.lines)
+    with monkeypatch.context() as patch, traffic(store.spark) as first:
+        patch.setattr(partitions, "PARTITION_ROWS", 2000)
+        totals.start_order_totals(store, shop.orders)
+    assert first.written_rows == 6000
+    with traffic(store.spark) as seen:
+        totals.apply_line_changes(store, shop.read(tables.LINE_CHANGES))
+    assert seen.shuffled_rows < ROWS
+    assert values(store.read(totals.ORDER_TOTALS).agg(F.sum("total_amount"))) == [(126_000,)]
