@@ -47,7 +47,6 @@ def traffic(spark):
     ids = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
     stages = list(map(context._jsc.sc().statusStore().lastStageAttempt, ids))
     seen.shuffled_rows = sum(each.shuffleWriteRecords() for each in stages)
-    seen.shuffled_bytes = sum(each.shuffleWriteBytes() for each in stages)
     seen.written_rows = sum(each.outputRecords() for each in stages)
     seen.written_bytes = sum(each.outputBytes() for each in stages)
     seen.rows_per_task = max(each.shuffleReadRecords() / max(each.numTasks(), 1) for each in stages)
@@ -237,3 +236,16 @@ def test_order_totals_are_written_once_and_adjusted_from_changed_lines(shop, sto
         totals.apply_line_changes(store, shop.read(tables.LINE_CHANGES))
     assert seen.shuffled_rows < ROWS
     assert values(store.read(totals.ORDER_TOTALS).agg(F.sum("total_amount"))) == [(126_000,)]
+
+
+def test_a_large_later_load_is_written_once_and_earlier_rows_are_found(spark, store, monkeypatch):
+    monkeypatch.setattr(partitions, "PARTITION_ROWS", 190)
+    lines = generated(spark, tables.LINES, 1000)
+    is_early = F.expr("order_item_id <= 210 AND order_item_id % 7 = 0")
+    with store.transaction() as txn:
+        txn.append(tables.LINES, lines.where(is_early))
+    with traffic(spark) as seen, store.transaction() as txn:
+        txn.append(tables.LINES, lines.where(~is_early), 970)
+    assert seen.written_rows == 970
+    assert max(each.rows for each in store.tables[tables.LINES.name].partitions) <= 380
+    assert store.between(tables.LINES, 200, 400).count() == 201
