@@ -7,8 +7,9 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from shopmart.jobs import totals
-from shopmart.operators import constraints, grouping, sieve
+from shopmart.jobs import checkout, totals
+from shopmart.operators import bitmap, constraints, grouping, sieve
+from shopmart.operators.bitmap import IdBitmap
 from shopmart.operators.edits import differing_rows
 from shopmart.operators.joins import picked_out, with_usual_flag
 from shopmart.runtime.scratch import stage
@@ -249,3 +250,60 @@ def test_a_large_later_load_is_written_once_and_earlier_rows_are_found(spark, st
     assert seen.written_rows == 970
     assert max(each.rows for each in store.tables[tables.LINES.name].partitions) <= 380
     assert store.between(tables.LINES, 200, 400).count() == 201
+
+
+def test_requests_are_not_shuffled_to_find_the_few_that_are_late_or_refused(spark, shop, store):
+    columns = {
+        "checkout_id": "(id - 1) div 20",
+        "customer_id": 1,
+        "product_id": "if(id = 7, -1, 1 + id % 2000)",
+        "status": "'paid'",
+        "ordered_at": "'2026-01-01 10:00:00'",
+    }
+    requests = generated(spark, tables.STAGED_LINES, **columns)
+    with traffic(spark) as seen:
+        checkout.place_orders(store, shop, requests)
+    refused = values(store.read(checkout.REFUSED_REQUESTS), "request_id", "reason")
+    assert refused == [(request, "unknown_product") for request in range(1, 21)]
+    assert store.row_count(tables.LINES) == ROWS - 20
+    assert seen.shuffled_rows < 6 * ROWS
+
+
+def test_a_bitmap_numbers_ids_across_gaps_signs_and_full_pages(spark):
+    ids = [-(2**63), *range(-9000, 9000), *range(2**40, 2**40 + 9000, 7), 2**63 - 1]
+    rows = spark.createDataFrame([(id_,) for id_ in reversed(ids)], "id bigint")
+    numbered = IdBitmap.of(rows, "id").numbered(rows, "number", after=2**33)
+    assert sorted(numbered.collect()) == [(id_, 2**33 + n) for n, id_ in enumerate(ids, start=1)]
+
+
+def test_a_bitmap_carries_its_count_across_many_pages(spark):
+    rows = spark.range(ROWS).withColumn("key", F.expr("id div 60 * 100000 + id % 60"))
+    numbered = IdBitmap.of(rows, "key").numbered(rows, "number")
+    assert numbered.where("number = id + 1").count() == ROWS
+
+
+@pytest.mark.parametrize("key", ["nullif(id, 5)", "greatest(id, 1)", "id * 1000", "string(id)"])
+def test_there_is_no_bitmap_of_null_repeated_scattered_or_textual_ids(spark, key):
+    assert IdBitmap.of(spark.range(10_000).withColumn("key", F.expr(key)), "key") is None
+
+
+def test_a_bitmap_never_outgrows_its_bound(spark, monkeypatch):
+    monkeypatch.setattr(bitmap, "MOST_BYTES", 1000)
+    assert IdBitmap.of(spark.range(10_000), "id") is None
+
+
+def test_many_sales_get_their_keys_without_being_sorted(shop, store):
+    load_warehouse(shop.replacing({tables.LINES: shop.lines.where("order_item_id < 9")}), store)
+    later = shop.replacing({tables.LINES: shop.lines.where("order_item_id != 9")})
+    with traffic(store.spark) as seen:
+        load_warehouse(later, store)
+    in_turn = "sale_key = order_item_id - int(order_item_id > 9)"
+    assert store.read(FACT_SALES).where(in_turn).count() == ROWS - 1
+    assert seen.shuffled_rows < 2.8 * ROWS
+
+
+def test_many_sales_get_consecutive_keys_even_if_a_line_comes_twice(shop, store):
+    lines = shop.lines.union(shop.lines.where("order_item_id = 9"))
+    load_warehouse(shop.replacing({tables.LINES: lines}), store)
+    keys = store.read(FACT_SALES).agg(F.count_distinct("sale_key"), F.max("sale_key"))
+    assert values(keys) == [(ROWS + 1, ROWS + 1)]
