@@ -307,3 +307,18 @@ def test_many_sales_get_consecutive_keys_even_if_a_line_comes_twice(shop, store)
     load_warehouse(shop.replacing({tables.LINES: lines}), store)
     keys = store.read(FACT_SALES).agg(F.count_distinct("sale_key"), F.max("sale_key"))
     assert values(keys) == [(ROWS + 1, ROWS + 1)]
+
+
+@pytest.mark.parametrize("scattered", [False, True])
+def test_a_copy_is_shuffled_only_if_its_files_scatter_the_ranges(
+    shop, store, settings, monkeypatch, scattered
+):
+    monkeypatch.setattr(partitions, "PARTITION_ROWS", 10_000)
+    settings({"spark.sql.files.maxPartitionBytes": "4m"})
+    lines = stage(shop.lines.repartition(24)) if scattered else shop.lines
+    with traffic(store.spark) as seen, store.transaction() as txn:
+        assert txn.copy(tables.LINES, lines) == ROWS
+    assert seen.shuffled_rows == pytest.approx(ROWS if scattered else 0, abs=1000)
+    assert differing_rows(store.read(tables.LINES), lines).isEmpty()
+    some = store.between(tables.LINES, 54_001, 56_000)
+    assert some.count() == 2000 and len(some.inputFiles()) <= 2
