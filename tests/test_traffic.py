@@ -1,6 +1,7 @@
 """How much data the writes and checks move, and how much of it one task has to hold."""
 
 from contextlib import contextmanager
+from datetime import date
 from types import SimpleNamespace
 from uuid import uuid4
 
@@ -22,6 +23,7 @@ from shopmart.streaming.inbox import replay
 from shopmart.warehouse import corrections
 from shopmart.warehouse.load import load_warehouse
 from shopmart.warehouse.reports import quarterly_sales
+from shopmart.warehouse.runs import growing_shop
 from shopmart.warehouse.waiting import load_with_waiting_lines
 from tests.rows import values
 
@@ -322,3 +324,15 @@ def test_a_copy_is_shuffled_only_if_its_files_scatter_the_ranges(
     assert differing_rows(store.read(tables.LINES), lines).isEmpty()
     some = store.between(tables.LINES, 54_001, 56_000)
     assert some.count() == 2000 and len(some.inputFiles()) <= 2
+
+
+def test_the_first_line_of_a_day_is_found_without_shuffling_earlier_lines(spark):
+    day = "if(id > 110000, '2026-09-01', '2026-08-31')"
+    frames = {
+        tables.ORDERS: generated(spark, tables.ORDERS, ordered_at=day),
+        tables.LINES: generated(spark, tables.LINES, order_id=f"if(id = 500, {ROWS}, id)"),
+    }
+    with traffic(spark) as seen:
+        earlier, whole = growing_shop(Shop(frames.__getitem__), [date(2026, 9, 1)])
+    assert (earlier.lines.count(), whole.lines.count()) == (499, ROWS)
+    assert seen.shuffled_rows < ROWS / 2
