@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopmart.jobs import checkout, totals
+from shopmart.jobs.replication import replicate
 from shopmart.operators import bitmap, constraints, grouping, sieve
 from shopmart.operators.bitmap import IdBitmap
 from shopmart.operators.edits import differing_rows
@@ -17,7 +18,7 @@ from shopmart.runtime.scratch import stage
 from shopmart.schema import shop as tables
 from shopmart.schema.star import FACT_SALES
 from shopmart.sources import partitions
-from shopmart.sources.shop import Shop
+from shopmart.sources.shop import Shop, working_copy
 from shopmart.sources.writes import Upserted, upsert
 from shopmart.streaming.inbox import replay
 from shopmart.warehouse import corrections
@@ -336,3 +337,14 @@ def test_the_first_line_of_a_day_is_found_without_shuffling_earlier_lines(spark)
         earlier, whole = growing_shop(Shop(frames.__getitem__), [date(2026, 9, 1)])
     assert (earlier.lines.count(), whole.lines.count()) == (499, ROWS)
     assert seen.shuffled_rows < ROWS / 2
+
+
+def test_copying_a_table_and_applying_its_feed_never_shuffles_it_whole(spark, shop):
+    with traffic(spark) as seen:
+        store = working_copy(spark, shop, None, tables.LINES)
+        for in_batch in ("change_id % 2 = 0", "change_id % 2 = 1"):
+            with store.transaction() as txn:
+                replicate(txn, tables.LINES, shop.read(tables.LINE_CHANGES).where(in_batch))
+    expected = shop.lines.withColumn("quantity", F.expr("if(order_item_id % 20 = 0, 2, 1)"))
+    assert differing_rows(store.read(tables.LINES), expected).isEmpty()
+    assert seen.shuffled_rows < ROWS
