@@ -25,6 +25,7 @@ from shopmart.warehouse import corrections
 from shopmart.warehouse.load import load_warehouse
 from shopmart.warehouse.reports import quarterly_sales
 from shopmart.warehouse.runs import growing_shop
+from shopmart.warehouse.star import customer_rows
 from shopmart.warehouse.waiting import load_with_waiting_lines
 from tests.rows import values
 
@@ -348,3 +349,17 @@ def test_copying_a_table_and_applying_its_feed_never_shuffles_it_whole(spark, sh
     expected = shop.lines.withColumn("quantity", F.expr("if(order_item_id % 20 = 0, 2, 1)"))
     assert differing_rows(store.read(tables.LINES), expected).isEmpty()
     assert seen.shuffled_rows < ROWS
+
+
+def test_dimension_rows_are_fetched_without_shuffling_those_that_did_not_sell(spark, shop):
+    large = shop.replacing(
+        {
+            tables.CUSTOMERS: generated(spark, tables.CUSTOMERS),
+            tables.PRODUCTS: generated(spark, tables.PRODUCTS, category_id=1),
+        }
+    )
+    sold = spark.range(1, ROWS, 20)
+    for rows_of, key in ((customer_rows, "customer_key"),):
+        with traffic(spark) as seen:
+            assert values(rows_of(large, sold.toDF(key)), key) == values(sold)
+        assert seen.shuffled_rows < ROWS / 2
