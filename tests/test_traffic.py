@@ -25,7 +25,7 @@ from shopmart.warehouse import corrections
 from shopmart.warehouse.load import load_warehouse
 from shopmart.warehouse.reports import quarterly_sales
 from shopmart.warehouse.runs import growing_shop
-from shopmart.warehouse.star import customer_rows
+from shopmart.warehouse.star import customer_rows, product_rows
 from shopmart.warehouse.waiting import load_with_waiting_lines
 from tests.rows import values
 
@@ -359,7 +359,7 @@ def test_dimension_rows_are_fetched_without_shuffling_those_that_did_not_sell(sp
         }
     )
     sold = spark.range(1, ROWS, 20)
-    for rows_of, key in ((customer_rows, "customer_key"),):
+    for rows_of, key in ((customer_rows, "customer_key"), (product_rows, "product_key")):
         with traffic(spark) as seen:
             assert values(rows_of(large, sold.toDF(key)), key) == values(sold)
         assert seen.shuffled_rows < ROWS / 2
