@@ -52,6 +52,7 @@ def traffic(spark):
     ids = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
     stages = list(map(context._jsc.sc().statusStore().lastStageAttempt, ids))
     seen.shuffled_rows = sum(each.shuffleWriteRecords() for each in stages)
+    seen.shuffled_bytes = sum(each.shuffleWriteBytes() for each in stages)
     seen.written_rows = sum(each.outputRecords() for each in stages)
     seen.written_bytes = sum(each.outputBytes() for each in stages)
     seen.rows_per_task = max(each.shuffleReadRecords() / max(each.numTasks(), 1) for each in stages)
@@ -363,3 +364,19 @@ def test_dimension_rows_are_fetched_without_shuffling_those_that_did_not_sell(sp
         with traffic(spark) as seen:
             assert values(rows_of(large, sold.toDF(key)), key) == values(sold)
         assert seen.shuffled_rows < ROWS / 2
+
+
+def test_columns_that_complete_appended_rows_stay_out_of_the_shuffle(spark, store):
+    facts = generated(spark, FACT_SALES, sale_key="xxhash64(id)", date_key="id % 3 * 100")
+    with traffic(spark) as whole, store.transaction() as txn:
+        txn.append(FACT_SALES, facts, ROWS)
+
+    def complete(rows):
+        return rows.withColumn("sale_key", F.xxhash64("order_item_id"))
+
+    with traffic(spark) as completed, store.transaction() as txn:
+        txn.drop(FACT_SALES)
+        txn.append(FACT_SALES, facts.drop("sale_key"), ROWS, complete)
+    assert differing_rows(store.read(FACT_SALES), facts).isEmpty()
+    assert [(store.highest_id(FACT_SALES),)] == values(facts.agg(F.max("sale_key")))
+    assert completed.shuffled_bytes < whole.shuffled_bytes - 4 * ROWS
