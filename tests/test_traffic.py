@@ -16,7 +16,7 @@ from shopmart.operators.edits import differing_rows
 from shopmart.operators.joins import picked_out, with_usual_flag
 from shopmart.runtime.scratch import stage
 from shopmart.schema import shop as tables
-from shopmart.schema.star import FACT_SALES
+from shopmart.schema.star import DIM_DATE, FACT_SALES
 from shopmart.sources import partitions
 from shopmart.sources.shop import Shop, working_copy
 from shopmart.sources.writes import Upserted, upsert
@@ -380,3 +380,12 @@ def test_columns_that_complete_appended_rows_stay_out_of_the_shuffle(spark, stor
     assert differing_rows(store.read(FACT_SALES), facts).isEmpty()
     assert [(store.highest_id(FACT_SALES),)] == values(facts.agg(F.max("sale_key")))
     assert completed.shuffled_bytes < whole.shuffled_bytes - 4 * ROWS
+
+
+def test_extending_the_calendar_does_not_sort_the_sales(shop, store):
+    with traffic(store.spark) as seen:
+        for visible in growing_shop(shop, [date(2026, 1, 1)]):
+            load_warehouse(visible, store)
+    days = shop.orders.select(F.to_date("ordered_at")).distinct()
+    assert values(store.read(DIM_DATE), "full_date") == values(days)
+    assert seen.shuffled_rows < 3.8 * ROWS
