@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.times import instant
 from shopmart.operators.changes import is_delete, net_changes
+from shopmart.operators.joins import distinct_keys, having_key
+from shopmart.operators.sieve import Sieve
 from shopmart.runtime.scratch import packed, stage_measured
 from shopmart.runtime.session import side_by_side
 from shopmart.schema.shop import LINE_CHANGES, LINES
 from shopmart.schema.table import Field, Table
 from shopmart.sources.shop import open_shop, working_copy
 from shopmart.sources.store import Transaction
-from shopmart.sources.writes import read_matching
 
 
 @dataclass(frozen=True)
@@ -37,19 +38,30 @@ def positions_of(table: Table) -> Table:
     return Table(f"{table.name}_positions", fields)
 
 
-def _not_yet_overtaken(txn: Transaction, table: Table, changes: DataFrame) -> DataFrame:
+def _not_yet_overtaken(
+    txn: Transaction, table: Table, changes: DataFrame, sieve: Sieve | None
+) -> DataFrame:
     """The last change of each row, if it is newer than the last one applied to that row."""
-    applied = txn.around(positions_of(table), changes.select(table.id)).toDF("_id", "_applied")
+    positions = txn.around(positions_of(table), changes.select(table.id), sieve)
+    applied = positions.toDF("_id", "_applied")
     overtaken = (F.col(table.id) == F.col("_id")) & (F.col("change_id") <= F.col("_applied"))
     return net_changes(changes, table.id, table.columns).join(applied, overtaken, "left_anti")
 
 
 def replicate(txn: Transaction, table: Table, changes: DataFrame) -> Replicated:
-    """Merge a batch of changes into a stored table. Batches may repeat and come in any order."""
-    fresh, measured = stage_measured(_not_yet_overtaken(txn, table, changes), packed)
+    """Merge a batch of changes into a stored table. Batches may repeat and come in any order.
+
+    One sieve of the batch's ids serves all its lookups and merges. Rows with new ids get their
+    ranges beforehand, so they are written once.
+    """
+    sieve = txn.sieve_for(table, changes.select(table.id))
+    fresh, measured = stage_measured(
+        _not_yet_overtaken(txn, table, changes, sieve), packed, added=F.count_if(~is_delete())
+    )
+    keys = fresh.select(table.id)
     done = Replicated(
-        keys=fresh.select(table.id),
-        removed=read_matching(txn, table, fresh.select(table.id)),
+        keys=keys,
+        removed=having_key(txn.around(table, keys, sieve), distinct_keys(keys)),
         added=fresh.where(~is_delete()).select(*table.columns),
         count=measured["count"],
     )
@@ -58,8 +70,8 @@ def replicate(txn: Transaction, table: Table, changes: DataFrame) -> Replicated:
         side_by_side(
             txn.spark,
             [
-                lambda: txn.merge(table, done.keys, done.added),
-                lambda: txn.merge(positions_of(table), done.keys, positions),
+                lambda: txn.merge(table, keys, done.added, measured["added"], sieve),
+                lambda: txn.merge(positions_of(table), keys, positions, done.count, sieve),
             ],
         )
     return done

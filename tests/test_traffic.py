@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 from datetime import date
 from types import SimpleNamespace
+from unittest.mock import Mock
 from uuid import uuid4
 
 import pytest
@@ -389,3 +390,31 @@ def test_extending_the_calendar_does_not_sort_the_sales(shop, store):
     days = shop.orders.select(F.to_date("ordered_at")).distinct()
     assert values(store.read(DIM_DATE), "full_date") == values(days)
     assert seen.shuffled_rows < 3.8 * ROWS
+
+
+def test_the_lookups_and_merges_of_a_batch_share_one_sieve(spark, shop, monkeypatch):
+    monkeypatch.setattr(partitions, "FEW_ROWS", 1000)
+    monkeypatch.setattr(sieve.Sieve, "of", Mock(wraps=sieve.Sieve.of))
+    store = working_copy(spark, shop, None, tables.LINES)
+    for in_batch, fresh in (("change_id <= 4000", 4000), ("change_id > 3000", 2000)):
+        with store.transaction() as txn:
+            done = replicate(txn, tables.LINES, shop.read(tables.LINE_CHANGES).where(in_batch))
+            assert (done.count, done.removed.count()) == (fresh, fresh)
+    expected = shop.lines.withColumn("quantity", F.expr("if(order_item_id % 20 = 0, 2, 1)"))
+    assert differing_rows(store.read(tables.LINES), expected).isEmpty()
+    assert sieve.Sieve.of.call_count == 2
+
+
+def test_a_feed_of_many_new_rows_writes_them_and_their_positions_once(spark, store, monkeypatch):
+    monkeypatch.setattr(partitions, "PARTITION_ROWS", 200)
+    changes = generated(spark, tables.LINE_CHANGES, 1000, order_item_id="id + 50", quantity=2)
+    with store.transaction() as txn:
+        txn.copy(tables.LINES, generated(spark, tables.LINES, 100))
+    with traffic(spark) as seen, store.transaction() as txn:
+        replicate(txn, tables.LINES, changes)
+    expected = generated(spark, tables.LINES, 1050, quantity="if(id > 50, 2, 1)")
+    assert differing_rows(store.read(tables.LINES), expected).isEmpty()
+    assert store.between(tables.LINES, 41, 700).count() == 660
+    assert max(each.rows for stored in store.tables.values() for each in stored.partitions) <= 400
+    staged, lines, positions = 1000, 1050, 1000
+    assert seen.written_rows == staged + lines + positions
