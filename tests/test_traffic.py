@@ -14,7 +14,7 @@ from shopmart.jobs.replication import replicate
 from shopmart.operators import bitmap, constraints, grouping, sieve
 from shopmart.operators.bitmap import IdBitmap
 from shopmart.operators.edits import differing_rows
-from shopmart.operators.joins import picked_out, with_usual_flag
+from shopmart.operators.joins import named_by, picked_out, with_usual_flag
 from shopmart.runtime.scratch import stage
 from shopmart.schema import shop as tables
 from shopmart.schema.star import DIM_DATE, FACT_SALES
@@ -407,7 +407,8 @@ def test_the_lookups_and_merges_of_a_batch_share_one_sieve(spark, shop, monkeypa
 
 def test_a_feed_of_many_new_rows_writes_them_and_their_positions_once(spark, store, monkeypatch):
     monkeypatch.setattr(partitions, "PARTITION_ROWS", 200)
-    changes = generated(spark, tables.LINE_CHANGES, 1000, order_item_id="id + 50", quantity=2)
+    ids = dict.fromkeys(("order_item_id", "order_id", "product_id"), "id + 50")
+    changes = generated(spark, tables.LINE_CHANGES, 1000, quantity=2, **ids)
     with store.transaction() as txn:
         txn.copy(tables.LINES, generated(spark, tables.LINES, 100))
     with traffic(spark) as seen, store.transaction() as txn:
@@ -418,3 +419,58 @@ def test_a_feed_of_many_new_rows_writes_them_and_their_positions_once(spark, sto
     assert max(each.rows for stored in store.tables.values() for each in stored.partitions) <= 400
     staged, lines, positions = 1000, 1050, 1000
     assert seen.written_rows == staged + lines + positions
+
+
+def test_an_id_set_is_exact_with_gaps_signs_repeats_and_nulls(spark):
+    odd = spark.createDataFrame([(None,), (-(2**63),), (2**63 - 1,)], "id bigint")
+    some = spark.range(-9000, 9000).where("id % 3 != 0 AND pmod(id, 1000) < 700")
+    rows, keys = spark.range(-20_000, 20_000).union(odd), some.union(some).union(odd)
+    ids, members = bitmap.IdSet.of(keys), some.union(odd.dropna())
+    assert ids.size == members.count()
+    assert differing_rows(ids.members(rows), members).isEmpty()
+    assert differing_rows(ids.others(rows), rows.exceptAll(members)).isEmpty()
+
+
+def test_an_id_set_never_outgrows_its_bound(spark, monkeypatch):
+    monkeypatch.setattr(bitmap, "MOST_BYTES_PER_SET", 1000)
+    assert bitmap.IdSet.of(spark.range(10_000)) is None
+
+
+@pytest.mark.parametrize("key", ["id", "xxhash64(id)", "string(id)"])
+def test_named_rows_are_exact_for_close_scattered_and_textual_keys(spark, key):
+    rows = spark.range(ROWS).withColumn("key", F.expr(f"if(id = 0, NULL, {key})"))
+    named = rows.where("id % 20 = 0")
+    assert differing_rows(named_by(rows, named.select("key")), named.dropna()).isEmpty()
+
+
+@pytest.mark.parametrize("key", ["id", "greatest(id, 1)", "nullif(id, 4)"])
+def test_a_usual_flag_of_many_parents_equals_a_left_join(spark, key):
+    rows = spark.range(ROWS + 100).selectExpr(f"nullif(id % {ROWS + 50}, 9) AS key")
+    parents = spark.range(ROWS).selectExpr(f"{key} AS key", "nullif(id, 2) != 3 AS flag")
+    found = with_usual_flag(rows, parents, "key", "flag")
+    assert differing_rows(found, rows.join(parents, "key", "left")).isEmpty()
+
+
+def test_loads_with_many_parents_shuffle_few_keys_and_write_dimensions_once(
+    spark, shop, store, monkeypatch
+):
+    monkeypatch.setattr(partitions, "PARTITION_ROWS", 20_000)
+    ordered_at = f"TIMESTAMP_NTZ'2026-01-01' + make_dt_interval(0, 0, int(id) - {ROWS // 2})"
+    wide = shop.replacing(
+        {
+            tables.CUSTOMERS: generated(spark, tables.CUSTOMERS),
+            tables.PRODUCTS: generated(spark, tables.PRODUCTS, category_id=1),
+            tables.ORDERS: generated(spark, tables.ORDERS, ordered_at=ordered_at),
+            tables.LINES: generated(spark, tables.LINES),
+        }
+    )
+    with traffic(spark) as first:
+        earlier, whole = growing_shop(wide, [date(2026, 1, 1)])
+        assert load_warehouse(earlier, store).customer_rows == ROWS // 2 - 1
+    assert load_warehouse(whole, store).product_rows == ROWS // 2 + 1
+    days = wide.orders.select(F.to_date("ordered_at")).distinct()
+    assert values(store.read(DIM_DATE), "full_date") == values(days)
+    assert store.row_count(FACT_SALES) == ROWS
+    orders, lines, keys, dimensions, facts = ROWS, ROWS // 2, ROWS, ROWS, ROWS // 2
+    assert first.shuffled_rows < 1.05 * (orders + lines + keys + dimensions + 2 * facts)
+    assert first.written_rows < 1.05 * (lines + keys + dimensions + facts)
